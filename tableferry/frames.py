@@ -32,6 +32,14 @@ def collect_metadata(metadata: DataFrame, what: str) -> list[Row]:
     return rows
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames by position. Going by halves keeps the analysis of many of them quick."""
+    if len(frames) == 1:
+        return frames[0]
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).union(union_all(frames[middle:]))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
     storage.shared_folder(rows.sparkSession)

@@ -124,11 +124,24 @@ def digest_measures(hashed: DataFrame, where: str = "true", prefix: str = "") ->
     ]
 
 
+def digest_totals(prefix: str = "") -> list[Column]:
+    """Aggregates that add up the results of ``digest_measures``, under the same names."""
+    checksum = wrapping_sum(f"{prefix}checksum", 64)
+    return [
+        F.expr(f"coalesce(sum({prefix}rows), 0) AS {prefix}rows"),
+        F.expr(f"if(count({prefix}checksum) = count(*), {checksum}, NULL) AS {prefix}checksum"),
+        F.expr(f"{wrapping_sum(f'{prefix}fingerprint', 64)} AS {prefix}fingerprint"),
+    ]
+
+
 def partition_digests(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str] | None = None,
+    with_checksum: bool = True,
 ) -> DataFrame:
     """The ``rows``, ``checksum`` and ``fingerprint`` of each group of ``keys``."""
-    hashed = with_row_hashes(rows, columns)
+    hashed = with_row_hashes(rows, columns, with_checksum)
     return hashed.groupBy(quote_all(keys)).agg(*digest_measures(hashed))
 
 

@@ -101,19 +101,23 @@ def apply_table_schema(
 def read_leniently(lines: DataFrame, table: TableDefinition) -> DataFrame:
     """One row per line, as the catalog reads it. ``lines`` has the partition values as text."""
     layout = table.text_format
-    values = [
-        fields.parse_leniently(
+    values = []
+    for place, column in enumerate(table.stored_columns):
+        value = fields.parse_leniently(
             f"get({FIELDS}, {place})",
             column.data_type,
             layout.nested_separators,
             layout.null_marker,
         )
-        for place, column in enumerate(table.stored_columns)
-    ]
-    values += [_partition_value(column) for column in table.partition_columns]
-    named = (f"{v} AS {quote(n)}" for v, n in zip(values, table.column_names, strict=True))
+        values.append(f"{value} AS {quote(column.name)}")
     all_fields = f"{fields.split('line_text', layout.delimiter)} AS {FIELDS}"
-    return lines.selectExpr(all_fields, *quote_all(table.partition_keys)).selectExpr(*named)
+    cut = lines.selectExpr(all_fields, *quote_all(table.partition_keys))
+    return cut.selectExpr(*values, *partition_values(table))
+
+
+def partition_values(table: TableDefinition) -> list[str]:
+    """Select the partition keys, given as the text of folder names, in their declared types."""
+    return [f"{_partition_value(c)} AS {quote(c.name)}" for c in table.partition_columns]
 
 
 def require_flat(table: TableDefinition) -> None:

@@ -7,18 +7,23 @@ all rows is then reduced by every task that meets it, and no task has to receive
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.frames import materialize
+from tableferry.frames import materialize, union_all
 from tableferry.functions.equality import wrapping_sum
 from tableferry.functions.murmur import text_checksum
 from tableferry.functions.sql import literal, quote, quote_all
 from tableferry.functions.text import standard_text
-from tableferry.operators.checksums import Digest, digest_measures, row_checksums, with_row_hashes
+from tableferry.operators.checksums import (
+    Digest,
+    digest_measures,
+    digest_totals,
+    row_checksums,
+    with_row_hashes,
+)
 from tableferry.operators.sides import SIDES, both_sides, count_sides, sum_sides, tally_rows
 
 # Each range splits into 256 narrower ones, down to ranges of 16 ids.
@@ -68,15 +73,7 @@ def compare_digests(source: DataFrame, copy: DataFrame, keys: Sequence[str]) ->
 
 def total_digests(compared: DataFrame) -> tuple[Digest, Digest]:
     """The digests of the whole source and the whole copy, added up from ``compare_digests``."""
-    totals = []
-    for side in SIDES:
-        checksum = wrapping_sum(f"{side}checksum", 64)
-        totals += [
-            f"coalesce(sum({side}rows), 0) AS {side}rows",
-            f"if(count({side}checksum) = count(*), {checksum}, NULL) AS {side}checksum",
-            f"{wrapping_sum(f'{side}fingerprint', 64)} AS {side}fingerprint",
-        ]
-    measures = compared.selectExpr(*totals).first()
+    measures = compared.agg(*(total for side in SIDES for total in digest_totals(side))).first()
     return Digest.of(measures, "source_"), Digest.of(measures, "copy_")
 
 
@@ -155,7 +152,7 @@ def locate_mismatch_ranges(
         parents = levels[-1].selectExpr("range_no AS parent")
         in_parent = F.expr(f"range_no >> {wider - bits} <=> parent")
         levels.append(differing.where(f"range_width = {2**bits}").join(parents, in_parent, "semi"))
-    return reduce(DataFrame.union, levels)
+    return union_all(levels)
 
 
 def _checksum_sides() -> list[Column]:

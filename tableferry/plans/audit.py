@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry import storage
-from tableferry.frames import local_frame
+from tableferry.frames import local_frame, union_all
 from tableferry.functions.equality import wrapping_sum
 from tableferry.functions.fields import delimiter_pattern
 from tableferry.functions.sql import literal
 from tableferry.operators.checksums import line_checksums
 from tableferry.sources.catalog import TableDefinition
-from tableferry.sources.lzo import LzoFolder, lzo_reader
-from tableferry.sources.lzop_frames import BrokenFrameError, NotLzopError, blocks, locate
+from tableferry.sources.codec import lzo_reader
+from tableferry.sources.lzo import LzoFolder
+from tableferry.sources.lzop_frames import BrokenFrameError, LzopFile, NotLzopError
+from tableferry.task_files import TaskFiles
 
 _SCHEME_AND_AUTHORITY = "^[^/]*(//[^/]*)?"
 # Hadoop's line reader drops a byte order mark, so a sound file may give this much less.
@@ -64,24 +65,29 @@ def storage_savings(
 
     Only listings are read. Small tables can grow, as each Parquet file carries its own footer.
     """
-    schema = "table_name string, is_text boolean, length bigint"
-    listings = [local_frame(spark, [(s.full_name, None, None) for s, _ in migrated], schema)]
+    volumes = {
+        source.full_name: LzoFolder(spark, source.location, source.partition_keys).volume
+        for source, _ in migrated
+    }
+    sizes = [
+        local_frame(
+            spark,
+            ((name, True, volume.files, volume.total_bytes) for name, volume in volumes.items()),
+            "table_name string, is_text boolean, files bigint, bytes bigint",
+        )
+    ]
     parquet = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     for source, target in migrated:
-        name = literal(source.full_name)
-        text = LzoFolder(spark, source.location, source.partition_keys)
-        if text.file_count():
-            listings.append(text.files().selectExpr(name, "true", "length"))
         files = parquet.load(storage.escape_glob(target.location), "binaryFile")
-        listings.append(files.selectExpr(name, "false", "length"))
+        sizes.append(files.selectExpr(literal(source.full_name), "false", "1L", "length"))
     return (
-        reduce(DataFrame.union, listings)
+        union_all(sizes)
         .groupBy("table_name")
         .agg(
-            F.expr("count_if(is_text) AS lzo_files"),
-            F.expr("sum(if(is_text, length, 0)) AS lzo_bytes"),
-            F.expr("count_if(NOT is_text) AS parquet_files"),
-            F.expr("sum(if(NOT is_text, length, 0)) AS parquet_bytes"),
+            F.expr("sum(if(is_text, files, 0)) AS lzo_files"),
+            F.expr("sum(if(is_text, bytes, 0)) AS lzo_bytes"),
+            F.expr("sum(if(is_text, 0, files)) AS parquet_files"),
+            F.expr("sum(if(is_text, 0, bytes)) AS parquet_bytes"),
         )
         .selectExpr(
             "*",
@@ -95,14 +101,14 @@ def _inspect_framing(listing: DataFrame, folder: str) -> DataFrame:
     prefix = storage.join(folder, "")
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = locate(prefix)
+        files = TaskFiles()
         for batch in batches:
             findings = []
             for name in batch["file_name"].to_pylist():
-                with file_system.open_input_file(f"{root.rstrip('/')}/{name}") as file:
+                with files.open(prefix + name) as file:
                     size, plain, framing = file.size(), 0, "sound"
                     try:
-                        plain = sum(block.plain_bytes for block in blocks(file, size))
+                        plain = sum(block.plain_bytes for block in LzopFile(file).blocks())
                     except NotLzopError:
                         framing = "not_lzo" if size else "empty"
                     except BrokenFrameError:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from enum import Enum
 
@@ -34,7 +35,7 @@ from tableferry.sinks.parquet import gather_partitions, write_measured, write_pa
 from tableferry.sinks.publish import target_of
 from tableferry.sinks.target import NewTarget
 from tableferry.sources.catalog import describe_table
-from tableferry.sources.lzo import scan_lzo_text
+from tableferry.sources.lzo import LzoFolder
 from tableferry.sources.tables import PREVIEW_ROWS, preview_table, read_table
 
 log = logging.getLogger(__name__)
@@ -114,12 +115,14 @@ def migrate_table(
     source = describe_table(spark, database, table)
     layout = source if partition_by is None else source.partitioned_by(partition_by)
     keys = layout.partition_keys
-    rows = read_table(spark, source).selectExpr(*quote_all(layout.column_names))
-    if gate is Gate.RAW or (gate is Gate.CHECKSUM and not has_row_text(rows.schema)):
+    if gate is Gate.RAW or (gate is Gate.CHECKSUM and not has_row_text(source.schema)):
         raise UnsupportedTableError(f"the {gate.value} gate cannot judge {source.full_name}")
-    arranged = rows if keys == source.partition_keys else gather_partitions(rows, keys)
 
-    with NewTarget(spark, target_of(layout, destination), [source.location]) as target:
+    target = NewTarget(spark, target_of(layout, destination), [source.location])
+    with ExitStack() as cleanup, target:
+        rows = read_table(spark, source, cleanup=cleanup)
+        rows = rows.selectExpr(*quote_all(layout.column_names))
+        arranged = rows if keys == source.partition_keys else gather_partitions(rows, keys)
         if per_partition:
             write_parquet(arranged, target.folder, keys)
             copy = _publish(target, preview_rows)
@@ -154,11 +157,13 @@ def migrate_files(
     gate = Gate(gate)
     source = describe_table(spark, database, table)
     require_flat(source)
-    records = read_strictly(scan_lzo_text(spark, source_folder), source, delimiter, is_pattern)
-    rows = records.selectExpr(*quote_all(source.column_names))
-    sources = [source_folder, source.location]
+    files = LzoFolder(spark, source_folder)
+    files.require_data()
 
-    with NewTarget(spark, target_of(source, destination), sources) as target:
+    target = NewTarget(spark, target_of(source, destination), [source_folder, source.location])
+    with ExitStack() as cleanup, target:
+        records = read_strictly(files.lines(cleanup=cleanup), source, delimiter, is_pattern)
+        rows = records.selectExpr(*quote_all(source.column_names))
         expected, seen = write_measured(
             records.withColumn("_raw", text_checksum(fields.raw_text(FIELDS))).drop(FIELDS),
             target.folder,

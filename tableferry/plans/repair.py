@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tableferry.errors import MismatchError
 from tableferry.frames import materialize
+from tableferry.functions.equality import wrapping_sum
 from tableferry.functions.sql import quote_all
+from tableferry.operators.checksums import partition_digests, with_row_hashes
 from tableferry.operators.joins import align_partitions
-from tableferry.operators.sides import tally_rows
-from tableferry.operators.verify import compare_digests
+from tableferry.operators.sides import comparable_rows, sum_sides, tally_rows
 from tableferry.sinks.parquet import gather_partitions
 from tableferry.sinks.revisions import Revision, replace_partitions
 from tableferry.sources.catalog import TableDefinition
@@ -32,27 +33,33 @@ def repair_partitions(
 
     A partition is kept only if its rows are exactly the source's. The report has the ``action``
     for each partition, its ``rows_before``, and its ``rows_after`` and ``checksum_after`` as
-    read back through the catalog.
+    read back through the catalog. Of the source, only damaged partitions are read a second time.
     """
     spark, keys = source.sparkSession, target.partition_keys
+    tally = tally_rows(source, spark.table(target.sql_name))
     actions = materialize(
-        tally_rows(source, spark.table(target.sql_name))
+        with_row_hashes(tally, source.columns, with_checksum=False)
         .groupBy(quote_all(keys))
-        .agg(F.expr(_ACTION), F.expr("sum(copy_rows) AS rows_before"))
+        .agg(
+            F.expr(_ACTION),
+            *sum_sides(),
+            F.expr(f"{wrapping_sum('_fingerprint', 64, 'source_rows')} AS source_fingerprint"),
+        )
     )
     damaged = partitions_in(actions.where("action != 'kept'"), keys)
     rows = gather_partitions(source.where(in_partitions(keys, damaged)), keys)
     revision = replace_partitions(target, damaged, rows, own_folder=own_folder)
 
-    compared = compare_digests(source, spark.table(target.sql_name), keys)
+    served = partition_digests(comparable_rows(spark.table(target.sql_name)), keys, source.columns)
     report = materialize(
-        align_partitions(actions, compared, keys).selectExpr(
+        align_partitions(actions, served, keys).selectExpr(
             *quote_all(keys),
             "action",
-            "rows_before",
-            "coalesce(copy_rows, 0) AS rows_after",
-            "if(copy_rows IS NULL, 0, copy_checksum) AS checksum_after",
-            "matches",
+            "copy_rows AS rows_before",
+            "coalesce(`rows`, 0) AS rows_after",
+            "if(`rows` IS NULL, 0, checksum) AS checksum_after",
+            "coalesce(`rows`, 0) <=> source_rows"
+            " AND coalesce(fingerprint, 0) <=> source_fingerprint AS matches",
         )
     )
     if differing := report.where("NOT matches").first():

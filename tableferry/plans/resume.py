@@ -4,23 +4,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tableferry import storage
 from tableferry.errors import MismatchError, UnsupportedTableError
 from tableferry.frames import materialize
 from tableferry.functions.sql import quote_all
-from tableferry.operators.checksums import partition_digests
+from tableferry.operators.checksums import Digest, digest_totals, partition_digests
 from tableferry.operators.joins import align_partitions
-from tableferry.operators.verify import compare_digests
 from tableferry.sinks.batches import Batches
-from tableferry.sinks.parquet import gather_partitions, read_parquet, write_parquet
+from tableferry.sinks.parquet import read_parquet, write_measured, write_parquet
 from tableferry.sinks.publish import recover_partitions, target_of
 from tableferry.sinks.target import open_target
 from tableferry.sources.catalog import describe_table
 from tableferry.sources.partitions import Partition, in_partitions, partition_folders, partitions_in
-from tableferry.sources.tables import read_table
+from tableferry.sources.tables import read_table, table_partitions
 from tableferry.storage import OwnFolder
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,14 @@ PARTITIONS_PER_STEP = 200
 _VERIFIED = "_verified/partitions"
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Partitions that are written but not yet verified, and the digest of what went into them."""
+
+    folder: OwnFolder
+    expected: Digest
+
+
 class ResumableMigration:
     """One run of a migration, which knows of earlier runs only what they stored in the target.
 
@@ -38,24 +47,14 @@ class ResumableMigration:
     again. The draft of a run that stopped is never read; its partitions are written afresh.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        destination: str,
-        database: str,
-        table: str,
-        partition_by: Sequence[str] | None = None,
-    ):
-        source = describe_table(spark, database, table)
-        layout = source if partition_by is None else source.partitioned_by(partition_by)
-        if not layout.partition_keys:
-            raise UnsupportedTableError(f"{source.full_name} has no partitions to resume from")
+    def __init__(self, spark: SparkSession, destination: str, database: str, table: str):
         self.spark = spark
-        self.table = target_of(layout, destination)
-        self._keys = layout.partition_keys
-        self._is_rearranged = self._keys != source.partition_keys
-        self._rows = read_table(spark, source).selectExpr(*quote_all(layout.column_names))
-        open_target(spark, self.table, "resumable migration", [source.location])
+        self.source = describe_table(spark, database, table)
+        self.table = target_of(self.source, destination)
+        self._keys = self.source.partition_keys
+        if not self._keys:
+            raise UnsupportedTableError(f"{self.source.full_name} has no partitions to resume from")
+        open_target(spark, self.table, "resumable migration", [self.source.location])
 
         runs = Batches(spark, storage.join(self.table.location, "_runs"))
         self.run_no = runs.next_number()
@@ -69,68 +68,73 @@ class ResumableMigration:
         """The source's partitions, among those ``where``, that no run has verified yet."""
         verified = self._steps.read(_VERIFIED)
         done = set() if verified is None else set(partitions_in(verified, self._keys))
-        return sorted(set(partitions_in(self._rows.where(where), self._keys)) - done, key=str)
-
-    def write(self, partitions: Sequence[Partition]) -> OwnFolder:
-        """Write ``partitions`` to a draft, which is not yet part of the table."""
-        rows = self._rows.where(in_partitions(self._keys, partitions))
-        if self._is_rearranged:
-            rows = gather_partitions(rows, self._keys)
-        with self._steps.draft() as draft:
-            write_parquet(rows, draft, self._keys)
-        return draft
-
-    def commit(self, partitions: Sequence[Partition], draft: OwnFolder) -> None:
-        """Verify each of a draft's partitions against the source, and make them all visible."""
-        step = self._steps.next_number()
-        with self._steps.commit(step, draft):
-            source = self._rows.where(in_partitions(self._keys, partitions))
-            written = read_parquet(self.spark, draft.path, source.schema)
-            compared = compare_digests(source, written, self._keys).selectExpr(
-                "*", f"{self.run_no} AS finished_in"
+        return sorted(set(table_partitions(self.spark, self.source, where)) - done, key=str)
+
+    def write(self, partitions: Sequence[Partition]) -> Draft:
+        """Write ``partitions`` to a draft. This is the only time that they are read."""
+        with ExitStack() as cleanup, self._steps.draft() as folder:
+            wanted = in_partitions(self._keys, partitions)
+            rows = read_table(self.spark, self.source, wanted, cleanup)
+            written, _ = write_measured(rows, folder, rows.columns, self._keys, with_checksum=False)
+        return Draft(folder, written)
+
+    def commit(self, draft: Draft) -> None:
+        """Verify a draft, record the digest of each of its partitions, and make them visible."""
+        step, totals = self._steps.next_number(), Observation()
+        with self._steps.commit(step, draft.folder) as folder:
+            written = read_parquet(self.spark, folder.path, self._rows().schema)
+            digests = partition_digests(written, self._keys, with_checksum=False)
+            record = digests.observe(totals, *digest_totals()).selectExpr(
+                *quote_all(self._keys),
+                f"{self.run_no} AS finished_in",
+                "`rows` AS verified_rows",
+                "fingerprint AS verified_fingerprint",
             )
-            record = OwnFolder(self.spark, storage.join(draft.path, _VERIFIED))
-            write_parquet(compared, record)
-            self._require_match(read_parquet(self.spark, record.path, compared.schema))
+            write_parquet(record, OwnFolder(self.spark, storage.join(folder.path, _VERIFIED)))
+            # Fingerprints cover the keys, so equal totals put each row in its own partition.
+            found = Digest(totals.get["rows"], None, totals.get["fingerprint"])
+            if found != draft.expected:
+                raise MismatchError(f"a draft of {self.table.full_name}", draft.expected, found)
         self._move_into_table(step)
-        log.info("Verified %d more partitions of %s", len(partitions), self.table.full_name)
+        log.info("Verified %d more rows of %s", found.row_count, self.table.full_name)
 
     def copy(self, where: str = "true", partitions_per_step: int = PARTITIONS_PER_STEP) -> None:
         """Migrate the pending partitions ``where``, storing the progress after each step."""
         pending = self.pending(where)
         for start in range(0, len(pending), partitions_per_step):
-            partitions = pending[start : start + partitions_per_step]
-            self.commit(partitions, self.write(partitions))
+            self.commit(self.write(pending[start : start + partitions_per_step]))
 
     def verify(self) -> DataFrame:
-        """Check the table, read through the catalog, against the recorded digests of the source.
+        """Check the table, read through the catalog, against the recorded digests.
 
         Returns each partition's ``row_count`` and ``checksum``, and the run it was ``finished_in``.
         """
         if not self._steps.numbers():
-            self.commit([], self.write([]))
-        served = partition_digests(self.spark.table(self.table.sql_name), self._keys)
+            self.commit(self.write([]))
+        served = partition_digests(self._rows(), self._keys)
         checked = materialize(
             align_partitions(self._steps.read(_VERIFIED), served, self._keys).selectExpr(
                 *quote_all(self._keys),
                 "finished_in",
                 "`rows` AS row_count",
                 "checksum",
-                "`rows` <=> source_rows AND fingerprint <=> source_fingerprint AS matches",
+                "`rows` <=> verified_rows AND fingerprint <=> verified_fingerprint AS matches",
             )
         )
-        self._require_match(checked)
+        if differing := checked.where("NOT matches").first():
+            raise MismatchError(f"a partition of {self.table.full_name} differs: {differing}")
         return checked.drop("matches")
 
+    def _rows(self) -> DataFrame:
+        return self.spark.table(self.table.sql_name)
+
     def _move_into_table(self, step: int) -> None:
-        for path in partition_folders(self.spark, self._steps.path(step), self._keys).values():
+        paths = partition_folders(self.spark, self._steps.path(step), self._keys).values()
+        for path in paths:
             levels = path.split("/")[-len(self._keys) :]
             storage.move(self.spark, path, storage.join(self.table.location, *levels))
-        recover_partitions(self.spark, self.table)
-
-    def _require_match(self, partitions: DataFrame) -> None:
-        if differing := partitions.where("NOT matches").first():
-            raise MismatchError(f"a partition of {self.table.full_name} differs: {differing}")
+        if paths:
+            recover_partitions(self.spark, self.table)
 
 
 def migrate_resumably(
@@ -139,10 +143,9 @@ def migrate_resumably(
     database: str,
     table: str,
     *,
-    partition_by: Sequence[str] | None = None,
     partitions_per_step: int = PARTITIONS_PER_STEP,
 ) -> DataFrame:
     """Start or carry on the migration of a partitioned table, and report on each partition."""
-    migration = ResumableMigration(spark, destination, database, table, partition_by)
+    migration = ResumableMigration(spark, destination, database, table)
     migration.copy(partitions_per_step=partitions_per_step)
     return migration.verify()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import astuple, dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -17,7 +18,7 @@ from tableferry.frames import local_frame
 from tableferry.functions.sql import quote
 from tableferry.plans.migrate import migrate_files, migrate_table
 from tableferry.sources.catalog import TableDefinition, describe_table
-from tableferry.sources.lzo import LzoFolder
+from tableferry.sources.tables import table_lines
 
 log = logging.getLogger(__name__)
 
@@ -91,8 +92,8 @@ def _migrate(
             delimiter = table.text_format.delimiter
             done = migrate_files(spark, table.location, *place, delimiter, preview_rows=0)
     except errors.UnsupportedTableError as error:
-        files = LzoFolder(spark, table.location, table.partition_keys)
-        line_count = files.lines().count() if files.file_count() else 0
+        with ExitStack() as cleanup:
+            line_count = table_lines(spark, table, cleanup=cleanup).count()
         return _Outcome("rejected", line_count, detail=str(error))
     except errors.NoInputError as error:
         return _Outcome("no_input", 0, detail=str(error))

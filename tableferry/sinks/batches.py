@@ -12,7 +12,7 @@ from tableferry import storage
 from tableferry.errors import NoInputError
 from tableferry.frames import local_frame
 from tableferry.sinks.parquet import write_parquet
-from tableferry.storage import OwnFolder
+from tableferry.storage import Listing, OwnFolder
 
 BATCH_KEY = "batch_no"
 
@@ -36,7 +36,7 @@ class Batches:
 
     def numbers(self) -> list[int]:
         """The committed batches, in order."""
-        paths = storage.glob(self.spark, self.folder, f"{BATCH_KEY}=*")
+        paths = Listing(self.spark, self.folder, f"{BATCH_KEY}=*").paths
         return sorted(int(path.rpartition("=")[2]) for path in paths)
 
     def next_number(self) -> int:
@@ -55,7 +55,7 @@ class Batches:
 
     def read(self, part: str = "", schema: StructType | None = None) -> DataFrame | None:
         """The subfolder ``part`` of all committed batches, or ``None`` before the first."""
-        if not storage.count_matches(self.spark, self.folder, f"{BATCH_KEY}=*"):
+        if not Listing(self.spark, self.folder, f"{BATCH_KEY}=*"):
             return None
         pattern = storage.join(storage.escape_glob(self.folder), f"{BATCH_KEY}=*", part)
         return self.spark.read.load(pattern, "parquet", schema)

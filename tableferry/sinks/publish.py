@@ -108,6 +108,8 @@ def define_text_table(spark: SparkSession, table: TableDefinition) -> TableDefin
         spark.sql(f"DROP TABLE {template.sql_name}")
     if table.comment is not None:
         spark.sql(f"COMMENT ON TABLE {table.sql_name} IS {literal(table.comment)}")
+    if storage.exists(spark, table.location):
+        recover_partitions(spark, table)
     return table
 
 

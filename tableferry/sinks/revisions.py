@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +25,7 @@ from tableferry.sources.partitions import (
     in_partitions,
     partition_clause,
     partition_folders,
-    registered_partitions,
+    partition_locations,
 )
 from tableferry.storage import OwnFolder
 
@@ -66,7 +66,8 @@ def replace_partitions(
 
     if rows.dtypes != served().dtypes:
         raise ValueError(f"{table.full_name} does not have the types {rows.dtypes}")
-    root = _root_folder(spark, table)
+    table = replace(table, location=_current_location(spark, table))
+    root = table.location.partition(f"/{_REVISIONS}/")[0]
     with OwnFolder(spark, storage.join(root, _REVISIONS, storage.unique_name("r"))) as folder:
         written = write_verified(rows, folder, keys, max_rows_per_file)
         if keeps_rows and (before := digest(served(), with_checksum=False)) != written:
@@ -74,7 +75,8 @@ def replace_partitions(
         new = partition_folders(spark, folder.path, keys)
         if outside := new.keys() - set(partitions):
             raise ValueError(f"some rows belong to other partitions: {outside}")
-        old = _locations(spark, table, partitions)
+        known = partition_locations(spark, table)
+        old = {partition: known[partition] for partition in partitions if partition in known}
 
     # The new files are kept from here on: if undoing fails too, a partition may point at them.
     with ExitStack() as undo:
@@ -87,26 +89,15 @@ def replace_partitions(
 
     replaced = list(old.values())
     if replaced == [root]:
-        replaced = storage.glob(spark, root, "[!_.]*")
+        replaced = storage.Listing(spark, root, "[!_.]*").paths
     return Revision(partitions, _retire(replaced, own_folder))
 
 
-def _root_folder(spark: SparkSession, table: TableDefinition) -> str:
+def _current_location(spark: SparkSession, table: TableDefinition) -> str:
     entry = describe(spark, table.sql_name)
     if entry["type"] != "EXTERNAL" or entry.get("provider", "").lower() != "parquet":
         raise RefusedError(f"{table.full_name} is not an external Parquet table")
-    return storage.qualify(spark, entry["location"]).partition(f"/{_REVISIONS}/")[0]
-
-
-def _locations(
-    spark: SparkSession, table: TableDefinition, partitions: Sequence[Partition]
-) -> dict[Partition, str]:
-    locations = {}
-    for partition in set(partitions).intersection(registered_partitions(spark, table)):
-        clause = partition_clause(table.partition_keys, partition)
-        location = describe(spark, f"{table.sql_name} {clause}")["location"]
-        locations[partition] = storage.qualify(spark, location)
-    return locations
+    return storage.qualify(spark, entry["location"])
 
 
 def _repoint(

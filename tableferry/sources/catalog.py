@@ -82,6 +82,10 @@ class TableDefinition:
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def schema(self) -> T.StructType:
+        return T.StructType([T.StructField(c.name, c.data_type) for c in self.columns])
+
     @property
     def stored_columns(self) -> list[ColumnDefinition]:
         """The columns whose values are in the files and not in folder names."""

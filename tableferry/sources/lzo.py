@@ -1,36 +1,42 @@
-"""Lines of lzop-compressed text files, decoded by the codec that ships with Spark."""
+"""The lines of a folder of lzop-compressed text files."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry import storage
 from tableferry.errors import DamagedInputError, NoInputError
 from tableferry.functions.sql import quote, quote_all
+from tableferry.sources.codec import lzo_reader
+from tableferry.sources.lzo_pieces import PIECE_PREFIX, cut_into_pieces
+from tableferry.storage import Listing, OwnFolder
 
-LZOP_CODEC = "io.airlift.compress.lzo.LzopCodec"
 DATA_FILE_PATTERN = "[!_.]*.lzo"
 
-# The lines of a larger file are spread over the cluster before any work is done on them.
-LARGE_FILE_BYTES = 256 * 2**20
+# A file of more than two pieces is cut up before it is read. By default a piece is one core's
+# share of the table, within these bounds. The setting gives another size, or 0 never to cut.
+PIECE_BYTES_SETTING = "spark.tableferry.pieceBytes"
+MIN_PIECE_BYTES = 8 * 2**20
+MAX_PIECE_BYTES = 128 * 2**20
 
+# Asking for this many lengths one by one is quicker than starting a job.
+_FEW_FILES = 500
 
-def lzo_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that decodes ``.lzo`` files and fails on a file it cannot finish.
 
-    Without the codec Spark would serve the compressed bytes as rows and report no error.
-    """
-    options = {
-        "io.compression.codecs": LZOP_CODEC,
-        "ignoreCorruptFiles": "false",
-        "ignoreMissingFiles": "false",
-    }
-    return spark.read.options(**options)
+class Volume(NamedTuple):
+    """How many data files there are, how many of them have no bytes, and their sizes."""
+
+    files: int
+    empty_files: int
+    total_bytes: int
+    largest_bytes: int
 
 
 @dataclass(frozen=True)
@@ -45,57 +51,86 @@ class LzoFolder:
     path: str
     partition_keys: Sequence[str] = ()
 
-    def file_count(self) -> int:
-        return storage.count_matches(self.spark, self.path, self._pattern)
-
-    def files(self) -> DataFrame:
-        """The ``path`` and ``length`` of each data file that is not empty. No content is read."""
-        return self._load("binaryFile").select("path", "length")
-
-    def lines(self) -> DataFrame:
+    @cached_property
+    def volume(self) -> Volume:
+        listed = len(self._listing)
+        if listed > _FEW_FILES and not self._has_subfolders:
+            sizes = self._load("binaryFile").selectExpr("count(*)", "sum(length)", "max(length)")
+            with_bytes, total, largest = sizes.first()
+            return Volume(listed, listed - with_bytes, total or 0, largest or 0)
+        lengths = list(self._listing.file_lengths.values())
+        return Volume(len(lengths), lengths.count(0), sum(lengths), max(lengths, default=0))
+
+    def require_data(self) -> None:
+        """Raise if there is no data file, or one of zero bytes, which Spark would pass over."""
+        if not self.volume.files:
+            pattern = storage.join(self.path, *self._levels, DATA_FILE_PATTERN)
+            raise NoInputError(f"no data file matches {pattern}")
+        if empty := self.volume.empty_files:
+            raise DamagedInputError(f"{empty} .lzo file(s) in {self.path} have no bytes")
+
+    def lines(self, where: str = "true", cleanup: ExitStack | None = None) -> DataFrame:
         """One row per line: ``file_name``, ``line_text`` and the partition values as text.
 
-        Raises if there is no data file. A damaged file fails the job that reads it.
+        ``where`` chooses partitions. A damaged file fails the job that reads it. Large files are
+        first cut into pieces in the shared folder, which are removed when ``cleanup`` is closed.
         """
-        listed = self.file_count()
-        if not listed:
-            raise NoInputError(f"no data file matches {storage.join(self.path, self._pattern)}")
-        readable, largest = self.files().selectExpr("count(*)", "max(length)").first()
-        if readable < listed:
-            raise DamagedInputError(f"{listed - readable} .lzo file(s) in {self.path} are empty")
-
-        names = ["line_text", *self.partition_keys]
-        text = self._load("text", ", ".join(f"{quote(name)} string" for name in names))
-        # Spark gives the name as in a URL, but without escaping a plus sign.
-        file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-        columns = [file_name, *quote_all(names)]
-        if largest <= LARGE_FILE_BYTES:
-            return text.selectExpr(*columns)
-        small = text.where(f"_metadata.file_size <= {LARGE_FILE_BYTES}").selectExpr(*columns)
-        large = text.where(f"_metadata.file_size > {LARGE_FILE_BYTES}").selectExpr(*columns)
-        return small.union(large.hint("rebalance"))
+        self.require_data()
+        text = self._text().where(where)
+        piece_bytes = self._piece_bytes()
+        limit = 2 * piece_bytes
+        if not 0 < limit < self.volume.largest_bytes:
+            return self._named(text)
+        large = self._load("binaryFile").where(where).where(f"length > {limit}")
+        if large.isEmpty():
+            return self._named(text)
+
+        with OwnFolder(self.spark, storage.scratch_path(self.spark, "pieces")) as scratch:
+            folder = cut_into_pieces(large, piece_bytes, len(self.partition_keys), scratch)
+        if cleanup is not None:
+            cleanup.callback(scratch.remove)
+        pieces = self._named(replace(self, path=folder)._text())
+        return self._named(text.where(f"_metadata.file_size <= {limit}")).union(
+            pieces.withColumn("file_name", F.regexp_replace("file_name", PIECE_PREFIX, ""))
+        )
 
     @property
-    def _pattern(self) -> str:
-        levels = (f"{storage.escape_glob(key)}=*" for key in self.partition_keys)
-        return "/".join([*levels, DATA_FILE_PATTERN])
+    def _levels(self) -> list[str]:
+        return [f"{storage.escape_glob(key)}=*" for key in self.partition_keys]
+
+    @cached_property
+    def _listing(self) -> Listing:
+        return Listing(self.spark, self.path, *self._levels, DATA_FILE_PATTERN)
+
+    @cached_property
+    def _has_subfolders(self) -> bool:
+        return len(Listing(self.spark, self.path, *self._levels, "*/*")) > 0
+
+    def _piece_bytes(self) -> int:
+        if (setting := self.spark.conf.get(PIECE_BYTES_SETTING, None)) is not None:
+            return int(setting)
+        share = self.volume.total_bytes // self.spark.sparkContext.defaultParallelism
+        return min(max(share, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
+
+    def _text(self) -> DataFrame:
+        return self._load("text", "line_text string")
+
+    def _named(self, text: DataFrame) -> DataFrame:
+        # Spark gives the name as in a URL, but without escaping a plus sign.
+        file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+        return text.selectExpr(file_name, "line_text", *quote_all(self.partition_keys))
 
-    def _load(self, file_format: str, schema: str | None = None) -> DataFrame:
+    def _load(self, file_format: str, columns: str = "path string, length bigint") -> DataFrame:
         reader = lzo_reader(self.spark).format(file_format).option("pathGlobFilter", "*.lzo")
-        folder = storage.escape_glob(self.path)
+        if self._has_subfolders:
+            # Spark would take a stray subfolder for a partition, so each file has to be named.
+            paths = [storage.escape_glob(path) for path in self._listing.file_lengths]
+        else:
+            paths = [storage.join(storage.escape_glob(self.path), *self._levels)]
         if self.partition_keys:
             reader = reader.option("basePath", self.path)
-        elif self._has_no_partition_folders():
-            # Naming the folder takes one listing, where a pattern takes a lookup per file.
-            return reader.load(folder, schema=schema)
-        return reader.load(storage.join(folder, self._pattern), schema=schema)
-
-    def _has_no_partition_folders(self) -> bool:
-        """Given a stray ``name=value`` subfolder, Spark would read it in place of the files."""
-        try:
-            return len(self.spark.read.text(storage.escape_glob(self.path)).columns) == 1
-        except (PySparkException, Py4JJavaError):
-            return False
+        keys = (f"{quote(key)} string" for key in self.partition_keys)
+        return reader.load(paths, schema=", ".join([columns, *keys]))
 
 
 def scan_lzo_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,0 +1,136 @@
+"""Cutting large LZO files into pieces of whole lines, so that many tasks can read one file.
+
+Spark gives each compressed file to a single task, however large it is. But the blocks of an lzop
+file are compressed independently, so they can be dealt out to smaller files as they are:
+
+1. At even distances through the file, tasks each find a block, a *seam*, and copy it out.
+2. Spark decodes the seams and parts each at a line end. A seam inside one long line is skipped.
+3. Tasks copy the blocks between two seams, with the seams' texts before and after them.
+
+No task reads more than its own piece, and no index file is needed. A piece's blocks must lead
+exactly to the next seam, which proves that every byte of the file is in exactly one piece.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import io
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from tableferry import storage
+from tableferry.frames import materialize
+from tableferry.sources.codec import lzo_reader
+from tableferry.sources.lzop_frames import END_MARK, BrokenFrameError, LzopFile
+from tableferry.storage import OwnFolder
+from tableferry.task_files import TaskFiles
+
+# Tasks carry these functions with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A piece is named '<position>-<name of its file>'.
+PIECE_PREFIX = r"\A\d+-"
+
+# A CR counts only if no LF follows. The next line must not begin like a byte order mark, which
+# the reader would drop from the start of a piece.
+_LINE_END = r"(?:\n|\r(?!\n))[^\xEF]"
+_READ_AHEAD_BYTES = 2**22
+_SEAMS = pa.schema(
+    {"path": pa.string(), "seam": pa.string(), "start": pa.int64(), "end": pa.int64()}
+)
+
+
+def cut_into_pieces(files: DataFrame, piece_bytes: int, depth: int, folder: OwnFolder) -> str:
+    """Copy ``files``, given by ``path`` and ``length``, in pieces, and return where those lie.
+
+    Each piece stays under the last ``depth`` folders of its file, which name its partition.
+    """
+    spark = files.sparkSession
+    seam_folder = OwnFolder(spark, storage.join(folder.path, "seams")).path
+    piece_folder = storage.join(folder.path, "pieces")
+    tasks = files.selectExpr(f"sum(ceil(length / {piece_bytes}))").first()[0]
+    seams = materialize(
+        files.selectExpr("path", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS position")
+        .repartition(tasks)
+        .mapInArrow(
+            partial(_copy_seams, piece_bytes, seam_folder),
+            "path string, seam string, start bigint, end bigint",
+        )
+    )
+    texts = (
+        lzo_reader(spark)
+        .text(storage.escape_glob(seam_folder), wholetext=True)
+        .selectExpr("_metadata.file_name AS seam", "binary(value) AS text")
+        .selectExpr("*", f"regexp_instr(decode(text, 'ISO-8859-1'), r'{_LINE_END}') AS cut")
+    )
+    usable = seams.join(texts.hint("merge"), "seam", "left").where("start = 0 OR cut > 0")
+    # This window sees one short row for each of a file's pieces.
+    ends = usable.selectExpr(
+        "path",
+        "start",
+        "lead(start) OVER (PARTITION BY path ORDER BY start) AS stop",
+        "lead(substring(text, 1, cut)) OVER (PARTITION BY path ORDER BY start) AS closing",
+    )
+    pieces = usable.selectExpr("path", "start", "end", "substring(text, cut + 1) AS opening")
+    (
+        pieces.join(ends.hint("merge"), ["path", "start"])
+        .repartition(tasks)
+        .mapInArrow(partial(_copy_pieces, depth, piece_folder), "path string")
+        .write.save(format="noop", mode="append")
+    )
+    return piece_folder
+
+
+def _copy_seams(
+    piece_bytes: int, folder: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files = TaskFiles()
+
+    def copy_seam(path: str, position: int) -> dict | None:
+        if position == 0:
+            return {"path": path, "start": 0}
+        with files.open(path) as file:
+            source = LzopFile(file)
+            block = source.find_block(position, position + piece_bytes)
+            if block is None:
+                return None
+            name = f"{hashlib.sha256(path.encode()).hexdigest()}-{block.start}.lzo"
+            files.write(f"{folder}/{name}", [source.header, source.read(block), END_MARK])
+        return {"path": path, "seam": name, "start": block.start, "end": block.end}
+
+    for batch in batches:
+        seams = (copy_seam(**row) for row in batch.to_pylist())
+        yield pa.RecordBatch.from_pylist([seam for seam in seams if seam], _SEAMS)
+
+
+def _copy_pieces(
+    depth: int, folder: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files = TaskFiles()
+    for batch in batches:
+        for piece in batch.to_pylist():
+            *partition, name = piece["path"].split("/")[-depth - 1 :]
+            path = "/".join([folder, *partition, f"{piece['start']}-{name}"])
+            with io.BufferedReader(files.open(piece["path"]), _READ_AHEAD_BYTES) as file:
+                files.write(path, _piece_content(LzopFile(file), piece))
+        yield batch.select(["path"])
+
+
+def _piece_content(source: LzopFile, piece: dict) -> Iterator[bytes]:
+    yield source.header
+    yield source.plain_block(piece["opening"])
+    stop, reached = piece["stop"], None
+    for block in source.blocks(piece["end"]):
+        if stop is not None and block.start >= stop:
+            reached = block.start
+            break
+        yield source.read(block)
+    if reached != stop:
+        raise BrokenFrameError(f"the blocks of {piece['path']} do not lead to byte {stop}")
+    yield source.plain_block(piece["closing"])
+    yield END_MARK

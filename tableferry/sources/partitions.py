@@ -6,6 +6,7 @@ table is the single partition ``()``. Lists of partitions are catalog metadata,
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -22,13 +23,29 @@ Partition = tuple[str | None, ...]
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def registered_partitions(spark: SparkSession, table: TableDefinition) -> list[Partition]:
-    """The partitions that the catalog knows."""
+def partition_locations(spark: SparkSession, table: TableDefinition) -> dict[Partition, str]:
+    """The partitions that the catalog knows, with the qualified paths at which it reads them."""
     keys = table.partition_keys
     if not keys:
-        return [()]
-    rows = spark.sql(f"SHOW PARTITIONS {table.sql_name}").collect()
-    return [_from_path(row[0], len(keys)) for row in rows]
+        return {(): storage.qualify(spark, table.location)}
+    # SQL tells the place of only one partition at a time, and cannot name an int spelled '01'.
+    state = spark._jsparkSession.sessionState()
+    name = state.sqlParser().parseTableIdentifier(table.sql_name)
+    entries = state.catalog().listPartitions(name, spark._jvm.scala.Option.empty()).iterator()
+    locations = {}
+    while entries.hasNext():
+        entry = entries.next()
+        values = map(entry.spec().apply, keys)
+        partition = tuple(None if value in ("", NULL_PARTITION) else value for value in values)
+        locations[partition] = storage.qualify(spark, unquote(entry.location().toString()))
+    return locations
+
+
+def is_default_place(path: str, folder: str, keys: Sequence[str], partition: Partition) -> bool:
+    """Whether ``path`` is the partition's usual ``key=value`` folder below that of its table."""
+    levels = "".join(f"/{re.escape(key)}=[^/]+" for key in keys)
+    is_laid_out = re.fullmatch(re.escape(folder.rstrip("/")) + levels, path.rstrip("/"))
+    return bool(is_laid_out) and (not keys or _from_path(path, len(keys)) == partition)
 
 
 def partitions_in(rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
@@ -43,7 +60,7 @@ def partition_folders(
     """The partitions that have been written below ``folder``, with their paths."""
     if not keys:
         return {(): folder}
-    paths = storage.glob(spark, folder, "/".join("*=*" for _ in keys))
+    paths = storage.Listing(spark, folder, *("*=*" for _ in keys)).paths
     return {_from_path(path, len(keys)): path for path in paths}
 
 

@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.errors import NoInputError
-from tableferry.frames import local_frame
-from tableferry.functions.sql import quote
-from tableferry.operators.records import read_leniently
+from tableferry import storage
+from tableferry.frames import collect_metadata, local_frame, union_all
+from tableferry.functions.sql import literal, quote, quote_all
+from tableferry.operators.records import partition_values, read_leniently
 from tableferry.sources.catalog import TableDefinition, describe_table
-from tableferry.sources.lzo import LzoFolder, lzo_reader
+from tableferry.sources.codec import lzo_reader, register_codec
+from tableferry.sources.lzo import LzoFolder
+from tableferry.sources.partitions import (
+    Partition,
+    in_partitions,
+    is_default_place,
+    partition_locations,
+    partitions_in,
+)
 
 PREVIEW_ROWS = 10
 
@@ -19,20 +29,65 @@ def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     return read_table(spark, describe_table(spark, database, table))
 
 
-def read_table(spark: SparkSession, table: TableDefinition) -> DataFrame:
-    """The rows of a table that has been looked up already.
+def read_table(
+    spark: SparkSession,
+    table: TableDefinition,
+    where: str | None = None,
+    cleanup: ExitStack | None = None,
+) -> DataFrame:
+    """The rows of a table that has been looked up already, or of its partitions ``where``.
 
     LZO text is cut and typed by Spark expressions, following the definition. That needs neither
     Hive's reader nor a native LZO library. Any other format is decoded by its own reader.
+    ``cleanup`` is as for ``LzoFolder.lines``.
+    """
+    if table.text_format is not None:
+        return read_leniently(table_lines(spark, table, where, cleanup), table)
+    register_codec(spark)
+    rows = lzo_reader(spark).table(table.sql_name)
+    return rows.where(where) if where else rows
+
+
+def table_lines(
+    spark: SparkSession,
+    table: TableDefinition,
+    where: str | None = None,
+    cleanup: ExitStack | None = None,
+) -> DataFrame:
+    """The ``line_text`` and partition values of an LZO text table.
+
+    The catalog decides which partitions there are and where they lie. Those in their usual
+    folders take one scan together, and each one that lies elsewhere takes its own.
     """
-    if table.text_format is None:
-        return lzo_reader(spark).table(table.sql_name)
-    try:
-        lines = LzoFolder(spark, table.location, table.partition_keys).lines()
-    except NoInputError:
-        names = ["line_text", *table.partition_keys]
-        lines = local_frame(spark, [], ", ".join(f"{quote(name)} string" for name in names))
-    return read_leniently(lines, table)
+    keys, root = table.partition_keys, storage.qualify(spark, table.location)
+    columns = ["line_text", *quote_all(keys)]
+    if where and keys:
+        chosen = _typed_partitions(spark, table).where(where).select("_partition", "_path")
+        places = [(tuple(row[0]), row[1]) for row in collect_metadata(chosen, "partitions")]
+    else:
+        places = partition_locations(spark, table).items()
+
+    scans, in_place = [], []
+    for partition, path in places:
+        if is_default_place(path, root, keys, partition):
+            in_place.append(partition)
+        elif (moved := LzoFolder(spark, path)).volume.files:
+            values = (f"string({literal(value)})" for value in partition)
+            scans.append(moved.lines(cleanup=cleanup).selectExpr("line_text", *values))
+    if in_place and (folder := LzoFolder(spark, root, keys)).volume.files:
+        scans.append(folder.lines(in_partitions(keys, in_place), cleanup).selectExpr(*columns))
+    if not scans:
+        return local_frame(spark, [], ", ".join(f"{column} string" for column in columns))
+    return union_all(scans).toDF("line_text", *keys)
+
+
+def table_partitions(
+    spark: SparkSession, table: TableDefinition, where: str = "true"
+) -> list[Partition]:
+    """The partitions ``where`` of a table, found without reading any of its stored columns."""
+    is_text = table.text_format is not None
+    rows = _typed_partitions(spark, table) if is_text else read_table(spark, table)
+    return partitions_in(rows.where(where), table.partition_keys)
 
 
 def preview_table(
@@ -40,3 +95,14 @@ def preview_table(
 ) -> DataFrame:
     """A few rows, whichever are cheapest to read, for a person to look at."""
     return read_table(spark, table).limit(row_count)
+
+
+def _typed_partitions(spark: SparkSession, table: TableDefinition) -> DataFrame:
+    """Each ``_partition`` as the catalog spells it, its ``_path``, and its keys in their types."""
+    places = partition_locations(spark, table).items()
+    texts = (f"_partition[{n}] AS {quote(key)}" for n, key in enumerate(table.partition_keys))
+    return (
+        local_frame(spark, places, "_partition array<string>, _path string")
+        .selectExpr("*", *texts)
+        .selectExpr("_partition", "_path", *partition_values(table))
+    )

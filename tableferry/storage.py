@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -19,10 +20,15 @@ _CLAIM_FILE = "_CLAIMED"
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects. PySpark has no file API of its own."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """A value from the cluster's Hadoop configuration."""
+    return spark._jsc.hadoopConfiguration().get(name)
+
+
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``, with or without its trailing slash."""
     return "/".join([folder.rstrip("/"), *names])
@@ -55,19 +61,26 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str):
-    file_system, location = _locate(spark, join(escape_glob(folder), pattern))
-    return file_system.globStatus(location) or []
+class Listing:
+    """The paths below a folder that match a pattern. They stay in the JVM until asked for."""
 
+    def __init__(self, spark: SparkSession, folder: str, *pattern: str):
+        file_system, location = _locate(spark, join(escape_glob(folder), *pattern))
+        self._matches = file_system.globStatus(location) or []
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The qualified paths below ``folder`` that match ``pattern``."""
-    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+    def __len__(self) -> int:
+        return len(self._matches)
 
+    @cached_property
+    def paths(self) -> list[str]:
+        """The qualified paths of the files and folders."""
+        return [match.getPath().toString() for match in self._matches]
 
-def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
-    """How many paths ``glob`` would give, without carrying each one over to Python."""
-    return len(_matches(spark, folder, pattern))
+    @cached_property
+    def file_lengths(self) -> dict[str, int]:
+        """The number of bytes in each file, by its qualified path."""
+        files = (match for match in self._matches if match.isFile())
+        return {file.getPath().toString(): file.getLen() for file in files}
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,8 @@ from tests import awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        # A task may fail twice, as on a cluster, so that tests can make Spark repeat work.
+        SparkSession.builder.master("local[*,3]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
@@ -49,6 +51,23 @@ def space(spark) -> Workspace:
     return Workspace(spark)
 
 
+@pytest.fixture
+def setting(spark) -> Iterator[Callable[[str, object], None]]:
+    """Changes session settings for the length of one test."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(params=["broadcast", "salted"])
 def either_join(request, monkeypatch) -> None:
     """Runs a test a second time as if every lookup were too large to broadcast."""

@@ -9,6 +9,8 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tableferry import storage
@@ -17,6 +19,8 @@ from tableferry.sinks.publish import define_text_table
 from tableferry.sinks.target import NewTarget, write_table
 from tableferry.sources.catalog import TableDefinition, TextFormat, columns_of, parse_type
 
+JOB_FAILURE = (Py4JJavaError, PySparkException)
+
 
 def model_checksum(text: str) -> int:
     """MurmurHash3 over UTF-16 code units, one step at a time."""
@@ -39,15 +43,16 @@ def model_checksum(text: str) -> int:
 
 
 def lzop(text: str | bytes, block_bytes: int = 64, flags: int = 0, name: bytes = b"") -> bytes:
-    """An lzop stream of uncompressed blocks. Flag 1 gives each block a checksum."""
+    """An lzop stream of uncompressed blocks. The flags 0x1 and 0x100 give each one a checksum."""
     data = text.encode() if isinstance(text, str) else text
     header = struct.pack(">3H2B4IB", 0x1010, 0x2050, 0x0940, 1, 5, flags, 0o100644, 0, 0, len(name))
     header += name
     parts = [b"\x89LZO\x00\r\n\x1a\n", header, struct.pack(">I", zlib.adler32(header))]
+    checksums = [take for flag, take in ((0x1, zlib.adler32), (0x100, zlib.crc32)) if flags & flag]
     for start in range(0, len(data), block_bytes):
         block = data[start : start + block_bytes]
-        checksum = struct.pack(">I", zlib.adler32(block)) if flags & 1 else b""
-        parts += [struct.pack(">II", len(block), len(block)), checksum, block]
+        numbers = [len(block), len(block), *(take(block) for take in checksums)]
+        parts += [struct.pack(f">{len(numbers)}I", *numbers), block]
     return b"".join([*parts, bytes(4)])
 
 
