@@ -29,6 +29,11 @@ MAX_PIECE_BYTES = 128 * 2**20
 # Asking for this many lengths one by one is quicker than starting a job.
 _FEW_FILES = 500
 
+_COLUMNS = {
+    "text": "line_text string",
+    "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
+}
+
 
 class Volume(NamedTuple):
     """How many data files there are, how many of them have no bytes, and their sizes."""
@@ -76,7 +81,7 @@ class LzoFolder:
         first cut into pieces in the shared folder, which are removed when ``cleanup`` is closed.
         """
         self.require_data()
-        text = self._text().where(where)
+        text = self._load("text").where(where)
         piece_bytes = self._piece_bytes()
         limit = 2 * piece_bytes
         if not 0 < limit < self.volume.largest_bytes:
@@ -89,7 +94,7 @@ class LzoFolder:
             folder = cut_into_pieces(large, piece_bytes, len(self.partition_keys), scratch)
         if cleanup is not None:
             cleanup.callback(scratch.remove)
-        pieces = self._named(replace(self, path=folder)._text())
+        pieces = self._named(replace(self, path=folder)._load("text"))
         return self._named(text.where(f"_metadata.file_size <= {limit}")).union(
             pieces.withColumn("file_name", F.regexp_replace("file_name", PIECE_PREFIX, ""))
         )
@@ -112,15 +117,12 @@ class LzoFolder:
         share = self.volume.total_bytes // self.spark.sparkContext.defaultParallelism
         return min(max(share, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
 
-    def _text(self) -> DataFrame:
-        return self._load("text", "line_text string")
-
     def _named(self, text: DataFrame) -> DataFrame:
         # Spark gives the name as in a URL, but without escaping a plus sign.
         file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
         return text.selectExpr(file_name, "line_text", *quote_all(self.partition_keys))
 
-    def _load(self, file_format: str, columns: str = "path string, length bigint") -> DataFrame:
+    def _load(self, file_format: str) -> DataFrame:
         reader = lzo_reader(self.spark).format(file_format).option("pathGlobFilter", "*.lzo")
         if self._has_subfolders:
             # Spark would take a stray subfolder for a partition, so each file has to be named.
@@ -130,7 +132,7 @@ class LzoFolder:
         if self.partition_keys:
             reader = reader.option("basePath", self.path)
         keys = (f"{quote(key)} string" for key in self.partition_keys)
-        return reader.load(paths, schema=", ".join([columns, *keys]))
+        return reader.load(paths, schema=", ".join([_COLUMNS[file_format], *keys]))
 
 
 def scan_lzo_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # From the lzop file format: the magic bytes, the end mark, the fixed part of the header up to the
-# length of the file name, the flags that add a four-byte checksum, and the largest block.
+# length of the file name, the flags that add a four-byte checksum, the largest block, and the
+# last bytes of all LZO1X data.
 MAGIC = bytes.fromhex("894c5a4f000d0a1a0a")
 END_MARK = bytes(4)
 _HEADER = ">8xI12xB"
@@ -25,6 +26,7 @@ _PLAIN_CHECKSUMS = {0x0001: zlib.adler32, 0x0100: zlib.crc32}
 _STORED_CHECKSUM_FLAGS = 0x0002 | 0x0200
 _HEADER_CRC_FLAG = 0x1000
 _MAX_BLOCK_BYTES = 64 * 2**20
+_END_OF_DATA = bytes.fromhex("110000")
 
 _SEARCH_BYTES = 2**19
 # At most about one place in a thousand looks like a block by chance, so six in a row never do.
@@ -93,8 +95,9 @@ class LzopFile:
             plain, stored = numbers[:-4], numbers[4:]
             is_plausible = (stored > 0) & (stored <= plain) & (plain <= _MAX_BLOCK_BYTES)
             for offset in np.flatnonzero(is_plausible).tolist():
-                if block := self._end_of_chain(position + offset):
-                    return block if block.start < stop else None
+                block = self._end_of_chain(position + offset)
+                if block is not None and block.start < stop:
+                    return block
         return None
 
     def read(self, block: Block) -> bytes:
@@ -110,12 +113,18 @@ class LzopFile:
         return b"".join(number.to_bytes(4) for number in [len(text), len(text), *checksums]) + text
 
     def _end_of_chain(self, start: int) -> Block | None:
-        plausible = takewhile(lambda b: 0 < b.stored_bytes <= b.plain_bytes, self.blocks(start))
+        plausible = takewhile(self._is_plausible, self.blocks(start))
         try:
             return next(islice(plausible, _CONVINCING_BLOCKS - 1, None), None)
         except BrokenFrameError:
             return None
 
+    def _is_plausible(self, block: Block) -> bool:
+        if block.stored_bytes >= block.plain_bytes:
+            return block.stored_bytes == block.plain_bytes
+        self._file.seek(block.end - len(_END_OF_DATA))
+        return self._read(len(_END_OF_DATA)) == _END_OF_DATA
+
     def _read(self, length: int) -> bytes:
         data = self._file.read(length)
         if len(data) < length:
