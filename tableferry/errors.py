@@ -28,8 +28,12 @@ class DamagedInputError(MigrationError):
     """A data file is broken in a way that Spark's reader would pass over in silence."""
 
 
-class BadLinesError(MigrationError):
-    """Some lines do not fit the table's columns. Carries what the pass over all lines found."""
+class BadInputError(MigrationError):
+    """A line does not fit the table's columns. The message names the field and its text."""
+
+
+class BadLinesError(BadInputError):
+    """Bad input that was read to its end. Carries what the pass over all lines found."""
 
     def __init__(self, line_count: int, bad_lines: int, raw_checksum: int, example: str):
         super().__init__(f"{bad_lines} of {line_count} lines are bad, for example: {example}")

@@ -79,9 +79,14 @@ def raw_text(fields: str) -> str:
     return f"concat_ws(',', {present_fields(fields)})"
 
 
+def is_parsed(data_type: T.DataType) -> bool:
+    """Whether the type is a scalar that takes only certain texts."""
+    return _spelling(data_type) is not None
+
+
 def is_scalar(data_type: T.DataType) -> bool:
     """Whether ``parse`` can read the type from a single field."""
-    return isinstance(data_type, VERBATIM_TYPES) or _spelling(data_type) is not None
+    return isinstance(data_type, VERBATIM_TYPES) or is_parsed(data_type)
 
 
 def parse(field: str, data_type: T.DataType) -> str:

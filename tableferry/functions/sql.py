@@ -45,6 +45,14 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def computed_once(value: str) -> str:
+    """Select ``value`` so that a later filter tests the result instead of computing it again.
+
+    Spark copies an expression into each filter on it, but cannot move a filter below an explode.
+    """
+    return f"explode(array({value}))"
+
+
 def names_where(conditions: dict[str, str]) -> str:
     """The names whose condition holds, comma-joined in the order given; null if there are none."""
     names = [f"if({condition}, {literal(name)}, NULL)" for name, condition in conditions.items()]

@@ -26,7 +26,7 @@ _ANY_DELIMITER = literal(f"[{''.join(CANDIDATE_DELIMITERS)}]")
 def attribute_stray_files(warehouse: Warehouse, folds: int = FOLDS) -> DataFrame:
     """The ``predicted_table`` of each stray file, and of each data file as a check on the model.
 
-    Only the text of the lines is evidence. Data files are dealt into ``folds``, and each is judged
+    Only the text of the lines is evidence. Data files are dealt into ``folds``, and each is scored
     by the model of the other folds. As a model is only sums, all of them come from one pass.
     """
     listed = warehouse.classified_files().where("skip_reason IS NULL OR table_name IS NULL")

@@ -1,101 +1,38 @@
-"""What the raw fields of a warehouse hold, column by column, before anything is migrated.
+"""What the raw fields of a warehouse hold, column by column: faults, nulls and distinct values.
 
-Each report is one scan of the lines of all tables. The plan has a branch for each distinct type,
-not for each table or column, and valid fields are reduced to counts before any shuffle.
+Each report is one scan of the lines of all tables. Valid fields are reduced to counts or to
+sketches before any shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tableferry.frames import local_frame
 from tableferry.functions import fields
-from tableferry.functions.sql import let, literal, zero_if_null
-from tableferry.functions.text import standard_text
-from tableferry.sources.warehouse import Warehouse, declared_type
-
-IS_PRESENT = fields.is_present("field")
+from tableferry.functions.sql import literal, zero_if_null
+from tableferry.operators.cells import (
+    IS_PRESENT,
+    by_column_type,
+    column_types,
+    field_cells,
+    per_column,
+)
+from tableferry.sources.warehouse import Warehouse
 
 # Spellings of "no value" that a migration would keep as text.
 _LOOKS_LIKE_NULL = r"(?i)\A *+(?:null|none|n/a|-|\\n)? *+\z"
 
-# The types to suggest for a string column, narrowest first.
-_SUGGESTED_TYPES = (
-    T.IntegerType(),
-    T.LongType(),
-    T.DoubleType(),
-    T.BooleanType(),
-    T.DateType(),
-    T.TimestampNTZType(),
-)
-
-_SAME, _EMPTY_TEXT, _CUT, _NULLED, _DROPPED = range(5)
-
-
-def field_cells(warehouse: Warehouse) -> DataFrame:
-    """``file_id``, ``column_no`` and ``field`` for each data line and stored column.
-
-    ``field`` is null where the line is too short to have it.
-    """
-    padded = "slice(concat(fields, array_repeat(string(NULL), width - size(fields))), 1, width)"
-    return (
-        _split_lines(warehouse)
-        .selectExpr("*", f"posexplode(if(size(fields) = width, fields, {padded})) AS (i, field)")
-        .selectExpr("file_id", "first_column_no + i AS column_no", "field")
-    )
-
-
-def column_list(warehouse: Warehouse, wanted: Callable[[T.DataType], bool] | None = None):
-    """``column_no``, ``table_name``, ``col_name`` and ``data_type`` of the stored columns."""
-    rows = (
-        (number, table.full_name, column.name, declared_type(column.data_type))
-        for number, (table, column) in enumerate(warehouse.stored_columns)
-        if wanted is None or wanted(column.data_type)
-    )
-    schema = "column_no int, table_name string, col_name string, data_type string"
-    return local_frame(warehouse.spark, rows, schema)
-
-
-def by_column_type(
-    warehouse: Warehouse,
-    wanted: Callable[[T.DataType], bool],
-    expression: Callable[[T.DataType], str],
-    otherwise: str,
-    column_no: str = "column_no",
-) -> str:
-    """SQL that gives ``expression`` of the column's type if that is ``wanted``."""
-    types = [column.data_type for _, column in warehouse.stored_columns]
-    numbers = {kind: number for number, kind in enumerate(dict.fromkeys(filter(wanted, types)))}
-    if not numbers:
-        return otherwise
-    type_no = f"array({', '.join(str(numbers.get(kind, -1)) for kind in types)})[{column_no}]"
-    branches = " ".join(f"WHEN {number} THEN {expression(kind)}" for kind, number in numbers.items())
-    return f"CASE {type_no} {branches} ELSE {otherwise} END"
-
-
-def is_parsed(data_type: T.DataType) -> bool:
-    """Whether a type is scalar and takes only certain texts."""
-    return fields.is_scalar(data_type) and not isinstance(data_type, fields.VERBATIM_TYPES)
-
-
-def is_invalid(warehouse: Warehouse) -> str:
-    """SQL for whether a cell's field is present but does not fit its scalar column."""
-    fails = by_column_type(
-        warehouse, is_parsed, lambda kind: f"{fields.parse('field', kind)} IS NULL", "false"
-    )
-    return f"({IS_PRESENT} AND {fails})"
-
 
 def parse_error_profile(warehouse: Warehouse) -> DataFrame:
     """Per scalar column: its present and invalid fields, their files, and the commonest one."""
+    types = column_types(warehouse, fields.is_parsed)
+    fails = {kind: f"{fields.parse('field', kind)} IS NULL" for kind in types}
+    is_invalid = by_column_type(warehouse, fails, "false")
     counted = (
         field_cells(warehouse)
         .where(IS_PRESENT)
-        .selectExpr("column_no", "file_id", f"if({is_invalid(warehouse)}, field, NULL) AS text")
+        .selectExpr("column_no", "file_id", f"if({is_invalid}, field, NULL) AS text")
         .groupBy("column_no", "text", F.expr("if(text IS NULL, NULL, file_id) AS bad_file"))
         .agg(F.expr("count(*) AS fields"))
         .groupingSets(
@@ -111,7 +48,7 @@ def parse_error_profile(warehouse: Warehouse) -> DataFrame:
         )
     )
     counts = zero_if_null("present_fields", "invalid_fields", "affected_files")
-    return _per_column(warehouse, fields.is_scalar, counted, "data_type", *counts, "top_invalid")
+    return per_column(warehouse, fields.is_scalar, counted, "data_type", *counts, "top_invalid")
 
 
 def null_marker_profile(warehouse: Warehouse) -> DataFrame:
@@ -125,69 +62,7 @@ def null_marker_profile(warehouse: Warehouse) -> DataFrame:
     }
     counts = (F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items())
     counted = field_cells(warehouse).groupBy("column_no").agg(*counts)
-    return _per_column(warehouse, None, counted, *zero_if_null(*conditions))
-
-
-def rendering_drift(warehouse: Warehouse) -> DataFrame:
-    """Per parsed column: the valid fields that are spelled differently once they are typed.
-
-    Any such field makes a correct copy fail the raw checksum gate.
-    """
-    standard = by_column_type(warehouse, is_parsed, _respelled, "string(NULL)")
-    drift = "if(standard != field, struct(field, standard), NULL)"
-    counted = (
-        field_cells(warehouse)
-        .selectExpr("column_no", "field", f"{standard} AS standard")
-        .where("standard IS NOT NULL")
-        # Taking the least text directly would make Spark sort all fields, not just drifting ones.
-        .groupBy("column_no", F.expr(f"{drift} AS drift"))
-        .agg(F.expr("count(*) AS fields"))
-        .groupBy("column_no")
-        .agg(
-            F.expr("sum(fields) AS valid_fields"),
-            F.expr("sum(if(drift IS NULL, 0, fields)) AS drifting_fields"),
-            F.expr("min(drift) AS example"),
-        )
-    )
-    return _per_column(
-        warehouse,
-        is_parsed,
-        counted,
-        *zero_if_null("valid_fields", "drifting_fields"),
-        "example.field AS example_raw",
-        "example.standard AS example_standard",
-    )
-
-
-def infer_column_types(warehouse: Warehouse) -> DataFrame:
-    """Per string column: the narrowest type in whose standard text all its values are written.
-
-    Declaring that type instead therefore changes no checksum.
-    """
-
-    def is_string(data_type: T.DataType) -> bool:
-        return isinstance(data_type, T.StringType)
-
-    warehouse = warehouse.only(
-        *(t for t in warehouse.tables if any(is_string(c.data_type) for c in t.stored_columns))
-    )
-    fits = {declared_type(kind): f"{_respelled(kind)} <=> field" for kind in _SUGGESTED_TYPES}
-    counted = (
-        field_cells(warehouse)
-        .where(by_column_type(warehouse, is_string, lambda _: IS_PRESENT, "false"))
-        .selectExpr("column_no", "field", *(f"{test} AS is_{name}" for name, test in fits.items()))
-        .groupBy("column_no")
-        .agg(
-            F.expr("count(*) AS present_fields"),
-            F.expr("max(length(field)) AS max_length"),
-            *(F.expr(f"bool_and(is_{name}) AS is_{name}") for name in fits),
-        )
-    )
-    choices = " ".join(f"WHEN is_{name} THEN '{name}'" for name in fits)
-    suggestion = f"CASE {choices} ELSE 'string' END AS suggested_type"
-    return _per_column(
-        warehouse, is_string, counted, *zero_if_null("present_fields"), "max_length", suggestion
-    )
+    return per_column(warehouse, None, counted, *zero_if_null(*conditions))
 
 
 def approx_column_cardinality(warehouse: Warehouse, precision_bits: int = 14) -> DataFrame:
@@ -206,65 +81,4 @@ def approx_column_cardinality(warehouse: Warehouse, precision_bits: int = 14) ->
         )
     )
     counts = zero_if_null("present_fields", "distinct_estimate")
-    return _per_column(warehouse, None, counted, *counts)
-
-
-def strategy_differences(warehouse: Warehouse) -> DataFrame:
-    """Per flat table: the lines and values that the strict and the lenient reading treat apart."""
-    warehouse = warehouse.only(*(table for table in warehouse.tables if table.is_flat))
-    stored = by_column_type(warehouse, fields.is_scalar, _outcome, f"{_SAME}", "first_column_no + i")
-    outcome = f"CASE WHEN i < width THEN {stored} WHEN {IS_PRESENT} THEN {_DROPPED} ELSE {_SAME} END"
-
-    def values(kind: int) -> str:
-        return f"sum(size(outcomes) - size(array_remove(outcomes, {kind})))"
-
-    measures = {
-        "same_lines": "count_if(size(outcomes) = 0)",
-        "empty_text_lines": f"count_if(array_max(outcomes) = {_EMPTY_TEXT})",
-        "bad_lines": f"count_if(array_max(outcomes) > {_EMPTY_TEXT})",
-        "cut_values": values(_CUT),
-        "nulled_values": values(_NULLED),
-        "dropped_values": values(_DROPPED),
-    }
-    outcomes = f"array_remove(transform(fields, (field, i) -> {outcome}), {_SAME}) AS outcomes"
-    counted = (
-        _split_lines(warehouse, "table_name")
-        .selectExpr("table_name", outcomes)
-        .groupBy("table_name")
-        .agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
-    )
-    return warehouse.catalog.join(counted, "table_name", "left").selectExpr(
-        "table_name", *zero_if_null(*measures)
-    )
-
-
-def _split_lines(warehouse: Warehouse, *file_columns: str) -> DataFrame:
-    lines = warehouse.data_lines("pattern", "width", "first_column_no", *file_columns)
-    return lines.selectExpr("*", "split(line_text, pattern, -1) AS fields")
-
-
-def _per_column(
-    warehouse: Warehouse,
-    wanted: Callable[[T.DataType], bool] | None,
-    counted: DataFrame,
-    *columns: str,
-) -> DataFrame:
-    """A row for every wanted column, including those in which nothing was counted."""
-    listed = column_list(warehouse, wanted).join(counted, "column_no", "left")
-    return listed.selectExpr("table_name", "col_name", *columns)
-
-
-def _respelled(data_type: T.DataType) -> str:
-    """The standard text of the field's value; null if it is not valid in the type."""
-    return let("value", fields.parse("field", data_type), standard_text("value", data_type))
-
-
-def _outcome(data_type: T.DataType) -> str:
-    """What the catalog does to a field of this type that the strict reading does not."""
-    if isinstance(data_type, fields.STRING_TYPES):
-        return f"if(field = '', {_EMPTY_TEXT}, {_SAME})"
-    return f"""CASE
-        WHEN NOT {IS_PRESENT} OR {fields.parse("field", data_type)} IS NOT NULL THEN {_SAME}
-        WHEN {fields.parse_leniently("field", data_type)} IS NOT NULL THEN {_CUT}
-        ELSE {_NULLED}
-    END"""
+    return per_column(warehouse, None, counted, *counts)

@@ -69,8 +69,9 @@ def duplicate_files(warehouse: Warehouse) -> DataFrame:
     """
     seeds = (1, 2, 3)
     sums = ", ".join(wrapping_sum(f"hash_{seed}", 64) for seed in seeds)
+    hashes = (f"xxhash64({seed}, line_text) AS hash_{seed}" for seed in seeds)
     files = materialize(
-        warehouse.lines.selectExpr("file_id", *(f"xxhash64({s}, line_text) hash_{s}" for s in seeds))
+        warehouse.lines.selectExpr("file_id", *hashes)
         .groupBy("file_id")
         .agg(F.expr("count(*) AS line_count"), F.expr(f"array({sums}) AS sums"))
         .join(warehouse.data_files(), "file_id")

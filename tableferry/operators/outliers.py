@@ -8,12 +8,12 @@ from pyspark.sql.types import DataType, NumericType
 
 from tableferry.frames import materialize
 from tableferry.functions import fields
-from tableferry.operators.field_profiles import (
+from tableferry.operators.cells import (
     IS_PRESENT,
     by_column_type,
     column_list,
+    column_types,
     field_cells,
-    is_parsed,
 )
 from tableferry.operators.joins import join_lookup
 from tableferry.operators.ordering import number_runs
@@ -70,7 +70,8 @@ def _file_profiles(warehouse: Warehouse) -> DataFrame:
         return f"if({value} IS NULL, NULL, double('NaN'))"
 
     # One parse gives both answers: null for an invalid field, NaN for one that is no number.
-    number = by_column_type(warehouse, is_parsed, reading, "double('NaN')")
+    readings = {kind: reading(kind) for kind in column_types(warehouse, fields.is_parsed)}
+    number = by_column_type(warehouse, readings, "double('NaN')")
     finite = "if(abs(number) < double('Infinity'), number, NULL)"
     return (
         field_cells(warehouse)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tableferry.errors import UnsupportedTableError
 from tableferry.functions import fields
-from tableferry.functions.sql import literal, quote, quote_all, type_name
+from tableferry.functions.sql import computed_once, literal, quote, quote_all, type_name
 from tableferry.sources.catalog import ColumnDefinition, TableDefinition
 
 FIELDS = "_fields"
@@ -75,9 +75,7 @@ def read_strictly(
     return (
         lines.selectExpr("*", f"{fields.split('line_text', delimiter, is_pattern)} AS {FIELDS}")
         .selectExpr("*", *parsed)
-        # Spark would push a filter on the fault below the typing, and there split and parse the
-        # line again for every column. It cannot push a filter below the explode that feeds it.
-        .selectExpr("*", f"explode(array({_faulty_field(table.columns, values)})) AS _field_no")
+        .selectExpr("*", f"{computed_once(_faulty_field(table.columns, values))} AS _field_no")
         .selectExpr(*quote_all(keep), *named, FIELDS, f"{_fault(table)} AS {FAULT}")
     )
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.errors import MismatchError
 from tableferry.functions.equality import comparable
 from tableferry.functions.sql import quote, quote_all
 
@@ -17,7 +18,12 @@ SIDES = {"source_": "_is_source", "copy_": "NOT _is_source"}
 
 
 def both_sides(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """The rows of both, in the source's column order, told apart by ``_is_source``."""
+    """The rows of both, in the source's column order, told apart by ``_is_source``.
+
+    Raises if the copy lacks a column or has it in another type, which a union would convert.
+    """
+    if unmatched := sorted(set(source.dtypes) - set(copy.dtypes)):
+        raise MismatchError(f"the copy has no column {', '.join(map(' '.join, unmatched))}")
     columns = quote_all(source.columns)
     return source.selectExpr(*columns, "true AS _is_source").union(
         copy.selectExpr(*columns, "false AS _is_source")

@@ -36,8 +36,12 @@ def same_schema(source: DataFrame, copy: DataFrame) -> bool:
 
 
 def verify_tables(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """One row: each side's row count and checksum, and whether the checksums are equal."""
-    hashed = row_checksums(both_sides(source, copy), source.columns, "_checksum")
+    """One row: each side's row count and checksum, and whether the checksums are equal.
+
+    The copy may hold the columns in another order or in other types; only their text counts.
+    """
+    sides = (row_checksums(side, source.columns, "_checksum") for side in (source, copy))
+    hashed = both_sides(*(side.select("_checksum") for side in sides))
     return hashed.agg(*count_sides(), *_checksum_sides()).selectExpr(
         "*", "source_checksum = copy_checksum AS matches"
     )
@@ -62,7 +66,9 @@ def verify_tables_strict(source: DataFrame, copy: DataFrame) -> DataFrame:
 
 def compare_digests(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each side's rows, checksum and fingerprint per partition. No row is shuffled."""
-    hashed = with_row_hashes(both_sides(source, copy), source.columns)
+    values = [name for name in source.columns if name not in keys]
+    sides = (with_row_hashes(side, source.columns).drop(*values) for side in (source, copy))
+    hashed = both_sides(*sides)
     measures = [m for side, is_on in SIDES.items() for m in digest_measures(hashed, is_on, side)]
     matches = (
         "source_rows = copy_rows AND source_checksum <=> copy_checksum"
@@ -95,30 +101,27 @@ def verify_partitions(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -
 
 
 def verify_columns(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per partition and other column: each side's number of values and their checksum."""
-    compared = [field for field in source.schema if field.name not in keys]
-    texts = ", ".join(standard_text(quote(field.name), field.dataType) for field in compared)
-    names = ", ".join(literal(field.name) for field in compared)
-    cells = both_sides(source, copy).selectExpr(
-        *quote_all(keys), "_is_source", f"posexplode(array({texts})) AS (_column, _text)"
-    )
-    counts = (
-        F.expr(f"count(if({is_on}, _checksum, NULL)) AS {side}values")
-        for side, is_on in SIDES.items()
+    """Per partition and other column: each side's number of values and their checksum.
+
+    All columns are summed side by side, and only the sums are turned into a row for each column.
+    """
+    checksums, cells = [], []
+    for number, field in enumerate(f for f in source.schema if f.name not in keys):
+        name, text = f"_checksum_{number}", standard_text(quote(field.name), field.dataType)
+        checksums.append(text_checksum(text).alias(name))
+        cells.append(f"{literal(field.name)}, count({name}), {wrapping_sum(name)}")
+    per_side = (
+        both_sides(source, copy)
+        .select(*quote_all(keys), "_is_source", *checksums)
+        .groupBy(*quote_all(keys), "_is_source")
+        .agg(F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (col_name, _values, _checksum)"))
     )
+    counts = (F.expr(f"sum(if({on}, _values, 0)) AS {side}values") for side, on in SIDES.items())
+    matches = "source_values = copy_values AND source_checksum = copy_checksum AS matches"
     return (
-        cells.withColumn("_checksum", text_checksum("_text"))
-        .groupBy(*quote_all(keys), "_column")
-        .agg(*counts, *_checksum_sides())
-        .selectExpr(
-            *quote_all(keys),
-            f"array({names})[_column] AS col_name",
-            "source_values",
-            "copy_values",
-            "source_checksum",
-            "copy_checksum",
-            "source_values = copy_values AND source_checksum = copy_checksum AS matches",
-        )
+        per_side.groupBy(*quote_all(keys), "col_name")
+        .agg(*counts, *_checksum_sides(bits=64))
+        .selectExpr("*", matches)
     )
 
 
@@ -155,8 +158,8 @@ def locate_mismatch_ranges(
     return union_all(levels)
 
 
-def _checksum_sides() -> list[Column]:
+def _checksum_sides(bits: int = 32) -> list[Column]:
     return [
-        F.expr(f"{wrapping_sum(f'if({is_on}, _checksum, 0)')} AS {side}checksum")
+        F.expr(f"{wrapping_sum(f'if({is_on}, _checksum, 0)', bits)} AS {side}checksum")
         for side, is_on in SIDES.items()
     ]

@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry import storage
 from tableferry.frames import local_frame, union_all
 from tableferry.functions.equality import wrapping_sum
 from tableferry.functions.fields import delimiter_pattern
+from tableferry.functions.paths import path_below
 from tableferry.functions.sql import literal
 from tableferry.operators.checksums import line_checksums
 from tableferry.sources.catalog import TableDefinition
 from tableferry.sources.codec import lzo_reader
 from tableferry.sources.lzo import LzoFolder
 from tableferry.sources.lzop_frames import BrokenFrameError, LzopFile, NotLzopError
+from tableferry.sources.partitions import partition_locations
 from tableferry.task_files import TaskFiles
 
-_SCHEME_AND_AUTHORITY = "^[^/]*(//[^/]*)?"
 # Hadoop's line reader drops a byte order mark, so a sound file may give this much less.
 _BYTE_ORDER_MARK_BYTES = 3
 
 
 def list_lzo_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name``, as a path below ``folder``, of each visible ``.lzo`` file with bytes."""
-    files = _all_lzo_files(spark).load(storage.escape_glob(folder), "binaryFile")
-    return files.selectExpr(f"{_relative_name(spark, folder, '_metadata.file_path')} AS file_name")
+    """The ``file_name``, as a path below ``folder``, of each visible ``.lzo`` file.
+
+    The names come from Spark's file index, because a scan gives no row for a file of zero bytes.
+    """
+    urls = _all_lzo_files(spark).text(storage.escape_glob(folder)).inputFiles()
+    file_name = path_below("url", storage.qualify(spark, folder))
+    return local_frame(spark, zip(urls), "url string").selectExpr(f"{file_name} AS file_name")
 
 
 def audit_lzo_files(listing: DataFrame, folder: str, delimiter: str = ",") -> DataFrame:
@@ -58,6 +63,48 @@ def audit_lzo_files(listing: DataFrame, folder: str, delimiter: str = ",") -> Da
     )
 
 
+def audit_parquet_files(spark: SparkSession, table: TableDefinition) -> DataFrame:
+    """Per stored column and ``codec``: the files, values and bytes of a Parquet table.
+
+    This shows whether every file is really Snappy, and which columns take the room. Tasks read
+    only the footers of the files that the catalog serves.
+    """
+
+    def read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = TaskFiles()
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with files.open(path) as file:
+                footer = pq.read_metadata(file)
+            chunks = [
+                {
+                    "col_name": chunk.path_in_schema,
+                    "codec": chunk.compression,
+                    "row_group": number,
+                    "value_count": chunk.num_values,
+                    "plain_bytes": chunk.total_uncompressed_size,
+                    "stored_bytes": chunk.total_compressed_size,
+                }
+                for number in range(footer.num_row_groups)
+                for chunk in map(footer.row_group(number).column, range(footer.num_columns))
+            ]
+            yield pa.RecordBatch.from_pylist(chunks)
+
+    sums = ("value_count", "plain_bytes", "stored_bytes")
+    columns = ["col_name string, codec string, row_group bigint", *(f"{s} bigint" for s in sums)]
+    folders = [storage.escape_glob(path) for path in partition_locations(spark, table).values()]
+    return (
+        spark.read.load(folders, "binaryFile")
+        .select("path")
+        .mapInArrow(read_footers, ", ".join(columns))
+        .groupBy("col_name", "codec")
+        .agg(
+            F.expr("count_if(row_group = 0) AS file_count"),
+            F.expr("count(*) AS row_groups"),
+            *(F.sum(name).alias(name) for name in sums),
+        )
+    )
+
+
 def storage_savings(
     spark: SparkSession, migrated: Sequence[tuple[TableDefinition, TableDefinition]]
 ) -> DataFrame:
@@ -137,6 +184,7 @@ def _decode(spark: SparkSession, folder: str, delimiter: str) -> DataFrame:
         "octet_length(value) + 1 AS bytes",
         rf"posexplode(split({unended}, '\r', -1)) AS (place, line_text)",
     )
+    file_name = path_below("path", storage.qualify(spark, folder))
     return (
         line_checksums(lines, literal(delimiter_pattern(delimiter)))
         .groupBy("path")
@@ -145,15 +193,9 @@ def _decode(spark: SparkSession, folder: str, delimiter: str) -> DataFrame:
             F.expr("count(*) AS line_count"),
             F.expr(f"{wrapping_sum('checksum')} AS hash_sum"),
         )
-        .selectExpr(f"{_relative_name(spark, folder, 'path')} AS file_name", "* EXCEPT (path)")
+        .selectExpr(f"{file_name} AS file_name", "* EXCEPT (path)")
     )
 
 
-def _all_lzo_files(spark: SparkSession):
+def _all_lzo_files(spark: SparkSession) -> DataFrameReader:
     return lzo_reader(spark).options(recursiveFileLookup=True, pathGlobFilter="*.lzo")
-
-
-def _relative_name(spark: SparkSession, folder: str, url: str) -> str:
-    root = re.sub(_SCHEME_AND_AUTHORITY, "", storage.join(storage.qualify(spark, folder), ""))
-    path = f"regexp_replace({url}, {literal(_SCHEME_AND_AUTHORITY)}, '')"
-    return f"substring(url_decode(replace({path}, '+', '%2B')), {len(root) + 1})"

@@ -48,13 +48,14 @@ def compact_table(
     partitions = partitions_in(loose, keys)
     old_files, new_files = loose.selectExpr("sum(files_before)", "sum(files_needed)").first()
 
-    # Every row gets a place in its partition from the place of its file, without any sort. Each
-    # new file is then one shuffle key, so a large partition is written by many tasks at once.
+    # Every row gets a place in its partition from the place of its file, without any sort. The
+    # new files of a partition go to consecutive tasks, so a large one is written by many at once.
     is_loose = in_partitions(keys, partitions)
     offsets = _file_offsets(files.where(is_loose), keys)
-    packed = join_lookup(rows.where(is_loose), offsets, "_file", old_files or 0).repartition(
-        new_files or 1, *quote_all(keys), F.expr(f"(_offset + _row) div {rows_per_file}")
-    )
+    first_task = f"hash({', '.join(quote_all(keys))}) >>> 1" if keys else "0"
+    task = F.expr(f"int(({first_task}) + (_offset + _row) div {rows_per_file})")
+    placed = join_lookup(rows.where(is_loose), offsets, "_file", old_files or 0)
+    packed = placed.repartitionById(new_files or 1, task)
     revision = replace_partitions(
         table,
         partitions,

@@ -13,10 +13,11 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.errors import BadLinesError, MismatchError, UnsupportedTableError
+from tableferry.errors import BadInputError, BadLinesError, MismatchError, UnsupportedTableError
 from tableferry.frames import local_frame, materialize
 from tableferry.functions import fields
 from tableferry.functions.equality import wrapping_sum
@@ -62,6 +63,7 @@ class Migration:
     source_digest: Digest
     target_digest: Digest
     same_schema: bool
+    preview: Sequence[Row]
     raw_checksum: int | None = None
     partitions: DataFrame | None = None
 
@@ -116,7 +118,7 @@ def migrate_table(
     layout = source if partition_by is None else source.partitioned_by(partition_by)
     keys = layout.partition_keys
     if gate is Gate.RAW or (gate is Gate.CHECKSUM and not has_row_text(source.schema)):
-        raise UnsupportedTableError(f"the {gate.value} gate cannot judge {source.full_name}")
+        raise UnsupportedTableError(f"the {gate.value} gate cannot check {source.full_name}")
 
     target = NewTarget(spark, target_of(layout, destination), [source.location])
     with ExitStack() as cleanup, target:
@@ -125,14 +127,16 @@ def migrate_table(
         arranged = rows if keys == source.partition_keys else gather_partitions(rows, keys)
         if per_partition:
             write_parquet(arranged, target.folder, keys)
-            copy = _publish(target, preview_rows)
+            copy, preview = _publish(target, preview_rows)
             partitions = materialize(compare_digests(rows, copy, keys))
             expected, found = total_digests(partitions)
         else:
             expected, _ = write_measured(arranged, target.folder, rows.columns, keys)
-            copy = _publish(target, preview_rows)
+            copy, preview = _publish(target, preview_rows)
             partitions, found = None, digest(copy, rows.columns)
-        migration = Migration(target, expected, found, same_schema(rows, copy), None, partitions)
+        migration = Migration(
+            target, expected, found, same_schema(rows, copy), preview, partitions=partitions
+        )
         _enforce(gate, migration, rows)
     return migration
 
@@ -146,13 +150,15 @@ def migrate_files(
     delimiter: str = ",",
     *,
     is_pattern: bool = False,
+    fail_fast: bool = False,
     gate: Gate | str = Gate.STRICT,
     preview_rows: int = PREVIEW_ROWS,
 ) -> Migration:
     """Migrate the ``.lzo`` files in ``source_folder``, typed by the columns of a catalog table.
 
     The delimiter is literal unless ``is_pattern`` makes it a Java regular expression. One bad line
-    fails the job, but only once all lines are read, so that the error can say how many there are.
+    fails the job: at once with ``fail_fast``, and else when all lines are read, so that the error
+    can say how many are bad.
     """
     gate = Gate(gate)
     source = describe_table(spark, database, table)
@@ -164,33 +170,52 @@ def migrate_files(
     with ExitStack() as cleanup, target:
         records = read_strictly(files.lines(cleanup=cleanup), source, delimiter, is_pattern)
         rows = records.selectExpr(*quote_all(source.column_names))
-        expected, seen = write_measured(
+        expected, raw_checksum = _write_records(records, target, fail_fast)
+        copy, preview = _publish(target, preview_rows)
+        found = digest(copy, source.column_names)
+        migration = Migration(
+            target, expected, found, same_schema(rows, copy), preview, raw_checksum
+        )
+        _enforce(gate, migration, rows)
+    return migration
+
+
+def _write_records(records: DataFrame, target: NewTarget, fail_fast: bool) -> tuple[Digest, int]:
+    """Write strictly read lines, raising if one is bad. Returns their digest and raw checksum."""
+    example = f"if({FAULT} IS NULL, NULL, {FAULT_TEXT})"
+    if fail_fast:
+        records = records.where(f"assert_true({FAULT} IS NULL, {FAULT_TEXT}) IS NULL")
+    try:
+        written, seen = write_measured(
             records.withColumn("_raw", text_checksum(fields.raw_text(FIELDS))).drop(FIELDS),
             target.folder,
-            source.column_names,
+            target.table.column_names,
             also_measure=[
                 F.expr(f"{wrapping_sum('_raw')} AS raw_checksum"),
                 F.expr(f"count({FAULT}) AS bad_lines"),
-                F.expr(f"min(if({FAULT} IS NULL, NULL, {FAULT_TEXT})) AS example"),
+                F.expr(f"min({example}) AS example"),
             ],
         )
-        raw_checksum = seen["raw_checksum"]
-        if bad_lines := seen["bad_lines"]:
-            raise BadLinesError(expected.row_count, bad_lines, raw_checksum, seen["example"])
-        copy = _publish(target, preview_rows)
-        found = digest(copy, source.column_names)
-        migration = Migration(target, expected, found, same_schema(rows, copy), raw_checksum)
-        _enforce(gate, migration, rows)
-    return migration
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise BadInputError(error.getMessageParameters()["errorMessage"]) from error
+    if bad_lines := seen["bad_lines"]:
+        raise BadLinesError(written.row_count, bad_lines, seen["raw_checksum"], seen["example"])
+    return written, seen["raw_checksum"]
+
 
+def _publish(target: NewTarget, preview_rows: int) -> tuple[DataFrame, list[Row]]:
+    """Register the target. Returns its rows, and the few of them that are shown in the log.
 
-def _publish(target: NewTarget, preview_rows: int) -> DataFrame:
-    """Register the target and show a few of its rows in the log."""
+    Those are fetched as text, because Python cannot hold every time that a table can.
+    """
     copy = target.publish()
-    if preview_rows:
-        for row in preview_table(target.spark, target.table, preview_rows).collect():
-            log.info("%s holds %s", target.table.full_name, row)
-    return copy
+    texts = (f"string({name}) AS {name}" for name in quote_all(copy.columns))
+    preview = preview_table(target.spark, target.table, preview_rows).selectExpr(*texts).collect()
+    for row in preview:
+        log.info("%s holds %s", target.table.full_name, row)
+    return copy, preview
 
 
 def _enforce(gate: Gate, migration: Migration, source_rows: DataFrame) -> None:

@@ -125,7 +125,9 @@ RAW_CHECKSUM = checksum(
 )
 
 
-def with_warehouse(*tables: str, cut: str = "string_split(line_text, field_delim)") -> str:
+def with_warehouse(
+    *tables: str, cut: str = "string_split(line_text, field_delim)", lines: str = "raw_lines"
+) -> str:
     """A ``WITH`` clause that defines the data files, lines, cells and rows of text tables.
 
     ``cells`` has each stored field's ``strict`` and ``lenient`` value as standard text. ``records``
@@ -149,7 +151,7 @@ def with_warehouse(*tables: str, cut: str = "string_split(line_text, field_delim
         WHERE regexp_full_match(file_name,
             coalesce(replace(partition_keys || ',', ',', '=[^/]*/'), '') || '[^/_.][^/]*\.lzo')
     ), data_lines AS (
-        SELECT *, {cut} AS fields FROM raw_lines JOIN data_files USING (file_id)
+        SELECT *, {cut} AS fields FROM {lines} JOIN data_files USING (file_id)
     ), cells AS (
         SELECT *, coalesce(field NOT IN ('', '\N'), false) AS is_present, {FIELD_VALUE} AS strict,
             is_present AND is_scalar AND strict IS NULL AS is_invalid,

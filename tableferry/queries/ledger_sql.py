@@ -151,7 +151,7 @@ _NEAR = {
     "risk": "abs(was.risk::DOUBLE - now.risk::DOUBLE) <= 1e-4",
     "posted_at": "abs(epoch_us(was.posted_at) - epoch_us(now.posted_at)) < 1000",
 }
-_CLOSE = (f"({test} OR coalesce({_NEAR.get(name, 'NULL')}, false))" for name, test in _EQUAL.items())
+_CLOSE = (f"({_EQUAL[name]} OR coalesce({_NEAR.get(name, 'NULL')}, false))" for name in _EQUAL)
 TOLERANT_VERDICTS = f"""
 WITH was AS (FROM ledger_entries {_ONLY_ROW_OF_ID}), now AS (FROM ledger_copy {_ONLY_ROW_OF_ID})
 SELECT was.book_year, was.book_month, count(*) AS compared_pairs,
@@ -223,6 +223,7 @@ FROM row_keys WHERE NOT EXISTS (
     WHERE len(smaller.names) < len(row_keys.names) AND list_has_all(row_keys.names, smaller.names)
 )"""
 
+_LAYOUTS = ("book_year,book_month", "value_date", "branch", "channel", "account_id")
 PARTITION_KEY_REPORT = " UNION ALL ".join(
     f"""SELECT '{",".join(keys)}' AS candidate, count(*) AS partition_count,
         min(size) AS smallest_rows, quantile_disc(size, 0.5) AS median_rows,
@@ -234,5 +235,5 @@ PARTITION_KEY_REPORT = " UNION ALL ".join(
             count(*) FILTER (0 IN ({", ".join(f"len({key}::VARCHAR)" for key in keys)})) empty_rows
         FROM ledger_entries GROUP BY {", ".join(f"concat({key})" for key in keys)}
     )"""
-    for keys in (["book_year", "book_month"], ["value_date"], ["branch"], ["channel"], ["account_id"])
+    for keys in (layout.split(",") for layout in _LAYOUTS)
 )

@@ -11,8 +11,9 @@ from tableferry.errors import MismatchError
 from tableferry.frames import local_frame
 from tableferry.operators.checksums import table_checksum
 from tableferry.operators.records import read_leniently
+from tableferry.operators.rejoin import rejoin_broken_lines
 from tableferry.operators.sides import comparable_rows
-from tableferry.plans import merge, migrate, quarantine
+from tableferry.plans import audit, merge, migrate, quarantine
 from tableferry.queries.ledger import ENTRY_KEY, entries
 from tableferry.queries.workspace import Workspace, load
 from tableferry.sinks import publish
@@ -76,6 +77,24 @@ def migrate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.quarantine.selectExpr("*", f"{screening.good_rows}L AS target_rows")
 
 
+def migrate_rejoined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the tickets as whole records, line breaks and all, and read the target back."""
+    space, warehouse = Workspace(spark), read_warehouse(spark, data_dir)
+    source = warehouse.table("crm.tickets")
+    records = rejoin_broken_lines(warehouse.table_lines(source), source)
+    target, _ = quarantine.migrate_with_quarantine(
+        records.selectExpr("file_id", "line_no", "record_text AS line_text"),
+        replace(source, database=space.database),
+        space.destination,
+    )
+    return target.rows()
+
+
+def audit_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codec and the room of each of the ledger's columns, from the footers of its files."""
+    return audit.audit_parquet_files(spark, Workspace(spark).register(data_dir, "ledger_entries"))
+
+
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger by year, merge its change log, and read the whole target back."""
     rows = entries(spark, data_dir)

@@ -8,9 +8,11 @@ from tableferry.queries.duckdb_sql import (
     checksum,
     entry_text,
     total,
+    typed_columns,
     with_warehouse,
 )
 from tableferry.queries.ledger_sql import SORTED_ATTRS, TABLE_CHECKSUM, WITH_CHANGES
+from tableferry.queries.warehouse_sql import REJOINED_TICKETS
 
 _AS_READ_BY_BRANCH = "(SELECT * REPLACE (nullif(branch, '') AS branch) FROM ledger_entries)"
 _BRANCH_LAST = total(checksum(entry_text(sorted(ENTRY_TYPES, key=lambda name: name == "branch"))))
@@ -47,6 +49,11 @@ SELECT file_id, line_no, line_text, reason, field_no::INTEGER AS field_no, field
 FROM faults JOIN data_lines USING (file_id, line_no)
 QUALIFY row_number() OVER (PARTITION BY file_id, line_no ORDER BY reason DESC, field_no) = 1"""
 
+_TICKETS = f"(SELECT file_id, line_no, record_text AS line_text FROM ({REJOINED_TICKETS}))"
+_TICKET_COLUMNS = "ticket_id bigint; opened_at timestamp; body string; priority int"
+MIGRATED_TICKETS = f"""{with_warehouse("crm.tickets", lines=_TICKETS)}
+SELECT {typed_columns("strict", _TICKET_COLUMNS)} FROM records WHERE NOT is_bad"""
+
 MERGED_LEDGER = f"""{WITH_CHANGES}
 FROM ledger_entries WHERE entry_id NOT IN (SELECT entry_id FROM latest) UNION ALL FROM added"""
 

@@ -74,9 +74,9 @@ def stream_verify_copy(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in ("ledger_entries", "ledger_copy")
     )
     folder = storage.scratch_path(spark, "unmatched")
-    query, unmatched = reconcile.stream_verify_copy(source, copy, ENTRY_KEY, folder)
+    query, books = reconcile.stream_verify_copy(source, copy, ENTRY_KEY, folder)
     query.awaitTermination()
-    return unmatched.latest()
+    return books.unmatched()
 
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tableferry.operators import (
     outliers,
     records,
     rejoin,
+    type_profiles,
 )
 from tableferry.sources.warehouse import read_warehouse
 
@@ -100,17 +101,17 @@ def null_marker_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rendering_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in each column whose spelling changes once they are typed."""
-    return field_profiles.rendering_drift(read_warehouse(spark, data_dir))
+    return type_profiles.rendering_drift(read_warehouse(spark, data_dir))
 
 
 def strategy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where reading each table through the catalog and from its files would differ."""
-    return field_profiles.strategy_differences(read_warehouse(spark, data_dir))
+    return type_profiles.strategy_differences(read_warehouse(spark, data_dir))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real types for the columns that are declared as strings."""
-    return field_profiles.infer_column_types(read_warehouse(spark, data_dir))
+    return type_profiles.infer_column_types(read_warehouse(spark, data_dir))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,7 +191,7 @@ SELECT table_name, count(line_no) AS line_count,
 FROM text_tables LEFT JOIN data_lines USING (table_name) GROUP BY ALL"""
 )
 
-# The exact figures against which the estimating queries are judged.
+# The exact figures against which the estimating queries are checked.
 COLUMN_CARDINALITY = f"""{_WITH_ALL}
 SELECT table_name, col_name, count(*) FILTER (is_present) AS present_fields,
     count(DISTINCT field) FILTER (is_present) AS distinct_fields

@@ -79,7 +79,7 @@ class Snapshots(Batches):
         return self.spark.read.load(paths, "parquet", self._schema)
 
     def replace(self, rows: DataFrame, number: int) -> None:
-        """Commit a new snapshot. Of this run's older ones, one is kept for readers still at work."""
+        """Commit a new snapshot. Of this run's older ones, one stays for readers still at work."""
         with self.commit(number) as draft:
             write_parquet(rows, draft)
         self._written.append(draft)

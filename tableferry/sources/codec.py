@@ -21,7 +21,7 @@ def lzo_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def register_codec(spark: SparkSession) -> None:
-    """Add the codec to the session's, unless it has one for lzop. Hive's readers take no options."""
+    """Give the session the codec, unless it has one for lzop. Hive's readers take no options."""
     codecs = spark.conf.get(_CODECS, None) or storage.hadoop_setting(spark, _CODECS)
     if not codecs or "LzopCodec" not in codecs:
         spark.conf.set(_CODECS, f"{codecs},{LZOP_CODEC}" if codecs else LZOP_CODEC)

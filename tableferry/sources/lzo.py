@@ -9,13 +9,13 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tableferry import storage
 from tableferry.errors import DamagedInputError, NoInputError
-from tableferry.functions.sql import quote, quote_all
+from tableferry.functions import paths
+from tableferry.functions.sql import quote_all
 from tableferry.sources.codec import lzo_reader
-from tableferry.sources.lzo_pieces import PIECE_PREFIX, cut_into_pieces
+from tableferry.sources.lzo_pieces import cut_into_pieces, with_original_names
 from tableferry.storage import Listing, OwnFolder
 
 DATA_FILE_PATTERN = "[!_.]*.lzo"
@@ -29,6 +29,7 @@ MAX_PIECE_BYTES = 128 * 2**20
 # Asking for this many lengths one by one is quicker than starting a job.
 _FEW_FILES = 500
 
+_SEEN_BY_SPARK = "{[!_.]*,_*=*}"
 _COLUMNS = {
     "text": "line_text string",
     "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
@@ -59,10 +60,11 @@ class LzoFolder:
     @cached_property
     def volume(self) -> Volume:
         listed = len(self._listing)
-        if listed > _FEW_FILES and not self._has_subfolders:
-            sizes = self._load("binaryFile").selectExpr("count(*)", "sum(length)", "max(length)")
-            with_bytes, total, largest = sizes.first()
-            return Volume(listed, listed - with_bytes, total or 0, largest or 0)
+        if listed > _FEW_FILES:
+            sizes = self._sizes.selectExpr("count(*)", "sum(length)", "max(length)")
+            with_bytes, total_bytes, largest_bytes = sizes.first()
+            if with_bytes == listed:
+                return Volume(listed, 0, total_bytes, largest_bytes)
         lengths = list(self._listing.file_lengths.values())
         return Volume(len(lengths), lengths.count(0), sum(lengths), max(lengths, default=0))
 
@@ -80,36 +82,53 @@ class LzoFolder:
         ``where`` chooses partitions. A damaged file fails the job that reads it. Large files are
         first cut into pieces in the shared folder, which are removed when ``cleanup`` is closed.
         """
+        located = self.located_lines(where, cleanup)
+        return located.selectExpr("file_name", "line_text", *quote_all(self.partition_keys))
+
+    def located_lines(self, where: str = "true", cleanup: ExitStack | None = None) -> DataFrame:
+        """The ``lines`` with their ``_file_path`` below the folder and, if it was cut, ``_piece``.
+
+        One task reads a piece, or a file that was not cut, from its first line to its last. The
+        numbers of a file's pieces rise through the file.
+        """
         self.require_data()
         text = self._load("text").where(where)
         piece_bytes = self._piece_bytes()
         limit = 2 * piece_bytes
         if not 0 < limit < self.volume.largest_bytes:
-            return self._named(text)
-        large = self._load("binaryFile").where(where).where(f"length > {limit}")
+            return self._locate(text)
+        large = self._sizes.where(where).where(f"length > {limit}")
         if large.isEmpty():
-            return self._named(text)
+            return self._locate(text)
 
         with OwnFolder(self.spark, storage.scratch_path(self.spark, "pieces")) as scratch:
             folder = cut_into_pieces(large, piece_bytes, len(self.partition_keys), scratch)
         if cleanup is not None:
             cleanup.callback(scratch.remove)
-        pieces = self._named(replace(self, path=folder)._load("text"))
-        return self._named(text.where(f"_metadata.file_size <= {limit}")).union(
-            pieces.withColumn("file_name", F.regexp_replace("file_name", PIECE_PREFIX, ""))
-        )
+        pieces = replace(self, path=folder)
+        uncut = self._locate(text.where(f"_metadata.file_size <= {limit}"))
+        return uncut.union(with_original_names(pieces._locate(pieces._load("text"))))
 
     @property
     def _levels(self) -> list[str]:
         return [f"{storage.escape_glob(key)}=*" for key in self.partition_keys]
 
+    @cached_property
+    def _root(self) -> str:
+        return storage.qualify(self.spark, self.path)
+
     @cached_property
     def _listing(self) -> Listing:
         return Listing(self.spark, self.path, *self._levels, DATA_FILE_PATTERN)
 
+    @cached_property
+    def _sizes(self) -> DataFrame:
+        """The ``path`` and ``length`` of the data files that have bytes. No file is opened."""
+        return self._load("binaryFile")
+
     @cached_property
     def _has_subfolders(self) -> bool:
-        return len(Listing(self.spark, self.path, *self._levels, "*/*")) > 0
+        return len(Listing(self.spark, self.path, *self._levels, _SEEN_BY_SPARK, "*")) > 0
 
     def _piece_bytes(self) -> int:
         if (setting := self.spark.conf.get(PIECE_BYTES_SETTING, None)) is not None:
@@ -117,22 +136,31 @@ class LzoFolder:
         share = self.volume.total_bytes // self.spark.sparkContext.defaultParallelism
         return min(max(share, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
 
-    def _named(self, text: DataFrame) -> DataFrame:
-        # Spark gives the name as in a URL, but without escaping a plus sign.
-        file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-        return text.selectExpr(file_name, "line_text", *quote_all(self.partition_keys))
+    def _locate(self, text: DataFrame) -> DataFrame:
+        return text.selectExpr(
+            f"{paths.unescape('_metadata.file_name')} AS file_name",
+            f"{paths.path_below('_metadata.file_path', self._root)} AS _file_path",
+            "bigint(NULL) AS _piece",
+            "line_text",
+            *quote_all(self.partition_keys),
+        )
 
     def _load(self, file_format: str) -> DataFrame:
-        reader = lzo_reader(self.spark).format(file_format).option("pathGlobFilter", "*.lzo")
-        if self._has_subfolders:
-            # Spark would take a stray subfolder for a partition, so each file has to be named.
-            paths = [storage.escape_glob(path) for path in self._listing.file_lengths]
-        else:
-            paths = [storage.join(storage.escape_glob(self.path), *self._levels)]
-        if self.partition_keys:
-            reader = reader.option("basePath", self.path)
-        keys = (f"{quote(key)} string" for key in self.partition_keys)
-        return reader.load(paths, schema=", ".join([_COLUMNS[file_format], *keys]))
+        """The data files in one of Spark's formats, with the partition values as text."""
+        reader = lzo_reader(self.spark).option("pathGlobFilter", DATA_FILE_PATTERN)
+        folders = storage.join(storage.escape_glob(self.path), *self._levels)
+        columns, keys = _COLUMNS[file_format], quote_all(self.partition_keys)
+        if not self._has_subfolders:
+            schema = ", ".join([columns, *(f"{key} string" for key in keys)])
+            return reader.load(folders, file_format, schema, basePath=self.path)
+
+        # Spark would take a stray subfolder for a partition, so here it must not look for any.
+        # It tries a filter on the path once for each file, and never opens those that fail it.
+        everything = reader.load(folders, file_format, columns, recursiveFileLookup=True)
+        below = paths.path_below("_metadata.file_path", self._root)
+        values = (f"{paths.folder_value(below, n)} AS {key}" for n, key in enumerate(keys, start=1))
+        is_data_file = paths.lies_at_depth("_metadata.file_path", self._root, len(keys))
+        return everything.where(is_data_file).selectExpr("*", *values)
 
 
 def scan_lzo_text(spark: SparkSession, folder: str) -> DataFrame:

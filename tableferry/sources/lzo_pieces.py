@@ -22,6 +22,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableferry import storage
 from tableferry.frames import materialize
@@ -33,9 +34,6 @@ from tableferry.task_files import TaskFiles
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A piece is named '<position>-<name of its file>'.
-PIECE_PREFIX = r"\A\d+-"
-
 # A CR counts only if no LF follows. The next line must not begin like a byte order mark, which
 # the reader would drop from the start of a piece.
 _LINE_END = r"(?:\n|\r(?!\n))[^\xEF]"
@@ -86,6 +84,17 @@ def cut_into_pieces(files: DataFrame, piece_bytes: int, depth: int, folder: OwnF
     return piece_folder
 
 
+def with_original_names(lines: DataFrame) -> DataFrame:
+    """Split the name of each line's piece, '<position>-<name of its file>', into those two."""
+    return lines.withColumns(
+        {
+            "file_name": F.regexp_replace("file_name", r"\A\d+-", ""),
+            "_file_path": F.regexp_replace("_file_path", r"(?<![^/])\d+-(?=[^/]*\z)", ""),
+            "_piece": F.substring_index("file_name", "-", 1).cast("bigint"),
+        }
+    )
+
+
 def _copy_seams(
     piece_bytes: int, folder: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import storage
 from tableferry.frames import collect_metadata
+from tableferry.functions.paths import NULL_PARTITION
 from tableferry.functions.sql import literal, quote
 from tableferry.sources.catalog import TableDefinition
 
 Partition = tuple[str | None, ...]
 
-# The folder name that stands for both null and the empty string.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def partition_locations(spark: SparkSession, table: TableDefinition) -> dict[Partition, str]:
     """The partitions that the catalog knows, with the qualified paths at which it reads them."""

@@ -19,10 +19,10 @@ from tableferry import storage
 from tableferry.errors import NoInputError
 from tableferry.frames import collect_metadata, local_frame
 from tableferry.functions.fields import delimiter_pattern
+from tableferry.functions.paths import folder_value
 from tableferry.functions.sql import literal, quote
 from tableferry.operators.joins import join_lookup
 from tableferry.sources.catalog import ColumnDefinition, TableDefinition, TextFormat, parse_type
-from tableferry.sources.partitions import NULL_PARTITION
 
 SCHEMAS = {
     "catalog_tables": "table_name string, folder string, field_delim string, table_comment string",
@@ -131,7 +131,7 @@ class Warehouse:
     def table_lines(self, table: TableDefinition) -> DataFrame:
         """The data lines of one table, with its partition values as text."""
         values = (
-            f"{_folder_value(level)} AS {quote(key)}"
+            f"{folder_value('file_name', level)} AS {quote(key)}"
             for level, key in enumerate(table.partition_keys, start=1)
         )
         return self.only(table).data_lines(*values)
@@ -141,7 +141,8 @@ def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Open the export in ``folder``, which holds ``<name>.parquet`` for each of the four."""
 
     def read(name: str) -> DataFrame:
-        return spark.read.schema(SCHEMAS[name]).parquet(storage.join(folder, f"{name}.parquet"))
+        path = storage.join(storage.escape_glob(folder), f"{name}.parquet")
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
 
     tables = _definitions(read("catalog_tables"), read("catalog_columns"))
     return Warehouse(tables, lambda: read("raw_files"), read("raw_lines"))
@@ -173,10 +174,3 @@ def _definitions(tables: DataFrame, columns: DataFrame) -> list[TableDefinition]
             )
         )
     return definitions
-
-
-def _folder_value(level: int) -> str:
-    """The value in the ``level``-th ``key=value`` folder of a file name, unescaped."""
-    written = f"regexp_replace(split_part(file_name, '/', {level}), '^[^=]*=', '')"
-    value = f"coalesce(try_url_decode(replace({written}, '+', '%2B')), {written})"
-    return f"if({written} IN ('', '{NULL_PARTITION}'), NULL, {value})"

@@ -2,64 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField
 
-from tableferry.functions.sql import quote
+from tableferry import storage
+from tableferry.frames import local_frame
+from tableferry.functions.sql import quote, quote_all, type_name
 from tableferry.operators.checksums import row_checksums
-from tableferry.operators.sides import both_sides, count_sides
-from tableferry.sinks.batches import Snapshots
+from tableferry.operators.sides import both_sides, count_sides, sum_sides
+from tableferry.sinks.batches import Batches, Snapshots
+from tableferry.sinks.parquet import read_parquet, write_parquet
+from tableferry.sources.catalog import parse_type
 from tableferry.streaming.runs import start_batches
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
-def stream_verify_copy(
-    source: DataFrame, copy: DataFrame, key: str, folder: str, interval: str | None = None
-) -> tuple[StreamingQuery, Snapshots]:
-    """Keep in ``folder`` each id and ``row_checksum`` that the streams delivered unequally often.
+class Reconciliation:
+    """The books on two streams, kept in ``folder`` for each id and ``row_checksum``.
 
-    The two counts of every row are streaming state and never expire, so a row finds its partner
-    however much later that comes. A batch touches only its own rows' state and the open list.
+    A row may find its partner any time later, so streaming state could never expire and would
+    grow to the size of the table. Instead a batch appends its counts to a log, which no later
+    batch reads, and updates the list of open rows, from which a row drops out once it is matched.
     """
-    counts = (
-        row_checksums(both_sides(source, copy), source.columns, "row_checksum")
-        .groupBy(quote(key), "row_checksum")
-        .agg(*count_sides())
-    )
-    unmatched = Snapshots(source.sparkSession, folder, counts.schema)
 
-    def update(changed: DataFrame, number: int) -> None:
-        if unmatched.has(number):
-            # Spark stores a batch's state only if all of the batch is computed.
-            changed.write.format("noop").mode("append").save()
-            return
-        # Counts only grow, so the greater of an old and a new one is the new one.
-        still_open = (
-            changed.union(unmatched.latest())
-            .groupBy(quote(key), "row_checksum")
-            .agg(F.expr("max(source_rows) AS source_rows"), F.expr("max(copy_rows) AS copy_rows"))
-            .where("source_rows != copy_rows")
-        )
-        unmatched.replace(still_open, number)
+    def __init__(self, spark: SparkSession, folder: str, key: StructField):
+        identity = f"{quote(key.name)} {type_name(key.dataType)}, row_checksum int"
+        self.spark = spark
+        self._identity = [key.name, "row_checksum"]
+        self._log = Batches(spark, storage.join(folder, "delivered"))
+        self._log_schema = parse_type(f"{identity}, source_rows bigint, copy_rows bigint")
+        self._open = Snapshots(spark, storage.join(folder, "open"), f"{identity}, balance bigint")
 
-    with _state_on_disk(source.sparkSession):
-        return start_batches(counts, update, folder, interval, "update"), unmatched
+    def add(self, hashed: DataFrame, number: int) -> None:
+        """Enter batch ``number``. Whatever an earlier attempt at it stored is not stored again."""
+        identity = quote_all(self._identity)
+        if not self._log.has(number):
+            with self._log.commit(number) as draft:
+                write_parquet(hashed.groupBy(identity).agg(*count_sides()), draft)
+        if not self._open.has(number):
+            balances = (
+                read_parquet(self.spark, self._log.path(number), self._log_schema)
+                .selectExpr(*identity, "source_rows - copy_rows AS balance")
+                .where("balance != 0")
+                .union(self.open_rows())
+                .groupBy(identity)
+                .agg(F.expr("sum(balance) AS balance"))
+            )
+            self._open.replace(balances.where("balance != 0"), number)
 
+    def open_rows(self) -> DataFrame:
+        """The rows not yet matched. ``balance`` is how many more of each the source delivered."""
+        return self._open.latest()
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB, unless a store is configured. The default one is all on heap."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    def unmatched(self) -> DataFrame:
+        """The open rows with how often each side has ever delivered them. This reads the log."""
+        delivered, still_open = self._log.read(schema=self._log_schema), self.open_rows()
+        if delivered is None:
+            return local_frame(self.spark, [], self._log_schema)
+        identity = quote_all(self._identity)
+        is_same = [delivered[name].eqNullSafe(still_open[name]) for name in identity]
+        return delivered.join(still_open, is_same, "semi").groupBy(identity).agg(*sum_sides())
+
+
+def stream_verify_copy(
+    source: DataFrame, copy: DataFrame, key: str, folder: str, interval: str | None = None
+) -> tuple[StreamingQuery, Reconciliation]:
+    """Keep in ``folder`` each id and ``row_checksum`` that one stream delivered more often."""
+    books = Reconciliation(source.sparkSession, folder, source.schema[key])
+    hashed = row_checksums(both_sides(source, copy), source.columns, "row_checksum")
+    narrow = hashed.select(quote(key), "row_checksum", "_is_source")
+    return start_batches(narrow, books.add, folder, interval), books

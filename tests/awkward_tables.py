@@ -42,7 +42,10 @@ _DEVICE_VALUES = {
     "fingerprint": [b"", b"\xff\xfe", b"\xff\xfd"],
 }
 
-_INTEGERS = (["0", "-0", "+6", "0042", "127", "-128"], ["12.5", "-3.9", " 4", "1e2", "5.", "9" * 20])
+_INTEGERS = (
+    ["0", "-0", "+6", "0042", "127", "-128"],
+    ["12.5", "-3.9", " 4", "1e2", "5.", "9" * 20],
+)
 _NUMBERS = (
     ["1.5", "1.50", " 2.5 ", "4.", ".5", "2e23", "3E10f", "1e-4", "-0.0", "-NaN", "+Infinity"],
     ["nan", "inf", "0x1p3", "1e", ".", "1.5\u2028"],
@@ -63,12 +66,16 @@ _FIELDS = {
         ["2024-01-31 24:00:00", "2024-01-31T12:00:00", "2024-01-31", "2024-01-31 12:00:00."],
     ),
     "array": (["a", "a\x02\x02\\N\x02a", "\x02", "a\x03b"], []),
-    "map": (["k\x031\x02k\x032", "\\N\x031", "b\x02a\x03+4", "\x035", "k\x031.5", "k\x031\x032"], []),
+    "map": (
+        ["k\x031\x02k\x032", "\\N\x031", "b\x02a\x03+4", "\x035", "k\x031.5", "k\x031\x032"],
+        [],
+    ),
 }
 _WORDS = ["a", '"q"', " ", "NULL", " n/a ", "\\n", "\\N ", "longer than five", "\U0001f600"]
 _WORDS += ["\u00c3\u00a9", "\ufffd", "\x7f", "\x00", "a\u0085", "y" * 5000]
 _CLEAN_TABLES = ("fin.card_payments", "ops.stock_counts", "ops.meter_days")
-_FILE_NAMES = ["a.lzo", "b.lzo", "c.lzo", "d e.lzo", "f.LZO", "_g.lzo", ".lzo", "old/h.lzo", "i.txt"]
+_FILE_NAMES = ["a.lzo", "b.lzo", "c.lzo", "d e.lzo"]
+_FILE_NAMES += ["f.LZO", "_g.lzo", ".lzo", "old/h.lzo", "i.txt"]
 _FOLDERS = ["y=2024/m=01/", "y=2024/m=1/", "y=__HIVE_DEFAULT_PARTITION__/m=01/", "m=01/y=2024/"]
 
 
@@ -182,7 +189,7 @@ def _packed() -> dict[str, list[dict]]:
     restored = {f"cut_{length}.lzo": sound[:length] for length in (0, 5, 9, 38, 49, 55, -4, -1)}
     restored |= {"plain.lzo": text.encode(), "whole.lzo": sound}
     # Its only block claims 50 bytes of text, but its three bytes are no LZO data.
-    restored["garbled.lzo"] = sound[:38] + bytes([0, 0, 0, 50, 0, 0, 0, 3, 255, 255, 255]) + bytes(4)
+    restored["garbled.lzo"] = sound[:38] + bytes.fromhex("00000032 00000003 ffffff") + bytes(4)
     rows = [
         {"folder": folder, "file_name": name, "file_bytes": content}
         for folder, held in (("inbox", inbox), ("restored", restored))

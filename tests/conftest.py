@@ -36,16 +36,31 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["given", "awkward", "empty"])
-def data_dir(request, data_root, tmp_path_factory) -> str:
-    """A folder of input tables: the given ones, made-up awkward ones, or ones without rows."""
-    if request.param == "given":
-        return str(data_root / "sf0.01")
-    folder = tmp_path_factory.mktemp(request.param)
-    awkward_tables.write(folder, data_root / "sf0.001", with_rows=request.param == "awkward")
+@pytest.fixture(scope="session")
+def given_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(data_root, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward_tables.write(folder, data_root / "sf0.001", with_rows=True)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(data_root, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    awkward_tables.write(folder, data_root / "sf0.001", with_rows=False)
     return str(folder)
 
 
+@pytest.fixture(params=["given", "awkward", "empty"])
+def data_dir(request) -> str:
+    """A folder of input tables: the given ones, made-up awkward ones, or ones without rows."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def space(spark) -> Workspace:
     return Workspace(spark)

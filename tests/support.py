@@ -5,15 +5,21 @@ from __future__ import annotations
 import struct
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import chain, repeat
 from pathlib import Path
+from types import ModuleType
+from unittest import mock
 
 import duckdb
+import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import storage
+from tableferry.frames import local_frame
 from tableferry.queries.workspace import Workspace
 from tableferry.sinks.publish import define_text_table
 from tableferry.sinks.target import NewTarget, write_table
@@ -56,6 +62,24 @@ def lzop(text: str | bytes, block_bytes: int = 64, flags: int = 0, name: bytes =
     return b"".join([*parts, bytes(4)])
 
 
+class Stop(Exception):
+    """Stands for whatever may end a job halfway."""
+
+
+@contextmanager
+def stopping(module: ModuleType, name: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped by a function that fails once, after so many calls."""
+    effects = chain([mock.DEFAULT] * after, [Stop], repeat(mock.DEFAULT))
+    failing = mock.Mock(wraps=getattr(module, name), side_effect=effects)
+    with mock.patch.object(module, name, failing), pytest.raises((Stop, StreamingQueryException)):
+        yield
+    assert failing.call_count > after
+
+
+def frame(spark: SparkSession, columns: str, *rows: Sequence) -> DataFrame:
+    return local_frame(spark, rows, columns)
+
+
 def local(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 

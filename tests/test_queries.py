@@ -44,6 +44,7 @@ EXACT_RESULTS = {
     migrations.merge_changes: migrations_sql.MERGED_LEDGER,
     migrations.migrate_by_branch: migrations_sql.MIGRATION_BY_BRANCH,
     migrations.migrate_nested_table: migrations_sql.MIGRATED_DEVICES,
+    migrations.migrate_rejoined_records: migrations_sql.MIGRATED_TICKETS,
     migrations.migrate_table: migrations_sql.LEDGER_MIGRATION,
     migrations.migrate_with_quarantine: migrations_sql.QUARANTINED_SHIPMENTS,
     migrations.publish_external: migrations_sql.PUBLISHED_ENTRIES,
@@ -84,6 +85,16 @@ def test_preview_is_ten_of_the_tables_rows(spark, data_dir):
     assert preview <= multiset(rows)
 
 
+def test_footers_account_for_every_value(spark, data_dir):
+    _, expected = duckdb_result(
+        data_dir,
+        f"""SELECT path_in_schema, compression, count(DISTINCT file_name), count(*),
+            sum(num_values), sum(total_uncompressed_size), sum(total_compressed_size)
+        FROM parquet_metadata('{data_dir}/ledger_entries.parquet') GROUP BY ALL""",
+    )
+    assert_rows(migrations.audit_parquet_files(spark, data_dir), expected)
+
+
 def test_sample_is_a_fair_tenth_with_exact_verdicts(spark, data_dir):
     _, rows = duckdb_result(data_dir, ledger_sql.KEY_VERDICTS)
     verdicts = [(key, was, now, status is not None) for key, status, was, now in rows]
@@ -92,7 +103,8 @@ def test_sample_is_a_fair_tenth_with_exact_verdicts(spark, data_dir):
 
     drawn = {row.entry_id for row in sample}
     _, months = duckdb_result(
-        data_dir, "SELECT list(DISTINCT entry_id) FROM ledger_entries GROUP BY book_year, book_month"
+        data_dir,
+        "SELECT list(DISTINCT entry_id) FROM ledger_entries GROUP BY book_year, book_month",
     )
     groups = [[v[0] for v in verdicts], [v[0] for v in verdicts if v[3]], *(m[0] for m in months)]
     for ids in groups:
@@ -140,5 +152,5 @@ def test_every_data_file_is_ranked_by_its_score(spark, data_dir):
     ranked = warehouse.flag_unusual_files(spark, data_dir).collect()
     assert_rows([row[:3] for row in ranked], [file for file in files if file[1]])
     for table in {row.table_name for row in ranked}:
-        own = sorted((-r.score, r.file_id, r.deviation_rank) for r in ranked if r.table_name == table)
-        assert [rank for *_, rank in own] == list(range(1, len(own) + 1))
+        own = [(-r.score, r.file_id, r.deviation_rank) for r in ranked if r.table_name == table]
+        assert [rank for *_, rank in sorted(own)] == list(range(1, len(own) + 1))
