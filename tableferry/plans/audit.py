@@ -1,26 +1,25 @@
-"""Checks on files as they lie in storage: are they readable, and how much room do they take?"""
+"""Testing LZO files for readability, without letting a damaged one stop the job."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import sys
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry import storage
-from tableferry.frames import local_frame, union_all
+from tableferry.frames import local_frame, materialize
 from tableferry.functions.equality import wrapping_sum
 from tableferry.functions.fields import delimiter_pattern
 from tableferry.functions.paths import path_below
-from tableferry.functions.sql import literal
+from tableferry.functions.sql import literal, zero_if_null
 from tableferry.operators.checksums import line_checksums
-from tableferry.sources.catalog import TableDefinition
+from tableferry.sources import lzo_pieces
 from tableferry.sources.codec import lzo_reader
-from tableferry.sources.lzo import LzoFolder
 from tableferry.sources.lzop_frames import BrokenFrameError, LzopFile, NotLzopError
-from tableferry.sources.partitions import partition_locations
+from tableferry.storage import OwnFolder
 from tableferry.task_files import TaskFiles
 
 # Hadoop's line reader drops a byte order mark, so a sound file may give this much less.
@@ -42,109 +41,63 @@ def audit_lzo_files(listing: DataFrame, folder: str, delimiter: str = ",") -> Da
 
     ``listing`` has the ``file_name`` of visible ``.lzo`` files below ``folder``. The ``status`` is
     ``empty``, ``not_lzo``, ``damaged`` or ``sound``.
-
-    Spark can carry on past a damaged file, but does not tell which one it was. So the text that
-    it decodes from each file is measured against the length that the file's blocks declare.
     """
     spark = listing.sparkSession
-    decoded = f"coalesce(decoded_bytes, 0) + {_BYTE_ORDER_MARK_BYTES}"
-    status = f"if(framing = 'sound' AND {decoded} < plain_bytes, 'damaged', framing) AS status"
-    return (
-        _inspect_framing(listing, storage.qualify(spark, folder))
-        .join(_decode(spark, folder, delimiter), "file_name", "left")
-        .selectExpr("*", status)
-        .selectExpr(
-            "file_name",
-            "status",
-            "stored_bytes",
-            "if(status = 'sound', coalesce(line_count, 0), NULL) AS line_count",
-            "if(status = 'sound', coalesce(hash_sum, 0), NULL) AS hash_sum",
-        )
+    folder = storage.qualify(spark, folder)
+    lengths = _all_lzo_files(spark).load(storage.escape_glob(folder), "binaryFile")
+    total_bytes, largest_bytes = lengths.selectExpr("sum(length)", "max(length)").first()
+    limit = lzo_pieces.largest_whole_file(spark, total_bytes or 0)
+    found = _audit_whole_files(listing, folder, delimiter, limit)
+    if total_bytes and largest_bytes > limit:
+        found = _add_large_files(found, folder, delimiter, limit)
+    return found.selectExpr(
+        "file_name",
+        "status",
+        "stored_bytes",
+        "if(status = 'sound', line_count, NULL) AS line_count",
+        "if(status = 'sound', hash_sum, NULL) AS hash_sum",
     )
 
 
-def audit_parquet_files(spark: SparkSession, table: TableDefinition) -> DataFrame:
-    """Per stored column and ``codec``: the files, values and bytes of a Parquet table.
+def _audit_whole_files(listing: DataFrame, folder: str, delimiter: str, limit: int) -> DataFrame:
+    """Audit each file in one task. Of a file longer than ``limit`` only the header is checked.
 
-    This shows whether every file is really Snappy, and which columns take the room. Tasks read
-    only the footers of the files that the catalog serves.
+    Spark can carry on past a damaged file, but does not tell which one it was. So the text that
+    it decodes from each file is measured against the length that the file's blocks declare.
     """
-
-    def read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = TaskFiles()
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with files.open(path) as file:
-                footer = pq.read_metadata(file)
-            chunks = [
-                {
-                    "col_name": chunk.path_in_schema,
-                    "codec": chunk.compression,
-                    "row_group": number,
-                    "value_count": chunk.num_values,
-                    "plain_bytes": chunk.total_uncompressed_size,
-                    "stored_bytes": chunk.total_compressed_size,
-                }
-                for number in range(footer.num_row_groups)
-                for chunk in map(footer.row_group(number).column, range(footer.num_columns))
-            ]
-            yield pa.RecordBatch.from_pylist(chunks)
-
-    sums = ("value_count", "plain_bytes", "stored_bytes")
-    columns = ["col_name string, codec string, row_group bigint", *(f"{s} bigint" for s in sums)]
-    folders = [storage.escape_glob(path) for path in partition_locations(spark, table).values()]
+    decoded = f"coalesce(decoded_bytes, 0) + {_BYTE_ORDER_MARK_BYTES}"
+    status = f"if(framing = 'sound' AND {decoded} < plain_bytes, 'damaged', framing) AS status"
     return (
-        spark.read.load(folders, "binaryFile")
-        .select("path")
-        .mapInArrow(read_footers, ", ".join(columns))
-        .groupBy("col_name", "codec")
-        .agg(
-            F.expr("count_if(row_group = 0) AS file_count"),
-            F.expr("count(*) AS row_groups"),
-            *(F.sum(name).alias(name) for name in sums),
-        )
+        _inspect_framing(listing, folder, limit)
+        .join(_decode(listing.sparkSession, folder, delimiter, limit), "file_name", "left")
+        .selectExpr("file_name", status, "stored_bytes", *zero_if_null("line_count", "hash_sum"))
     )
 
 
-def storage_savings(
-    spark: SparkSession, migrated: Sequence[tuple[TableDefinition, TableDefinition]]
-) -> DataFrame:
-    """For each pair of text table and target: the files and bytes of both, and what is saved.
-
-    Only listings are read. Small tables can grow, as each Parquet file carries its own footer.
-    """
-    volumes = {
-        source.full_name: LzoFolder(spark, source.location, source.partition_keys).volume
-        for source, _ in migrated
-    }
-    sizes = [
-        local_frame(
-            spark,
-            ((name, True, volume.files, volume.total_bytes) for name, volume in volumes.items()),
-            "table_name string, is_text boolean, files bigint, bytes bigint",
+def _add_large_files(found: DataFrame, folder: str, delimiter: str, limit: int) -> DataFrame:
+    """Complete the findings on the files longer than ``limit``, by auditing their pieces."""
+    spark, found = found.sparkSession, materialize(found)
+    large = found.where(f"status = 'sound' AND stored_bytes > {limit}")
+    large = large.selectExpr("file_name", "stored_bytes AS length")
+    with OwnFolder(spark, storage.scratch_path(spark, "pieces")) as scratch:
+        pieces = lzo_pieces.cut_into_pieces(large, folder, limit // 2, scratch)
+        parts = _audit_whole_files(list_lzo_files(spark, pieces), pieces, delimiter, sys.maxsize)
+        name = lzo_pieces.original_name("file_name")
+        completed = materialize(
+            found.union(parts.selectExpr(name, "status", "0L", "line_count", "hash_sum"))
+            .groupBy("file_name")
+            .agg(
+                F.expr("coalesce(max(nullif(status, 'sound')), 'sound') AS status"),
+                F.expr("sum(stored_bytes) AS stored_bytes"),
+                F.expr("sum(line_count) AS line_count"),
+                F.expr(f"{wrapping_sum('hash_sum', 64)} AS hash_sum"),
+            )
         )
-    ]
-    parquet = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    for source, target in migrated:
-        files = parquet.load(storage.escape_glob(target.location), "binaryFile")
-        sizes.append(files.selectExpr(literal(source.full_name), "false", "1L", "length"))
-    return (
-        union_all(sizes)
-        .groupBy("table_name")
-        .agg(
-            F.expr("sum(if(is_text, files, 0)) AS lzo_files"),
-            F.expr("sum(if(is_text, bytes, 0)) AS lzo_bytes"),
-            F.expr("sum(if(is_text, 0, files)) AS parquet_files"),
-            F.expr("sum(if(is_text, 0, bytes)) AS parquet_bytes"),
-        )
-        .selectExpr(
-            "*",
-            "lzo_bytes - parquet_bytes AS saved_bytes",
-            "round(try_divide(lzo_bytes - parquet_bytes, lzo_bytes), 4) AS saved_share",
-        )
-    )
+    scratch.remove()
+    return completed
 
 
-def _inspect_framing(listing: DataFrame, folder: str) -> DataFrame:
+def _inspect_framing(listing: DataFrame, folder: str, limit: int) -> DataFrame:
     prefix = storage.join(folder, "")
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +108,8 @@ def _inspect_framing(listing: DataFrame, folder: str) -> DataFrame:
                 with files.open(prefix + name) as file:
                     size, plain, framing = file.size(), 0, "sound"
                     try:
-                        plain = sum(block.plain_bytes for block in LzopFile(file).blocks())
+                        blocks = LzopFile(file).blocks()
+                        plain = sum(block.plain_bytes for block in blocks) if size <= limit else 0
                     except NotLzopError:
                         framing = "not_lzo" if size else "empty"
                     except BrokenFrameError:
@@ -171,12 +125,13 @@ def _inspect_framing(listing: DataFrame, folder: str) -> DataFrame:
     return listing.select("file_name").repartition(tasks, "file_name").mapInArrow(inspect, schema)
 
 
-def _decode(spark: SparkSession, folder: str, delimiter: str) -> DataFrame:
+def _decode(spark: SparkSession, folder: str, delimiter: str, limit: int) -> DataFrame:
     # Cutting only at LF keeps every other byte countable; CR and CRLF are dealt with below.
     text = (
         _all_lzo_files(spark)
         .option("ignoreCorruptFiles", "true")
         .text(storage.escape_glob(folder), lineSep="\n")
+        .where(f"_metadata.file_size <= {limit}")
     )
     unended = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
     lines = text.selectExpr(
@@ -184,7 +139,6 @@ def _decode(spark: SparkSession, folder: str, delimiter: str) -> DataFrame:
         "octet_length(value) + 1 AS bytes",
         rf"posexplode(split({unended}, '\r', -1)) AS (place, line_text)",
     )
-    file_name = path_below("path", storage.qualify(spark, folder))
     return (
         line_checksums(lines, literal(delimiter_pattern(delimiter)))
         .groupBy("path")
@@ -193,7 +147,7 @@ def _decode(spark: SparkSession, folder: str, delimiter: str) -> DataFrame:
             F.expr("count(*) AS line_count"),
             F.expr(f"{wrapping_sum('checksum')} AS hash_sum"),
         )
-        .selectExpr(f"{file_name} AS file_name", "* EXCEPT (path)")
+        .selectExpr(f"{path_below('path', folder)} AS file_name", "* EXCEPT (path)")
     )
 
 

@@ -13,7 +13,7 @@ from tableferry.operators.checksums import table_checksum
 from tableferry.operators.records import read_leniently
 from tableferry.operators.rejoin import rejoin_broken_lines
 from tableferry.operators.sides import comparable_rows
-from tableferry.plans import audit, merge, migrate, quarantine
+from tableferry.plans import footprint, merge, migrate, quarantine
 from tableferry.queries.ledger import ENTRY_KEY, entries
 from tableferry.queries.workspace import Workspace, load
 from tableferry.sinks import publish
@@ -92,7 +92,8 @@ def migrate_rejoined_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codec and the room of each of the ledger's columns, from the footers of its files."""
-    return audit.audit_parquet_files(spark, Workspace(spark).register(data_dir, "ledger_entries"))
+    table = Workspace(spark).register(data_dir, "ledger_entries")
+    return footprint.audit_parquet_files(spark, table)
 
 
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:

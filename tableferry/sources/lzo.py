@@ -14,18 +14,12 @@ from tableferry import storage
 from tableferry.errors import DamagedInputError, NoInputError
 from tableferry.functions import paths
 from tableferry.functions.sql import quote_all
+from tableferry.sources import lzo_pieces
 from tableferry.sources.codec import lzo_reader
-from tableferry.sources.lzo_pieces import cut_into_pieces, with_original_names
 from tableferry.storage import Listing, OwnFolder
 
 DATA_FILE_PATTERN = "[!_.]*.lzo"
 
-# A file of more than two pieces is cut up before it is read. By default a piece is one core's
-# share of the table, within these bounds. The setting gives another size, or 0 never to cut.
-PIECE_BYTES_SETTING = "spark.tableferry.pieceBytes"
-MIN_PIECE_BYTES = 8 * 2**20
-MAX_PIECE_BYTES = 128 * 2**20
-
 # Asking for this many lengths one by one is quicker than starting a job.
 _FEW_FILES = 500
 
@@ -93,21 +87,26 @@ class LzoFolder:
         """
         self.require_data()
         text = self._load("text").where(where)
-        piece_bytes = self._piece_bytes()
-        limit = 2 * piece_bytes
-        if not 0 < limit < self.volume.largest_bytes:
+        limit = lzo_pieces.largest_whole_file(self.spark, self.volume.total_bytes)
+        if self.volume.largest_bytes <= limit:
             return self._locate(text)
         large = self._sizes.where(where).where(f"length > {limit}")
         if large.isEmpty():
             return self._locate(text)
 
+        large = large.selectExpr(f"{self._path_below} AS file_name", "length")
         with OwnFolder(self.spark, storage.scratch_path(self.spark, "pieces")) as scratch:
-            folder = cut_into_pieces(large, piece_bytes, len(self.partition_keys), scratch)
+            folder = lzo_pieces.cut_into_pieces(large, self._root, limit // 2, scratch)
         if cleanup is not None:
             cleanup.callback(scratch.remove)
         pieces = replace(self, path=folder)
-        uncut = self._locate(text.where(f"_metadata.file_size <= {limit}"))
-        return uncut.union(with_original_names(pieces._locate(pieces._load("text"))))
+        cut = pieces._locate(pieces._load("text")).selectExpr(
+            lzo_pieces.original_name("file_name"),
+            lzo_pieces.original_name("_file_path"),
+            lzo_pieces.piece_position("file_name"),
+            "* EXCEPT (file_name, _file_path, _piece)",
+        )
+        return self._locate(text.where(f"_metadata.file_size <= {limit}")).union(cut)
 
     @property
     def _levels(self) -> list[str]:
@@ -117,6 +116,10 @@ class LzoFolder:
     def _root(self) -> str:
         return storage.qualify(self.spark, self.path)
 
+    @property
+    def _path_below(self) -> str:
+        return paths.path_below("_metadata.file_path", self._root)
+
     @cached_property
     def _listing(self) -> Listing:
         return Listing(self.spark, self.path, *self._levels, DATA_FILE_PATTERN)
@@ -130,16 +133,10 @@ class LzoFolder:
     def _has_subfolders(self) -> bool:
         return len(Listing(self.spark, self.path, *self._levels, _SEEN_BY_SPARK, "*")) > 0
 
-    def _piece_bytes(self) -> int:
-        if (setting := self.spark.conf.get(PIECE_BYTES_SETTING, None)) is not None:
-            return int(setting)
-        share = self.volume.total_bytes // self.spark.sparkContext.defaultParallelism
-        return min(max(share, MIN_PIECE_BYTES), MAX_PIECE_BYTES)
-
     def _locate(self, text: DataFrame) -> DataFrame:
         return text.selectExpr(
             f"{paths.unescape('_metadata.file_name')} AS file_name",
-            f"{paths.path_below('_metadata.file_path', self._root)} AS _file_path",
+            f"{self._path_below} AS _file_path",
             "bigint(NULL) AS _piece",
             "line_text",
             *quote_all(self.partition_keys),
@@ -157,8 +154,10 @@ class LzoFolder:
         # Spark would take a stray subfolder for a partition, so here it must not look for any.
         # It tries a filter on the path once for each file, and never opens those that fail it.
         everything = reader.load(folders, file_format, columns, recursiveFileLookup=True)
-        below = paths.path_below("_metadata.file_path", self._root)
-        values = (f"{paths.folder_value(below, n)} AS {key}" for n, key in enumerate(keys, start=1))
+        values = (
+            f"{paths.folder_value(self._path_below, level)} AS {key}"
+            for level, key in enumerate(keys, start=1)
+        )
         is_data_file = paths.lies_at_depth("_metadata.file_path", self._root, len(keys))
         return everything.where(is_data_file).selectExpr("*", *values)
 

@@ -4,25 +4,26 @@ Spark gives each compressed file to a single task, however large it is. But the
 file are compressed independently, so they can be dealt out to smaller files as they are:
 
 1. At even distances through the file, tasks each find a block, a *seam*, and copy it out.
-2. Spark decodes the seams and parts each at a line end. A seam inside one long line is skipped.
+2. Spark decodes the seams and parts each at a line end. A seam without one is skipped.
 3. Tasks copy the blocks between two seams, with the seams' texts before and after them.
 
-No task reads more than its own piece, and no index file is needed. A piece's blocks must lead
-exactly to the next seam, which proves that every byte of the file is in exactly one piece.
+No task reads more than its own piece, and no index file is needed. A piece gets its end mark only
+if its blocks lead exactly to the next seam. So either every byte of the file is in exactly one
+piece, or some piece is as unreadable as the file was.
 """
 
 from __future__ import annotations
 
 import hashlib
 import io
+import posixpath
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import storage
 from tableferry.frames import materialize
@@ -34,83 +35,108 @@ from tableferry.task_files import TaskFiles
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The size of a piece, or 0 never to cut, and the bounds of the default size.
+PIECE_BYTES_SETTING = "spark.tableferry.pieceBytes"
+MIN_PIECE_BYTES = 8 * 2**20
+MAX_PIECE_BYTES = 2**30
+
 # A CR counts only if no LF follows. The next line must not begin like a byte order mark, which
 # the reader would drop from the start of a piece.
 _LINE_END = r"(?:\n|\r(?!\n))[^\xEF]"
 _READ_AHEAD_BYTES = 2**22
 _SEAMS = pa.schema(
-    {"path": pa.string(), "seam": pa.string(), "start": pa.int64(), "end": pa.int64()}
+    {"file_name": pa.string(), "seam": pa.string(), "start": pa.int64(), "end": pa.int64()}
 )
 
 
-def cut_into_pieces(files: DataFrame, piece_bytes: int, depth: int, folder: OwnFolder) -> str:
-    """Copy ``files``, given by ``path`` and ``length``, in pieces, and return where those lie.
+def largest_whole_file(spark: SparkSession, total_bytes: int) -> int:
+    """The length above which a file is worth cutting: that of two pieces.
 
-    Each piece stays under the last ``depth`` folders of its file, which name its partition.
+    By default this is one core's share of ``total_bytes``, as a smaller file holds no job up.
     """
-    spark = files.sparkSession
-    seam_folder = OwnFolder(spark, storage.join(folder.path, "seams")).path
-    piece_folder = storage.join(folder.path, "pieces")
-    tasks = files.selectExpr(f"sum(ceil(length / {piece_bytes}))").first()[0]
+    if (setting := spark.conf.get(PIECE_BYTES_SETTING, None)) is not None:
+        return 2 * int(setting) or total_bytes
+    share = total_bytes // spark.sparkContext.defaultParallelism
+    return min(max(share, 2 * MIN_PIECE_BYTES), 2 * MAX_PIECE_BYTES)
+
+
+def cut_into_pieces(files: DataFrame, folder: str, piece_bytes: int, scratch: OwnFolder) -> str:
+    """Copy ``files`` in pieces to a folder in ``scratch``, and return that folder.
+
+    ``files`` has each one's ``length`` and ``file_name``, its path below the qualified ``folder``.
+    A piece has the same path, but with '<position>-' before the last name.
+    """
+    seam_folder = OwnFolder(scratch.spark, storage.join(scratch.path, "seams")).path
+    piece_folder = OwnFolder(scratch.spark, storage.join(scratch.path, "pieces")).path
+    positions = files.selectExpr(
+        "file_name", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS position"
+    )
+    tasks = max(positions.count(), 1)
     seams = materialize(
-        files.selectExpr("path", f"explode(sequence(0L, length - 1, {piece_bytes}L)) AS position")
-        .repartition(tasks)
-        .mapInArrow(
-            partial(_copy_seams, piece_bytes, seam_folder),
-            "path string, seam string, start bigint, end bigint",
+        positions.repartition(tasks).mapInArrow(
+            partial(_copy_seams, folder, seam_folder, piece_bytes),
+            "file_name string, seam string, start bigint, end bigint",
         )
     )
+    (
+        _pieces_between(seams, seam_folder)
+        .repartition(tasks)
+        .mapInArrow(partial(_copy_pieces, folder, piece_folder), "file_name string")
+        .write.save(format="noop", mode="append")
+    )
+    return piece_folder
+
+
+def original_name(piece_name: str) -> str:
+    """SQL for the name or path of the file from which a piece was cut."""
+    return rf"regexp_replace({piece_name}, r'(?<![^/])\d+-(?=[^/]*\z)', '')"
+
+
+def piece_position(piece_name: str) -> str:
+    """SQL for the byte of its file at which a piece starts."""
+    return f"bigint(substring_index(substring_index({piece_name}, '/', -1), '-', 1))"
+
+
+def _pieces_between(seams: DataFrame, seam_folder: str) -> DataFrame:
+    """Each piece: an ``opening`` text, the blocks from ``end`` to ``stop``, a ``closing`` text."""
     texts = (
-        lzo_reader(spark)
+        lzo_reader(seams.sparkSession)
+        # A damaged seam is skipped, and so is met again by whoever reads the piece around it.
+        .option("ignoreCorruptFiles", "true")
         .text(storage.escape_glob(seam_folder), wholetext=True)
         .selectExpr("_metadata.file_name AS seam", "binary(value) AS text")
         .selectExpr("*", f"regexp_instr(decode(text, 'ISO-8859-1'), r'{_LINE_END}') AS cut")
     )
-    usable = seams.join(texts.hint("merge"), "seam", "left").where("start = 0 OR cut > 0")
+    with_texts = seams.join(texts.hint("merge"), "seam", "left")
+    usable = materialize(with_texts.where("start = 0 OR cut > 0"))
     # This window sees one short row for each of a file's pieces.
+    of_next_seam = "OVER (PARTITION BY file_name ORDER BY start)"
     ends = usable.selectExpr(
-        "path",
+        "file_name",
         "start",
-        "lead(start) OVER (PARTITION BY path ORDER BY start) AS stop",
-        "lead(substring(text, 1, cut)) OVER (PARTITION BY path ORDER BY start) AS closing",
-    )
-    pieces = usable.selectExpr("path", "start", "end", "substring(text, cut + 1) AS opening")
-    (
-        pieces.join(ends.hint("merge"), ["path", "start"])
-        .repartition(tasks)
-        .mapInArrow(partial(_copy_pieces, depth, piece_folder), "path string")
-        .write.save(format="noop", mode="append")
-    )
-    return piece_folder
-
-
-def with_original_names(lines: DataFrame) -> DataFrame:
-    """Split the name of each line's piece, '<position>-<name of its file>', into those two."""
-    return lines.withColumns(
-        {
-            "file_name": F.regexp_replace("file_name", r"\A\d+-", ""),
-            "_file_path": F.regexp_replace("_file_path", r"(?<![^/])\d+-(?=[^/]*\z)", ""),
-            "_piece": F.substring_index("file_name", "-", 1).cast("bigint"),
-        }
+        f"lead(start) {of_next_seam} AS stop",
+        f"lead(substring(text, 1, cut)) {of_next_seam} AS closing",
     )
+    starts = usable.selectExpr("file_name", "start", "end", "substring(text, cut + 1) AS opening")
+    return starts.join(ends.hint("merge"), ["file_name", "start"])
 
 
 def _copy_seams(
-    piece_bytes: int, folder: str, batches: Iterable[pa.RecordBatch]
+    folder: str, seam_folder: str, piece_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     files = TaskFiles()
 
-    def copy_seam(path: str, position: int) -> dict | None:
+    def copy_seam(file_name: str, position: int) -> dict | None:
         if position == 0:
-            return {"path": path, "start": 0}
-        with files.open(path) as file:
+            return {"file_name": file_name, "start": 0}
+        with files.open(posixpath.join(folder, file_name)) as file:
             source = LzopFile(file)
             block = source.find_block(position, position + piece_bytes)
             if block is None:
                 return None
-            name = f"{hashlib.sha256(path.encode()).hexdigest()}-{block.start}.lzo"
-            files.write(f"{folder}/{name}", [source.header, source.read(block), END_MARK])
-        return {"path": path, "seam": name, "start": block.start, "end": block.end}
+            seam = f"{hashlib.sha256(file_name.encode()).hexdigest()}-{block.start}.lzo"
+            files.write(f"{seam_folder}/{seam}", [source.header, source.read(block), END_MARK])
+        return {"file_name": file_name, "seam": seam, "start": block.start, "end": block.end}
 
     for batch in batches:
         seams = (copy_seam(**row) for row in batch.to_pylist())
@@ -118,28 +144,31 @@ def _copy_seams(
 
 
 def _copy_pieces(
-    depth: int, folder: str, batches: Iterable[pa.RecordBatch]
+    folder: str, piece_folder: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     files = TaskFiles()
     for batch in batches:
         for piece in batch.to_pylist():
-            *partition, name = piece["path"].split("/")[-depth - 1 :]
-            path = "/".join([folder, *partition, f"{piece['start']}-{name}"])
-            with io.BufferedReader(files.open(piece["path"]), _READ_AHEAD_BYTES) as file:
+            subfolder, name = posixpath.split(piece["file_name"])
+            source = files.open(posixpath.join(folder, subfolder, name))
+            with io.BufferedReader(source, _READ_AHEAD_BYTES) as file:
+                path = posixpath.join(piece_folder, subfolder, f"{piece['start']}-{name}")
                 files.write(path, _piece_content(LzopFile(file), piece))
-        yield batch.select(["path"])
+        yield batch.select(["file_name"])
 
 
 def _piece_content(source: LzopFile, piece: dict) -> Iterator[bytes]:
     yield source.header
     yield source.plain_block(piece["opening"])
     stop, reached = piece["stop"], None
-    for block in source.blocks(piece["end"]):
-        if stop is not None and block.start >= stop:
-            reached = block.start
-            break
-        yield source.read(block)
-    if reached != stop:
-        raise BrokenFrameError(f"the blocks of {piece['path']} do not lead to byte {stop}")
-    yield source.plain_block(piece["closing"])
-    yield END_MARK
+    try:
+        for block in source.blocks(piece["end"]):
+            if stop is not None and block.start >= stop:
+                reached = block.start
+                break
+            yield source.read(block)
+    except BrokenFrameError:
+        return
+    if reached == stop:
+        yield source.plain_block(piece["closing"])
+        yield END_MARK

@@ -9,7 +9,7 @@ import pytest
 
 from tableferry.operators.outliers import flag_unusual_files
 from tableferry.plans.export import export_warehouse
-from tableferry.sources.lzo import PIECE_BYTES_SETTING
+from tableferry.sources.lzo_pieces import PIECE_BYTES_SETTING
 from tests.support import JOB_FAILURE, assert_rows, definition, local, lzop, text_table
 
 

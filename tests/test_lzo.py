@@ -12,9 +12,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tableferry.errors import DamagedInputError, NoInputError
-from tableferry.sources import lzo
+from tableferry.plans.audit import audit_lzo_files, list_lzo_files
+from tableferry.sources import lzo, lzo_pieces
 from tableferry.sources.codec import LZOP_CODEC
-from tableferry.sources.lzo import PIECE_BYTES_SETTING, LzoFolder, scan_lzo_text
+from tableferry.sources.lzo import LzoFolder, scan_lzo_text
+from tableferry.sources.lzo_pieces import PIECE_BYTES_SETTING
 from tableferry.sources.lzop_frames import LzopFile
 from tests.support import JOB_FAILURE, assert_rows, files_in, local, lzop, write_files
 
@@ -36,7 +38,7 @@ def lines_of(text: str) -> list[str]:
 
 def awkward_text(seed: int, parts: int) -> str:
     """Line ends, wide characters, byte order marks and long lines, at every alignment."""
-    alphabet = ["\n", "\r\n", "\r", "a", "bc", "é", "\U0001f600", "﻿", "x" * 900]
+    alphabet = ["\n", "\r\n", "\r", "a", "bc", "é", "\U0001f600", "\ufeff", "x" * 900]
     return "first" + "".join(Random(seed).choices(alphabet, [90] * 8 + [1], k=parts))
 
 
@@ -136,8 +138,26 @@ def test_a_damaged_large_file_is_not_cut_into_sound_pieces(spark, tmp_path, sett
         scan_lzo_text(spark, write_files(tmp_path, {"a.lzo": content})).collect()
 
 
+def test_an_audit_of_pieces_finds_what_one_of_whole_files_does(spark, tmp_path, setting):
+    sound = lzop(awkward_text(5, 2000))
+    blocks, no_lzo_data = sound[38:-4], bytes.fromhex("00000032 00000003 ffffff")
+    files = {
+        "1-sound.lzo": sound,
+        "2-old/cut.lzo": sound[:-9],
+        "garbled.lzo": sound[:-4] + no_lzo_data + blocks + bytes(4),
+        "plain.lzo": b"text\n" * 1000,
+        "small.lzo": "1",
+    }
+    folder = write_files(tmp_path, files)
+    whole = audit_lzo_files(list_lzo_files(spark, folder), folder).collect()
+    statuses = [row.status for row in sorted(whole)]
+    assert statuses == ["sound", "damaged", "damaged", "not_lzo", "sound"]
+    setting(PIECE_BYTES_SETTING, 1500)
+    assert_rows(audit_lzo_files(list_lzo_files(spark, folder), folder), whole)
+
+
 def test_cutting_can_be_turned_off(spark, tmp_path, setting, monkeypatch):
-    monkeypatch.setattr(lzo, "MIN_PIECE_BYTES", 100)
+    monkeypatch.setattr(lzo_pieces, "MIN_PIECE_BYTES", 100)
     setting(PIECE_BYTES_SETTING, 0)
     lines = scan_lzo_text(spark, write_files(tmp_path, {"a.lzo": "line\n" * 2000}))
     assert len(lines.inputFiles()) == 1

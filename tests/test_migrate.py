@@ -18,7 +18,8 @@ from tableferry.plans.warehouse import migrate_warehouse, text_tables
 from tableferry.sinks.publish import define_text_table, target_of
 from tableferry.sinks.target import NewTarget, target_state
 from tableferry.sources.catalog import describe, describe_table
-from tableferry.sources.lzo import PIECE_BYTES_SETTING, scan_lzo_text
+from tableferry.sources.lzo import scan_lzo_text
+from tableferry.sources.lzo_pieces import PIECE_BYTES_SETTING
 from tests.support import (
     JOB_FAILURE,
     assert_rows,

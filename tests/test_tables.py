@@ -12,7 +12,7 @@ from tableferry.errors import NoInputError
 from tableferry.functions.sql import literal
 from tableferry.sinks.publish import define_text_table
 from tableferry.sources.catalog import TextFormat, describe_table
-from tableferry.sources.lzo import PIECE_BYTES_SETTING
+from tableferry.sources.lzo_pieces import PIECE_BYTES_SETTING
 from tableferry.sources.tables import preview_table, read_table, scan_table, table_partitions
 from tests.support import assert_rows, definition, local, text_table, write_files
 
