@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry import storage
 from tableferry.errors import MigrationError, UnsupportedTableError
 from tableferry.frames import local_frame, materialize
 from tableferry.operators import (
@@ -26,13 +27,11 @@ from tableferry.operators import (
 )
 from tableferry.operators.verify import compare_digests
 from tableferry.plans import audit, compact, export, migrate, quarantine, repair, resume, warehouse
-from tableferry.sinks.parquet import write_parquet
 from tableferry.sinks.publish import TARGET_SUFFIX
 from tableferry.sources.catalog import TableDefinition, describe_table
 from tableferry.sources.lzo import LzoFolder
 from tableferry.sources.tables import read_table
 from tableferry.sources.warehouse import read_warehouse
-from tableferry.storage import OwnFolder
 
 log = logging.getLogger("tableferry")
 
@@ -214,16 +213,17 @@ def parse_arguments(words: Sequence[str] | None = None) -> Namespace:
 def run(spark: SparkSession, arguments: Namespace) -> int:
     """Run a parsed command, print the start of its report, and return the exit status."""
     try:
+        if arguments.report:
+            # Checked first, so that no long job ends with nowhere to put its report.
+            storage.require_free(spark, arguments.report)
         with ExitStack() as cleanup:
-            # The report's folder is claimed first, so that no long job ends with nowhere to write.
-            folder = arguments.report and cleanup.enter_context(OwnFolder(spark, arguments.report))
             result = arguments.command(Commands(spark, arguments, cleanup))
             report = materialize(result.report)
-            if folder:
-                write_parquet(report, folder)
     except MigrationError as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
+    if arguments.report:
+        report.write.parquet(arguments.report)
     report.show(PRINTED_ROWS, truncate=False)
     return 0 if report.where(result.is_wrong).isEmpty() else 1
 

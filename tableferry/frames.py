@@ -26,7 +26,7 @@ def local_frame(
 
 def collect_metadata(metadata: DataFrame, what: str) -> list[Row]:
     """Fetch a list of columns or partitions, failing if it is longer than any catalog's."""
-    rows = metadata.coalesce(1).take(MAX_METADATA_ROWS + 1)
+    rows = metadata.take(MAX_METADATA_ROWS + 1)
     if len(rows) > MAX_METADATA_ROWS:
         raise UnsupportedTableError(f"more than {MAX_METADATA_ROWS:,} {what}")
     return rows

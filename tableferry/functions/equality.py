@@ -42,16 +42,15 @@ def disagrees(value: str) -> str:
     )
 
 
-def wrapping_sum(value: str, bits: int = 32, times: str | None = None) -> str:
+def wrapping_sum(value: str, bits: int = 32) -> str:
     """Aggregate: the sum of the low ``bits`` of ``value``, wrapped to a bigint; 0 for no rows.
 
     A plain sum overflows, and under ANSI mode fails, after some 8 billion checksums. Summing
-    16 bits at a time is safe for 10^14 rows and keeps decimals out of the per-row work. With
-    ``times``, each row stands for that many.
+    16 bits at a time is safe for 10^14 rows and keeps decimals out of the per-row work.
     """
     limbs = []
     for shift in range(0, bits, _LIMB_BITS):
-        limb = f"(shiftright({value}, {shift}) & {_LIMB_MASK})" + (f" * {times}" if times else "")
+        limb = f"shiftright({value}, {shift}) & {_LIMB_MASK}"
         limbs.append(f"cast(sum({limb}) AS decimal(19,0)) * {2**shift}BD")
     return wrap(f"coalesce({' + '.join(limbs)}, 0)")
 

@@ -24,7 +24,9 @@ from tableferry.operators.checksums import (
     row_checksums,
     with_row_hashes,
 )
+from tableferry.operators.joins import align_partitions
 from tableferry.operators.sides import SIDES, both_sides, count_sides, sum_sides, tally_rows
+from tableferry.sources.partitions import in_partitions, partitions_in
 
 # Each range splits into 256 narrower ones, down to ranges of 16 ids.
 RANGE_BITS = (36, 28, 20, 12, 4)
@@ -64,11 +66,13 @@ def verify_tables_strict(source: DataFrame, copy: DataFrame) -> DataFrame:
     ).selectExpr("*", "same_schema AND missing_rows = 0 AND extra_rows = 0 AS matches")
 
 
-def compare_digests(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
+def compare_digests(
+    source: DataFrame, copy: DataFrame, keys: Sequence[str], with_checksum: bool = True
+) -> DataFrame:
     """Each side's rows, checksum and fingerprint per partition. No row is shuffled."""
     values = [name for name in source.columns if name not in keys]
-    sides = (with_row_hashes(side, source.columns).drop(*values) for side in (source, copy))
-    hashed = both_sides(*sides)
+    sides = (with_row_hashes(side, source.columns, with_checksum) for side in (source, copy))
+    hashed = both_sides(*(side.drop(*values) for side in sides))
     measures = [m for side, is_on in SIDES.items() for m in digest_measures(hashed, is_on, side)]
     matches = (
         "source_rows = copy_rows AND source_checksum <=> copy_checksum"
@@ -83,20 +87,36 @@ def total_digests(compared: DataFrame) -> tuple[Digest, Digest]:
     return Digest.of(measures, "source_"), Digest.of(measures, "copy_")
 
 
+def compare_partitions(
+    source: DataFrame, copy: DataFrame, keys: Sequence[str], with_checksum: bool = True
+) -> DataFrame:
+    """The result of ``compare_digests``, and whether each partition's ``rows_match`` exactly.
+
+    Different fingerprints prove that rows differ. Equal ones only make it very likely that they
+    do not, so the rows of those partitions, and only those, are shuffled and compared.
+    """
+    digests = materialize(compare_digests(source, copy, keys, with_checksum))
+    alike = digests.where("source_rows = copy_rows AND source_fingerprint = copy_fingerprint")
+    is_undecided = in_partitions(keys, partitions_in(alike, keys))
+    differences = (
+        tally_rows(source.where(is_undecided), copy.where(is_undecided))
+        .groupBy(quote_all(keys))
+        .agg(F.expr("bool_and(source_rows = copy_rows) AS rows_match"))
+    )
+    rows_match = F.expr("coalesce(rows_match, source_rows + copy_rows = 0)")
+    return align_partitions(digests, differences, keys).withColumn("rows_match", rows_match)
+
+
 def verify_partitions(source: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per partition: row counts, checksums, ``checksums_match`` and the exact ``rows_match``."""
-    # Checksums are taken before equal rows are merged, since 0.0 and -0.0 differ in text.
-    hashed = row_checksums(both_sides(source, copy), source.columns, "_checksum")
-    tally = hashed.groupBy(quote_all(source.columns)).agg(*count_sides(), *_checksum_sides())
-    totals = (F.expr(f"{wrapping_sum(f'{s}checksum', 64)} AS {s}checksum") for s in SIDES)
-    return (
-        tally.groupBy(quote_all(keys))
-        .agg(*sum_sides(), *totals, F.expr("bool_and(source_rows = copy_rows) AS rows_match"))
-        .selectExpr(
-            "* EXCEPT (rows_match)",
-            "source_checksum = copy_checksum AS checksums_match",
-            "rows_match",
-        )
+    return compare_partitions(source, copy, keys).selectExpr(
+        *quote_all(keys),
+        "source_rows",
+        "copy_rows",
+        "source_checksum",
+        "copy_checksum",
+        "source_checksum = copy_checksum AS checksums_match",
+        "rows_match",
     )
 
 

@@ -28,7 +28,7 @@ def compact_table(
     table: TableDefinition,
     rows_per_file: int,
     *,
-    own_folder: OwnFolder | None = None,
+    own_folders: Sequence[OwnFolder] = (),
 ) -> tuple[DataFrame, Revision]:
     """Give each partition the fewest files of at most ``rows_per_file`` rows.
 
@@ -60,7 +60,7 @@ def compact_table(
         table,
         partitions,
         packed,
-        own_folder=own_folder,
+        own_folders=own_folders,
         max_rows_per_file=rows_per_file,
         keeps_rows=True,
     )

@@ -33,9 +33,11 @@ def export_warehouse(
     """Write the definitions, files and numbered lines of LZO text tables to a new ``folder``.
 
     Every visible file is listed, but only data files are read. A file system keeps one time for a
-    file, which stands for both ``written_at`` and ``arrived_at``.
+    file, which stands for both ``written_at`` and ``arrived_at``. The folder appears only whole.
     """
-    with ExitStack() as cleanup, OwnFolder(spark, folder) as export:
+    storage.require_free(spark, folder)
+    draft_path = storage.unique_name(f"{storage.qualify(spark, folder)}_draft")
+    with ExitStack() as cleanup, OwnFolder(spark, draft_path) as draft:
         parts = {
             "catalog_tables": _catalog_tables(spark, tables),
             "catalog_columns": _catalog_columns(spark, tables),
@@ -43,11 +45,12 @@ def export_warehouse(
             "raw_lines": _numbered(_lines(spark, tables, cleanup)),
         }
         for name, rows in parts.items():
-            write_parquet(rows, OwnFolder(spark, storage.join(export.path, f"{name}.parquet")))
-        warehouse = read_warehouse(spark, export.path)
-        if clash := warehouse.files.groupBy("file_id").count().where("count > 1").first():
+            write_parquet(rows, OwnFolder(spark, storage.join(draft.path, f"{name}.parquet")))
+        files = read_warehouse(spark, draft.path).files
+        if clash := files.groupBy("file_id").count().where("count > 1").first():
             raise UnsupportedTableError(f"two file names have the same hash, {clash.file_id}")
-    return warehouse
+        draft.move_to(folder)
+    return read_warehouse(spark, folder)
 
 
 def _catalog_tables(spark: SparkSession, tables: Sequence[TableDefinition]) -> DataFrame:
@@ -82,7 +85,7 @@ def _lines(spark: SparkSession, tables: Sequence[TableDefinition], cleanup: Exit
         if files.volume.files:
             lines = files.located_lines(cleanup=cleanup)
             scans.append(lines.selectExpr(_file_id(table, "_file_path"), "_piece", "line_text"))
-    return union_all(scans).selectExpr("*", "struct(file_id, _piece) AS place")
+    return union_all(scans)
 
 
 def _file_id(table: TableDefinition, file_name: str) -> str:
@@ -95,29 +98,28 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
     Only a file that was cut into pieces is read twice, to count the lines before each piece.
     """
+    lines = lines.selectExpr("*", "xxhash64(file_id, _piece) AS piece_id")
 
-    def number_each_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_place, last_number = None, 0
+    def number_within_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_piece, last_number = None, 0
         for batch in filter(len, batches):
-            place = batch["place"]
-            parts = np.stack([part.fill_null(-1).to_numpy() for part in place.flatten()])
-            is_first = np.r_[place[0].as_py() != last_place, np.diff(parts).any(axis=0)]
-            row = np.arange(len(batch))
-            numbers = 1 + row - np.maximum.accumulate(np.where(is_first, row, -last_number))
-            last_place, last_number = place[-1].as_py(), numbers[-1]
+            piece, row = batch["piece_id"].to_numpy(), np.arange(len(batch))
+            opens_piece = np.r_[piece[0] != last_piece, piece[1:] != piece[:-1]]
+            opening_row = np.maximum.accumulate(np.where(opens_piece, row, -last_number))
+            numbers = row - opening_row + 1
+            last_piece, last_number = piece[-1], numbers[-1]
             yield batch.append_column("number", pa.array(numbers))
 
-    lines_before = "sum(lines) OVER (PARTITION BY place.file_id ORDER BY place._piece) - lines"
+    lines_before = "sum(lines) OVER (PARTITION BY file_id ORDER BY _piece) - lines"
     offsets = materialize(
         lines.where("_piece IS NOT NULL")
-        .groupBy("place")
+        .groupBy("file_id", "_piece", "piece_id")
         .agg(F.expr("count(*) AS lines"))
-        .selectExpr("place", f"{lines_before} AS lines_before")
+        .selectExpr("piece_id", f"{lines_before} AS lines_before")
     )
-    numbered = lines.select("place", "line_text").mapInArrow(
-        number_each_place,
-        "place struct<file_id:bigint,_piece:bigint>, line_text string, number bigint",
+    numbered = lines.drop("_piece").mapInArrow(
+        number_within_pieces, "file_id bigint, line_text string, piece_id bigint, number bigint"
     )
-    return join_lookup(numbered, offsets, "place", offsets.count(), "left").selectExpr(
-        "place.file_id", "coalesce(lines_before, 0) + number AS line_no", "line_text"
+    return join_lookup(numbered, offsets, "piece_id", offsets.count(), "left").selectExpr(
+        "file_id", "coalesce(lines_before, 0) + number AS line_no", "line_text"
     )

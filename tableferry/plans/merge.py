@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tableferry.frames import materialize
@@ -16,7 +18,7 @@ from tableferry.storage import OwnFolder
 
 
 def merge_changes(
-    changes: DataFrame, target: TableDefinition, key: str, *, own_folder: OwnFolder | None = None
+    changes: DataFrame, target: TableDefinition, key: str, *, own_folders: Sequence[OwnFolder] = ()
 ) -> Revision:
     """Apply a change log to ``target``, rewriting only the partitions that lose or gain a row.
 
@@ -24,11 +26,11 @@ def merge_changes(
     the table as it was. One that is cut off while it updates the catalog is simply run again.
     """
     latest = materialize(latest_changes(changes, key))
-    return merge_latest(latest, target, key, own_folder=own_folder)
+    return merge_latest(latest, target, key, own_folders=own_folders)
 
 
 def merge_latest(
-    latest: DataFrame, target: TableDefinition, key: str, *, own_folder: OwnFolder | None = None
+    latest: DataFrame, target: TableDefinition, key: str, *, own_folders: Sequence[OwnFolder] = ()
 ) -> Revision:
     """Like ``merge_changes``, for stored changes that have one row to a key already."""
     keys = target.partition_keys
@@ -48,4 +50,4 @@ def merge_latest(
         merged = kept.union(gather_partitions(added, keys))
     else:
         merged = gather_partitions(kept.union(added), keys)
-    return replace_partitions(target, touched, merged, own_folder=own_folder)
+    return replace_partitions(target, touched, merged, own_folders=own_folders)

@@ -124,14 +124,14 @@ def migrate_table(
     with ExitStack() as cleanup, target:
         rows = read_table(spark, source, cleanup=cleanup)
         rows = rows.selectExpr(*quote_all(layout.column_names))
-        arranged = rows if keys == source.partition_keys else gather_partitions(rows, keys)
+        gather = keys != source.partition_keys
         if per_partition:
-            write_parquet(arranged, target.folder, keys)
+            write_parquet(gather_partitions(rows, keys) if gather else rows, target.folder, keys)
             copy, preview = _publish(target, preview_rows)
             partitions = materialize(compare_digests(rows, copy, keys))
             expected, found = total_digests(partitions)
         else:
-            expected, _ = write_measured(arranged, target.folder, rows.columns, keys)
+            expected, _ = write_measured(rows, target.folder, rows.columns, keys, gather=gather)
             copy, preview = _publish(target, preview_rows)
             partitions, found = None, digest(copy, rows.columns)
         migration = Migration(

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tableferry.errors import MismatchError
 from tableferry.frames import materialize
-from tableferry.functions.equality import wrapping_sum
 from tableferry.functions.sql import quote_all
-from tableferry.operators.checksums import partition_digests, with_row_hashes
+from tableferry.operators.checksums import partition_digests
 from tableferry.operators.joins import align_partitions
-from tableferry.operators.sides import comparable_rows, sum_sides, tally_rows
+from tableferry.operators.verify import compare_partitions
 from tableferry.sinks.parquet import gather_partitions
 from tableferry.sinks.revisions import Revision, replace_partitions
 from tableferry.sources.catalog import TableDefinition
@@ -19,15 +19,15 @@ from tableferry.sources.partitions import in_partitions, partitions_in
 from tableferry.storage import OwnFolder
 
 _ACTION = """CASE
-    WHEN sum(copy_rows) = 0 THEN 'added'
-    WHEN sum(source_rows) = 0 THEN 'dropped'
-    WHEN bool_and(source_rows = copy_rows) THEN 'kept'
+    WHEN rows_match THEN 'kept'
+    WHEN copy_rows = 0 THEN 'added'
+    WHEN source_rows = 0 THEN 'dropped'
     ELSE 'rewritten'
 END AS action"""
 
 
 def repair_partitions(
-    source: DataFrame, target: TableDefinition, *, own_folder: OwnFolder | None = None
+    source: DataFrame, target: TableDefinition, *, own_folders: Sequence[OwnFolder] = ()
 ) -> tuple[DataFrame, Revision]:
     """Make ``target`` equal to ``source``, leaving the files of equal partitions untouched.
 
@@ -36,25 +36,18 @@ def repair_partitions(
     read back through the catalog. Of the source, only damaged partitions are read a second time.
     """
     spark, keys = source.sparkSession, target.partition_keys
-    tally = tally_rows(source, spark.table(target.sql_name))
-    actions = materialize(
-        with_row_hashes(tally, source.columns, with_checksum=False)
-        .groupBy(quote_all(keys))
-        .agg(
-            F.expr(_ACTION),
-            *sum_sides(),
-            F.expr(f"{wrapping_sum('_fingerprint', 64, 'source_rows')} AS source_fingerprint"),
-        )
+    before = materialize(
+        compare_partitions(source, spark.table(target.sql_name), keys, with_checksum=False)
     )
-    damaged = partitions_in(actions.where("action != 'kept'"), keys)
+    damaged = partitions_in(before.where("NOT rows_match"), keys)
     rows = gather_partitions(source.where(in_partitions(keys, damaged)), keys)
-    revision = replace_partitions(target, damaged, rows, own_folder=own_folder)
+    revision = replace_partitions(target, damaged, rows, own_folders=own_folders)
 
-    served = partition_digests(comparable_rows(spark.table(target.sql_name)), keys, source.columns)
+    served = partition_digests(spark.table(target.sql_name), keys, source.columns)
     report = materialize(
-        align_partitions(actions, served, keys).selectExpr(
+        align_partitions(before, served, keys).selectExpr(
             *quote_all(keys),
-            "action",
+            _ACTION,
             "copy_rows AS rows_before",
             "coalesce(`rows`, 0) AS rows_after",
             "if(`rows` IS NULL, 0, checksum) AS checksum_after",

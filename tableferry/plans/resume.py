@@ -63,6 +63,8 @@ class ResumableMigration:
         # The run before may have stopped between recording its last step and moving it.
         for step in self._steps.numbers()[-1:]:
             self._move_into_table(step)
+        for draft in self._steps.drafts():
+            log.warning("An earlier run left %s unverified; it will never be read", draft)
 
     def pending(self, where: str = "true") -> list[Partition]:
         """The source's partitions, among those ``where``, that no run has verified yet."""

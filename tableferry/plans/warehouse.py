@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import astuple, dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +18,10 @@ from tableferry.functions.sql import quote
 from tableferry.plans.migrate import migrate_files, migrate_table
 from tableferry.sources.catalog import TableDefinition, describe_table
 from tableferry.sources.tables import table_lines
+from tableferry.threads import JOBS_AT_ONCE, side_by_side
 
 log = logging.getLogger(__name__)
 
-# Small tables leave most of a cluster idle, so several are migrated side by side.
-TABLES_AT_ONCE = 6
-
 
 @dataclass(frozen=True)
 class _Outcome:
@@ -52,7 +49,7 @@ def migrate_warehouse(
     destination: str,
     *,
     through_catalog: bool = False,
-    tables_at_once: int = TABLES_AT_ONCE,
+    tables_at_once: int = JOBS_AT_ONCE,
 ) -> DataFrame:
     """Run ``migrate_files``, or else ``migrate_table``, on each text table, and report on it.
 
@@ -70,12 +67,10 @@ def migrate_warehouse(
             log.exception("Could not migrate %s", table.full_name)
             return _Outcome("failed", detail=str(error))
 
-    with ThreadPoolExecutor(tables_at_once) as pool:
-        # Each task gets its own copy of the caller's job group and scheduler pool.
-        runs = [pool.submit(inheritable_thread_target(spark)(migrate), table) for table in tables]
+    outcomes = side_by_side(spark, (partial(migrate, table) for table in tables), tables_at_once)
     return local_frame(
         spark,
-        ((t.full_name, *astuple(run.result())) for t, run in zip(tables, runs, strict=True)),
+        ((t.full_name, *astuple(outcome)) for t, outcome in zip(tables, outcomes, strict=True)),
         "table_name string, status string, line_count bigint, target_rows bigint,"
         " target_checksum bigint, detail string",
     )

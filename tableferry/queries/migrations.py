@@ -101,7 +101,7 @@ def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = entries(spark, data_dir)
     target = write_table(rows, Workspace(spark).target_for("ledger_entries", rows, ["book_year"]))
     changes = load(spark, data_dir, "ledger_changes")
-    merge.merge_changes(changes, target.table, ENTRY_KEY, own_folder=target.folder)
+    merge.merge_changes(changes, target.table, ENTRY_KEY, own_folders=[target.folder])
     return target.rows().select(*rows.columns)
 
 

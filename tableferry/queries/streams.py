@@ -54,7 +54,7 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     log = stream_parquet(spark, table_path(data_dir, "ledger_changes"), CHANGE_SCHEMA)
     folder = storage.join(space.folder, "applied")
     changes.stream_apply_changes(
-        log, target.table, ENTRY_KEY, folder, own_folder=target.folder
+        log, target.table, ENTRY_KEY, folder, own_folders=[target.folder]
     ).awaitTermination()
 
     applied = changes.last_applied(spark, folder, ENTRY_KEY)

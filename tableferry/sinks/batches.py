@@ -16,6 +16,8 @@ from tableferry.storage import Listing, OwnFolder
 
 BATCH_KEY = "batch_no"
 
+_DRAFTS = "_drafts"
+
 
 class Batches:
     """The subfolders ``batch_no=<n>`` of a folder.
@@ -44,7 +46,11 @@ class Batches:
 
     def draft(self) -> OwnFolder:
         """A new hidden folder, which no reader sees unless it is moved to a batch's path."""
-        return OwnFolder(self.spark, storage.join(self.folder, "_drafts", storage.unique_name("d")))
+        return OwnFolder(self.spark, storage.join(self.folder, _DRAFTS, storage.unique_name("d")))
+
+    def drafts(self) -> list[str]:
+        """The folders that are being written, or were when their run stopped."""
+        return Listing(self.spark, self.folder, _DRAFTS, "*").paths
 
     @contextmanager
     def commit(self, number: int, draft: OwnFolder | None = None) -> Iterator[OwnFolder]:

@@ -53,6 +53,7 @@ def write_measured(
     columns: Sequence[str],
     partition_keys: Sequence[str] = (),
     *,
+    gather: bool = False,
     with_checksum: bool = True,
     also_measure: Sequence[Column] = (),
     max_rows_per_file: int | None = None,
@@ -60,9 +61,12 @@ def write_measured(
     """Write ``columns`` and take their digest on the way, so the source is scanned only once.
 
     Also returns the aggregates in ``also_measure``. All are observed in the stage that writes,
-    where Spark counts each task once, however often it has to be run.
+    where Spark counts each task once, however often it has to be run. ``gather`` is for rows that
+    are not grouped by partition yet.
     """
     hashed = with_row_hashes(rows, columns, with_checksum)
+    if gather:
+        hashed = gather_partitions(hashed, partition_keys)
     observation = Observation()
     observed = hashed.observe(observation, *digest_measures(hashed), *also_measure)
     written = observed.selectExpr(*quote_all(columns))

@@ -36,10 +36,11 @@ _REVISIONS = "_revisions"
 
 @dataclass(frozen=True)
 class Revision:
-    """The partitions that were replaced, and the old paths that an operator may now retire."""
+    """The replaced partitions, the folder of their new files, and old paths to be retired."""
 
-    partitions: Sequence[Partition]
-    left_behind: Sequence[str]
+    partitions: Sequence[Partition] = ()
+    folder: OwnFolder | None = None
+    left_behind: Sequence[str] = ()
 
 
 def replace_partitions(
@@ -47,17 +48,17 @@ def replace_partitions(
     partitions: Sequence[Partition],
     rows: DataFrame,
     *,
-    own_folder: OwnFolder | None = None,
+    own_folders: Sequence[OwnFolder] = (),
     max_rows_per_file: int | None = None,
     keeps_rows: bool = False,
 ) -> Revision:
     """Make ``rows`` the whole content of ``partitions``, adding and dropping them as needed.
 
     With ``keeps_rows`` the new files must also hold just what the old ones do. Old files are
-    deleted, last of all, if they lie in ``own_folder``. Those of another run are left behind.
+    deleted, last of all, if they lie in ``own_folders``. Those of another run are left behind.
     """
     if not partitions:
-        return Revision([], [])
+        return Revision()
     spark, keys = rows.sparkSession, table.partition_keys
     rows = rows.selectExpr(*quote_all(table.column_names))
 
@@ -90,7 +91,7 @@ def replace_partitions(
     replaced = list(old.values())
     if replaced == [root]:
         replaced = storage.Listing(spark, root, "[!_.]*").paths
-    return Revision(partitions, _retire(replaced, own_folder))
+    return Revision(partitions, folder, _retire(replaced, own_folders))
 
 
 def _current_location(spark: SparkSession, table: TableDefinition) -> str:
@@ -116,11 +117,11 @@ def _repoint(
         spark.sql(f"ALTER TABLE {table.sql_name} DROP {clause}")
 
 
-def _retire(paths: Sequence[str], own_folder: OwnFolder | None) -> list[str]:
+def _retire(paths: Sequence[str], own_folders: Sequence[OwnFolder]) -> list[str]:
     left_behind = []
     for path in paths:
-        if own_folder is not None and own_folder.holds(path):
-            own_folder.remove_part(path)
+        if owner := next((folder for folder in own_folders if folder.holds(path)), None):
+            owner.remove_part(path)
         else:
             left_behind.append(path)
     if left_behind:

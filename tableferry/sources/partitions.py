@@ -7,7 +7,7 @@ table is the single partition ``()``. Lists of partitions are catalog metadata,
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,14 +62,16 @@ def partition_folders(
     return {_from_path(path, len(keys)): path for path in paths}
 
 
-def in_partitions(keys: Sequence[str], partitions: Iterable[Partition]) -> str:
+def in_partitions(keys: Sequence[str], partitions: Sequence[Partition]) -> str:
     """A filter for the rows of ``partitions``: one set lookup, by which Spark prunes folders."""
+    if not partitions:
+        return "false"
     parts = "".join(f", coalesce(hex({_as_text(key)}), '')" for key in keys)
     labels = (
         literal("/".join((value or "").encode().hex().upper() for value in partition))
         for partition in partitions
     )
-    return f"concat_ws('/'{parts}) IN ({', '.join(labels) or literal('none')})"
+    return f"concat_ws('/'{parts}) IN ({', '.join(labels)})"
 
 
 def partition_clause(keys: Sequence[str], partition: Partition) -> str:

@@ -56,6 +56,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_free(spark: SparkSession, path: str) -> None:
+    """Raise if there is a file or folder at ``path``."""
+    if exists(spark, path):
+        raise RefusedError(f"folder {path} already exists")
+
+
 def escape_glob(path: str) -> str:
     """``path`` as a pattern that matches only itself. Spark's readers take paths as patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -109,8 +115,7 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename a folder to a place that is still free."""
     file_system, location = _locate(spark, path)
     _, new_location = _locate(spark, new_path)
-    if file_system.exists(new_location):
-        raise RefusedError(f"{new_path} already exists")
+    require_free(spark, new_path)
     file_system.mkdirs(new_location.getParent())
     if not file_system.rename(location, new_location):
         raise OSError(f"could not rename {path} to {new_path}")
@@ -124,8 +129,7 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         """Make the folder. Of two runs that ask at once, only one can create the claim file."""
-        if exists(spark, path):
-            raise RefusedError(f"folder {path} already exists")
+        require_free(spark, path)
         write_note(spark, join(path, _CLAIM_FILE), spark.sparkContext.applicationId)
         self.spark = spark
         self.path = qualify(spark, path)

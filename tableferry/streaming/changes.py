@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.functions.sql import quote
 from tableferry.operators.changes import latest_changes
+from tableferry.operators.joins import join_lookup
 from tableferry.plans.merge import merge_latest
 from tableferry.sinks.batches import Batches
 from tableferry.sinks.parquet import read_parquet, write_parquet
@@ -22,7 +25,7 @@ def stream_apply_changes(
     key: str,
     folder: str,
     *,
-    own_folder: OwnFolder | None = None,
+    own_folders: Sequence[OwnFolder] = (),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Merge each batch of ``changes`` into ``target``, recording the applied ones in ``folder``.
@@ -32,29 +35,42 @@ def stream_apply_changes(
     job stops in between, the same merge runs again and changes nothing.
     """
     spark = changes.sparkSession
-    applied = Batches(spark, folder)
+    applied, own_folders = Batches(spark, folder), list(own_folders)
 
     def apply(batch: DataFrame, number: int) -> None:
         if applied.has(number):
             return
-        fresh = latest_changes(batch, key)
-        if (known := last_applied(spark, folder, key)) is not None:
-            fresh = (
-                fresh.join(known, key, "left")
-                .where("last_change_id IS NULL OR change_id > last_change_id")
-                .drop("last_change_id")
-            )
+        fresh = _later_than_recorded(batch, applied.read(schema=batch.schema), key)
         with applied.commit(number) as draft:
             write_parquet(fresh, draft)
             stored = read_parquet(spark, draft.path, fresh.schema)
-            merge_latest(stored, target, key, own_folder=own_folder)
+            revision = merge_latest(stored, target, key, own_folders=own_folders)
+        # The files that one batch wrote may be deleted by a later one that replaces them.
+        if revision.folder is not None:
+            own_folders.append(revision.folder)
 
     return start_batches(changes, apply, folder, interval)
 
 
 def last_applied(spark: SparkSession, folder: str, key: str) -> DataFrame | None:
     """The ``last_change_id`` of each key that has changed, or ``None`` before the first batch."""
-    applied = Batches(spark, folder).read()
-    if applied is None:
-        return None
-    return applied.groupBy(quote(key)).agg(F.expr("max(change_id) AS last_change_id"))
+    record = Batches(spark, folder).read()
+    return None if record is None else _last_change_ids(record, key)
+
+
+def _later_than_recorded(batch: DataFrame, record: DataFrame | None, key: str) -> DataFrame:
+    latest = latest_changes(batch, key)
+    if record is None:
+        return latest
+    # The record grows with every batch, so it is cut down to this one's keys before any shuffle.
+    batch_keys = batch.select(quote(key)).distinct()
+    known = _last_change_ids(join_lookup(record, batch_keys, key, batch.count(), "semi"), key)
+    return (
+        latest.join(known, key, "left")
+        .where("last_change_id IS NULL OR change_id > last_change_id")
+        .drop("last_change_id")
+    )
+
+
+def _last_change_ids(record: DataFrame, key: str) -> DataFrame:
+    return record.groupBy(quote(key)).agg(F.expr("max(change_id) AS last_change_id"))

@@ -43,7 +43,7 @@ def test_a_failed_export_leaves_nothing(spark, space):
     table = text_table(space, "id int", {"a.lzo": lzop("1")[:-4]})
     with pytest.raises(JOB_FAILURE):
         export_warehouse(spark, [table], space.destination)
-    assert not local(space.destination).exists()
+    assert [path.name for path in local(space.folder).iterdir()] == [table.name]
 
 
 def test_just_the_planted_files_are_unusual(spark, space):

@@ -64,6 +64,12 @@ def test_lines_and_characters_may_cross_blocks(spark, tmp_path):
     assert lines == [" a ", "", "\U0001f600", "last"]
 
 
+@pytest.mark.parametrize("flags", [0x03000001, 0x0300000D], ids=["from a file", "from a pipe"])
+def test_the_flags_of_the_lzop_tool_are_accepted(spark, tmp_path, flags):
+    folder = write_files(tmp_path, {"a.lzo": lzop("1\n2", flags=flags, name=b"a")})
+    assert_rows(scan_lzo_text(spark, folder), [("a.lzo", "1"), ("a.lzo", "2")])
+
+
 @pytest.mark.parametrize("files", [DECOYS, SUBFOLDERS, None], ids=["files", "subfolders", "absent"])
 def test_a_folder_without_data_files_is_an_error(spark, tmp_path, files):
     folder = write_files(tmp_path, files) if files else str(tmp_path / "absent")

@@ -21,6 +21,7 @@ from tableferry.streaming.runs import stream_parquet
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    files_in,
     frame,
     local,
     parquet_table,
@@ -92,7 +93,7 @@ def test_streamed_changes_give_the_table_that_one_merge_gives(spark, space, awkw
 
     def start():
         changes = stream_parquet(spark, inbox, CHANGE_SCHEMA)
-        options = {"own_folder": target.folder}
+        options = {"own_folders": [target.folder]}
         return stream_apply_changes(changes, target.table, ENTRY_KEY, folder, **options), None
 
     for delivery, inbox in enumerate(deliveries(awkward_dir, "ledger_changes", tmp_path)):
@@ -107,7 +108,7 @@ def test_a_late_update_does_not_revive_a_deleted_row(spark, space, tmp_path, key
     target = parquet_table(space, frame(spark, "id int, y int", (1, 1), (2, 1)), keys)
     (inbox := tmp_path / "inbox").mkdir()
     changes = stream_parquet(spark, str(inbox), columns)
-    options = {"own_folder": target.folder, "interval": "100 milliseconds"}
+    options = {"own_folders": [target.folder], "interval": "100 milliseconds"}
     query = stream_apply_changes(changes, target.table, "id", f"{tmp_path}/applied", **options)
     try:
         for change in [(9, "delete", 1, None), (8, "update", 1, 2)]:
@@ -118,6 +119,19 @@ def test_a_late_update_does_not_revive_a_deleted_row(spark, space, tmp_path, key
         query.stop()
 
 
+def test_a_stream_clears_away_the_files_that_it_wrote_and_replaced(spark, space, tmp_path):
+    columns, inbox = "change_id bigint, change_kind string, id int, v int", str(tmp_path / "inbox")
+    target = parquet_table(space, frame(spark, "id int, v int", (1, 0)), ["id"])
+    before = files_in(target.folder.path)
+    for number in (1, 2, 3):
+        frame(spark, columns, (number, "update", 1, number)).write.parquet(inbox, "append")
+    changes = stream_parquet(spark, inbox, columns, bytes_per_batch=1)
+    stream_apply_changes(changes, target.table, "id", f"{tmp_path}/applied").awaitTermination()
+    assert_rows(target.rows().select("id", "v"), [(1, 3)])
+    after = files_in(target.folder.path)
+    assert before.items() < after.items() and len(after) == len(before) + 1
+
+
 @pytest.mark.parametrize("renames", [0, 1], ids=["before the log", "before the open list"])
 def test_rows_find_their_partners_in_later_batches(spark, awkward_dir, tmp_path, renames):
     folder = str(tmp_path / "books")

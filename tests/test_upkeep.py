@@ -124,7 +124,8 @@ def test_merging_twice_is_merging_once(spark, space, either_join, keys):
     target = parquet_table(space, frame(spark, COLUMNS, *ROWS), keys)
     changes = frame(spark, CHANGE_COLUMNS, *CHANGES * 2)
     for _ in range(2):
-        assert not merge_changes(changes, target.table, "id", own_folder=target.folder).left_behind
+        revision = merge_changes(changes, target.table, "id", own_folders=[target.folder])
+        assert not revision.left_behind
         assert_rows(target.rows(), MERGED_ROWS)
 
 
@@ -141,7 +142,7 @@ def test_a_merge_deletes_no_file_of_an_earlier_run(spark, months):
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, months, step):
     changes = frame(spark, CHANGE_COLUMNS, *CHANGES)
     with stopping(revisions, step, after=2 if step == "_repoint" else 0):
-        merge_changes(changes, months.table, "id", own_folder=months.folder)
+        merge_changes(changes, months.table, "id", own_folders=[months.folder])
     assert_rows(months.rows(), ROWS)
 
 
@@ -153,7 +154,7 @@ def test_a_repair_rewrites_only_what_differs(spark, space):
     kept = files_in(f"{target.folder.path}/m=same")
 
     rows = frame(spark, columns, *source)
-    report, _ = repair_partitions(rows, target.table, own_folder=target.folder)
+    report, _ = repair_partitions(rows, target.table, own_folders=[target.folder])
     actions = {"moved": "rewritten", "same": "kept", None: "added", "foreign": "dropped"}
     assert_rows(report.select("m", "action"), actions.items())
     assert_rows(target.rows(), source)
@@ -169,7 +170,7 @@ def test_compaction_gives_the_fewest_files(spark, space, either_join, keys, size
     write_parquet(rows, target.folder, keys, max_rows_per_file=7)
     spark.catalog.refreshTable(target.table.sql_name)
 
-    compact_table(spark, target.table, 40, own_folder=target.folder)
+    compact_table(spark, target.table, 40, own_folders=[target.folder])
     held = (pq.read_metadata(file).num_rows for file in files_in(target.folder.path))
     assert sorted(held) == sizes
     assert_rows(target.rows(), rows)
@@ -181,7 +182,7 @@ def test_new_files_with_other_rows_do_not_replace_the_old(spark, months):
     fewer = frame(spark, COLUMNS, *ROWS[1:3])
     with pytest.raises(MismatchError):
         revisions.replace_partitions(
-            months.table, [("01",)], fewer, own_folder=months.folder, keeps_rows=True
+            months.table, [("01",)], fewer, own_folders=[months.folder], keeps_rows=True
         )
     assert files_in(months.folder.path) == before
 
