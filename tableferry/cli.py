@@ -10,12 +10,13 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from dataclasses import astuple
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import storage
-from tableferry.errors import MigrationError, UnsupportedTableError
+from tableferry.errors import MigrationError
 from tableferry.frames import local_frame, materialize
 from tableferry.operators import (
     attribution,
@@ -25,8 +26,10 @@ from tableferry.operators import (
     outliers,
     type_profiles,
 )
+from tableferry.operators.records import require_flat_text
 from tableferry.operators.verify import compare_digests
 from tableferry.plans import audit, compact, export, migrate, quarantine, repair, resume, warehouse
+from tableferry.plans.incremental import GrowingTarget
 from tableferry.sinks.publish import TARGET_SUFFIX
 from tableferry.sources.catalog import TableDefinition, describe_table
 from tableferry.sources.lzo import LzoFolder
@@ -114,13 +117,19 @@ class Commands:
     def quarantine(self) -> Result:
         """Migrate the good lines of a text table, and set the bad ones aside."""
         source = self._source()
-        if source.text_format is None or not source.is_flat:
-            raise UnsupportedTableError(f"{source.full_name} is not a flat LZO text table")
+        require_flat_text(source)
         lines = LzoFolder(self.spark, source.location).lines(cleanup=self.cleanup)
         _, found = quarantine.migrate_with_quarantine(lines, source, self.arguments.destination)
         counts = [(found.good_rows, found.bad_lines)]
         return Result(local_frame(self.spark, counts, "target_rows bigint, bad_lines bigint"))
 
+    def load(self) -> Result:
+        """Append the LZO files that have newly arrived in a folder, setting bad lines aside."""
+        target = GrowingTarget(self.spark, self._source(), self.arguments.destination)
+        loads = map(astuple, target.load_folder(self.arguments.source))
+        columns = "new_files bigint, new_rows bigint, bad_lines bigint"
+        return Result(local_frame(self.spark, loads, columns))
+
     def resume(self) -> Result:
         """Migrate a partitioned table in steps, carrying on where an earlier run stopped."""
         return Result(resume.migrate_resumably(self.spark, *self._place()))
@@ -132,6 +141,7 @@ class Commands:
             warehouse.text_tables(self.spark, self.arguments.databases),
             self.arguments.destination,
             through_catalog=self.arguments.through_catalog,
+            gate=self.arguments.gate,
         )
         return Result(report, is_wrong="status NOT IN ('migrated', 'no_input')")
 
@@ -186,8 +196,9 @@ _USAGE: dict[Callable[[Commands], Result], str] = {
     Commands.table: "destination database table --gate --partition-by",
     Commands.files: "source destination database table delimiter --pattern --fail-fast --gate",
     Commands.quarantine: "destination database table",
+    Commands.load: "source destination database table",
     Commands.resume: "destination database table",
-    Commands.warehouse: "destination databases --through-catalog",
+    Commands.warehouse: "destination databases --through-catalog --gate",
     Commands.verify: "database table",
     Commands.repair: "database table",
     Commands.compact: "database table --rows-per-file",

@@ -35,7 +35,7 @@ class BadInputError(MigrationError):
 class BadLinesError(BadInputError):
     """Bad input that was read to its end. Carries what the pass over all lines found."""
 
-    def __init__(self, line_count: int, bad_lines: int, raw_checksum: int, example: str):
+    def __init__(self, line_count: int, bad_lines: int, raw_checksum: int | None, example: str):
         super().__init__(f"{bad_lines} of {line_count} lines are bad, for example: {example}")
         self.line_count = line_count
         self.bad_lines = bad_lines

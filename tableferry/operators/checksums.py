@@ -45,7 +45,7 @@ def row_checksums(
     rows: DataFrame, columns: Sequence[str] | None = None, name: str = "checksum"
 ) -> DataFrame:
     """Add each row's checksum, over ``columns`` in the order given or else over all."""
-    return rows.withColumn(name, text_checksum(row_text(_fields(rows, columns))))
+    return rows.select("*", text_checksum(row_text(_fields(rows, columns))).alias(name))
 
 
 def table_checksum(

@@ -21,16 +21,11 @@ from tableferry.sources.warehouse import Warehouse
 
 UNUSUAL_SCORE = 6.0
 
-# For each measure of a file's column: the scale on which it is compared, and the least spread
-# that is assumed there, so that files which are all alike do not make a trifle look alarming.
-_MEASURES = {
-    "missing_rate": ("double", "0.03 + 1 / line_count"),
-    "invalid_rate": ("double", "0.02 + 1 / line_count"),
-    "mean_length": ("asinh", "0.2"),
-    "lowest_value": ("asinh", "1.0"),
-    "highest_value": ("asinh", "1.0"),
-    "typical_value": ("asinh", "0.2"),
-}
+# The measures of a file's column, each with the least spread that is assumed among files, so that
+# files which are all alike do not make a trifle look alarming. Sizes are compared as logarithms.
+_RATES = {"missing_rate": "0.03 + 1 / line_count", "invalid_rate": "0.02 + 1 / line_count"}
+_SIZES = {"mean_length": "0.2", "typical_value": "0.2", "lowest_value": "1", "highest_value": "1"}
+_MEASURES = _RATES | _SIZES
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_PER_SIGMA = 1.349
 
@@ -49,7 +44,7 @@ def flag_unusual_files(warehouse: Warehouse, unusual_score: float = UNUSUAL_SCOR
         .agg(F.expr("percentile_approx(line_count, 0.5) AS usual_lines"), *map(F.expr, quartiles))
         .join(F.broadcast(column_list(warehouse)), "column_no")
     )
-    findings = ", ".join(_finding(name, *rule) for name, rule in _MEASURES.items())
+    findings = ", ".join(map(_finding, _MEASURES))
     files = (
         join_lookup(profiles, usual, "column_no", len(warehouse.stored_columns))
         .groupBy("file_id", "table_name", "line_count")
@@ -79,24 +74,31 @@ def _file_profiles(warehouse: Warehouse) -> DataFrame:
         .groupBy("file_id", "column_no")
         .agg(
             F.expr("count(*) AS line_count"),
-            F.expr(f"1 - count_if({IS_PRESENT}) / count(*) AS missing_rate"),
+            F.expr(f"count_if({IS_PRESENT} IS NOT TRUE) / count(*) AS missing_rate"),
             F.expr(f"count_if({IS_PRESENT} AND number IS NULL) / count(*) AS invalid_rate"),
             F.expr(f"avg(if({IS_PRESENT}, octet_length(field), NULL)) AS mean_length"),
             F.expr(f"min({finite}) AS lowest_value"),
             F.expr(f"max({finite}) AS highest_value"),
-            F.expr(f"sinh(avg(asinh({finite}))) AS typical_value"),
+            F.expr(f"avg({_signed_log(finite)}) AS mean_log"),
         )
+        .selectExpr("* EXCEPT (mean_log)", "sign(mean_log) * expm1(abs(mean_log)) AS typical_value")
     )
 
 
-def _finding(measure: str, scale: str, least_spread: str) -> str:
-    low, median, high = (f"{scale}(usual_{measure}[{place}])" for place in range(3))
+def _finding(measure: str) -> str:
+    scaled = _signed_log if measure in _SIZES else str
+    low, median, high = (scaled(f"usual_{measure}[{place}]") for place in range(3))
     noise = "sqrt(greatest(usual_lines / line_count, 1))"
-    spread = f"hypot(({high} - {low}) / {_IQR_PER_SIGMA} * {noise}, {least_spread})"
+    spread = f"hypot(({high} - {low}) / {_IQR_PER_SIGMA} * {noise}, {_MEASURES[measure]})"
     return f"""struct(
-        round(abs({scale}({measure}) - {median}) / {spread}, 2) AS score,
+        round(abs({scaled(measure)} - {median}) / {spread}, 2) AS score,
         col_name,
         '{measure}' AS measure,
-        {measure} AS file_value,
-        usual_{measure}[1] AS usual_value
+        round({measure}, 6) AS file_value,
+        round(usual_{measure}[1], 6) AS usual_value
     )"""
+
+
+def _signed_log(number: str) -> str:
+    """Spark's ``asinh`` would do, but gives minus infinity from about -10^8 down."""
+    return f"(sign({number}) * log1p(abs({number})))"

@@ -127,6 +127,13 @@ def require_flat(table: TableDefinition) -> None:
         )
 
 
+def require_flat_text(table: TableDefinition) -> None:
+    """Raise unless the table is flat and its definition gives a delimiter."""
+    require_flat(table)
+    if table.text_format is None:
+        raise UnsupportedTableError(f"{table.full_name} is not an LZO text table")
+
+
 def _faulty_field(columns: Sequence[ColumnDefinition], values: Sequence[str]) -> str:
     """The number of the first present surplus field, or else of the first invalid field."""
     width = len(columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,25 +10,29 @@ from pyspark.sql.types import LongType, StructType
 
 from tableferry import storage
 from tableferry.errors import MismatchError
-from tableferry.frames import materialize
+from tableferry.frames import local_frame, materialize
 from tableferry.functions.sql import quote
 from tableferry.operators.checksums import Digest, digest
 from tableferry.operators.joins import join_lookup
-from tableferry.operators.records import FAULT, read_strictly, require_flat
+from tableferry.operators.records import FAULT, read_strictly, require_flat_text
 from tableferry.plans.quarantine import QUARANTINE, origin_columns, write_screened
 from tableferry.sinks.batches import BATCH_KEY, Batches
 from tableferry.sinks.parquet import write_parquet
 from tableferry.sinks.publish import target_of
 from tableferry.sinks.target import open_target
 from tableferry.sources.catalog import ColumnDefinition, TableDefinition, columns_of
+from tableferry.sources.lzo import LzoFolder, is_named
 from tableferry.storage import OwnFolder
 
+# A longer backlog is worked off in several loads, each of which survives a stop.
+FILES_PER_LOAD = 20_000
+
 _LOADED_FILES = "_loaded/files"
 
 
 @dataclass(frozen=True)
 class Load:
-    """What one run added."""
+    """What one load added."""
 
     new_files: int
     new_rows: int
@@ -50,7 +55,7 @@ class GrowingTarget:
         origin: StructType | None = None,
     ):
         """Start or reopen the target. With ``origin`` its rows begin with these line columns."""
-        require_flat(source)
+        require_flat_text(source)
         batch_column = ColumnDefinition(BATCH_KEY, LongType(), "Number of the load", True)
         columns = (*columns_of(origin or StructType()), *source.columns, batch_column)
         self.spark = spark
@@ -83,17 +88,23 @@ class GrowingTarget:
 
     def load_new_files(self, files: DataFrame, lines: DataFrame, file_key: str) -> Load:
         """Load the ``lines`` of those ``files`` that no earlier run has loaded, however old."""
-        new_files = files.selectExpr(quote(file_key))
-        loaded = self.batches.read(_LOADED_FILES, new_files.schema)
-        if loaded is not None:
-            new_files = new_files.join(loaded, file_key, "anti")
-        new_files = materialize(new_files)
+        new_files = materialize(self._not_loaded(files, file_key))
         file_count = new_files.count()
         if not file_count:
             return Load(0, 0, 0)
         new_lines = join_lookup(lines, new_files, file_key, file_count, "semi")
         return Load(file_count, *self.append(self.batches.next_number(), new_lines, new_files))
 
+    def load_folder(self, folder: str, files_per_load: int = FILES_PER_LOAD) -> list[Load]:
+        """Load all ``.lzo`` files in ``folder`` whose names are new. No old file is opened."""
+        files, loads = LzoFolder(self.spark, folder), []
+        while new := self._not_loaded(files.file_names(), "file_name").take(files_per_load):
+            with ExitStack() as cleanup:
+                lines = files.lines(is_named([row.file_name for row in new]), cleanup)
+                names = local_frame(self.spark, new, "file_name string")
+                loads.append(Load(len(new), *self.append(self.batches.next_number(), lines, names)))
+        return loads
+
     def verify(self, lines: DataFrame) -> Digest:
         """Raise unless the table, read through the catalog, holds just the good ``lines``."""
         delimiter = self.source.text_format.delimiter
@@ -104,3 +115,8 @@ class GrowingTarget:
         if found != expected:
             raise MismatchError(f"{self.table.full_name} differs from its lines", expected, found)
         return found
+
+    def _not_loaded(self, files: DataFrame, file_key: str) -> DataFrame:
+        keys = files.selectExpr(quote(file_key))
+        loaded = self.batches.read(_LOADED_FILES, keys.schema)
+        return keys if loaded is None else keys.join(loaded, file_key, "anti")

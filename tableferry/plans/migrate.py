@@ -49,11 +49,17 @@ class Gate(str, Enum):
     """Schema, row count, checksum and fingerprint."""
     EXACT = "exact"
     """All of those, and then the rows themselves, at the cost of shuffling both tables."""
+    FINGERPRINT = "fingerprint"
+    """Schema, row count and fingerprint. No checksum is taken, so no row leaves the JVM."""
     CHECKSUM = "checksum"
     """The checksum alone."""
     RAW = "raw"
     """The checksum of the untyped text, which even '1.50' read as the double 1.5 fails."""
 
+    @property
+    def takes_checksums(self) -> bool:
+        return self is not Gate.FINGERPRINT
+
 
 @dataclass(frozen=True)
 class Migration:
@@ -128,12 +134,13 @@ def migrate_table(
         if per_partition:
             write_parquet(gather_partitions(rows, keys) if gather else rows, target.folder, keys)
             copy, preview = _publish(target, preview_rows)
-            partitions = materialize(compare_digests(rows, copy, keys))
+            partitions = materialize(compare_digests(rows, copy, keys, gate.takes_checksums))
             expected, found = total_digests(partitions)
         else:
-            expected, _ = write_measured(rows, target.folder, rows.columns, keys, gather=gather)
+            options = {"gather": gather, "with_checksum": gate.takes_checksums}
+            expected, _ = write_measured(rows, target.folder, rows.columns, keys, **options)
             copy, preview = _publish(target, preview_rows)
-            partitions, found = None, digest(copy, rows.columns)
+            partitions, found = None, digest(copy, rows.columns, gate.takes_checksums)
         migration = Migration(
             target, expected, found, same_schema(rows, copy), preview, partitions=partitions
         )
@@ -152,13 +159,15 @@ def migrate_files(
     is_pattern: bool = False,
     fail_fast: bool = False,
     gate: Gate | str = Gate.STRICT,
+    report_raw_checksum: bool = True,
     preview_rows: int = PREVIEW_ROWS,
 ) -> Migration:
     """Migrate the ``.lzo`` files in ``source_folder``, typed by the columns of a catalog table.
 
     The delimiter is literal unless ``is_pattern`` makes it a Java regular expression. One bad line
     fails the job: at once with ``fail_fast``, and else when all lines are read, so that the error
-    can say how many are bad.
+    can say how many are bad. Without ``report_raw_checksum`` the untyped text is hashed only if
+    the gate needs that.
     """
     gate = Gate(gate)
     source = describe_table(spark, database, table)
@@ -170,9 +179,12 @@ def migrate_files(
     with ExitStack() as cleanup, target:
         records = read_strictly(files.lines(cleanup=cleanup), source, delimiter, is_pattern)
         rows = records.selectExpr(*quote_all(source.column_names))
-        expected, raw_checksum = _write_records(records, target, fail_fast)
+        if fail_fast:
+            records = records.where(f"assert_true({FAULT} IS NULL, {FAULT_TEXT}) IS NULL")
+        with_raw = gate is Gate.RAW or (report_raw_checksum and gate.takes_checksums)
+        expected, raw_checksum = _write_records(records, target, gate.takes_checksums, with_raw)
         copy, preview = _publish(target, preview_rows)
-        found = digest(copy, source.column_names)
+        found = digest(copy, source.column_names, gate.takes_checksums)
         migration = Migration(
             target, expected, found, same_schema(rows, copy), preview, raw_checksum
         )
@@ -180,29 +192,33 @@ def migrate_files(
     return migration
 
 
-def _write_records(records: DataFrame, target: NewTarget, fail_fast: bool) -> tuple[Digest, int]:
+def _write_records(
+    records: DataFrame, target: NewTarget, with_checksum: bool, with_raw_checksum: bool
+) -> tuple[Digest, int | None]:
     """Write strictly read lines, raising if one is bad. Returns their digest and raw checksum."""
-    example = f"if({FAULT} IS NULL, NULL, {FAULT_TEXT})"
-    if fail_fast:
-        records = records.where(f"assert_true({FAULT} IS NULL, {FAULT_TEXT}) IS NULL")
+    measures = [
+        F.expr(f"count({FAULT}) AS bad_lines"),
+        F.expr(f"min(if({FAULT} IS NULL, NULL, {FAULT_TEXT})) AS example"),
+    ]
+    if with_raw_checksum:
+        records = records.select("*", text_checksum(fields.raw_text(FIELDS)).alias("_raw_checksum"))
+        measures.append(F.expr(f"{wrapping_sum('_raw_checksum')} AS raw_checksum"))
     try:
         written, seen = write_measured(
-            records.withColumn("_raw", text_checksum(fields.raw_text(FIELDS))).drop(FIELDS),
+            records.drop(FIELDS),
             target.folder,
             target.table.column_names,
-            also_measure=[
-                F.expr(f"{wrapping_sum('_raw')} AS raw_checksum"),
-                F.expr(f"count({FAULT}) AS bad_lines"),
-                F.expr(f"min({example}) AS example"),
-            ],
+            with_checksum=with_checksum,
+            also_measure=measures,
         )
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
         raise BadInputError(error.getMessageParameters()["errorMessage"]) from error
+    raw_checksum = seen.get("raw_checksum")
     if bad_lines := seen["bad_lines"]:
-        raise BadLinesError(written.row_count, bad_lines, seen["raw_checksum"], seen["example"])
-    return written, seen["raw_checksum"]
+        raise BadLinesError(written.row_count, bad_lines, raw_checksum, seen["example"])
+    return written, raw_checksum
 
 
 def _publish(target: NewTarget, preview_rows: int) -> tuple[DataFrame, list[Row]]:

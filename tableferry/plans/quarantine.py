@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tableferry import storage
 from tableferry.errors import MismatchError
 from tableferry.functions.sql import quote_all
-from tableferry.operators.records import FAULT, FIELDS, read_strictly
+from tableferry.operators.records import FAULT, FIELDS, read_strictly, require_flat_text
 from tableferry.sinks.parquet import read_parquet, write_parquet, write_verified
 from tableferry.sinks.publish import target_of
 from tableferry.sinks.target import NewTarget
@@ -69,6 +69,7 @@ def migrate_with_quarantine(
     ``lines`` has ``line_text`` and any columns that identify a line, as from ``scan_lzo_text``.
     The quarantine keeps those, so that each bad line can be traced and sent again.
     """
+    require_flat_text(source)
     spark = lines.sparkSession
     with NewTarget(spark, target_of(source, destination), [source.location]) as target:
         screening = write_screened(lines, source, target.folder)

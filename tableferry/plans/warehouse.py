@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry import errors, storage
 from tableferry.frames import local_frame
 from tableferry.functions.sql import quote
-from tableferry.plans.migrate import migrate_files, migrate_table
+from tableferry.plans.migrate import Gate, migrate_files, migrate_table
 from tableferry.sources.catalog import TableDefinition, describe_table
 from tableferry.sources.tables import table_lines
 from tableferry.threads import JOBS_AT_ONCE, side_by_side
@@ -49,6 +49,7 @@ def migrate_warehouse(
     destination: str,
     *,
     through_catalog: bool = False,
+    gate: Gate | str = Gate.STRICT,
     tables_at_once: int = JOBS_AT_ONCE,
 ) -> DataFrame:
     """Run ``migrate_files``, or else ``migrate_table``, on each text table, and report on it.
@@ -62,7 +63,7 @@ def migrate_warehouse(
     def migrate(table: TableDefinition) -> _Outcome:
         try:
             folder = storage.join(destination, table.database)
-            return _migrate(spark, table, folder, through_catalog)
+            return _migrate(spark, table, folder, through_catalog, Gate(gate))
         except (errors.MigrationError, PySparkException, Py4JJavaError, OSError) as error:
             log.exception("Could not migrate %s", table.full_name)
             return _Outcome("failed", detail=str(error))
@@ -77,15 +78,18 @@ def migrate_warehouse(
 
 
 def _migrate(
-    spark: SparkSession, table: TableDefinition, destination: str, through_catalog: bool
+    spark: SparkSession, table: TableDefinition, destination: str, through_catalog: bool, gate: Gate
 ) -> _Outcome:
     place = (destination, table.database, table.name)
+    options = {"gate": gate, "preview_rows": 0}
     try:
         if through_catalog:
-            done = migrate_table(spark, *place, preview_rows=0)
+            done = migrate_table(spark, *place, **options)
         else:
             delimiter = table.text_format.delimiter
-            done = migrate_files(spark, table.location, *place, delimiter, preview_rows=0)
+            done = migrate_files(
+                spark, table.location, *place, delimiter, report_raw_checksum=False, **options
+            )
     except errors.UnsupportedTableError as error:
         with ExitStack() as cleanup:
             line_count = table_lines(spark, table, cleanup=cleanup).count()

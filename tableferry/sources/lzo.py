@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry import storage
 from tableferry.errors import DamagedInputError, NoInputError
 from tableferry.functions import paths
-from tableferry.functions.sql import quote_all
+from tableferry.functions.sql import literal, quote_all
 from tableferry.sources import lzo_pieces
 from tableferry.sources.codec import lzo_reader
 from tableferry.storage import Listing, OwnFolder
@@ -23,6 +23,7 @@ DATA_FILE_PATTERN = "[!_.]*.lzo"
 # Asking for this many lengths one by one is quicker than starting a job.
 _FEW_FILES = 500
 
+_FILE_NAME = paths.unescape("_metadata.file_name")
 _SEEN_BY_SPARK = "{[!_.]*,_*=*}"
 _COLUMNS = {
     "text": "line_text string",
@@ -70,11 +71,17 @@ class LzoFolder:
         if empty := self.volume.empty_files:
             raise DamagedInputError(f"{empty} .lzo file(s) in {self.path} have no bytes")
 
+    def file_names(self) -> DataFrame:
+        """The ``file_name`` of each data file."""
+        self.require_data()
+        return self._sizes.selectExpr(f"{_FILE_NAME} AS file_name")
+
     def lines(self, where: str = "true", cleanup: ExitStack | None = None) -> DataFrame:
         """One row per line: ``file_name``, ``line_text`` and the partition values as text.
 
-        ``where`` chooses partitions. A damaged file fails the job that reads it. Large files are
-        first cut into pieces in the shared folder, which are removed when ``cleanup`` is closed.
+        ``where`` chooses partitions, or files with ``is_named``. A damaged file fails the job that
+        reads it. Large files are first cut into pieces in the shared folder, which are removed
+        when ``cleanup`` is closed.
         """
         located = self.located_lines(where, cleanup)
         return located.selectExpr("file_name", "line_text", *quote_all(self.partition_keys))
@@ -135,7 +142,7 @@ class LzoFolder:
 
     def _locate(self, text: DataFrame) -> DataFrame:
         return text.selectExpr(
-            f"{paths.unescape('_metadata.file_name')} AS file_name",
+            f"{_FILE_NAME} AS file_name",
             f"{self._path_below} AS _file_path",
             "bigint(NULL) AS _piece",
             "line_text",
@@ -162,6 +169,11 @@ class LzoFolder:
         return everything.where(is_data_file).selectExpr("*", *values)
 
 
+def is_named(file_names: Sequence[str]) -> str:
+    """A filter for ``LzoFolder.lines``, by which no other file is even opened."""
+    return f"{_FILE_NAME} IN ({', '.join(map(literal, file_names))})"
+
+
 def scan_lzo_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the ``.lzo`` files directly in ``folder``: ``file_name``, ``line_text``."""
     return LzoFolder(spark, folder).lines()

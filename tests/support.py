@@ -149,7 +149,8 @@ def duckdb_result(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+            rows = f"read_parquet('{files}', hive_partitioning = false)"
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM {rows}")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

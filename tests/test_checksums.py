@@ -38,6 +38,15 @@ def test_known_texts_have_their_known_checksums(spark):
     assert_rows(row_checksums(texts), KNOWN_CHECKSUMS.items())
 
 
+@pytest.mark.parametrize(
+    ("table", "expected"),
+    [("lineitem", (6000, 6409400297140)), ("documents", (200, 213597841204))],
+)
+def test_known_tables_have_their_known_checksums(spark, data_root, table, expected):
+    rows = spark.read.parquet(str(data_root / "sf0.001" / f"{table}.parquet"))
+    assert table_checksum(rows).first() == expected
+
+
 def test_checksums_are_those_of_scalas_string_hash(spark):
     texts = [*KNOWN_CHECKSUMS, *("é😀x" * length for length in range(50)), "long " * 20_000]
     murmur = getattr(getattr(spark._jvm, "scala.util.hashing.MurmurHash3$"), "MODULE$")

@@ -35,6 +35,13 @@ def test_a_copy_that_fell_behind_is_found_and_repaired(spark, space, command, mi
     assert_rows(spark.table(f"{space.database}.t_snappy"), [(1, 1), (2, 1), (3, 1)])
 
 
+def test_loading_twice_adds_each_file_once(spark, space, command):
+    table = text_table(space, "id int", {"a.lzo": "1"})
+    for _ in range(2):
+        assert command("load", table.location, space.destination, space.database, "t") == 0
+    assert_rows(spark.table(f"{space.database}.t_snappy").select("id"), [[1]])
+
+
 def test_a_dirty_table_is_profiled_and_then_migrated(space, command, tmp_path, capsys):
     text_table(space, "id int", {"a.lzo": "1\nheader"})
     assert command("warehouse", space.destination, space.database) == 1

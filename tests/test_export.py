@@ -55,7 +55,7 @@ def test_just_the_planted_files_are_unusual(spark, space):
     files = {f"{n}.lzo": readings("north,{:.1f}", count=20 + 10 * n) for n in range(20)}
     files["no_site.lzo"] = readings(",{:.1f}")
     files["units.lzo"] = readings("north,{:.0f} V")
-    files["shifted.lzo"] = readings("north,{:.0f}", scale=100)
+    files["shifted.lzo"] = readings("north,{:.0f}", scale=-1e7)
     table = text_table(space, "site string, volts double", files)
 
     export = export_warehouse(spark, [table], space.destination)

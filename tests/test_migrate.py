@@ -115,9 +115,9 @@ def test_placeholder_times_with_a_zone_survive(space, job):
 
 @pytest.mark.parametrize("job", [from_files, from_catalog])
 def test_columns_may_have_the_names_that_reports_use(space, job):
-    columns = "line_text string, file_name string, checksum int, `rows` int, item int"
-    migration = job(space, text_table(space, columns, {"a.lzo": "a,b,1,2,3"}))
-    assert_rows(migration.target.rows(), [("a", "b", 1, 2, 3)])
+    columns = "line_text string, file_name string, checksum int, `rows` int, item int, _raw int"
+    migration = job(space, text_table(space, columns, {"a.lzo": "a,b,1,2,3,4"}))
+    assert_rows(migration.target.rows(), [("a", "b", 1, 2, 3, 4)])
 
 
 def test_partitions_and_comments_are_kept(spark, space):
@@ -233,6 +233,16 @@ def test_only_the_checksum_gate_lets_a_value_move_across_a_null(spark, space, mo
     assert not from_catalog(space, source, gate=Gate.CHECKSUM).matches
 
 
+@pytest.mark.parametrize("job", [from_files, from_catalog])
+def test_the_fingerprint_gate_sees_damage_without_any_checksum(space, people, monkeypatch, job):
+    migration = job(space, people, gate=Gate.FINGERPRINT)
+    assert_rows(migration.report(), [(6, 6, None, None, None, True)])
+    migration.target.roll_back()
+    serve_altered(monkeypatch, "id", "upper(name) AS name", "v")
+    with pytest.raises(errors.MismatchError):
+        job(space, people, gate=Gate.FINGERPRINT)
+
+
 def test_nested_values_are_verified_without_a_checksum(spark, space, monkeypatch):
     source = parquet_table(space, spark.sql("SELECT array(1, 2) AS a, map('k', 1) AS m")).table
     with pytest.raises(errors.UnsupportedTableError):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left, bisect_right
 
 import pytest
@@ -151,6 +152,7 @@ def test_every_data_file_is_ranked_by_its_score(spark, data_dir):
     _, files = duckdb_result(data_dir, warehouse_sql.DATA_AND_STRAY_FILES)
     ranked = warehouse.flag_unusual_files(spark, data_dir).collect()
     assert_rows([row[:3] for row in ranked], [file for file in files if file[1]])
+    assert all(math.isfinite(row.score) for row in ranked)
     for table in {row.table_name for row in ranked}:
         own = [(-r.score, r.file_id, r.deviation_rank) for r in ranked if r.table_name == table]
         assert [rank for *_, rank in sorted(own)] == list(range(1, len(own) + 1))

@@ -16,6 +16,7 @@ from tableferry.plans.repair import repair_partitions
 from tableferry.plans.resume import ResumableMigration, migrate_resumably
 from tableferry.sinks import revisions
 from tableferry.sinks.parquet import write_parquet
+from tableferry.sources.lzo_pieces import PIECE_BYTES_SETTING
 from tests.support import (
     assert_rows,
     definition,
@@ -25,6 +26,7 @@ from tests.support import (
     parquet_table,
     stopping,
     text_table,
+    write_files,
 )
 
 COLUMNS = "id int, text string, m string"
@@ -119,6 +121,20 @@ def test_each_file_is_loaded_once_whenever_a_run_stops(spark, space, either_join
     assert_rows(reopen().quarantine().select("file", "line_text"), [("b", "bad")])
 
 
+def test_a_folder_is_loaded_without_opening_its_old_files(spark, space, setting):
+    setting(PIECE_BYTES_SETTING, 1000)
+    files = {"it's 5%+.lzo": "1", "large.lzo": "2\n" * 2000, "none.lzo": "", "old/a.lzo": "9"}
+    table = text_table(space, "id int", files)
+    target = GrowingTarget(spark, table, space.destination)
+    assert [load.new_files for load in target.load_folder(table.location, 2)] == [2, 1]
+
+    # Made-up damage to the loaded files, which would fail any job that read them again.
+    write_files(local(table.location), dict.fromkeys(files, b"x" * 9000) | {"new.lzo": "3\nbad"})
+    assert target.load_folder(table.location) == [Load(new_files=1, new_rows=1, bad_lines=1)]
+    assert target.load_folder(table.location) == []
+    assert_rows(target.rows(), [[1], *[[2]] * 2000, [3]])
+
+
 @pytest.mark.parametrize("keys", [[], ["m"]])
 def test_merging_twice_is_merging_once(spark, space, either_join, keys):
     target = parquet_table(space, frame(spark, COLUMNS, *ROWS), keys)
