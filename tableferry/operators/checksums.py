@@ -83,6 +83,8 @@ def checksum_levels(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``depth`` says how many keys a result is grouped by, which tells a total from a null key.
     """
     finest = table_checksum(rows, keys)
+    if not keys:
+        return finest.selectExpr("0 AS depth", "*")
     # A rollup of nothing has no total, so the table's own row is seeded.
     seed = rows.sparkSession.sql("SELECT 0L AS row_count, 0L AS checksum")
     depth = " + ".join(f"(1 - grouping({quote(key)}))" for key in keys)

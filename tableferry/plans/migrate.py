@@ -111,12 +111,14 @@ def migrate_table(
     *,
     gate: Gate | str = Gate.STRICT,
     partition_by: Sequence[str] | None = None,
+    gather: bool = True,
     per_partition: bool = False,
     preview_rows: int = PREVIEW_ROWS,
 ) -> Migration:
     """Migrate a table as its catalog serves it, keeping its columns, comments and partitions.
 
-    ``partition_by`` gives the target other partition keys, which takes one shuffle.
+    ``partition_by`` gives the target other partition keys. The rows are then shuffled to avoid
+    small files, unless there are so few partitions that the caller turns ``gather`` off.
     ``per_partition`` adds evidence for each partition, which takes a second scan of the source.
     """
     gate = Gate(gate)
@@ -130,7 +132,7 @@ def migrate_table(
     with ExitStack() as cleanup, target:
         rows = read_table(spark, source, cleanup=cleanup)
         rows = rows.selectExpr(*quote_all(layout.column_names))
-        gather = keys != source.partition_keys
+        gather = gather and keys != source.partition_keys
         if per_partition:
             write_parquet(gather_partitions(rows, keys) if gather else rows, target.folder, keys)
             copy, preview = _publish(target, preview_rows)

@@ -18,7 +18,7 @@ from tableferry.queries.ledger import ENTRY_KEY, entries
 from tableferry.queries.workspace import Workspace, load
 from tableferry.sinks import publish
 from tableferry.sinks.parquet import gather_partitions, write_parquet
-from tableferry.sinks.target import target_state, write_table
+from tableferry.sinks.target import NewTarget, target_state, write_table
 from tableferry.sources import catalog, tables
 from tableferry.sources.warehouse import read_warehouse
 from tableferry.storage import OwnFolder
@@ -96,10 +96,15 @@ def audit_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return footprint.audit_parquet_files(spark, table)
 
 
+def store_by_year(space: Workspace, rows: DataFrame) -> NewTarget:
+    """Write the ledger as a target. Its years are too few to be worth a shuffle."""
+    return write_table(rows, space.target_for("ledger_entries", rows, ["book_year"]), gather=False)
+
+
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger by year, merge its change log, and read the whole target back."""
     rows = entries(spark, data_dir)
-    target = write_table(rows, Workspace(spark).target_for("ledger_entries", rows, ["book_year"]))
+    target = store_by_year(Workspace(spark), rows)
     changes = load(spark, data_dir, "ledger_changes")
     merge.merge_changes(changes, target.table, ENTRY_KEY, own_folders=[target.folder])
     return target.rows().select(*rows.columns)

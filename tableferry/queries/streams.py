@@ -9,8 +9,8 @@ from tableferry import storage
 from tableferry.operators.checksums import row_checksums
 from tableferry.operators.joins import join_lookup
 from tableferry.queries.ledger import ENTRY_KEY, entries
+from tableferry.queries.migrations import store_by_year
 from tableferry.queries.workspace import Workspace, table_path
-from tableferry.sinks.target import write_table
 from tableferry.sources.warehouse import SCHEMAS, read_warehouse
 from tableferry.streaming import changes, lines, reconcile
 from tableferry.streaming.runs import stream_parquet
@@ -50,7 +50,7 @@ def stream_raw_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change log into the stored ledger, and show what became of each changed id."""
     space, rows = Workspace(spark), entries(spark, data_dir)
-    target = write_table(rows, space.target_for("ledger_entries", rows, ["book_year"]))
+    target = store_by_year(space, rows)
     log = stream_parquet(spark, table_path(data_dir, "ledger_changes"), CHANGE_SCHEMA)
     folder = storage.join(space.folder, "applied")
     changes.stream_apply_changes(

@@ -24,7 +24,9 @@ def write_parquet(
     """Replace whatever ``folder`` holds by ``rows``, with one folder level for each key."""
     if not folder.holds(folder.path):
         raise RefusedError(f"{folder.path} no longer belongs to this run")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    # Spark overwrites by deleting the folder first, and in that moment another run could claim it.
+    mode = "append" if folder.is_empty() else "overwrite"
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
     if max_rows_per_file:
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     writer.parquet(folder.path, partitionBy=list(partition_keys) or None, compression="snappy")

@@ -123,7 +123,6 @@ def _retire(paths: Sequence[str], own_folders: Sequence[OwnFolder]) -> list[str]
         if owner := next((folder for folder in own_folders if folder.holds(path)), None):
             owner.remove_part(path)
         else:
+            log.warning("%s is no longer read, but another run wrote it and so it stays", path)
             left_behind.append(path)
-    if left_behind:
-        log.warning("%d replaced paths were written by another run and stay", len(left_behind))
     return sorted(left_behind)

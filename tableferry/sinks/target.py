@@ -73,15 +73,16 @@ def target_state(spark: SparkSession, table: TableDefinition) -> tuple[bool, boo
     return spark.catalog.tableExists(table.sql_name), storage.exists(spark, table.location)
 
 
-def write_table(rows: DataFrame, table: TableDefinition) -> NewTarget:
+def write_table(rows: DataFrame, table: TableDefinition, gather: bool = True) -> NewTarget:
     """Write ``rows`` as a new Snappy Parquet table, laid out by its keys, and register it.
 
     An empty string in a key reads back as null. Nothing is verified; ``migrate_table`` does that.
+    ``gather`` shuffles the rows by partition to avoid small files; a few partitions do without.
     """
     keys = table.partition_keys
     with NewTarget(rows.sparkSession, table) as target:
         ordered = rows.selectExpr(*quote_all(table.column_names))
-        write_parquet(gather_partitions(ordered, keys), target.folder, keys)
+        write_parquet(gather_partitions(ordered, keys) if gather else ordered, target.folder, keys)
         target.publish()
     return target
 

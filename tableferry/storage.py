@@ -142,6 +142,10 @@ class OwnFolder:
         if error is not None:
             self.remove()
 
+    def is_empty(self) -> bool:
+        """Whether nothing but the claim is in the folder."""
+        return Listing(self.spark, self.path, "*").paths == [join(self.path, _CLAIM_FILE)]
+
     def holds(self, path: str) -> bool:
         """Whether the qualified ``path`` is this run's to remove."""
         return self._held and is_within(path, self.path)

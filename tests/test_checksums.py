@@ -62,6 +62,7 @@ def test_any_batch_agrees_with_the_model(texts, skipped):
 
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    # The corrupted text is made up for the test.
     broken = spark.sql("SELECT string(X'61FF62') AS text")
     assert table_checksum(broken).first().checksum == model_checksum("a�b")
 

@@ -1,4 +1,4 @@
-"""Catalog definitions, and text tables as the catalog serves them."""
+"""Catalog definitions, and text tables as the catalog serves them. Faulty lines are made up."""
 
 from __future__ import annotations
 

@@ -203,6 +203,12 @@ def test_new_files_with_other_rows_do_not_replace_the_old(spark, months):
     assert files_in(months.folder.path) == before
 
 
+def test_an_unpartitioned_table_has_a_manifest_of_one_row(spark, tmp_path):
+    rows = frame(spark, COLUMNS, *ROWS)
+    store_manifest(rows, [], str(tmp_path))
+    assert_rows(verify_manifest(rows, str(tmp_path)).select("source_rows", "matches"), [(5, True)])
+
+
 def test_a_manifest_is_replaced_whole_or_not_at_all(spark, tmp_path):
     old, new = frame(spark, COLUMNS, *ROWS), frame(spark, COLUMNS, *ROWS[:4])
     store_manifest(old, ["m"], str(tmp_path))

@@ -1,4 +1,4 @@
-"""Which damage to a copy each kind of comparison sees."""
+"""Which damage to a copy each kind of comparison sees. The damage is made up for the tests."""
 
 from __future__ import annotations
 
