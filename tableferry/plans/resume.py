@@ -73,7 +73,7 @@ class ResumableMigration:
         return sorted(set(table_partitions(self.spark, self.source, where)) - done, key=str)
 
     def write(self, partitions: Sequence[Partition]) -> Draft:
-        """Write ``partitions`` to a draft. This is the only time that they are read."""
+        """Write ``partitions`` to a draft, measuring them on the way."""
         with ExitStack() as cleanup, self._steps.draft() as folder:
             wanted = in_partitions(self._keys, partitions)
             rows = read_table(self.spark, self.source, wanted, cleanup)
@@ -107,25 +107,27 @@ class ResumableMigration:
             self.commit(self.write(pending[start : start + partitions_per_step]))
 
     def verify(self) -> DataFrame:
-        """Check the table, read through the catalog, against the recorded digests.
+        """Check the table, read through the catalog, against the source as it is now.
 
+        The source is read again, because it may have changed since an earlier run copied from it.
         Returns each partition's ``row_count`` and ``checksum``, and the run it was ``finished_in``.
         """
         if not self._steps.numbers():
             self.commit(self.write([]))
-        served = partition_digests(self._rows(), self._keys)
-        checked = materialize(
-            align_partitions(self._steps.read(_VERIFIED), served, self._keys).selectExpr(
-                *quote_all(self._keys),
-                "finished_in",
-                "`rows` AS row_count",
-                "checksum",
-                "`rows` <=> verified_rows AND fingerprint <=> verified_fingerprint AS matches",
+        keys = quote_all(self._keys)
+        with ExitStack() as cleanup:
+            source = read_table(self.spark, self.source, cleanup=cleanup)
+            expected = partition_digests(source, self._keys, with_checksum=False).selectExpr(
+                *keys, "`rows` AS source_rows", "fingerprint AS source_fingerprint"
             )
-        )
-        if differing := checked.where("NOT matches").first():
+            served = partition_digests(self._rows(), self._keys)
+            compared = materialize(align_partitions(expected, served, self._keys))
+        matches = "`rows` <=> source_rows AND fingerprint <=> source_fingerprint"
+        if differing := compared.where(f"NOT ({matches})").first():
             raise MismatchError(f"a partition of {self.table.full_name} differs: {differing}")
-        return checked.drop("matches")
+        return align_partitions(compared, self._steps.read(_VERIFIED), self._keys).selectExpr(
+            *keys, "finished_in", "`rows` AS row_count", "checksum"
+        )
 
     def _rows(self) -> DataFrame:
         return self.spark.table(self.table.sql_name)

@@ -87,6 +87,15 @@ def test_later_damage_to_a_verified_partition_is_noticed(spark, space, place):
         migrate_resumably(*place)
 
 
+def test_a_source_that_changed_between_two_runs_is_noticed(spark, space):
+    table = text_table(space, "id int, y int", {"y=1/a.lzo": "1", "y=2/a.lzo": "2"}, keys=["y"])
+    place = (spark, space.destination, space.database, table.name)
+    ResumableMigration(*place).copy("y = 1")
+    write_files(local(table.location), {"y=1/a.lzo": "9"})
+    with pytest.raises(MismatchError, match="y=1"):
+        migrate_resumably(*place)
+
+
 def test_a_folder_of_some_other_job_is_not_resumed(space, place):
     (local(space.destination) / "t_snappy").mkdir(parents=True)
     with pytest.raises(RefusedError):
