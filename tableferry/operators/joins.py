@@ -14,6 +14,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_SALT = 1_000_000
 # Any key beyond the heaviest ones has under a 10,000th of the rows, and joins unsalted.
 MAX_SALTED_KEYS = 10_000
+# The most 64-bit words in the bitmap of a lookup's keys, each of which is one broadcast row.
+BITMAP_WORDS = 1_000_000
 
 
 def fits_broadcast(row_count: int) -> bool:
@@ -32,6 +34,9 @@ def join_lookup(
     """
     if fits_broadcast(lookup_rows):
         return rows.join(F.broadcast(lookup), key, how)
+    hash_alike = rows.schema[key].dataType == lookup.schema[key].dataType
+    if how in ("inner", "semi") and hash_alike and lookup_rows < 64 * BITMAP_WORDS:
+        rows = _possible_matches(rows, lookup, key)
 
     heavy_keys = F.broadcast(
         rows.groupBy(quote(key))
@@ -61,3 +66,12 @@ def align_partitions(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return left.join(right, "_partition", "full").selectExpr(
         *(f"_partition.{quote(key)}" for key in keys), "* EXCEPT (_partition)"
     )
+
+
+def _possible_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` that have a partner and few that have none, found without shuffling any."""
+    word = f"pmod(xxhash64({quote(key)}) >> 6, {BITMAP_WORDS}) AS _word"
+    bit = f"shiftleft(1L, int(xxhash64({quote(key)}) & 63))"
+    bitmap = lookup.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    marked = rows.selectExpr("*", word).join(F.broadcast(bitmap), "_word")
+    return marked.where(f"(_bits & {bit}) != 0").drop("_word", "_bits")

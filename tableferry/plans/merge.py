@@ -16,6 +16,9 @@ from tableferry.sources.catalog import TableDefinition
 from tableferry.sources.partitions import in_partitions, partitions_in
 from tableferry.storage import OwnFolder
 
+# Every task may write a file to each of this many folders before a shuffle is the lesser cost.
+_FEW_PARTITIONS = 8
+
 
 def merge_changes(
     changes: DataFrame, target: TableDefinition, key: str, *, own_folders: Sequence[OwnFolder] = ()
@@ -45,7 +48,9 @@ def merge_latest(
     affected = current.where(in_partitions(keys, touched))
     kept = join_lookup(affected, changed_keys, key, change_count, "anti")
     kept = kept.selectExpr(*quote_all(target.column_names))
-    if fits_broadcast(change_count):
+    if len(touched) <= _FEW_PARTITIONS:
+        merged = kept.union(added)
+    elif fits_broadcast(change_count):
         # The kept rows were not shuffled, and so are still grouped by partition.
         merged = kept.union(gather_partitions(added, keys))
     else:

@@ -58,6 +58,14 @@ def test_a_salted_join_gives_what_a_plain_one_does(spark, nothing_is_small, how)
     assert_rows(join_lookup(rows, lookup, "key", 4, how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+@pytest.mark.parametrize("words", [3, 1000], ids=["crowded", "sparse"])
+def test_a_lookups_bitmap_drops_no_match(spark, nothing_is_small, monkeypatch, key_type, words):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    lookup = spark.range(-500, 500, 7).selectExpr(f"{key_type}(id) AS id")
+    assert_rows(join_lookup(spark.range(-500, 500), lookup, "id", lookup.count(), "semi"), lookup)
+
+
 def test_the_rows_of_a_hot_key_are_joined_by_many_tasks(spark, nothing_is_small):
     rows = spark.range(0, 3200, 1, 32).selectExpr("id div 9999 AS key")
     sizes = rows_per_task(join_lookup(rows, spark.range(5).toDF("key"), "key", 5))

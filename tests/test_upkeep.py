@@ -154,6 +154,15 @@ def test_merging_twice_is_merging_once(spark, space, either_join, keys):
         assert_rows(target.rows(), MERGED_ROWS)
 
 
+def test_a_merge_into_many_partitions_leaves_few_files_in_each(spark, months, either_join):
+    inserts = spark.range(10, 250, 1, 6).selectExpr(
+        "id AS change_id", "'insert' AS change_kind", "int(id)", "'' AS text", "string(id % 12) m"
+    )
+    revision = merge_changes(inserts, months.table, "id")
+    assert len(files_in(revision.folder.path)) == 12
+    assert_rows(months.rows(), ROWS + [(n, "", str(n % 12)) for n in range(10, 250)])
+
+
 def test_a_merge_deletes_no_file_of_an_earlier_run(spark, months):
     before = files_in(months.folder.path)
     revision = merge_changes(frame(spark, CHANGE_COLUMNS, *CHANGES), months.table, "id")
