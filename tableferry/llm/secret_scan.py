@@ -112,7 +112,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         def step(before: Column, place: Column) -> Column:
             counts = before["counts"]
             entering, leaving = symbols[place], F.get(symbols, place - window)
-            loss = F.coalesce(gains[counts[leaving] - 1], F.lit(0.0))
+            loss = F.when(place >= window, gains[counts[leaving] - 1]).otherwise(0.0)
             change = F.when(entering == leaving, 0.0).otherwise(gains[counts[entering]] - loss)
             total = before["total"] + change
             return state(
