@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -38,39 +39,52 @@ _PASSAGES = f"doc_id long, {KEY_SCHEMA}, first long, words array<long>, grams ar
 _ALIGNMENTS = f"doc_id long, {KEY_SCHEMA}, item_id long, score double, start long, end long"
 
 
+@dataclass(frozen=True)
+class Criteria:
+    """What is a seed, and how good an alignment must be to count as a copy.
+
+    A seed is ``seed_words`` words of an item whose rates in the corpus multiply to at most
+    ``max_seed_rate``, so it stays rare however often the item has leaked. An item's rarest n-gram
+    is always a seed, so no unedited copy is missed.
+
+    An alignment must be worth ``min_share`` of the item's words in matches. But it must be worth
+    ``min_words``, or all of a shorter item, because chance gives less; and ``enough_words`` always
+    suffice, so that a passage of a long item is found too.
+    """
+
+    seed_words: int = 3
+    max_seed_rate: float = 1e-7
+    min_share: float = 0.4
+    min_words: int = 8
+    enough_words: int = 13
+
+    def required_score(self, item_words: int) -> float:
+        """The lowest alignment score of a copy of an item of so many words."""
+        words = max(self.min_share * item_words, min(self.min_words, item_words))
+        return MATCH * min(words, self.enough_words)
+
+
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    min_score: float = 0.4,
-    seed_words: int = 3,
-    max_seed_rate: float = 1e-7,
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
     """The pairs of a document and an item of ``benchmark`` (``item_id``, ``text``) that it copies.
 
-    Words are compared without case or punctuation. A seed is ``seed_words`` words of an item whose
-    rates in the corpus multiply to at most ``max_seed_rate``, so it stays rare however often the
-    item has leaked. An item's rarest n-gram is always a seed, so no unedited copy is missed.
-
-    Returns ``doc_id``, ``item_id``, the words from ``start`` to ``end`` that align best, and their
-    ``score`` as a share of the item's score against itself, where that reaches ``min_score``.
+    Words are compared without case or punctuation. Returns ``doc_id``, ``item_id``, the words from
+    ``start`` to ``end`` that align best, and their ``score`` as a share of the item's own.
 
     Texts and items that are null or shorter than a seed match nothing. Null ids are reported as
     they are. Rows that are equal in id and text are reported once, and of equally good places the
     first. Other columns are ignored, and if either table is empty so is the result.
     """
-    return _contamination(docs, benchmark, min_score, seed_words, max_seed_rate).drop(*KEY)
+    return _contamination(docs, benchmark, criteria).drop(*KEY)
 
 
 def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    min_score: float = 0.4,
-    seed_words: int = 3,
-    max_seed_rate: float = 1e-7,
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
     """The whole rows of ``docs`` in whose text ``find_contamination`` finds nothing."""
     key = unique_name("key")
-    found = _contamination(docs, benchmark, min_score, seed_words, max_seed_rate)
+    found = _contamination(docs, benchmark, criteria)
     found = found.select(F.struct(*KEY).alias(key))
     if fits_broadcast(found.count()):
         found = F.broadcast(found)
@@ -99,11 +113,10 @@ def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _contamination(
-    docs: DataFrame, benchmark: DataFrame, min_score: float, seed_words: int, max_seed_rate: float
-) -> DataFrame:
-    if seed_words < 1 or min(min_score, max_seed_rate) <= 0:
-        raise ValueError("seed_words, min_score and max_seed_rate must be positive")
+def _contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
+    if min(astuple(criteria)) <= 0:
+        raise ValueError(f"all of {criteria} must be positive")
+    seed_words = criteria.seed_words
     text = F.make_valid_utf8(corpus.text()).alias("text")
     texts = docs.select(F.col("doc_id").cast("long"), *corpus.key_columns(), text)
     benchmark = benchmark.select(F.col("item_id").cast("long"), text).distinct()
@@ -113,7 +126,7 @@ def _contamination(
                 partial(_read_items, seed_words), _ITEMS
             )
         )
-        seeds = scratch.store(_rare_grams(items, texts, seed_words, max_seed_rate, scratch))
+        seeds = scratch.store(_rare_grams(items, texts, criteria, scratch))
         # No alignment with a positive score spans more words than this.
         reach = (1 - MATCH // GAP) * (items.agg(F.max(F.size("item_words"))).first()[0] or 1)
         emit = partial(_emit_passages, _screen(seeds, "gram"), seed_words, reach)
@@ -128,7 +141,7 @@ def _contamination(
             .select("doc_id", *place, "words", F.explode("items").alias("item"))
             .join(items.drop("grams"), "item")
             .repartition(*place, "item")
-            .mapInArrow(partial(_align_pairs, min_score), _ALIGNMENTS)
+            .mapInArrow(partial(_align_pairs, criteria), _ALIGNMENTS)
             .groupBy("doc_id", *KEY, "item_id")
             .agg(best)
             .selectExpr("* EXCEPT (best)", "-best.loss AS score", "best.start", "best.end")
@@ -136,7 +149,7 @@ def _contamination(
 
 
 def _rare_grams(
-    items: DataFrame, texts: DataFrame, width: int, max_rate: float, scratch: Scratch
+    items: DataFrame, texts: DataFrame, criteria: Criteria, scratch: Scratch
 ) -> DataFrame:
     """Each ``item`` with the hash of every ``gram`` of it that is a seed."""
     words = items.select("item", F.posexplode("item_words").alias("position", "word"))
@@ -146,14 +159,15 @@ def _rare_grams(
     )
     total = counts.agg(F.sum("n")).first()[0] or 1
 
+    grams = items.select("item", F.posexplode("grams").alias("position", "gram"))
     in_item = Window.partitionBy("item")
-    in_gram = in_item.orderBy("position").rowsBetween(0, width - 1)
+    in_gram = in_item.orderBy("position").rowsBetween(0, criteria.seed_words - 1)
     return (
         words.join(counts, "word", "left")
         .withColumn("log_rate", F.sum(F.log(F.coalesce("n", F.lit(1)) / total)).over(in_gram))
-        .join(items.select("item", F.posexplode("grams").alias("position", "gram")), ["item", "position"])
+        .join(grams, ["item", "position"])
         .withColumn("rarest", F.min("log_rate").over(in_item))
-        .where(F.col("log_rate") <= F.greatest("rarest", F.lit(math.log(max_rate))))
+        .where(F.col("log_rate") <= F.greatest("rarest", F.lit(math.log(criteria.max_seed_rate))))
         .select("item", "gram")
         .distinct()
     )
@@ -238,14 +252,15 @@ def _emit_passages(
         )
 
 
-def _align_pairs(min_score: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_pairs(criteria: Criteria, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         scores, spans = np.zeros(len(batch)), np.zeros((len(batch), 2), np.int64)
         for row, pair in enumerate(zip(batch["item_words"], batch["words"], strict=True)):
             item, passage = (words.values.to_numpy() for words in pair)
             score, *spans[row] = align(item, passage)
-            scores[row] = score / (MATCH * len(item))
-        rows = np.flatnonzero(scores >= min_score)
+            if score >= criteria.required_score(len(item)):
+                scores[row] = score / (MATCH * len(item))
+        rows = np.flatnonzero(scores)
         starts, ends = spans[rows].T + batch["first"].to_numpy()[rows]
         yield pa.record_batch(
             {

@@ -38,17 +38,25 @@ def test_edited_copies_score_as_if_whole_documents_were_aligned(spark):
     leaks = [(n, f"{prose(n, 20 * n)} {edited(ITEM, n, n)} {prose(99, 200)}") for n in range(12)]
     found = find_contamination(documents(spark, [*leaks, *CLEAN]), benchmark(spark, (7, ITEM)))
     scores = ((n, model_score(ITEM.split(), text.split()) / 80) for n, text in [*leaks, *CLEAN])
-    expected = [(n, 7, score) for n, score in scores if score >= 0.4]
+    expected = [(n, 7, score) for n, score in scores if score >= 13 / 40]
     assert len(expected) == len(leaks)
     assert_rows(found.select("doc_id", "item_id", "score"), expected)
 
 
 def test_an_item_of_common_words_in_most_documents_is_still_found(spark):
     rows = [(n, "to be or not to be") for n in range(300)]
-    found = find_contamination(documents(spark, rows), benchmark(spark, (1, "To be, or not to be?")))
+    items = benchmark(spark, (1, "To be, or not to be?"))
+    found = find_contamination(documents(spark, rows), items)
     assert_rows(found, ((n, 1, 1.0, 0, 6) for n in range(300)))
 
 
+def test_a_passage_of_a_long_item_counts_but_a_few_words_of_a_short_one_do_not(spark):
+    long_item, short_item = (prose(seed, words).split() for seed, words in ((60, 200), (61, 14)))
+    rows = [(1, " ".join(long_item[90:103])), (2, " ".join(short_item[:7])), *CLEAN]
+    items = benchmark(spark, (1, " ".join(long_item)), (2, " ".join(short_item)))
+    assert_rows(find_contamination(documents(spark, rows), items), [(1, 1, 13 / 200, 0, 13)])
+
+
 def test_odd_rows_on_both_sides(spark, either_join):
     shouted = "“" + ITEM.upper().replace(" ", "!! \n") + "”"
     leaks = [(20, shouted), (20, shouted), (None, f"so {ITEM}"), (10, f"{'la ' * 300_000}{ITEM}")]
@@ -70,7 +78,7 @@ def test_empty_tables_hold_no_leak(spark):
 
 def test_the_query_finds_every_verbatim_item_and_only_related_texts(spark, given_dir):
     texts, items = dict(given(given_dir)), dict(given(given_dir, "benchmark", "item_id", "text"))
-    found = {(row.doc_id, row.item_id) for row in queries.benchmark_leaks(spark, given_dir).collect()}
+    found = {row[:2] for row in queries.benchmark_leaks(spark, given_dir).collect()}
     verbatim = {(d, i) for d, text in texts.items() for i, item in items.items() if item in text}
     assert verbatim and verbatim <= found
     for doc_id, item_id in found - verbatim:
