@@ -70,16 +70,28 @@ def remove_repeated_bytes(
     """
     if min(min_bytes, max_bucket_stretches) < 1:
         raise ValueError("min_bytes and max_bucket_stretches must be positive")
-    texts = corpus.keyed(docs).selectExpr(*KEY, "0 AS origin", "1L AS copies", "text")
+    texts = _tiles(docs, min_bytes)
     with Scratch(docs.sparkSession) as scratch:
         runs = union_all(list(_unique_windows(texts, min_bytes, max_bucket_stretches, scratch)))
-        unique = keep(runs.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("runs")))
+        listed = F.collect_list(F.struct("start", "end")).alias("runs")
+        unique = keep(runs.groupBy(*KEY).agg(listed))
     cut = text_udf(partial(_cut_repeats, min_bytes), _RESULT)
     return corpus.annotate(
         docs, unique, lambda found: cut(corpus.text().cast("binary"), found["runs"])
     )
 
 
+def _tiles(docs: DataFrame, window: int) -> DataFrame:
+    """The texts in parts of bounded size, which overlap so that each window is in exactly one."""
+    origins = f"sequence(0, greatest(length(text) - {window}, 0), {PORTION_BYTES})"
+    tile = f"substring(text, origin + 1, {PORTION_BYTES + window - 1}) AS text"
+    return (
+        corpus.keyed(docs)
+        .selectExpr(*KEY, "text", f"explode_outer({origins}) AS origin")
+        .selectExpr(*KEY, "origin", "1L AS copies", tile)
+    )
+
+
 def _unique_windows(
     texts: DataFrame, window: int, max_stretches: int, scratch: Scratch
 ) -> Iterator[DataFrame]:
