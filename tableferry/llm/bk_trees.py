@@ -1,4 +1,4 @@
-"""BK-trees over 64-bit values under Hamming distance (Burkhard and Keller, 1973), many at a time."""
+"""BK-trees (Burkhard and Keller, 1973) of 64-bit values under Hamming distance, many at a time."""
 
 from __future__ import annotations
 

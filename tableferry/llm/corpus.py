@@ -34,7 +34,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, and all columns in the struct ``row``, where no result replaces them."""
+    """``doc_id``, ``text``, and all columns in the struct ``row``, safe from being replaced."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 

@@ -81,7 +81,11 @@ def _forward_backward(
 
 
 def _sweep(
-    evidence: np.ndarray, transitions: np.ndarray, places: np.ndarray, lengths: np.ndarray, step: int
+    evidence: np.ndarray,
+    transitions: np.ndarray,
+    places: np.ndarray,
+    lengths: np.ndarray,
+    step: int,
 ) -> np.ndarray:
     """Pass messages along all chains at once, from ``places`` on."""
     odds = evidence.astype(np.float64)

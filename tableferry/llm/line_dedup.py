@@ -69,7 +69,8 @@ def _takes_part(line: Column, min_chars: int) -> Column:
 
 def _first_occurrences(lines: DataFrame, max_edits: int) -> DataFrame:
     """The first place of each distinct line. Copies meet as digests, after map-side combining."""
-    first = F.struct("place", let(F.length("line"), partial(_segments, max_edits)).alias("segments"))
+    segments = let(F.length("line"), partial(_segments, max_edits))
+    first = F.struct("place", segments.alias("segments"))
     return (
         lines.select(F.unhex(F.md5("line")).alias("digest"), first.alias("first"))
         .groupBy("digest")
@@ -201,7 +202,7 @@ def _variant_keys(line: str, start: int, end: int, edits: int) -> Iterator[np.nd
 
 def _rebuild(min_chars: int, found: Column) -> Column:
     def from_lines(lines: Column) -> Column:
-        short = F.transform(lines, lambda line, number: F.when(~_takes_part(line, min_chars), number))
+        short = F.transform(lines, lambda line, n: F.when(~_takes_part(line, min_chars), n))
         numbers = F.concat(
             F.coalesce(found["kept"], F.array()), F.filter(short, lambda number: number.isNotNull())
         )

@@ -1,4 +1,4 @@
-"""Suffix order by prefix-free parsing (Boucher et al., "Prefix-free parsing for building big BWTs").
+"""Suffix order by prefix-free parsing (Boucher, Gagie, Kuhnle and Manzini, 2018).
 
 A text is cut wherever the rolling hash of a few bytes is a trigger. Each phrase reaches from one
 trigger through the next, so no phrase suffix that is longer than a trigger is a proper prefix of

@@ -78,7 +78,8 @@ def exported_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 13 words that an earlier one has go."""
     cleaned = remove_repeated_passages(load(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ def _matches(seeds: DataFrame, window: int, scratch: Scratch) -> Iterator[DataFr
         still_open = extended.where("text IS NOT NULL")
         if still_open.isEmpty():
             return
-        seeds = still_open.selectExpr(*KEY, "start", "0 AS lead", "text", "xxhash64(text) AS anchor")
+        seeds = still_open.selectExpr("* EXCEPT (end)", "0 AS lead", "xxhash64(text) AS anchor")
 
 
 def _number_anchors(found: Stretches, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

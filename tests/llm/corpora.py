@@ -47,8 +47,8 @@ def odd_rows() -> list[Document]:
         (2, ""),
         (3, " \t\n\r\x0b\x0c "),
         (4, "one"),
-        (5, "One two  THREE\n\nfour \n"),
-        (-7, f"\U0001f600 漢字 é İ \x00 {prose(2, 30)}"),
+        (5, "One\u00a0two  THREE\n\nfour \n"),
+        (-7, f"\U0001f600 漢字 e\u0301 İ \x00 {prose(2, 30)}"),
         (8, f"{prose(3, 20)}\n{shared}"),
         (9, f"{shared}\n{prose(4, 20)}"),
         (10, prose(5, 100)),

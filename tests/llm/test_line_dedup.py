@@ -59,7 +59,8 @@ def test_an_edit_is_found_at_every_place_of_a_line(spark, either_join):
     for place in range(31):
         for kind, (removed, added) in enumerate([(1, "#"), (1, ""), (0, "#"), (0, "##")]):
             line = prose(4 * place + kind, 20)[: 29 + place % 2]
-            rows += [(len(rows), line), (len(rows) + 1, line[:place] + added + line[place + removed :])]
+            changed = line[:place] + added + line[place + removed :]
+            rows += [(len(rows), line), (len(rows) + 1, changed)]
     check(spark, rows)
 
 

@@ -1,16 +1,15 @@
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 from itertools import compress
 
 import pytest
 
-from tableferry.llm import queries
+from tableferry.llm import queries, queries_sql
 from tableferry.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpora import Document, documents, edited, given, odd_rows, prose, rank
-from tests.support import assert_rows
+from tests.llm.corpora import Document, documents, edited, odd_rows, prose, rank
+from tests.support import assert_matches_sql, assert_rows
 
 
 def model(rows: list[Document], window: int) -> list[tuple]:
@@ -52,8 +51,5 @@ def test_odd_rows_and_empty_tables(spark):
 
 
 def test_the_query_digests_what_is_left(spark, given_dir):
-    expected = model(given(given_dir), 13)
-    assert_rows(
-        queries.repeated_passages(spark, given_dir),
-        ((*row, hashlib.sha256(kept.encode()).hexdigest()) for *row, _, kept in expected),
-    )
+    found = queries.repeated_passages(spark, given_dir)
+    assert_matches_sql(found, given_dir, queries_sql.WORDS_WITHOUT_REPEATS)

@@ -25,7 +25,7 @@ from tests.llm.corpora import documents, given, odd_rows, prose, rank
 from tests.support import assert_rows
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*"aZ7.,;'!& \n\t\r \u0085 　́éΣİ漢", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aZ7.,;'!& \n\t\r\u00a0\u0085\u2028\u3000\u0301éΣİ漢", "'s", "'ll", "<|endoftext|>"]
 
 
 @cache
