@@ -1,7 +1,8 @@
 """Migrate LZO text tables to Snappy Parquet, and prove that nothing was lost.
 
-Each command prints a report. The exit status is 1 if the job failed or found something wrong.
-The master, the metastore and every other setting come from spark-submit.
+Each command stores a whole report and prints its start, with the failing rows first. The exit
+status is 1 if the job failed or found something wrong. The master, the metastore and every other
+setting come from spark-submit.
 """
 
 from __future__ import annotations
@@ -9,15 +10,15 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from dataclasses import astuple
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry import storage
 from tableferry.errors import MigrationError
-from tableferry.frames import local_frame, materialize
+from tableferry.frames import local_frame
 from tableferry.operators import (
     attribution,
     field_profiles,
@@ -28,9 +29,25 @@ from tableferry.operators import (
 )
 from tableferry.operators.records import require_flat_text
 from tableferry.operators.verify import compare_digests
-from tableferry.plans import audit, compact, export, migrate, quarantine, repair, resume, warehouse
+from tableferry.plans import (
+    audit,
+    compact,
+    cutover,
+    deliveries,
+    export,
+    migrate,
+    quarantine,
+    repair,
+    restore,
+    resume,
+    retire,
+    split,
+    warehouse,
+)
 from tableferry.plans.incremental import GrowingTarget
+from tableferry.sinks.parquet import read_parquet
 from tableferry.sinks.publish import TARGET_SUFFIX
+from tableferry.sinks.revisions import Revision
 from tableferry.sources.catalog import TableDefinition, describe_table
 from tableferry.sources.lzo import LzoFolder
 from tableferry.sources.tables import read_table
@@ -65,7 +82,7 @@ _ARGUMENTS = {
     "databases": {"nargs": "+", "help": "databases whose LZO text tables are meant"},
     "table": {"help": "name of the source table"},
     "delimiter": {"nargs": "?", "default": ",", "help": "field delimiter; a comma by default"},
-    "folder": {"help": "folder of the export"},
+    "folder": {"help": "folder of the export, the pieces or the retired files"},
     "profile": {"choices": PROFILES, "help": "what to find out"},
     "--gate": {
         "choices": [gate.value for gate in migrate.Gate],
@@ -73,11 +90,13 @@ _ARGUMENTS = {
         "help": "what must agree for the target to be kept; strict by default",
     },
     "--partition-by": {"nargs": "*", "metavar": "KEY", "help": "other keys than the source's"},
+    "--own-reader": {"action": "store_true", "help": "decode the table by the reader it declares"},
+    "--max-bytes": {"type": int, "default": 2**28, "help": "size above which a file is cut"},
     "--pattern": {"action": "store_true", "help": "take the delimiter as a regular expression"},
     "--fail-fast": {"action": "store_true", "help": "stop at a bad line without counting the rest"},
     "--through-catalog": {"action": "store_true", "help": "read the tables as the catalog does"},
     "--rows-per-file": {"type": int, "required": True, "help": "most rows that a file may hold"},
-    "--report": {"metavar": "FOLDER", "help": "store the whole report as Parquet in a new folder"},
+    "--report": {"metavar": "FOLDER", "help": "new folder for the report; else in the shared one"},
 }
 
 
@@ -91,15 +110,22 @@ class Result(NamedTuple):
 class Commands:
     """The jobs, bound to a session and the parsed arguments. Their docstrings are the help."""
 
-    def __init__(self, spark: SparkSession, arguments: Namespace, cleanup: ExitStack):
+    def __init__(self, spark: SparkSession, arguments: Namespace):
         self.spark = spark
         self.arguments = arguments
-        self.cleanup = cleanup
 
     def table(self) -> Result:
         """Migrate a table as its catalog serves it."""
-        options = {"gate": self.arguments.gate, "partition_by": self.arguments.partition_by}
-        return Result(migrate.migrate_table(self.spark, *self._place(), **options).report())
+        migration = migrate.migrate_table(
+            self.spark,
+            *self._place(),
+            gate=self.arguments.gate,
+            partition_by=self.arguments.partition_by,
+            own_reader=self.arguments.own_reader,
+        )
+        losses = migration.losses._asdict() if migration.losses else {}
+        counts = {f"{name}_values": F.lit(count) for name, count in losses.items()}
+        return Result(migration.report().withColumns(counts))
 
     def files(self) -> Result:
         """Migrate a folder of LZO files, typed by a table's columns. A bad line fails the job."""
@@ -118,7 +144,7 @@ class Commands:
         """Migrate the good lines of a text table, and set the bad ones aside."""
         source = self._source()
         require_flat_text(source)
-        lines = LzoFolder(self.spark, source.location).lines(cleanup=self.cleanup)
+        lines = LzoFolder(self.spark, source.location).lines()
         _, found = quarantine.migrate_with_quarantine(lines, source, self.arguments.destination)
         counts = [(found.good_rows, found.bad_lines)]
         return Result(local_frame(self.spark, counts, "target_rows bigint, bad_lines bigint"))
@@ -154,13 +180,48 @@ class Commands:
 
     def repair(self) -> Result:
         """Rewrite those partitions of a migrated copy that differ from the table."""
-        report, _ = repair.repair_partitions(self._source_rows(), self._target())
-        return Result(report)
+        return _with_retired(*repair.repair_partitions(self._source_rows(), self._target()))
 
     def compact(self) -> Result:
         """Rewrite the small files of a table's migrated copy into large ones."""
-        report, _ = compact.compact_table(self.spark, self._target(), self.arguments.rows_per_file)
-        return Result(report)
+        rows_per_file = self.arguments.rows_per_file
+        return _with_retired(*compact.compact_table(self.spark, self._target(), rows_per_file))
+
+    def replace(self) -> Result:
+        """Migrate a table afresh over its existing copy."""
+        revision = cutover.replace_target(self.spark, *self._name())
+        rows = read_table(self.spark, self._target())
+        return _with_retired(rows.selectExpr("count(*) AS target_rows"), revision)
+
+    def cutover(self) -> Result:
+        """Give a verified copy the name of its table, which is kept as <table>_legacy."""
+        switched = cutover.cut_over(self.spark, *self._name())
+        return Result(local_frame(self.spark, [[switched]], "switched boolean"))
+
+    def revert(self) -> Result:
+        """Give a table and its copy the names that they had before the cutover."""
+        reverted = cutover.revert_cut_over(self.spark, *self._name())
+        return Result(local_frame(self.spark, [[reverted]], "reverted boolean"))
+
+    def retire(self) -> Result:
+        """Move those files of a table that its copy fully holds to another folder."""
+        return Result(retire.retire_source_files(self.spark, self.arguments.folder, *self._name()))
+
+    def restore(self) -> Result:
+        """Write a table back as LZO text in <table>_lzo, and list the rows that do not fit."""
+        restored = restore.restore_text_table(self.spark, *self._place(), self.arguments.delimiter)
+        return Result(restored.quarantine)
+
+    def split(self) -> Result:
+        """Copy a folder of LZO files to a new one, cutting the large files into pieces."""
+        folders = self.arguments.source, self.arguments.folder
+        return Result(split.split_large_files(self.spark, *folders, self.arguments.max_bytes))
+
+    def deliveries(self) -> Result:
+        """List all files in the subfolders of a folder, and export the lines of the sound ones."""
+        folders = self.arguments.source, self.arguments.folder
+        found = deliveries.export_deliveries(self.spark, *folders)
+        return Result(found.files, is_wrong="status = 'unreadable'")
 
     def audit(self) -> Result:
         """Decompress every LZO file below a folder, and name the damaged ones."""
@@ -170,30 +231,44 @@ class Commands:
     def export(self) -> Result:
         """Export the LZO text tables of some databases for profiling, and checksum them."""
         tables = warehouse.text_tables(self.spark, self.arguments.databases)
-        exported = export.export_warehouse(self.spark, tables, self.arguments.folder)
-        return Result(line_profiles.raw_checksums(exported))
+        reasons = {t.full_name: why for t in tables if (why := export.obstacle(self.spark, t))}
+        readable = [table for table in tables if table.full_name not in reasons]
+        exported = export.export_warehouse(self.spark, readable, self.arguments.folder)
+        left_out = local_frame(self.spark, reasons.items(), "table_name string, left_out string")
+        checksums = line_profiles.raw_checksums(exported)
+        report = checksums.unionByName(left_out, allowMissingColumns=True)
+        return Result(report, is_wrong="left_out IS NOT NULL")
 
     def profile(self) -> Result:
         """Find out from an export what a migration would run into."""
         exported = read_warehouse(self.spark, self.arguments.folder)
         return Result(PROFILES[self.arguments.profile](exported))
 
+    def _name(self) -> tuple[str, str]:
+        return self.arguments.database, self.arguments.table
+
     def _place(self) -> tuple[str, str, str]:
-        return self.arguments.destination, self.arguments.database, self.arguments.table
+        return self.arguments.destination, *self._name()
 
     def _source(self) -> TableDefinition:
-        return describe_table(self.spark, self.arguments.database, self.arguments.table)
+        return describe_table(self.spark, *self._name())
 
     def _source_rows(self) -> DataFrame:
-        return read_table(self.spark, self._source(), cleanup=self.cleanup)
+        return read_table(self.spark, self._source())
 
     def _target(self) -> TableDefinition:
         name = self.arguments.table + TARGET_SUFFIX
         return describe_table(self.spark, self.arguments.database, name)
 
 
+def _with_retired(report: DataFrame, revision: Revision) -> Result:
+    """The report, with a row for each path at which replaced files are ``retired``."""
+    retired = local_frame(report.sparkSession, zip(revision.retired), "retired string")
+    return Result(report.unionByName(retired, allowMissingColumns=True))
+
+
 _USAGE: dict[Callable[[Commands], Result], str] = {
-    Commands.table: "destination database table --gate --partition-by",
+    Commands.table: "destination database table --gate --partition-by --own-reader",
     Commands.files: "source destination database table delimiter --pattern --fail-fast --gate",
     Commands.quarantine: "destination database table",
     Commands.load: "source destination database table",
@@ -202,6 +277,13 @@ _USAGE: dict[Callable[[Commands], Result], str] = {
     Commands.verify: "database table",
     Commands.repair: "database table",
     Commands.compact: "database table --rows-per-file",
+    Commands.replace: "database table",
+    Commands.cutover: "database table",
+    Commands.revert: "database table",
+    Commands.retire: "folder database table",
+    Commands.restore: "destination database table delimiter",
+    Commands.split: "source folder --max-bytes",
+    Commands.deliveries: "source folder",
     Commands.audit: "source",
     Commands.export: "folder databases",
     Commands.profile: "folder profile",
@@ -222,21 +304,21 @@ def parse_arguments(words: Sequence[str] | None = None) -> Namespace:
 
 
 def run(spark: SparkSession, arguments: Namespace) -> int:
-    """Run a parsed command, print the start of its report, and return the exit status."""
+    """Run a parsed command, store its report and print the start, and return the exit status."""
     try:
-        if arguments.report:
-            # Checked first, so that no long job ends with nowhere to put its report.
-            storage.require_free(spark, arguments.report)
-        with ExitStack() as cleanup:
-            result = arguments.command(Commands(spark, arguments, cleanup))
-            report = materialize(result.report)
+        # Checked first, so that no long job ends with nowhere to put its report.
+        folder = arguments.report or storage.scratch_path(spark, "report")
+        storage.require_free(spark, folder)
+        result = arguments.command(Commands(spark, arguments))
     except MigrationError as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
-    if arguments.report:
-        report.write.parquet(arguments.report)
-    report.show(PRINTED_ROWS, truncate=False)
-    return 0 if report.where(result.is_wrong).isEmpty() else 1
+    result.report.write.parquet(folder)
+    report = read_parquet(spark, folder, result.report.schema)
+    report.orderBy(F.expr(result.is_wrong).desc()).show(PRINTED_ROWS, truncate=False)
+    rows, wrong = report.selectExpr("count(*)", f"count_if({result.is_wrong})").first()
+    print(f"All {rows} row(s) of the report are in {folder}; {wrong} show something wrong.")
+    return 1 if wrong else 0
 
 
 def main(words: Sequence[str] | None = None) -> int:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import types as T
 
@@ -20,6 +21,7 @@ NULL_MARKER = "\\N"
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 STRING_TYPES = (T.StringType, T.VarcharType, T.CharType)
 VERBATIM_TYPES = (*STRING_TYPES, T.BinaryType)
+TIME_TYPES = (T.TimestampType, T.TimestampNTZType)
 
 # The spellings that each type accepts. Spark's casts alone would also take ' 4', 'yes' and
 # '2024-1'; they are left to check ranges and calendars.
@@ -31,10 +33,7 @@ _SPELLINGS = (
     (T.DecimalType, _DECIMAL),
     (T.BooleanType, r"(?i:true|false)"),
     (T.DateType, _DATE),
-    (
-        (T.TimestampType, T.TimestampNTZType),
-        _DATE + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?",
-    ),
+    (TIME_TYPES, _DATE + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"),
 )
 
 
@@ -89,13 +88,32 @@ def is_scalar(data_type: T.DataType) -> bool:
     return isinstance(data_type, VERBATIM_TYPES) or is_parsed(data_type)
 
 
+def with_times_as(data_type: T.DataType, time_type: T.DataType) -> T.DataType:
+    """The type with ``time_type`` in place of every timestamp in it, at any depth."""
+    convert = partial(with_times_as, time_type=time_type)
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(convert(data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return T.MapType(convert(data_type.keyType), convert(data_type.valueType))
+    if isinstance(data_type, T.StructType):
+        members = [T.StructField(m.name, convert(m.dataType), True, m.metadata) for m in data_type]
+        return T.StructType(members)
+    return time_type if isinstance(data_type, TIME_TYPES) else data_type
+
+
 def parse(field: str, data_type: T.DataType) -> str:
-    """The value of a field in a scalar type; null if the field is missing or invalid."""
+    """The value of a field in a scalar type; null if the field is missing or invalid.
+
+    For a timestamp with a zone, a time that the session's zone skips is invalid and never shifted.
+    """
     if not is_scalar(data_type):
         raise UnsupportedTableError(f"a field cannot be read as {data_type.simpleString()}")
     if isinstance(data_type, VERBATIM_TYPES):
         return f"if({is_present(field)}, {_verbatim(field, data_type)}, NULL)"
     value = f"try_cast({field} AS {data_type.simpleString()})"
+    if isinstance(data_type, T.TimestampType):
+        is_as_written = f"cast({value} AS timestamp_ntz) = try_cast({field} AS timestamp_ntz)"
+        value = f"if({is_as_written}, {value}, NULL)"
     return f"if({_matches(field, _spelling(data_type))}, {value}, NULL)"
 
 
@@ -117,6 +135,40 @@ def parse_leniently(
     return f"if({is_number}, {whole_part}, NULL)"
 
 
+def has_fraction(field: str) -> str:
+    """Whether a number that ``parse_leniently`` takes for an integer loses digits on the way."""
+    return f"(contains({field}, '.') AND rtrim('0', substring_index({field}, '.', -1)) != '')"
+
+
+def lost_values(
+    text: str, value: str, data_type: T.DataType, separators: Sequence[str], marker: str
+) -> str:
+    """How many present values in ``text`` are null or absent in ``value``, its lenient reading."""
+
+    def in_part(part: str, part_type: T.DataType, depth: int = 1) -> str:
+        read = _lenient_value(part, part_type, separators[depth:], marker)
+        return lost_values(part, read, part_type, separators[depth:], marker)
+
+    def in_items(each: str) -> str:
+        return f"aggregate({_items(text, separators[0])}, 0, (lost, item) -> lost + {each})"
+
+    if isinstance(data_type, VERBATIM_TYPES):
+        return "0"
+    if isinstance(data_type, T.ArrayType):
+        lost = in_items(in_part("item", data_type.elementType))
+    elif isinstance(data_type, T.MapType):
+        second = f"get(split(item, {literal(delimiter_pattern(separators[1]))}, 2), 1)"
+        lost = f"{in_items('1 + ' + in_part(second, data_type.valueType, 2))} - size({value})"
+    elif isinstance(data_type, T.StructType):
+        members = split(text, separators[0])
+        counts = [in_part(f"get({members}, {n})", m.dataType) for n, m in enumerate(data_type)]
+        beyond = present_fields(surplus_fields(members, len(counts)))
+        lost = " + ".join([*counts, f"size({beyond})"])
+    else:
+        lost = f"int({value} IS NULL)"
+    return f"if({text} != '' AND {text} != {literal(marker)}, {lost}, 0)"
+
+
 def _lenient_value(text: str, data_type: T.DataType, separators: Sequence[str], marker: str) -> str:
     if isinstance(data_type, T.ArrayType):
         item = _lenient_value("item", data_type.elementType, separators[1:], marker)

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableferry.errors import UnsupportedTableError
@@ -20,9 +25,8 @@ _SHORTEST_DIGITS = "java_method('com.fasterxml.jackson.core.io.NumberOutput', 't
 def standard_text(value: str, data_type: T.DataType) -> str:
     """The text of a scalar, the same under every JVM and ANSI setting. Null stays null."""
     if isinstance(data_type, FLOAT_TYPES):
-        is_plain = f"abs({value}) < 1e7 AND (abs({value}) >= 1e-3 OR {value} = 0)"
         return (
-            f"CASE WHEN {is_plain} THEN cast({value} AS string) "
+            f"CASE WHEN {_is_plain(value)} THEN cast({value} AS string) "
             f"WHEN {value} IS NOT NULL THEN {_SHORTEST_DIGITS.format(value)} END"
         )
     if isinstance(data_type, T.DecimalType):
@@ -31,6 +35,27 @@ def standard_text(value: str, data_type: T.DataType) -> str:
     return f"cast({value} AS string)"
 
 
+def float_text(value: str) -> Column:
+    """The ``standard_text`` of a float or double, in a form that filters can be pushed through.
+
+    Spark takes any call of a Java method for non-deterministic. So here the few values that need
+    scientific notation get their digits from NumPy, and only those values are sent to it.
+    """
+
+    @F.arrow_udf("string")
+    def scientific(numbers):
+        texts = [
+            np.format_float_scientific(number, min_digits=1, exp_digits=1).upper().replace("+", "")
+            for number in numbers.drop_null().to_numpy()
+        ]
+        nulls = pa.nulls(len(numbers), pa.string())
+        return pc.replace_with_mask(nulls, numbers.is_valid(), pa.array(texts, pa.string()))
+
+    is_special = f"isnan({value}) OR abs({value}) = double('Infinity')"
+    rare = F.expr(f"if({_is_plain(value)} OR {is_special}, NULL, {value})")
+    return F.coalesce(scientific(rare), F.expr(f"cast({value} AS string)"))
+
+
 def has_row_text(fields: Iterable[T.StructField]) -> bool:
     """Whether every column is a scalar or an array of scalars."""
     types = (field.dataType for field in fields)
@@ -46,6 +71,10 @@ def row_text(fields: Iterable[T.StructField]) -> str:
     return f"concat_ws(',', {', '.join(_column_text(field) for field in fields)})"
 
 
+def _is_plain(value: str) -> str:
+    return f"abs({value}) < 1e7 AND (abs({value}) >= 1e-3 OR {value} = 0)"
+
+
 def _column_text(field: T.StructField) -> str:
     if isinstance(field.dataType, T.ArrayType):
         item_text = standard_text("item", field.dataType.elementType)

@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StringType, StructField
 
 from tableferry.functions import fields
 from tableferry.functions.equality import row_fingerprint, wrapping_sum
 from tableferry.functions.murmur import text_checksum
 from tableferry.functions.sql import quote, quote_all
-from tableferry.functions.text import has_row_text, row_text
+from tableferry.functions.text import FLOAT_TYPES, float_text, has_row_text, row_text
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,13 @@ class Digest:
 
 
 def canonical_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Add ``row_text``, the text from which a row's checksum is taken."""
-    return rows.selectExpr("*", f"{row_text(_fields(rows, columns))} AS row_text")
+    """Add ``row_text``, the text from which a row's checksum is taken. Filters pass through."""
+    shown, floats = _fields(rows, columns), {}
+    for place, field in enumerate(shown):
+        if isinstance(field.dataType, FLOAT_TYPES):
+            floats[f"_float_{place}"] = float_text(quote(field.name))
+            shown[place] = StructField(f"_float_{place}", StringType())
+    return rows.withColumns(floats).selectExpr("*", f"{row_text(shown)} AS row_text").drop(*floats)
 
 
 def row_checksums(

@@ -58,16 +58,25 @@ def join_lookup(
 
 def align_partitions(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A full outer join of two summaries with one row per partition, where null matches null."""
-    members = ", ".join(["0", *quote_all(keys)])
-    left, right = (
-        side.selectExpr("*", f"struct({members}) AS _partition").drop(*keys)
-        for side in (left, right)
-    )
+    left, right = (side.selectExpr("*", _partition(keys)).drop(*keys) for side in (left, right))
     return left.join(right, "_partition", "full").selectExpr(
         *(f"_partition.{quote(key)}" for key in keys), "* EXCEPT (_partition)"
     )
 
 
+def rows_of_partitions(
+    rows: DataFrame, partitions: DataFrame, keys: Sequence[str], count: int
+) -> DataFrame:
+    """The ``rows`` of ``partitions``, of which there are ``count``. Null matches null."""
+    keyed, wanted = rows.selectExpr("*", _partition(keys)), partitions.selectExpr(_partition(keys))
+    return join_lookup(keyed, wanted, "_partition", count, "semi").drop("_partition")
+
+
+def _partition(keys: Sequence[str]) -> str:
+    """The keys as one struct, which is never null and so joins even if they are."""
+    return f"struct({', '.join(['0', *quote_all(keys)])}) AS _partition"
+
+
 def _possible_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """All ``rows`` that have a partner and few that have none, found without shuffling any."""
     word = f"pmod(xxhash64({quote(key)}) >> 6, {BITMAP_WORDS}) AS _word"

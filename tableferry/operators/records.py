@@ -17,6 +17,7 @@ from tableferry.sources.catalog import ColumnDefinition, TableDefinition
 
 FIELDS = "_fields"
 FAULT = "_fault"
+LOSSES = ("_nulled", "_cut", "_surplus")
 
 FAULT_TEXT = (
     f"format_string('%s in field %d%s: \"%s\"', {FAULT}.reason, {FAULT}.field_no,"
@@ -96,21 +97,36 @@ def apply_table_schema(
     )
 
 
-def read_leniently(lines: DataFrame, table: TableDefinition) -> DataFrame:
-    """One row per line, as the catalog reads it. ``lines`` has the partition values as text."""
-    layout = table.text_format
-    values = []
-    for place, column in enumerate(table.stored_columns):
-        value = fields.parse_leniently(
-            f"get({FIELDS}, {place})",
-            column.data_type,
-            layout.nested_separators,
-            layout.null_marker,
-        )
-        values.append(f"{value} AS {quote(column.name)}")
+def read_leniently(
+    lines: DataFrame, table: TableDefinition, with_losses: bool = False
+) -> DataFrame:
+    """One row per line, as the catalog reads it. ``lines`` has the partition values as text.
+
+    ``with_losses`` adds the columns of ``LOSSES``: how many of the line's values became null, how
+    many integers lost a fraction, and how many values lie beyond the last column.
+    """
+    layout, columns = table.text_format, table.stored_columns
+    options = (layout.nested_separators, layout.null_marker)
+    values, named, nulled, cut = [], [], ["0"], ["0"]
+    for place, column in enumerate(columns):
+        field, value = f"get({FIELDS}, {place})", f"_value_{place}"
+        values.append(f"{fields.parse_leniently(field, column.data_type, *options)} AS {value}")
+        named.append(f"{value} AS {quote(column.name)}")
+        nulled.append(fields.lost_values(field, value, column.data_type, *options))
+        if isinstance(column.data_type, fields.INTEGER_TYPES):
+            cut.append(f"int({value} IS NOT NULL AND {fields.has_fraction(field)})")
+    beyond = f"array_remove({fields.surplus_fields(FIELDS, len(columns))}, '')"
+    surplus = f"size(array_remove({beyond}, {literal(layout.null_marker)}))"
+    is_long = f"size({FIELDS}) > {len(columns)}"
+    counts = (" + ".join(nulled), " + ".join(cut), f"if({is_long}, {surplus}, 0)")
+    losses = [f"{count} AS {name}" for count, name in zip(counts, LOSSES, strict=True)]
+
     all_fields = f"{fields.split('line_text', layout.delimiter)} AS {FIELDS}"
-    cut = lines.selectExpr(all_fields, *quote_all(table.partition_keys))
-    return cut.selectExpr(*values, *partition_values(table))
+    return (
+        lines.selectExpr(all_fields, *quote_all(table.partition_keys))
+        .selectExpr("*", *values)
+        .selectExpr(*named, *partition_values(table), *(losses if with_losses else []))
+    )
 
 
 def partition_values(table: TableDefinition) -> list[str]:
@@ -127,11 +143,20 @@ def require_flat(table: TableDefinition) -> None:
         )
 
 
+def require_text(table: TableDefinition) -> None:
+    """Raise unless the table's lines can be cut at the delimiter that its definition gives."""
+    if table.own_format:
+        raise UnsupportedTableError(
+            f"{table.full_name} declares {table.own_format}, which only its own reader follows"
+        )
+    if table.text_format is None:
+        raise UnsupportedTableError(f"{table.full_name} is not an LZO text table")
+
+
 def require_flat_text(table: TableDefinition) -> None:
     """Raise unless the table is flat and its definition gives a delimiter."""
     require_flat(table)
-    if table.text_format is None:
-        raise UnsupportedTableError(f"{table.full_name} is not an LZO text table")
+    require_text(table)
 
 
 def _faulty_field(columns: Sequence[ColumnDefinition], values: Sequence[str]) -> str:

@@ -7,6 +7,7 @@ all rows is then reduced by every task that meets it, and no task has to receive
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -17,16 +18,9 @@ from tableferry.functions.equality import wrapping_sum
 from tableferry.functions.murmur import text_checksum
 from tableferry.functions.sql import literal, quote, quote_all
 from tableferry.functions.text import standard_text
-from tableferry.operators.checksums import (
-    Digest,
-    digest_measures,
-    digest_totals,
-    row_checksums,
-    with_row_hashes,
-)
-from tableferry.operators.joins import align_partitions
+from tableferry.operators.checksums import digest_measures, row_checksums, with_row_hashes
+from tableferry.operators.joins import align_partitions, rows_of_partitions
 from tableferry.operators.sides import SIDES, both_sides, count_sides, sum_sides, tally_rows
-from tableferry.sources.partitions import in_partitions, partitions_in
 
 # Each range splits into 256 narrower ones, down to ranges of 16 ids.
 RANGE_BITS = (36, 28, 20, 12, 4)
@@ -81,12 +75,6 @@ def compare_digests(
     return hashed.groupBy(quote_all(keys)).agg(*measures).selectExpr("*", matches)
 
 
-def total_digests(compared: DataFrame) -> tuple[Digest, Digest]:
-    """The digests of the whole source and the whole copy, added up from ``compare_digests``."""
-    measures = compared.agg(*(total for side in SIDES for total in digest_totals(side))).first()
-    return Digest.of(measures, "source_"), Digest.of(measures, "copy_")
-
-
 def compare_partitions(
     source: DataFrame, copy: DataFrame, keys: Sequence[str], with_checksum: bool = True
 ) -> DataFrame:
@@ -97,9 +85,9 @@ def compare_partitions(
     """
     digests = materialize(compare_digests(source, copy, keys, with_checksum))
     alike = digests.where("source_rows = copy_rows AND source_fingerprint = copy_fingerprint")
-    is_undecided = in_partitions(keys, partitions_in(alike, keys))
+    undecided = partial(rows_of_partitions, partitions=alike, keys=keys, count=alike.count())
     differences = (
-        tally_rows(source.where(is_undecided), copy.where(is_undecided))
+        tally_rows(undecided(source), undecided(copy))
         .groupBy(quote_all(keys))
         .agg(F.expr("bool_and(source_rows = copy_rows) AS rows_match"))
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -10,16 +9,14 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry import storage
-from tableferry.frames import local_frame, materialize
+from tableferry.frames import local_frame
 from tableferry.functions.equality import wrapping_sum
 from tableferry.functions.fields import delimiter_pattern
 from tableferry.functions.paths import path_below
 from tableferry.functions.sql import literal, zero_if_null
 from tableferry.operators.checksums import line_checksums
-from tableferry.sources import lzo_pieces
 from tableferry.sources.codec import lzo_reader
-from tableferry.sources.lzop_frames import BrokenFrameError, LzopFile, NotLzopError
-from tableferry.storage import OwnFolder
+from tableferry.sources.lzop_frames import BrokenFrameError, NotLzopError, declared_bytes
 from tableferry.task_files import TaskFiles
 
 # Hadoop's line reader drops a byte order mark, so a sound file may give this much less.
@@ -41,63 +38,32 @@ def audit_lzo_files(listing: DataFrame, folder: str, delimiter: str = ",") -> Da
 
     ``listing`` has the ``file_name`` of visible ``.lzo`` files below ``folder``. The ``status`` is
     ``empty``, ``not_lzo``, ``damaged`` or ``sound``.
-    """
-    spark = listing.sparkSession
-    folder = storage.qualify(spark, folder)
-    lengths = _all_lzo_files(spark).load(storage.escape_glob(folder), "binaryFile")
-    total_bytes, largest_bytes = lengths.selectExpr("sum(length)", "max(length)").first()
-    limit = lzo_pieces.largest_whole_file(spark, total_bytes or 0)
-    found = _audit_whole_files(listing, folder, delimiter, limit)
-    if total_bytes and largest_bytes > limit:
-        found = _add_large_files(found, folder, delimiter, limit)
-    return found.selectExpr(
-        "file_name",
-        "status",
-        "stored_bytes",
-        "if(status = 'sound', line_count, NULL) AS line_count",
-        "if(status = 'sound', hash_sum, NULL) AS hash_sum",
-    )
-
-
-def _audit_whole_files(listing: DataFrame, folder: str, delimiter: str, limit: int) -> DataFrame:
-    """Audit each file in one task. Of a file longer than ``limit`` only the header is checked.
 
     Spark can carry on past a damaged file, but does not tell which one it was. So the text that
     it decodes from each file is measured against the length that the file's blocks declare.
     """
+    folder = storage.qualify(listing.sparkSession, folder)
     decoded = f"coalesce(decoded_bytes, 0) + {_BYTE_ORDER_MARK_BYTES}"
     status = f"if(framing = 'sound' AND {decoded} < plain_bytes, 'damaged', framing) AS status"
     return (
-        _inspect_framing(listing, folder, limit)
-        .join(_decode(listing.sparkSession, folder, delimiter, limit), "file_name", "left")
+        _inspect_framing(listing, folder)
+        .join(_decode(listing.sparkSession, folder, delimiter), "file_name", "left")
         .selectExpr("file_name", status, "stored_bytes", *zero_if_null("line_count", "hash_sum"))
+        .selectExpr(
+            "* EXCEPT (line_count, hash_sum)",
+            "if(status = 'sound', line_count, NULL) AS line_count",
+            "if(status = 'sound', hash_sum, NULL) AS hash_sum",
+        )
     )
 
 
-def _add_large_files(found: DataFrame, folder: str, delimiter: str, limit: int) -> DataFrame:
-    """Complete the findings on the files longer than ``limit``, by auditing their pieces."""
-    spark, found = found.sparkSession, materialize(found)
-    large = found.where(f"status = 'sound' AND stored_bytes > {limit}")
-    large = large.selectExpr("file_name", "stored_bytes AS length")
-    with OwnFolder(spark, storage.scratch_path(spark, "pieces")) as scratch:
-        pieces = lzo_pieces.cut_into_pieces(large, folder, limit // 2, scratch)
-        parts = _audit_whole_files(list_lzo_files(spark, pieces), pieces, delimiter, sys.maxsize)
-        name = lzo_pieces.original_name("file_name")
-        completed = materialize(
-            found.union(parts.selectExpr(name, "status", "0L", "line_count", "hash_sum"))
-            .groupBy("file_name")
-            .agg(
-                F.expr("coalesce(max(nullif(status, 'sound')), 'sound') AS status"),
-                F.expr("sum(stored_bytes) AS stored_bytes"),
-                F.expr("sum(line_count) AS line_count"),
-                F.expr(f"{wrapping_sum('hash_sum', 64)} AS hash_sum"),
-            )
-        )
-    scratch.remove()
-    return completed
+def readable_text(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """As much of each visible ``.lzo`` file below ``folder`` as can be decoded, as ``value``."""
+    reader = _all_lzo_files(spark).option("ignoreCorruptFiles", "true")
+    return reader.text(storage.escape_glob(folder), lineSep=line_end)
 
 
-def _inspect_framing(listing: DataFrame, folder: str, limit: int) -> DataFrame:
+def _inspect_framing(listing: DataFrame, folder: str) -> DataFrame:
     prefix = storage.join(folder, "")
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +74,7 @@ def _inspect_framing(listing: DataFrame, folder: str, limit: int) -> DataFrame:
                 with files.open(prefix + name) as file:
                     size, plain, framing = file.size(), 0, "sound"
                     try:
-                        blocks = LzopFile(file).blocks()
-                        plain = sum(block.plain_bytes for block in blocks) if size <= limit else 0
+                        plain = declared_bytes(file)
                     except NotLzopError:
                         framing = "not_lzo" if size else "empty"
                     except BrokenFrameError:
@@ -125,14 +90,9 @@ def _inspect_framing(listing: DataFrame, folder: str, limit: int) -> DataFrame:
     return listing.select("file_name").repartition(tasks, "file_name").mapInArrow(inspect, schema)
 
 
-def _decode(spark: SparkSession, folder: str, delimiter: str, limit: int) -> DataFrame:
+def _decode(spark: SparkSession, folder: str, delimiter: str) -> DataFrame:
     # Cutting only at LF keeps every other byte countable; CR and CRLF are dealt with below.
-    text = (
-        _all_lzo_files(spark)
-        .option("ignoreCorruptFiles", "true")
-        .text(storage.escape_glob(folder), lineSep="\n")
-        .where(f"_metadata.file_size <= {limit}")
-    )
+    text = readable_text(spark, folder, "\n")
     unended = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
     lines = text.selectExpr(
         "_metadata.file_path AS path",

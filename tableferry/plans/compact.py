@@ -13,7 +13,7 @@ from tableferry.functions.equality import wrapping_sum
 from tableferry.functions.sql import quote_all
 from tableferry.operators.checksums import partition_digests
 from tableferry.operators.joins import align_partitions, join_lookup
-from tableferry.sinks.revisions import Revision, replace_partitions
+from tableferry.sinks.revisions import Revision, replace_partitions, settle
 from tableferry.sources.catalog import TableDefinition
 from tableferry.sources.partitions import in_partitions, partitions_in
 from tableferry.storage import OwnFolder
@@ -36,6 +36,7 @@ def compact_table(
     ``files_before``, and its ``files_after``, ``row_count`` and ``checksum`` as read back.
     """
     keys = table.partition_keys
+    settle(spark, table)
     rows = spark.table(table.sql_name).selectExpr("*", _FILE, "_metadata.row_index AS _row")
     files = materialize(rows.groupBy(*quote_all(keys), "_file").agg(F.expr("count(*) AS _rows")))
     before = files.groupBy(quote_all(keys)).agg(

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tableferry import storage
 from tableferry.errors import UnsupportedTableError
-from tableferry.frames import local_frame, materialize, union_all
+from tableferry.frames import local_frame, union_all
 from tableferry.functions.paths import path_below
 from tableferry.functions.sql import literal, type_name
-from tableferry.operators.joins import join_lookup
+from tableferry.operators.records import require_text
 from tableferry.sinks.parquet import write_parquet
 from tableferry.sources.catalog import TableDefinition
-from tableferry.sources.lzo import LzoFolder
+from tableferry.sources.lzo import LzoFolder, number_lines
 from tableferry.sources.warehouse import SCHEMAS, Warehouse, read_warehouse
 from tableferry.storage import OwnFolder
 
@@ -35,14 +31,16 @@ def export_warehouse(
     Every visible file is listed, but only data files are read. A file system keeps one time for a
     file, which stands for both ``written_at`` and ``arrived_at``. The folder appears only whole.
     """
+    for table in tables:
+        require_text(table)
     storage.require_free(spark, folder)
     draft_path = storage.unique_name(f"{storage.qualify(spark, folder)}_draft")
-    with ExitStack() as cleanup, OwnFolder(spark, draft_path) as draft:
+    with OwnFolder(spark, draft_path) as draft:
         parts = {
             "catalog_tables": _catalog_tables(spark, tables),
             "catalog_columns": _catalog_columns(spark, tables),
             "raw_files": _files(spark, tables).hint("rebalance"),
-            "raw_lines": _numbered(_lines(spark, tables, cleanup)),
+            "raw_lines": _lines(spark, tables),
         }
         for name, rows in parts.items():
             write_parquet(rows, OwnFolder(spark, storage.join(draft.path, f"{name}.parquet")))
@@ -53,6 +51,13 @@ def export_warehouse(
     return read_warehouse(spark, folder)
 
 
+def obstacle(spark: SparkSession, table: TableDefinition) -> str | None:
+    """Why the lines of a text table cannot be exported, if they cannot."""
+    if table.own_format:
+        return f"it declares {table.own_format}"
+    return None if storage.exists(spark, table.location) else "its folder does not exist"
+
+
 def _catalog_tables(spark: SparkSession, tables: Sequence[TableDefinition]) -> DataFrame:
     rows = ((t.full_name, t.location, t.text_format.delimiter, t.comment) for t in tables)
     return local_frame(spark, rows, SCHEMAS["catalog_tables"])
@@ -78,48 +83,16 @@ def _files(spark: SparkSession, tables: Sequence[TableDefinition]) -> DataFrame:
     return union_all(listings)
 
 
-def _lines(spark: SparkSession, tables: Sequence[TableDefinition], cleanup: ExitStack) -> DataFrame:
-    scans = [local_frame(spark, [], "file_id bigint, _piece bigint, line_text string")]
+def _lines(spark: SparkSession, tables: Sequence[TableDefinition]) -> DataFrame:
+    scans = [local_frame(spark, [], "file_id bigint, line_text string")]
     for table in tables:
         files = LzoFolder(spark, table.location, table.partition_keys)
         if files.volume.files:
-            lines = files.located_lines(cleanup=cleanup)
-            scans.append(lines.selectExpr(_file_id(table, "_file_path"), "_piece", "line_text"))
-    return union_all(scans)
+            lines = files.located_lines()
+            scans.append(lines.selectExpr(_file_id(table, "_file_path"), "line_text"))
+    return number_lines(union_all(scans), "file_id").select("file_id", "line_no", "line_text")
 
 
 def _file_id(table: TableDefinition, file_name: str) -> str:
     """A hash, so that the listing and the lines agree on each id without being joined."""
     return f"xxhash64({literal(table.full_name)}, {file_name})"
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Number the lines of each file as they are read, with no sort.
-
-    Only a file that was cut into pieces is read twice, to count the lines before each piece.
-    """
-    lines = lines.selectExpr("*", "xxhash64(file_id, _piece) AS piece_id")
-
-    def number_within_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_piece, last_number = None, 0
-        for batch in filter(len, batches):
-            piece, row = batch["piece_id"].to_numpy(), np.arange(len(batch))
-            opens_piece = np.r_[piece[0] != last_piece, piece[1:] != piece[:-1]]
-            opening_row = np.maximum.accumulate(np.where(opens_piece, row, -last_number))
-            numbers = row - opening_row + 1
-            last_piece, last_number = piece[-1], numbers[-1]
-            yield batch.append_column("number", pa.array(numbers))
-
-    lines_before = "sum(lines) OVER (PARTITION BY file_id ORDER BY _piece) - lines"
-    offsets = materialize(
-        lines.where("_piece IS NOT NULL")
-        .groupBy("file_id", "_piece", "piece_id")
-        .agg(F.expr("count(*) AS lines"))
-        .selectExpr("piece_id", f"{lines_before} AS lines_before")
-    )
-    numbered = lines.drop("_piece").mapInArrow(
-        number_within_pieces, "file_id bigint, line_text string, piece_id bigint, number bigint"
-    )
-    return join_lookup(numbered, offsets, "piece_id", offsets.count(), "left").selectExpr(
-        "file_id", "coalesce(lines_before, 0) + number AS line_no", "line_text"
-    )

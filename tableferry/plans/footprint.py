@@ -22,7 +22,7 @@ def audit_parquet_files(spark: SparkSession, table: TableDefinition) -> DataFram
     """Per stored column and ``codec``: the files, values and bytes of a Parquet table.
 
     This shows whether every file is really Snappy, and which columns take the room. Tasks read
-    only the footers of the files that the catalog serves.
+    only the footers of the files that the catalog serves. A file without rows holds no column.
     """
 
     def read_footers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,7 +42,8 @@ def audit_parquet_files(spark: SparkSession, table: TableDefinition) -> DataFram
                 for number in range(footer.num_row_groups)
                 for chunk in map(footer.row_group(number).column, range(footer.num_columns))
             ]
-            yield pa.RecordBatch.from_pylist(chunks)
+            if chunks:
+                yield pa.RecordBatch.from_pylist(chunks)
 
     sums = ("value_count", "plain_bytes", "stored_bytes")
     columns = ["col_name string, codec string, row_group bigint", *(f"{s} bigint" for s in sums)]

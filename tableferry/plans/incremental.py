@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,11 +97,10 @@ class GrowingTarget:
     def load_folder(self, folder: str, files_per_load: int = FILES_PER_LOAD) -> list[Load]:
         """Load all ``.lzo`` files in ``folder`` whose names are new. No old file is opened."""
         files, loads = LzoFolder(self.spark, folder), []
-        while new := self._not_loaded(files.file_names(), "file_name").take(files_per_load):
-            with ExitStack() as cleanup:
-                lines = files.lines(is_named([row.file_name for row in new]), cleanup)
-                names = local_frame(self.spark, new, "file_name string")
-                loads.append(Load(len(new), *self.append(self.batches.next_number(), lines, names)))
+        while new := self._not_loaded(files.files(), "file_name").take(files_per_load):
+            lines = files.lines(is_named([row.file_name for row in new]))
+            names = local_frame(self.spark, new, "file_name string")
+            loads.append(Load(len(new), *self.append(self.batches.next_number(), lines, names)))
         return loads
 
     def verify(self, lines: DataFrame) -> Digest:

@@ -6,27 +6,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry import storage
+from tableferry.errors import NoInputError, RefusedError
 from tableferry.functions.sql import quote_all
 from tableferry.operators.checksums import checksum_levels
 from tableferry.operators.joins import align_partitions
-from tableferry.sinks.batches import Snapshots
+from tableferry.sinks.parquet import write_parquet
+from tableferry.sinks.swaps import Swap, finish_swaps, visible_entries
 
+_NOTE = "_MANIFEST"
 _MEASURES = ("depth", "row_count", "checksum")
 
 
 def store_manifest(rows: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Store the ``checksum_levels`` of ``rows`` in ``folder``, and return them as read back.
 
-    A rerun replaces the manifest in one step, so a reader never finds half of one.
+    A rerun replaces the manifest, so the folder always reads as one. The old one is kept beside
+    the folder, and a folder that holds anything else is refused.
     """
-    versions = Snapshots(rows.sparkSession, folder)
-    versions.replace(checksum_levels(rows, keys), versions.next_number())
-    return read_manifest(rows.sparkSession, folder)
+    spark = rows.sparkSession
+    if not storage.exists(spark, note := storage.join(folder, _NOTE)):
+        if visible_entries(spark, folder):
+            raise RefusedError(f"folder {folder} holds something other than a manifest")
+        storage.write_note(spark, note, "row counts and checksums")
+    finish_swaps(spark, folder)
+    with Swap(spark, folder) as swap:
+        write_parquet(checksum_levels(rows, keys), swap.draft)
+        swap.exchange(visible_entries(spark, folder), visible_entries(spark, swap.draft.path))
+    return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest that was last stored in ``folder``."""
-    return Snapshots(spark, folder).latest()
+    finish_swaps(spark, folder)
+    if not visible_entries(spark, folder):
+        raise NoInputError(f"nothing has been stored in {folder}")
+    return spark.read.parquet(storage.escape_glob(folder))
 
 
 def verify_manifest(copy: DataFrame, folder: str) -> DataFrame:

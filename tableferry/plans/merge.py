@@ -11,7 +11,7 @@ from tableferry.functions.sql import quote, quote_all
 from tableferry.operators.changes import added_rows, latest_changes
 from tableferry.operators.joins import fits_broadcast, join_lookup
 from tableferry.sinks.parquet import gather_partitions
-from tableferry.sinks.revisions import Revision, replace_partitions
+from tableferry.sinks.revisions import Revision, replace_partitions, settle
 from tableferry.sources.catalog import TableDefinition
 from tableferry.sources.partitions import in_partitions, partitions_in
 from tableferry.storage import OwnFolder
@@ -26,7 +26,7 @@ def merge_changes(
     """Apply a change log to ``target``, rewriting only the partitions that lose or gain a row.
 
     The new partitions are verified before they replace the old ones, so a merge that fails leaves
-    the table as it was. One that is cut off while it updates the catalog is simply run again.
+    the table as it was. One that is cut off while it exchanges the files is simply run again.
     """
     latest = materialize(latest_changes(changes, key))
     return merge_latest(latest, target, key, own_folders=own_folders)
@@ -37,6 +37,7 @@ def merge_latest(
 ) -> Revision:
     """Like ``merge_changes``, for stored changes that have one row to a key already."""
     keys = target.partition_keys
+    settle(latest.sparkSession, target)
     current = latest.sparkSession.table(target.sql_name)
     changed_keys, change_count = latest.selectExpr(quote(key)), latest.count()
     added = added_rows(latest, target.column_names)

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from tableferry.errors import BadInputError, BadLinesError, MismatchError, UnsupportedTableError
 from tableferry.frames import local_frame, materialize
@@ -24,23 +25,29 @@ from tableferry.functions.equality import wrapping_sum
 from tableferry.functions.murmur import text_checksum
 from tableferry.functions.sql import quote_all
 from tableferry.functions.text import has_row_text
-from tableferry.operators.checksums import Digest, digest
-from tableferry.operators.records import FAULT, FAULT_TEXT, FIELDS, read_strictly, require_flat
-from tableferry.operators.verify import (
-    compare_digests,
-    same_schema,
-    total_digests,
-    verify_tables_strict,
+from tableferry.operators.checksums import Digest, digest, digest_totals, partition_digests
+from tableferry.operators.records import (
+    FAULT,
+    FAULT_TEXT,
+    FIELDS,
+    LOSSES,
+    read_leniently,
+    read_strictly,
+    require_flat,
 )
-from tableferry.sinks.parquet import gather_partitions, write_measured, write_parquet
+from tableferry.operators.sides import SIDES
+from tableferry.operators.verify import compare_digests, same_schema, verify_tables_strict
+from tableferry.sinks.parquet import write_measured
 from tableferry.sinks.publish import target_of
 from tableferry.sinks.target import NewTarget
 from tableferry.sources.catalog import describe_table
 from tableferry.sources.lzo import LzoFolder
-from tableferry.sources.tables import PREVIEW_ROWS, preview_table, read_table
+from tableferry.sources.tables import PREVIEW_ROWS, read_table, table_lines
 
 log = logging.getLogger(__name__)
 
+_RAW_SUM = f"{wrapping_sum('_raw_checksum')} AS raw_checksum"
+
 
 class Gate(str, Enum):
     """What a target must have in common with its source in order to be kept."""
@@ -61,9 +68,21 @@ class Gate(str, Enum):
         return self is not Gate.FINGERPRINT
 
 
+class Losses(NamedTuple):
+    """Values that are in a table's text, but not in its rows as the catalog reads them."""
+
+    nulled: int = 0
+    cut: int = 0
+    surplus: int = 0
+
+
 @dataclass(frozen=True)
 class Migration:
-    """The evidence from a migration. ``target.roll_back()`` undoes it later in the same run."""
+    """The evidence from a migration. ``target.roll_back()`` undoes it later in the same run.
+
+    Look at ``losses`` before giving up the source: a target that ``matches`` still lacks them.
+    They are ``None`` if the table's own reader decoded it, which does not tell.
+    """
 
     target: NewTarget
     source_digest: Digest
@@ -72,6 +91,7 @@ class Migration:
     preview: Sequence[Row]
     raw_checksum: int | None = None
     partitions: DataFrame | None = None
+    losses: Losses | None = Losses()
 
     @property
     def matches(self) -> bool:
@@ -113,40 +133,51 @@ def migrate_table(
     partition_by: Sequence[str] | None = None,
     gather: bool = True,
     per_partition: bool = False,
+    own_reader: bool = False,
     preview_rows: int = PREVIEW_ROWS,
 ) -> Migration:
     """Migrate a table as its catalog serves it, keeping its columns, comments and partitions.
 
     ``partition_by`` gives the target other partition keys. The rows are then shuffled to avoid
     small files, unless there are so few partitions that the caller turns ``gather`` off.
-    ``per_partition`` adds evidence for each partition, which takes a second scan of the source.
+    ``per_partition`` adds evidence for each partition. ``own_reader`` has the reader that the table
+    declares decode even plainly delimited text. The first ``preview_rows`` rows are printed.
     """
     gate = Gate(gate)
-    source = describe_table(spark, database, table)
+    source = describe_table(spark, database, table, own_reader)
     layout = source if partition_by is None else source.partitioned_by(partition_by)
     keys = layout.partition_keys
     if gate is Gate.RAW or (gate is Gate.CHECKSUM and not has_row_text(source.schema)):
         raise UnsupportedTableError(f"the {gate.value} gate cannot check {source.full_name}")
 
-    target = NewTarget(spark, target_of(layout, destination), [source.location])
-    with ExitStack() as cleanup, target:
-        rows = read_table(spark, source, cleanup=cleanup)
-        rows = rows.selectExpr(*quote_all(layout.column_names))
-        gather = gather and keys != source.partition_keys
+    if source.text_format is None:
+        read, counters = read_table(spark, source), ()
+    else:
+        lines = table_lines(spark, source)
+        read, counters = read_leniently(lines, source, with_losses=True), LOSSES
+    rows = read.selectExpr(*quote_all(layout.column_names))
+    with NewTarget(spark, target_of(layout, destination), [source.location]) as target:
+        expected, seen = write_measured(
+            read,
+            target.folder,
+            rows.columns,
+            keys,
+            gather=gather and keys != source.partition_keys,
+            with_checksum=gate.takes_checksums,
+            also_measure=[F.sum(name).alias(name) for name in counters],
+        )
+        copy, preview = _publish(target, preview_rows)
         if per_partition:
-            write_parquet(gather_partitions(rows, keys) if gather else rows, target.folder, keys)
-            copy, preview = _publish(target, preview_rows)
-            partitions = materialize(compare_digests(rows, copy, keys, gate.takes_checksums))
-            expected, found = total_digests(partitions)
+            found, partitions = _partition_evidence(rows, copy, keys, expected)
         else:
-            options = {"gather": gather, "with_checksum": gate.takes_checksums}
-            expected, _ = write_measured(rows, target.folder, rows.columns, keys, **options)
-            copy, preview = _publish(target, preview_rows)
-            partitions, found = None, digest(copy, rows.columns, gate.takes_checksums)
+            found, partitions = digest(copy, rows.columns, gate.takes_checksums), None
+        losses = Losses(*(seen[name] or 0 for name in counters)) if counters else None
         migration = Migration(
-            target, expected, found, same_schema(rows, copy), preview, partitions=partitions
+            target, expected, found, same_schema(rows, copy), preview, None, partitions, losses
         )
         _enforce(gate, migration, rows)
+    if any(losses or ()):
+        log.warning("The text of %s has values that its rows lack: %s", source.full_name, losses)
     return migration
 
 
@@ -167,24 +198,23 @@ def migrate_files(
     """Migrate the ``.lzo`` files in ``source_folder``, typed by the columns of a catalog table.
 
     The delimiter is literal unless ``is_pattern`` makes it a Java regular expression. One bad line
-    fails the job: at once with ``fail_fast``, and else when all lines are read, so that the error
-    can say how many are bad. Without ``report_raw_checksum`` the untyped text is hashed only if
-    the gate needs that.
+    stops the write at once. Unless ``fail_fast`` is set, a pass that writes nothing then counts the
+    bad lines for the error. Without ``report_raw_checksum`` the untyped text is hashed only if the
+    gate needs that. Times are kept as they are written, without a zone.
     """
     gate = Gate(gate)
-    source = describe_table(spark, database, table)
+    source = describe_table(spark, database, table).with_times_as(TimestampNTZType())
     require_flat(source)
     files = LzoFolder(spark, source_folder)
     files.require_data()
 
-    target = NewTarget(spark, target_of(source, destination), [source_folder, source.location])
-    with ExitStack() as cleanup, target:
-        records = read_strictly(files.lines(cleanup=cleanup), source, delimiter, is_pattern)
-        rows = records.selectExpr(*quote_all(source.column_names))
-        if fail_fast:
-            records = records.where(f"assert_true({FAULT} IS NULL, {FAULT_TEXT}) IS NULL")
-        with_raw = gate is Gate.RAW or (report_raw_checksum and gate.takes_checksums)
-        expected, raw_checksum = _write_records(records, target, gate.takes_checksums, with_raw)
+    records = read_strictly(files.lines(), source, delimiter, is_pattern)
+    rows = records.selectExpr(*quote_all(source.column_names))
+    if gate is Gate.RAW or (report_raw_checksum and gate.takes_checksums):
+        records = records.withColumn("_raw_checksum", text_checksum(fields.raw_text(FIELDS)))
+    sources = [source_folder, source.location]
+    with NewTarget(spark, target_of(source, destination), sources) as target:
+        expected, raw_checksum = _write_records(records.drop(FIELDS), target, gate, fail_fast)
         copy, preview = _publish(target, preview_rows)
         found = digest(copy, source.column_names, gate.takes_checksums)
         migration = Migration(
@@ -195,44 +225,58 @@ def migrate_files(
 
 
 def _write_records(
-    records: DataFrame, target: NewTarget, with_checksum: bool, with_raw_checksum: bool
+    records: DataFrame, target: NewTarget, gate: Gate, fail_fast: bool
 ) -> tuple[Digest, int | None]:
-    """Write strictly read lines, raising if one is bad. Returns their digest and raw checksum."""
-    measures = [
-        F.expr(f"count({FAULT}) AS bad_lines"),
-        F.expr(f"min(if({FAULT} IS NULL, NULL, {FAULT_TEXT})) AS example"),
-    ]
-    if with_raw_checksum:
-        records = records.select("*", text_checksum(fields.raw_text(FIELDS)).alias("_raw_checksum"))
-        measures.append(F.expr(f"{wrapping_sum('_raw_checksum')} AS raw_checksum"))
+    """Write strictly read lines, raising at a bad one. Returns their digest and raw checksum."""
+    raw_sum = [F.expr(_RAW_SUM)] if "_raw_checksum" in records.columns else []
     try:
         written, seen = write_measured(
-            records.drop(FIELDS),
+            records.where(f"assert_true({FAULT} IS NULL, {FAULT_TEXT}) IS NULL"),
             target.folder,
             target.table.column_names,
-            with_checksum=with_checksum,
-            also_measure=measures,
+            with_checksum=gate.takes_checksums,
+            also_measure=raw_sum,
         )
     except SparkRuntimeException as error:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
-        raise BadInputError(error.getMessageParameters()["errorMessage"]) from error
-    raw_checksum = seen.get("raw_checksum")
-    if bad_lines := seen["bad_lines"]:
-        raise BadLinesError(written.row_count, bad_lines, raw_checksum, seen["example"])
-    return written, raw_checksum
+        if fail_fast:
+            raise BadInputError(error.getMessageParameters()["errorMessage"]) from error
+        example = F.expr(f"min(if({FAULT} IS NULL, NULL, {FAULT_TEXT}))")
+        counted = records.agg(F.count("*"), F.count(FAULT), *(raw_sum or [F.lit(None)]), example)
+        raise BadLinesError(*counted.first()) from error
+    return written, seen.get("raw_checksum")
+
+
+def _partition_evidence(
+    rows: DataFrame, copy: DataFrame, keys: Sequence[str], expected: Digest
+) -> tuple[Digest, DataFrame]:
+    """The digest of the copy, and both sides' rows and checksum for each partition.
+
+    Fingerprints cover the keys, so equal totals put every row in its own partition, and the copy's
+    figures are the source's too. Only if the totals differ is the source read again.
+    """
+    with_checksum = expected.checksum is not None
+    digests = materialize(partition_digests(copy, keys, rows.columns, with_checksum))
+    totals = digests.agg(*digest_totals()).first()
+    found = Digest(totals.rows, totals.checksum if with_checksum else None, totals.fingerprint)
+    if found != expected:
+        return found, compare_digests(rows, copy, keys, with_checksum)
+    sides = {side + name: F.col(name) for side in SIDES for name in ("rows", "checksum")}
+    return found, digests.withColumns(sides)
 
 
 def _publish(target: NewTarget, preview_rows: int) -> tuple[DataFrame, list[Row]]:
-    """Register the target. Returns its rows, and the few of them that are shown in the log.
+    """Register the target. Returns its rows, and the few of them that are printed.
 
     Those are fetched as text, because Python cannot hold every time that a table can.
     """
     copy = target.publish()
-    texts = (f"string({name}) AS {name}" for name in quote_all(copy.columns))
-    preview = preview_table(target.spark, target.table, preview_rows).selectExpr(*texts).collect()
-    for row in preview:
-        log.info("%s holds %s", target.table.full_name, row)
+    if not preview_rows:
+        return copy, []
+    texts = copy.selectExpr(*(f"string({name}) AS {name}" for name in quote_all(copy.columns)))
+    preview = texts.take(preview_rows)
+    local_frame(target.spark, preview, texts.schema).show(preview_rows)
     return copy, preview
 
 

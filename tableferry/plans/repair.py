@@ -13,9 +13,9 @@ from tableferry.operators.checksums import partition_digests
 from tableferry.operators.joins import align_partitions
 from tableferry.operators.verify import compare_partitions
 from tableferry.sinks.parquet import gather_partitions
-from tableferry.sinks.revisions import Revision, replace_partitions
+from tableferry.sinks.revisions import Revision, replace_partitions, settle
 from tableferry.sources.catalog import TableDefinition
-from tableferry.sources.partitions import in_partitions, partitions_in
+from tableferry.sources.partitions import partitions_in, rows_in
 from tableferry.storage import OwnFolder
 
 _ACTION = """CASE
@@ -36,11 +36,12 @@ def repair_partitions(
     read back through the catalog. Of the source, only damaged partitions are read a second time.
     """
     spark, keys = source.sparkSession, target.partition_keys
+    settle(spark, target)
     before = materialize(
         compare_partitions(source, spark.table(target.sql_name), keys, with_checksum=False)
     )
     damaged = partitions_in(before.where("NOT rows_match"), keys)
-    rows = gather_partitions(source.where(in_partitions(keys, damaged)), keys)
+    rows = gather_partitions(rows_in(source, keys, damaged), keys)
     revision = replace_partitions(target, damaged, rows, own_folders=own_folders)
 
     served = partition_digests(spark.table(target.sql_name), keys, source.columns)

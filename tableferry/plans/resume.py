@@ -4,24 +4,27 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tableferry import storage
 from tableferry.errors import MismatchError, UnsupportedTableError
 from tableferry.frames import materialize
 from tableferry.functions.sql import quote_all
-from tableferry.operators.checksums import Digest, digest_totals, partition_digests
+from tableferry.operators.checksums import Digest, digest, digest_totals, partition_digests
 from tableferry.operators.joins import align_partitions
+from tableferry.operators.records import read_leniently
 from tableferry.sinks.batches import Batches
 from tableferry.sinks.parquet import read_parquet, write_measured, write_parquet
-from tableferry.sinks.publish import recover_partitions, target_of
+from tableferry.sinks.publish import add_partitions, target_of
+from tableferry.sinks.swaps import set_aside
 from tableferry.sinks.target import open_target
 from tableferry.sources.catalog import describe_table
 from tableferry.sources.partitions import Partition, in_partitions, partition_folders, partitions_in
-from tableferry.sources.tables import read_table, table_partitions
+from tableferry.sources.tables import read_table, table_lines, table_partitions, text_partitions
 from tableferry.storage import OwnFolder
 
 log = logging.getLogger(__name__)
@@ -44,7 +47,8 @@ class ResumableMigration:
 
     A step writes some partitions to a hidden draft, verifies them, records them, and moves them
     into the table. The table thus holds verified partitions only, and they are never written
-    again. The draft of a run that stopped is never read; its partitions are written afresh.
+    again. The draft of a run that stopped is checked against the source, and either becomes a step
+    or is moved out of the target. A step lists and registers only its own partitions.
     """
 
     def __init__(self, spark: SparkSession, destination: str, database: str, table: str):
@@ -64,7 +68,7 @@ class ResumableMigration:
         for step in self._steps.numbers()[-1:]:
             self._move_into_table(step)
         for draft in self._steps.drafts():
-            log.warning("An earlier run left %s unverified; it will never be read", draft)
+            self._adopt(draft)
 
     def pending(self, where: str = "true") -> list[Partition]:
         """The source's partitions, among those ``where``, that no run has verified yet."""
@@ -74,31 +78,17 @@ class ResumableMigration:
 
     def write(self, partitions: Sequence[Partition]) -> Draft:
         """Write ``partitions`` to a draft, measuring them on the way."""
-        with ExitStack() as cleanup, self._steps.draft() as folder:
-            wanted = in_partitions(self._keys, partitions)
-            rows = read_table(self.spark, self.source, wanted, cleanup)
+        rows = self._source_rows(partitions)
+        with self._steps.draft() as folder:
             written, _ = write_measured(rows, folder, rows.columns, self._keys, with_checksum=False)
         return Draft(folder, written)
 
     def commit(self, draft: Draft) -> None:
         """Verify a draft, record the digest of each of its partitions, and make them visible."""
-        step, totals = self._steps.next_number(), Observation()
+        step = self._steps.next_number()
         with self._steps.commit(step, draft.folder) as folder:
-            written = read_parquet(self.spark, folder.path, self._rows().schema)
-            digests = partition_digests(written, self._keys, with_checksum=False)
-            record = digests.observe(totals, *digest_totals()).selectExpr(
-                *quote_all(self._keys),
-                f"{self.run_no} AS finished_in",
-                "`rows` AS verified_rows",
-                "fingerprint AS verified_fingerprint",
-            )
-            write_parquet(record, OwnFolder(self.spark, storage.join(folder.path, _VERIFIED)))
-            # Fingerprints cover the keys, so equal totals put each row in its own partition.
-            found = Digest(totals.get["rows"], None, totals.get["fingerprint"])
-            if found != draft.expected:
-                raise MismatchError(f"a draft of {self.table.full_name}", draft.expected, found)
+            self._record(folder.path, draft.expected)
         self._move_into_table(step)
-        log.info("Verified %d more rows of %s", found.row_count, self.table.full_name)
 
     def copy(self, where: str = "true", partitions_per_step: int = PARTITIONS_PER_STEP) -> None:
         """Migrate the pending partitions ``where``, storing the progress after each step."""
@@ -115,13 +105,12 @@ class ResumableMigration:
         if not self._steps.numbers():
             self.commit(self.write([]))
         keys = quote_all(self._keys)
-        with ExitStack() as cleanup:
-            source = read_table(self.spark, self.source, cleanup=cleanup)
-            expected = partition_digests(source, self._keys, with_checksum=False).selectExpr(
-                *keys, "`rows` AS source_rows", "fingerprint AS source_fingerprint"
-            )
-            served = partition_digests(self._rows(), self._keys)
-            compared = materialize(align_partitions(expected, served, self._keys))
+        source = read_table(self.spark, self.source)
+        expected = partition_digests(source, self._keys, with_checksum=False).selectExpr(
+            *keys, "`rows` AS source_rows", "fingerprint AS source_fingerprint"
+        )
+        served = partition_digests(self._rows(), self._keys)
+        compared = materialize(align_partitions(expected, served, self._keys))
         matches = "`rows` <=> source_rows AND fingerprint <=> source_fingerprint"
         if differing := compared.where(f"NOT ({matches})").first():
             raise MismatchError(f"a partition of {self.table.full_name} differs: {differing}")
@@ -132,13 +121,65 @@ class ResumableMigration:
     def _rows(self) -> DataFrame:
         return self.spark.table(self.table.sql_name)
 
+    @cached_property
+    def _text_partitions(self) -> dict[Partition, dict[Partition, str]]:
+        return text_partitions(self.spark, self.source)
+
+    @cached_property
+    def _whole_source(self) -> DataFrame:
+        return read_table(self.spark, self.source)
+
+    def _source_rows(self, partitions: Sequence[Partition]) -> DataFrame:
+        if self.source.text_format is None:
+            return self._whole_source.where(in_partitions(self._keys, partitions))
+        places = {}
+        for partition in partitions:
+            places |= self._text_partitions.get(partition, {})
+        return read_leniently(table_lines(self.spark, self.source, places), self.source)
+
+    def _record(self, draft: str, expected: Digest) -> None:
+        """Store the digests of a draft's partitions in it, if they add up to ``expected``."""
+        written, totals = read_parquet(self.spark, draft, self._rows().schema), Observation()
+        digests = partition_digests(written, self._keys, with_checksum=False)
+        record = digests.observe(totals, *digest_totals()).selectExpr(
+            *quote_all(self._keys),
+            f"{self.run_no} AS finished_in",
+            "`rows` AS verified_rows",
+            "fingerprint AS verified_fingerprint",
+        )
+        with OwnFolder(self.spark, storage.join(draft, _VERIFIED)) as folder:
+            write_parquet(record, folder)
+            # Fingerprints cover the keys, so equal totals put each row in its own partition.
+            found = Digest(totals.get["rows"], None, totals.get["fingerprint"])
+            if found != expected:
+                raise MismatchError(f"a draft of {self.table.full_name}", expected, found)
+        log.info("Verified %d more rows of %s", found.row_count, self.table.full_name)
+
+    def _adopt(self, draft: str) -> None:
+        """Make a stopped run's draft a step if it equals the source, and else move it away."""
+        held = partition_folders(self.spark, draft, self._keys).keys()
+        wanted = [partition for partition in self.pending() if partition in held]
+        expected = digest(self._source_rows(wanted), with_checksum=False)
+        if storage.exists(self.spark, record := storage.join(draft, _VERIFIED)):
+            set_aside(self.spark, record, self.table.location)
+        try:
+            self._record(draft, expected)
+        except (MismatchError, Py4JJavaError):
+            log.warning("The draft %s of a stopped run cannot be used", draft, exc_info=True)
+            wanted = []
+        if not wanted:
+            set_aside(self.spark, draft, self.table.location)
+            return
+        step = self._steps.next_number()
+        storage.move(self.spark, draft, self._steps.path(step))
+        self._move_into_table(step)
+
     def _move_into_table(self, step: int) -> None:
-        paths = partition_folders(self.spark, self._steps.path(step), self._keys).values()
-        for path in paths:
+        folders = partition_folders(self.spark, self._steps.path(step), self._keys)
+        for path in folders.values():
             levels = path.split("/")[-len(self._keys) :]
             storage.move(self.spark, path, storage.join(self.table.location, *levels))
-        if paths:
-            recover_partitions(self.spark, self.table)
+        add_partitions(self.spark, self.table, list(folders))
 
 
 def migrate_resumably(

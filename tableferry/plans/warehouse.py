@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry import errors, storage
 from tableferry.frames import local_frame
 from tableferry.functions.sql import quote
+from tableferry.operators.records import require_text
 from tableferry.plans.migrate import Gate, migrate_files, migrate_table
 from tableferry.sources.catalog import TableDefinition, describe_table
 from tableferry.sources.tables import table_lines
@@ -33,14 +33,14 @@ class _Outcome:
 
 
 def text_tables(spark: SparkSession, databases: Sequence[str]) -> list[TableDefinition]:
-    """The LZO text tables of some databases."""
+    """The text tables of some databases, also those that only their own reader can decode."""
     tables = (
         describe_table(spark, database, listed.tableName)
         for database in databases
         for listed in spark.sql(f"SHOW TABLES IN {quote(database)}").collect()
         if not listed.isTemporary
     )
-    return [table for table in tables if table.text_format is not None]
+    return [table for table in tables if table.text_format or table.own_format]
 
 
 def migrate_warehouse(
@@ -55,9 +55,10 @@ def migrate_warehouse(
     """Run ``migrate_files``, or else ``migrate_table``, on each text table, and report on it.
 
     Targets go to ``<destination>/<database>/<table>_snappy``, which keeps tables of the same name
-    apart. The ``status`` is ``migrated``; ``rejected`` for a partitioned or nested table;
-    ``no_input``; ``refused`` if the target exists; ``rolled_back`` after bad lines or a mismatch;
-    or ``failed``. No table's failure stops the others.
+    apart. The ``status`` is ``migrated``; ``rejected`` for a table that is partitioned, nested or
+    in a format of its own; ``no_input``; ``refused`` if the target exists; ``rolled_back`` after
+    bad lines or a mismatch; or ``failed``, as for a missing folder. ``detail`` gives the reason,
+    or the values that a migrated table lost. No table's failure stops the others.
     """
 
     def migrate(table: TableDefinition) -> _Outcome:
@@ -86,15 +87,17 @@ def _migrate(
         if through_catalog:
             done = migrate_table(spark, *place, **options)
         else:
+            require_text(table)
             delimiter = table.text_format.delimiter
             done = migrate_files(
                 spark, table.location, *place, delimiter, report_raw_checksum=False, **options
             )
     except errors.UnsupportedTableError as error:
-        with ExitStack() as cleanup:
-            line_count = table_lines(spark, table, cleanup=cleanup).count()
+        line_count = table_lines(spark, table).count() if table.text_format else None
         return _Outcome("rejected", line_count, detail=str(error))
     except errors.NoInputError as error:
+        if through_catalog or not storage.exists(spark, table.location):
+            raise
         return _Outcome("no_input", 0, detail=str(error))
     except errors.RefusedError as error:
         return _Outcome("refused", detail=str(error))
@@ -102,5 +105,6 @@ def _migrate(
         return _Outcome("rolled_back", error.line_count, detail=str(error))
     except errors.MismatchError as error:
         return _Outcome("rolled_back", error.expected.row_count, detail=str(error))
-    target = done.target_digest
-    return _Outcome("migrated", done.source_digest.row_count, target.row_count, target.checksum)
+    source, target = done.source_digest, done.target_digest
+    detail = str(done.losses) if any(done.losses or ()) else None
+    return _Outcome("migrated", source.row_count, target.row_count, target.checksum, detail)

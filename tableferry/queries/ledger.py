@@ -50,9 +50,10 @@ def table_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checksum_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ledger's checksums by month, by year and in all, and read them back."""
+    """Store the ledger's checksums by month, by year and in all, then again, and read them."""
     folder = storage.scratch_path(spark, "manifest")
-    stored = manifest.store_manifest(entries(spark, data_dir), MONTH_KEYS, folder)
+    for _ in range(2):
+        stored = manifest.store_manifest(entries(spark, data_dir), MONTH_KEYS, folder)
     return stored.selectExpr(_GRAIN, "* EXCEPT (depth)")
 
 

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry import storage
 from tableferry.errors import MismatchError
 from tableferry.frames import local_frame
-from tableferry.operators.checksums import table_checksum
 from tableferry.operators.records import read_leniently
 from tableferry.operators.rejoin import rejoin_broken_lines
 from tableferry.operators.sides import comparable_rows
-from tableferry.plans import footprint, merge, migrate, quarantine
+from tableferry.plans import footprint, merge, migrate, quarantine, restore
 from tableferry.queries.ledger import ENTRY_KEY, entries
 from tableferry.queries.workspace import Workspace, load
 from tableferry.sinks import publish
@@ -91,9 +90,13 @@ def migrate_rejoined_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_parquet_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codec and the room of each of the ledger's columns, from the footers of its files."""
-    table = Workspace(spark).register(data_dir, "ledger_entries")
-    return footprint.audit_parquet_files(spark, table)
+    """Migrate the ledger, and show each column's codec and room from the target's footers."""
+    space = Workspace(spark)
+    source = space.register(data_dir, "ledger_entries")
+    migration = migrate.migrate_table(
+        spark, space.destination, source.database, source.name, gate="fingerprint", preview_rows=0
+    )
+    return footprint.audit_parquet_files(spark, migration.target.table)
 
 
 def store_by_year(space: Workspace, rows: DataFrame) -> NewTarget:
@@ -117,11 +120,17 @@ def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.preview_table(spark, target.table)
 
 
-def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the ledger by year and branch, and checksum each partition through the catalog."""
-    rows, keys = entries(spark, data_dir), ["book_year", "branch"]
-    target = write_table(rows, Workspace(spark).target_for("ledger_entries", rows, keys))
-    return table_checksum(target.rows(), keys, rows.columns)
+def restore_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ledger back as pipe-delimited text, and read its lines and the rows set aside."""
+    space = Workspace(spark)
+    source = space.register(data_dir, "ledger_entries")
+    place = (space.destination, source.database, source.name)
+    restored = restore.restore_text_table(spark, *place, delimiter="|")
+    lines = tables.table_lines(spark, restored.target.table).selectExpr(
+        f"bigint(substring_index(line_text, '|', 1)) AS {ENTRY_KEY}", "line_text"
+    )
+    set_aside = restored.quarantine.select(f"row.{ENTRY_KEY}", "col_name", "reason")
+    return lines.unionByName(set_aside, allowMissingColumns=True)
 
 
 def publish_external(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from tableferry.queries.duckdb_sql import (
-    ENTRY_CHECKSUM,
     ENTRY_TYPES,
     checksum,
     entry_text,
+    standard_text,
     total,
     typed_columns,
     with_warehouse,
@@ -57,9 +57,18 @@ SELECT {typed_columns("strict", _TICKET_COLUMNS)} FROM records WHERE NOT is_bad"
 MERGED_LEDGER = f"""{WITH_CHANGES}
 FROM ledger_entries WHERE entry_id NOT IN (SELECT entry_id FROM latest) UNION ALL FROM added"""
 
-BRANCH_PARTITIONS = f"""
-SELECT book_year, branch, count(*) AS row_count, {total(ENTRY_CHECKSUM)} AS checksum
-FROM {_AS_READ_BY_BRANCH} GROUP BY book_year, branch"""
+_ENTRY_LINE = ", ".join(rf"coalesce({standard_text(*c)}, '\N')" for c in ENTRY_TYPES.items())
+_TEXT_FAULTS = ", ".join(
+    rf"""CASE WHEN regexp_matches({name}, '[\r\n]') THEN ['{name}', 'line_break']
+        WHEN contains({name}, '|') THEN ['{name}', 'delimiter']
+        WHEN {name} = '\N' THEN ['{name}', 'null_marker'] END"""
+    for name, kind in ENTRY_TYPES.items()
+    if kind == "string"
+)
+RESTORED_LINES = f"""
+SELECT entry_id, if(fault IS NULL, concat_ws('|', {_ENTRY_LINE}), NULL) AS line_text,
+    fault[1] AS col_name, fault[2] AS reason
+FROM (SELECT *, coalesce({_TEXT_FAULTS}) AS fault FROM ledger_entries)"""
 
 PUBLISHED_ENTRIES = "SELECT entry_id, payee, amount, posted_at FROM ledger_entries"
 

@@ -51,13 +51,13 @@ def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change log into the stored ledger, and show what became of each changed id."""
     space, rows = Workspace(spark), entries(spark, data_dir)
     target = store_by_year(space, rows)
-    log = stream_parquet(spark, table_path(data_dir, "ledger_changes"), CHANGE_SCHEMA)
-    folder = storage.join(space.folder, "applied")
-    changes.stream_apply_changes(
-        log, target.table, ENTRY_KEY, folder, own_folders=[target.folder]
-    ).awaitTermination()
+    stream = stream_parquet(spark, table_path(data_dir, "ledger_changes"), CHANGE_SCHEMA)
+    folder = storage.join(space.folder, "changes")
+    _, log = changes.stream_apply_changes(
+        stream, target.table, ENTRY_KEY, folder, own_folders=[target.folder]
+    )
 
-    applied = changes.last_applied(spark, folder, ENTRY_KEY)
+    applied = log.last_applied()
     changed = join_lookup(target.rows(), applied, ENTRY_KEY, applied.count(), "semi")
     held = (
         row_checksums(changed, rows.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -75,9 +76,10 @@ class Snapshots(Batches):
         self._schema = schema
         self._written: list[OwnFolder] = []
 
-    def latest(self) -> DataFrame:
-        """The current snapshot. Before the first it has no rows, if its schema is known."""
-        paths = [storage.escape_glob(self.path(number)) for number in self.numbers()[-1:]]
+    def latest(self, before: float = math.inf) -> DataFrame:
+        """The last snapshot, or the last ``before`` a number. If there is none, no rows."""
+        numbers = [number for number in self.numbers() if number < before]
+        paths = [storage.escape_glob(self.path(number)) for number in numbers[-1:]]
         if not paths and self._schema is None:
             raise NoInputError(f"nothing has been stored in {self.folder}")
         if not paths:

@@ -1,17 +1,20 @@
-"""Catalog entries over existing files. Nothing here copies, changes or deletes a file."""
+"""Catalog entries over existing files. Nothing here copies, rewrites or deletes a file."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import TimestampType
 
 from tableferry import storage
 from tableferry.errors import RefusedError
 from tableferry.functions.sql import literal, quote, quote_all, type_name
+from tableferry.sinks.swaps import finish_swaps
 from tableferry.sources import catalog
 from tableferry.sources.catalog import ColumnDefinition, TableDefinition
+from tableferry.sources.partitions import Partition, partition_clause
 
 TARGET_SUFFIX = "_snappy"
 
@@ -19,7 +22,8 @@ TARGET_SUFFIX = "_snappy"
 def target_of(source: TableDefinition, destination: str) -> TableDefinition:
     """The table ``<table>_snappy`` in ``<destination>/<table>_snappy``, defined like ``source``."""
     name = source.name + TARGET_SUFFIX
-    return replace(source, name=name, location=storage.join(destination, name), text_format=None)
+    location = storage.join(destination, name)
+    return replace(source, name=name, location=location, text_format=None, own_format=None)
 
 
 def create_table(spark: SparkSession, table: TableDefinition) -> None:
@@ -43,8 +47,35 @@ def recover_partitions(spark: SparkSession, table: TableDefinition) -> None:
         spark.catalog.recoverPartitions(table.sql_name)
 
 
+def add_partitions(
+    spark: SparkSession, table: TableDefinition, partitions: Sequence[Partition]
+) -> None:
+    """Register partitions at their usual folders, without listing any others."""
+    if clauses := " ".join(partition_clause(table.partition_keys, each) for each in partitions):
+        spark.sql(f"ALTER TABLE {table.sql_name} ADD IF NOT EXISTS {clauses}")
+
+
+def drop_partitions(
+    spark: SparkSession, table: TableDefinition, partitions: Sequence[Partition]
+) -> None:
+    """Take partitions of an external table out of the catalog."""
+    if clauses := ", ".join(partition_clause(table.partition_keys, each) for each in partitions):
+        require_external(spark, table)
+        spark.sql(f"ALTER TABLE {table.sql_name} DROP IF EXISTS {clauses}")
+
+
+def require_external(spark: SparkSession, table: TableDefinition) -> None:
+    """Raise for a managed table, whose files the catalog would move or delete with its entry."""
+    if catalog.describe(spark, table.sql_name)["type"] != "EXTERNAL":
+        raise RefusedError(f"{table.full_name} is not an external table")
+
+
 def publish(spark: SparkSession, table: TableDefinition) -> TableDefinition:
-    """Register the Parquet files at the table's location, with all their partitions."""
+    """Register the Parquet files at the table's location, with all their partitions.
+
+    If a job was stopped while it exchanged some of them, that exchange is completed first.
+    """
+    finish_swaps(spark, table.location)
     create_table(spark, table)
     recover_partitions(spark, table)
     return table
@@ -56,9 +87,7 @@ def publish_like(spark: SparkSession, database: str, table: str, location: str)
     The definition that is returned lists the ``partition_keys`` in order.
     """
     source = catalog.describe_table(spark, database, table)
-    return publish(
-        spark, replace(source, name=table + TARGET_SUFFIX, location=location, text_format=None)
-    )
+    return publish(spark, replace(target_of(source, location), location=location))
 
 
 def publish_external(
@@ -77,8 +106,7 @@ def unpublish(spark: SparkSession, table: TableDefinition) -> None:
     """Drop an external table if it exists. A managed one is refused: its files would go too."""
     if not spark.catalog.tableExists(table.sql_name):
         return
-    if catalog.describe(spark, table.sql_name)["type"] != "EXTERNAL":
-        raise RefusedError(f"{table.full_name} is not an external table")
+    require_external(spark, table)
     spark.sql(f"DROP TABLE IF EXISTS {table.sql_name}")
 
 
@@ -89,7 +117,8 @@ def define_text_table(spark: SparkSession, table: TableDefinition) -> TableDefin
     LIKE``, so the columns are lent by a template that exists for a moment.
     """
     layout = table.text_format
-    template = replace(table, name=storage.unique_name("template"))
+    # Hive's name for a time without a zone is ``timestamp``.
+    template = replace(table.with_times_as(TimestampType()), name=storage.unique_name("template"))
     create_table(spark, template)
     try:
         spark.sql(f"""

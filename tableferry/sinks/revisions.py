@@ -1,97 +1,108 @@
-"""Replacing partitions of a live table without ever writing into the folders it is read from.
+"""Replacing partitions of a live table, so that its folder and its catalog entry keep agreeing.
 
-New files go to a folder of their own and are verified there. Only then is the catalog pointed at
-them, so a failure at any earlier step leaves the table as it was. Afterwards the table must be
-read through the catalog, because its partitions no longer all lie at their default paths.
+New files are written and verified in a hidden folder, and only then swapped into their usual
+``key=value`` paths. A failure at any step leaves the table as it was.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-from contextlib import ExitStack
+import posixpath
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import storage
 from tableferry.errors import MismatchError, RefusedError
-from tableferry.functions.sql import literal, quote_all
+from tableferry.functions.sql import quote_all
 from tableferry.operators.checksums import digest
-from tableferry.sinks.parquet import write_verified
+from tableferry.sinks.parquet import gather_partitions, write_verified
+from tableferry.sinks.publish import add_partitions, drop_partitions
+from tableferry.sinks.swaps import Swap, finish_swaps, visible_entries
 from tableferry.sources.catalog import TableDefinition, describe
 from tableferry.sources.partitions import (
     Partition,
     in_partitions,
-    partition_clause,
+    is_default_place,
     partition_folders,
     partition_locations,
 )
 from tableferry.storage import OwnFolder
 
-log = logging.getLogger(__name__)
-
-_REVISIONS = "_revisions"
-
 
 @dataclass(frozen=True)
 class Revision:
-    """The replaced partitions, the folder of their new files, and old paths to be retired."""
+    """The replaced partitions, the claims to their new files, and where old files were retired."""
 
     partitions: Sequence[Partition] = ()
-    folder: OwnFolder | None = None
-    left_behind: Sequence[str] = ()
+    installed: Sequence[OwnFolder] = ()
+    retired: Sequence[str] = ()
+
+
+def settle(spark: SparkSession, table: TableDefinition) -> None:
+    """Complete a revision whose process died, in folder and catalog. Do so before reading."""
+    finish_swaps(spark, table.location, partial(_follow_folders, spark, table))
+
+
+def overwrite_table(
+    rows: DataFrame,
+    table: TableDefinition,
+    *,
+    own_folders: Sequence[OwnFolder] = (),
+    rereads: bool = False,
+) -> Revision:
+    """Make ``rows`` the whole content of a registered table, leaving none of its old partitions."""
+    settle(rows.sparkSession, table)
+    gathered = gather_partitions(rows, table.partition_keys)
+    return replace_partitions(table, None, gathered, own_folders=own_folders, rereads=rereads)
 
 
 def replace_partitions(
     table: TableDefinition,
-    partitions: Sequence[Partition],
+    partitions: Sequence[Partition] | None,
     rows: DataFrame,
     *,
     own_folders: Sequence[OwnFolder] = (),
     max_rows_per_file: int | None = None,
     keeps_rows: bool = False,
+    rereads: bool = False,
 ) -> Revision:
-    """Make ``rows`` the whole content of ``partitions``, adding and dropping them as needed.
+    """Make ``rows`` the whole content of ``partitions``, or of all, adding and dropping as needed.
 
-    With ``keeps_rows`` the new files must also hold just what the old ones do. Old files are
-    deleted, last of all, if they lie in ``own_folders``. Those of another run are left behind.
+    With ``keeps_rows`` the new files must also hold just what the old ones do. Afterwards the
+    catalog must serve as many rows as were written, and with ``rereads`` the very same. Old files
+    are deleted, last of all, if they lie in ``own_folders``. Those of another run are retired.
     """
-    if not partitions:
+    if partitions is not None and not partitions:
         return Revision()
     spark, keys = rows.sparkSession, table.partition_keys
     rows = rows.selectExpr(*quote_all(table.column_names))
+    chosen = "true" if partitions is None else in_partitions(keys, partitions)
 
     def served() -> DataFrame:
-        return spark.table(table.sql_name).where(in_partitions(keys, partitions))
+        return spark.table(table.sql_name).where(chosen)
 
     if rows.dtypes != served().dtypes:
         raise ValueError(f"{table.full_name} does not have the types {rows.dtypes}")
     table = replace(table, location=_current_location(spark, table))
-    root = table.location.partition(f"/{_REVISIONS}/")[0]
-    with OwnFolder(spark, storage.join(root, _REVISIONS, storage.unique_name("r"))) as folder:
-        written = write_verified(rows, folder, keys, max_rows_per_file)
+    with Swap(spark, table.location, own_folders) as swap:
+        written = write_verified(rows, swap.draft, keys, max_rows_per_file)
         if keeps_rows and (before := digest(served(), with_checksum=False)) != written:
             raise MismatchError(f"the rows of {table.full_name} would change", before, written)
-        new = partition_folders(spark, folder.path, keys)
-        if outside := new.keys() - set(partitions):
-            raise ValueError(f"some rows belong to other partitions: {outside}")
-        known = partition_locations(spark, table)
-        old = {partition: known[partition] for partition in partitions if partition in known}
-
-    # The new files are kept from here on: if undoing fails too, a partition may point at them.
-    with ExitStack() as undo:
-        for partition in partitions:
-            _repoint(spark, table, partition, old.get(partition), new.get(partition))
-            undo.callback(_repoint, spark, table, partition, new.get(partition), old.get(partition))
-        if (row_count := served().count()) != written.row_count:
-            raise MismatchError(f"the catalog serves {row_count} of {written.row_count} new rows")
-        undo.pop_all()
-
-    replaced = list(old.values())
-    if replaced == [root]:
-        replaced = storage.Listing(spark, root, "[!_.]*").paths
-    return Revision(partitions, folder, _retire(replaced, own_folders))
+        partitions, old, new = _plan_exchange(spark, table, partitions, swap.draft.path)
+        try:
+            swap.exchange(old, new, partitions)
+            _follow_folders(spark, table, partitions)
+            if rereads and (found := digest(served(), with_checksum=False)) != written:
+                raise MismatchError(f"{table.full_name} is served wrongly", written, found)
+            if (row_count := served().count()) != written.row_count:
+                raise MismatchError(f"the catalog serves {row_count} of {written.row_count} rows")
+        except BaseException:
+            swap.undo()
+            _follow_folders(spark, table, partitions)
+            raise
+    return Revision(partitions, swap.installed, swap.retired)
 
 
 def _current_location(spark: SparkSession, table: TableDefinition) -> str:
@@ -101,28 +112,43 @@ def _current_location(spark: SparkSession, table: TableDefinition) -> str:
     return storage.qualify(spark, entry["location"])
 
 
-def _repoint(
-    spark: SparkSession,
-    table: TableDefinition,
-    partition: Partition,
-    old: str | None,
-    new: str | None,
-) -> None:
-    clause = partition_clause(table.partition_keys, partition)
-    if old and new:
-        spark.sql(f"ALTER TABLE {table.sql_name} {clause} SET LOCATION {literal(new)}")
-    elif new:
-        spark.sql(f"ALTER TABLE {table.sql_name} ADD {clause} LOCATION {literal(new)}")
-    elif old:
-        spark.sql(f"ALTER TABLE {table.sql_name} DROP {clause}")
-
-
-def _retire(paths: Sequence[str], own_folders: Sequence[OwnFolder]) -> list[str]:
-    left_behind = []
-    for path in paths:
-        if owner := next((folder for folder in own_folders if folder.holds(path)), None):
-            owner.remove_part(path)
-        else:
-            log.warning("%s is no longer read, but another run wrote it and so it stays", path)
-            left_behind.append(path)
-    return sorted(left_behind)
+def _plan_exchange(
+    spark: SparkSession, table: TableDefinition, partitions: Sequence[Partition] | None, draft: str
+) -> tuple[list[Partition], list[str], list[str]]:
+    """The partitions to replace, the paths that leave the table, and those that enter it."""
+    keys, root = table.partition_keys, table.location
+    if not keys:
+        return [()], visible_entries(spark, root), visible_entries(spark, draft)
+    old, new = (partition_folders(spark, folder, keys) for folder in (root, draft))
+    known = partition_locations(spark, table)
+    replaced = {*old, *new, *known} if partitions is None else set(partitions)
+    if outside := new.keys() - replaced:
+        raise ValueError(f"some rows belong to other partitions: {outside}")
+    for partition in replaced & known.keys():
+        if not is_default_place(known[partition], root, keys, partition):
+            raise RefusedError(f"{known[partition]} is not in the layout of {table.full_name}")
+    leaving = [path for partition, path in old.items() if partition in replaced]
+    staying = [path for partition, path in old.items() if partition not in replaced]
+    return sorted(replaced, key=str), _widest_folders(root, leaving, staying), list(new.values())
+
+
+def _widest_folders(root: str, leaving: Collection[str], staying: Collection[str]) -> list[str]:
+    """The folders that hold only ``leaving`` partitions, so that no emptied parent is left."""
+    needed, widest = {root}, set()
+    for path in staying:
+        while (path := posixpath.dirname(path)) not in needed:
+            needed.add(path)
+    for path in leaving:
+        while posixpath.dirname(path) not in needed:
+            path = posixpath.dirname(path)
+        widest.add(path)
+    return sorted(widest)
+
+
+def _follow_folders(spark: SparkSession, table: TableDefinition, partitions: Sequence) -> None:
+    """Have the catalog know just those of ``partitions`` that have a folder."""
+    present = partition_folders(spark, table.location, table.partition_keys)
+    partitions = [tuple(partition) for partition in partitions]
+    drop_partitions(spark, table, [each for each in partitions if each not in present])
+    add_partitions(spark, table, [each for each in partitions if each in present])
+    spark.catalog.refreshTable(table.sql_name)

@@ -11,8 +11,10 @@ from tableferry import storage
 from tableferry.errors import RefusedError
 from tableferry.functions.sql import quote_all
 from tableferry.sinks.parquet import gather_partitions, write_parquet
-from tableferry.sinks.publish import create_table, recover_partitions, unpublish
+from tableferry.sinks.publish import create_table, define_text_table, recover_partitions, unpublish
+from tableferry.sinks.revisions import Revision, overwrite_table, settle
 from tableferry.sources.catalog import TableDefinition
+from tableferry.sources.tables import read_table
 from tableferry.storage import OwnFolder
 
 log = logging.getLogger(__name__)
@@ -32,13 +34,10 @@ class NewTarget:
         """Claim the table's folder, which must lie apart from all the folders in ``sources``."""
         if spark.catalog.tableExists(table.sql_name):
             raise RefusedError(f"table {table.full_name} already exists")
-        path = storage.qualify(spark, table.location)
-        for source in (storage.qualify(spark, source) for source in sources if source):
-            if storage.is_within(path, source) or storage.is_within(source, path):
-                raise RefusedError(f"target folder {path} overlaps source folder {source}")
+        require_apart(spark, table.location, sources)
         self.spark = spark
         self.table = table
-        self.folder = OwnFolder(spark, path)
+        self.folder = OwnFolder(spark, table.location)
         self._registered = False
 
     def __enter__(self) -> NewTarget:
@@ -51,13 +50,20 @@ class NewTarget:
 
     def publish(self) -> DataFrame:
         """Register the table over the folder, and return its rows as the catalog serves them."""
-        create_table(self.spark, self.table)
+        register = create_table if self.table.text_format is None else define_text_table
+        register(self.spark, self.table)
         self._registered = True
         recover_partitions(self.spark, self.table)
         return self.rows()
 
+    def overwrite(self, rows: DataFrame) -> Revision:
+        """Replace all that the published table holds, in its folder and in the catalog."""
+        return overwrite_table(rows, self.table, own_folders=[self.folder])
+
     def rows(self) -> DataFrame:
         """The table, read through the catalog."""
+        if self.table.text_format is not None:
+            return read_table(self.spark, self.table)
         return self.spark.table(self.table.sql_name)
 
     def roll_back(self) -> None:
@@ -68,6 +74,14 @@ class NewTarget:
         self.folder.remove()
 
 
+def require_apart(spark: SparkSession, folder: str, others: Sequence[str | None]) -> None:
+    """Raise if ``folder`` lies in one of the other folders, or one of them in it."""
+    folder = storage.qualify(spark, folder)
+    for other in (storage.qualify(spark, other) for other in others if other):
+        if storage.is_within(folder, other) or storage.is_within(other, folder):
+            raise RefusedError(f"folder {folder} overlaps folder {other}")
+
+
 def target_state(spark: SparkSession, table: TableDefinition) -> tuple[bool, bool]:
     """Whether the table is registered, and whether its folder exists."""
     return spark.catalog.tableExists(table.sql_name), storage.exists(spark, table.location)
@@ -104,4 +118,5 @@ def open_target(
         raise RefusedError(f"folder {table.location} does not hold an earlier {note}")
     if not spark.catalog.tableExists(table.sql_name):
         create_table(spark, table)
+    settle(spark, table)
     recover_partitions(spark, table)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from tableferry.errors import NoInputError
-from tableferry.functions.fields import NULL_MARKER, is_scalar
+from tableferry.functions.fields import NULL_MARKER, is_scalar, with_times_as
 from tableferry.functions.sql import quote
 
 # Hive's names for delimited text, and its default separators from fields inwards.
@@ -59,7 +59,11 @@ class ColumnDefinition:
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """One table, with its partition columns last. ``text_format`` is set for LZO text."""
+    """One table, with its partition columns last.
+
+    ``text_format`` is set for plainly delimited LZO text. For text that only the table's own reader
+    can decode, ``own_format`` says what it declares instead.
+    """
 
     database: str
     name: str
@@ -67,6 +71,7 @@ class TableDefinition:
     location: str | None = None
     comment: str | None = None
     text_format: TextFormat | None = None
+    own_format: str | None = None
 
     @property
     def full_name(self) -> str:
@@ -113,6 +118,11 @@ class TableDefinition:
         columns = (replace(by_name[name], is_partition=name in keys) for name in order)
         return replace(self, columns=tuple(columns))
 
+    def with_times_as(self, time_type: T.DataType) -> TableDefinition:
+        """The same table with ``time_type`` for every timestamp, with or without a zone."""
+        typed = (replace(c, data_type=with_times_as(c.data_type, time_type)) for c in self.columns)
+        return replace(self, columns=tuple(typed))
+
 
 @cache
 def parse_type(ddl: str) -> T.DataType:
@@ -135,27 +145,42 @@ def describe(spark: SparkSession, subject: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {subject} AS JSON").first()[0])
 
 
-def describe_table(spark: SparkSession, database: str, table: str) -> TableDefinition:
-    """Look a table up. Nothing is inferred from its data."""
+def describe_table(
+    spark: SparkSession, database: str, table: str, own_reader: bool = False
+) -> TableDefinition:
+    """Look a table up. Nothing is inferred from its data.
+
+    A time in delimited text has no zone, so such a table's ``timestamp`` is ``timestamp_ntz`` here
+    and no session setting can shift it. With ``own_reader`` the table is left to the reader that
+    it declares, such as Hive's, and keeps that reader's types.
+    """
     name = quote(database, table)
     if not spark.catalog.tableExists(name):
         raise NoInputError(f"table {database}.{table} does not exist")
     entry = describe(spark, name)
+    options = entry.get("storage_properties", {}) | entry.get("table_properties", {})
     columns = columns_of(spark.table(name).schema)
     definition = TableDefinition(
-        database, table, columns, entry.get("location"), entry.get("comment"), _text_format(entry)
-    )
-    return definition.partitioned_by(entry.get("partition_columns", []))
+        database, table, columns, entry.get("location"), entry.get("comment")
+    ).partitioned_by(entry.get("partition_columns", []))
+    own_format = _own_format(entry, options)
+    if own_reader or own_format or entry.get("input_format") != LZO_INPUT_FORMAT:
+        return replace(definition, own_format=own_format)
+    zoneless = definition.with_times_as(T.TimestampNTZType())
+    return replace(zoneless, text_format=_text_format(options))
+
+
+def _own_format(entry: dict, options: dict[str, str]) -> str | None:
+    if entry.get("provider", "").lower() == "csv":
+        return "the CSV format"
+    if "lzo" not in entry.get("input_format", "").lower():
+        return None
+    classes = {entry["input_format"], entry.get("serde_library", TEXT_SERDE)}
+    declared = (classes - {LZO_INPUT_FORMAT, TEXT_SERDE}) | (options.keys() & _HIVE_ONLY_OPTIONS)
+    return ", ".join(sorted(declared)) or None
 
 
-def _text_format(entry: dict) -> TextFormat | None:
-    options = entry.get("storage_properties", {}) | entry.get("table_properties", {})
-    is_lzo_text = (
-        entry.get("input_format") == LZO_INPUT_FORMAT
-        and entry.get("serde_library", TEXT_SERDE) == TEXT_SERDE
-    )
-    if not is_lzo_text or options.keys() & _HIVE_ONLY_OPTIONS:
-        return None
+def _text_format(options: dict[str, str]) -> TextFormat:
     return TextFormat(
         _separator(options, _SEPARATORS[0], "field.delim", "serialization.format"),
         # Hive spelled the second option this way until version 3.

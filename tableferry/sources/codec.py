@@ -12,12 +12,14 @@ from tableferry import storage
 LZOP_CODEC = "io.airlift.compress.lzo.LzopCodec"
 
 _CODECS = "io.compression.codecs"
+# The lzop tool writes blocks of 256 KiB, four times what the codec has room for by default.
+_BLOCK_ROOM = {"io.compression.codec.lzo.buffersize": str(2**18)}
 
 
 def lzo_reader(spark: SparkSession) -> DataFrameReader:
     """A reader that decodes ``.lzo`` files and fails on a file it cannot finish."""
     options = {_CODECS: LZOP_CODEC, "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
-    return spark.read.options(**options)
+    return spark.read.options(**options, **_BLOCK_ROOM)
 
 
 def register_codec(spark: SparkSession) -> None:
@@ -25,3 +27,5 @@ def register_codec(spark: SparkSession) -> None:
     codecs = spark.conf.get(_CODECS, None) or storage.hadoop_setting(spark, _CODECS)
     if not codecs or "LzopCodec" not in codecs:
         spark.conf.set(_CODECS, f"{codecs},{LZOP_CODEC}" if codecs else LZOP_CODEC)
+        for name, value in _BLOCK_ROOM.items():
+            spark.conf.set(name, value)

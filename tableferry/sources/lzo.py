@@ -1,24 +1,29 @@
-"""The lines of a folder of lzop-compressed text files."""
+"""The lines of a folder of lzop-compressed text files, read lazily and alike at every size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass, replace
+import logging
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import storage
 from tableferry.errors import DamagedInputError, NoInputError
 from tableferry.functions import paths
 from tableferry.functions.sql import literal, quote_all
-from tableferry.sources import lzo_pieces
 from tableferry.sources.codec import lzo_reader
-from tableferry.storage import Listing, OwnFolder
+from tableferry.storage import Listing
+
+log = logging.getLogger(__name__)
 
 DATA_FILE_PATTERN = "[!_.]*.lzo"
+# A longer file is read like any other, by one task, but draws a warning.
+OVERSIZED_BYTES = 2**30
 
 # Asking for this many lengths one by one is quicker than starting a job.
 _FEW_FILES = 500
@@ -44,23 +49,25 @@ class Volume(NamedTuple):
 class LzoFolder:
     """The data files of a table: the visible ``*.lzo`` files directly in its folder.
 
-    With ``partition_keys`` they lie one ``key=value`` folder deeper for each key instead.
-    Indexes, notes, hidden files and other subfolders are no part of the table.
+    With ``partition_keys`` they lie one ``key=value`` folder deeper for each key instead, and
+    ``only`` may give the paths of the partitions to list. Indexes, notes, hidden files and other
+    subfolders are no part of the table.
     """
 
     spark: SparkSession
     path: str
     partition_keys: Sequence[str] = ()
+    only: Sequence[str] | None = None
 
     @cached_property
     def volume(self) -> Volume:
-        listed = len(self._listing)
+        listed = sum(map(len, listings := self._list(DATA_FILE_PATTERN)))
         if listed > _FEW_FILES:
             sizes = self._sizes.selectExpr("count(*)", "sum(length)", "max(length)")
             with_bytes, total_bytes, largest_bytes = sizes.first()
             if with_bytes == listed:
                 return Volume(listed, 0, total_bytes, largest_bytes)
-        lengths = list(self._listing.file_lengths.values())
+        lengths = [length for listing in listings for length in listing.file_lengths.values()]
         return Volume(len(lengths), lengths.count(0), sum(lengths), max(lengths, default=0))
 
     def require_data(self) -> None:
@@ -71,49 +78,29 @@ class LzoFolder:
         if empty := self.volume.empty_files:
             raise DamagedInputError(f"{empty} .lzo file(s) in {self.path} have no bytes")
 
-    def file_names(self) -> DataFrame:
-        """The ``file_name`` of each data file."""
+    def files(self) -> DataFrame:
+        """The ``file_name``, ``length`` and ``modified_at`` of each data file. None is opened."""
         self.require_data()
-        return self._sizes.selectExpr(f"{_FILE_NAME} AS file_name")
+        name = f"{_FILE_NAME} AS file_name"
+        return self._sizes.selectExpr(name, "length", "modificationTime AS modified_at")
 
-    def lines(self, where: str = "true", cleanup: ExitStack | None = None) -> DataFrame:
+    def lines(self, where: str = "true") -> DataFrame:
         """One row per line: ``file_name``, ``line_text`` and the partition values as text.
 
-        ``where`` chooses partitions, or files with ``is_named``. A damaged file fails the job that
-        reads it. Large files are first cut into pieces in the shared folder, which are removed
-        when ``cleanup`` is closed.
+        ``where`` chooses partitions, or files with ``is_named``. One task reads a file, from its
+        first line to its last, and a damaged file fails the job.
         """
-        located = self.located_lines(where, cleanup)
-        return located.selectExpr("file_name", "line_text", *quote_all(self.partition_keys))
-
-    def located_lines(self, where: str = "true", cleanup: ExitStack | None = None) -> DataFrame:
-        """The ``lines`` with their ``_file_path`` below the folder and, if it was cut, ``_piece``.
+        return self.located_lines(where).drop("_file_path")
 
-        One task reads a piece, or a file that was not cut, from its first line to its last. The
-        numbers of a file's pieces rise through the file.
-        """
+    def located_lines(self, where: str = "true") -> DataFrame:
+        """The ``lines``, each with its ``_file_path`` below the folder."""
         self.require_data()
+        if self.volume.largest_bytes > OVERSIZED_BYTES:
+            advice = "%s has a file of %d bytes that one task must read; see split_large_files"
+            log.warning(advice, self.path, self.volume.largest_bytes)
+        names = (f"{_FILE_NAME} AS file_name", f"{self._path_below} AS _file_path")
         text = self._load("text").where(where)
-        limit = lzo_pieces.largest_whole_file(self.spark, self.volume.total_bytes)
-        if self.volume.largest_bytes <= limit:
-            return self._locate(text)
-        large = self._sizes.where(where).where(f"length > {limit}")
-        if large.isEmpty():
-            return self._locate(text)
-
-        large = large.selectExpr(f"{self._path_below} AS file_name", "length")
-        with OwnFolder(self.spark, storage.scratch_path(self.spark, "pieces")) as scratch:
-            folder = lzo_pieces.cut_into_pieces(large, self._root, limit // 2, scratch)
-        if cleanup is not None:
-            cleanup.callback(scratch.remove)
-        pieces = replace(self, path=folder)
-        cut = pieces._locate(pieces._load("text")).selectExpr(
-            lzo_pieces.original_name("file_name"),
-            lzo_pieces.original_name("_file_path"),
-            lzo_pieces.piece_position("file_name"),
-            "* EXCEPT (file_name, _file_path, _piece)",
-        )
-        return self._locate(text.where(f"_metadata.file_size <= {limit}")).union(cut)
+        return text.selectExpr(*names, "line_text", *quote_all(self.partition_keys))
 
     @property
     def _levels(self) -> list[str]:
@@ -127,9 +114,10 @@ class LzoFolder:
     def _path_below(self) -> str:
         return paths.path_below("_metadata.file_path", self._root)
 
-    @cached_property
-    def _listing(self) -> Listing:
-        return Listing(self.spark, self.path, *self._levels, DATA_FILE_PATTERN)
+    def _list(self, *pattern: str) -> list[Listing]:
+        if self.only is None:
+            return [Listing(self.spark, self.path, *self._levels, *pattern)]
+        return [Listing(self.spark, folder, *pattern) for folder in self.only]
 
     @cached_property
     def _sizes(self) -> DataFrame:
@@ -138,21 +126,14 @@ class LzoFolder:
 
     @cached_property
     def _has_subfolders(self) -> bool:
-        return len(Listing(self.spark, self.path, *self._levels, _SEEN_BY_SPARK, "*")) > 0
-
-    def _locate(self, text: DataFrame) -> DataFrame:
-        return text.selectExpr(
-            f"{_FILE_NAME} AS file_name",
-            f"{self._path_below} AS _file_path",
-            "bigint(NULL) AS _piece",
-            "line_text",
-            *quote_all(self.partition_keys),
-        )
+        return any(self._list(_SEEN_BY_SPARK, "*"))
 
     def _load(self, file_format: str) -> DataFrame:
         """The data files in one of Spark's formats, with the partition values as text."""
         reader = lzo_reader(self.spark).option("pathGlobFilter", DATA_FILE_PATTERN)
-        folders = storage.join(storage.escape_glob(self.path), *self._levels)
+        folders = [storage.join(storage.escape_glob(self.path), *self._levels)]
+        if self.only is not None:
+            folders = [storage.escape_glob(folder) for folder in self.only]
         columns, keys = _COLUMNS[file_format], quote_all(self.partition_keys)
         if not self._has_subfolders:
             schema = ", ".join([columns, *(f"{key} string" for key in keys)])
@@ -174,6 +155,22 @@ def is_named(file_names: Sequence[str]) -> str:
     return f"{_FILE_NAME} IN ({', '.join(map(literal, file_names))})"
 
 
+def number_lines(lines: DataFrame, file: str) -> DataFrame:
+    """Add ``line_no``, from 1 in each ``file``, to lines that come straight from their reader."""
+    lines = lines.selectExpr("*", f"xxhash64({file}) AS line_no")
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_file, last_number = None, 0
+        for batch in filter(len, batches):
+            files, row = batch["line_no"].to_numpy(), np.arange(len(batch))
+            opens_file = np.r_[files[0] != last_file, files[1:] != files[:-1]]
+            numbers = row - np.maximum.accumulate(np.where(opens_file, row, -last_number)) + 1
+            last_file, last_number = files[-1], numbers[-1]
+            yield batch.drop_columns("line_no").append_column("line_no", pa.array(numbers))
+
+    return lines.mapInArrow(number, lines.schema)
+
+
 def scan_lzo_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the ``.lzo`` files directly in ``folder``: ``file_name``, ``line_text``."""
     return LzoFolder(spark, folder).lines()

@@ -1,4 +1,4 @@
-"""The framing of an lzop file: its header and the bounds of its blocks, found without decoding."""
+"""Whether an lzop file is whole, and how much text it declares, found without decoding it."""
 
 from __future__ import annotations
 
@@ -6,31 +6,21 @@ import io
 import struct
 import sys
 import zlib
-from collections.abc import Iterator
-from itertools import islice, takewhile
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO
 
-import numpy as np
 from pyspark import cloudpickle
 
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# From the lzop file format: the magic bytes, the end mark, the fixed part of the header up to the
-# length of the file name, the flags that add a four-byte checksum, the largest block, and the
-# last bytes of all LZO1X data.
-MAGIC = bytes.fromhex("894c5a4f000d0a1a0a")
-END_MARK = bytes(4)
+# From the lzop file format: the magic bytes, the fixed part of the header up to the length of the
+# file name, the flags that add a four-byte checksum, and the largest block.
+_MAGIC = bytes.fromhex("894c5a4f000d0a1a0a")
 _HEADER = ">8xI12xB"
-_PLAIN_CHECKSUMS = {0x0001: zlib.adler32, 0x0100: zlib.crc32}
+_PLAIN_CHECKSUM_FLAGS = 0x0001 | 0x0100
 _STORED_CHECKSUM_FLAGS = 0x0002 | 0x0200
 _HEADER_CRC_FLAG = 0x1000
 _MAX_BLOCK_BYTES = 64 * 2**20
-_END_OF_DATA = bytes.fromhex("110000")
-
-_SEARCH_BYTES = 2**19
-# At most about one place in a thousand looks like a block by chance, so six in a row never do.
-_CONVINCING_BLOCKS = 6
 
 
 class NotLzopError(ValueError):
@@ -41,92 +31,33 @@ class BrokenFrameError(ValueError):
     """The file is cut short, or its header or a block length is wrong."""
 
 
-class Block(NamedTuple):
-    """Where a block lies in its file, and the length of its text before and after compression."""
-
-    start: int
-    end: int
-    plain_bytes: int
-    stored_bytes: int
-
-
-class LzopFile:
-    """An open lzop file whose header has been checked."""
-
-    def __init__(self, file: BinaryIO):
-        self._file = file
-        if file.read(len(MAGIC)) != MAGIC:
-            raise NotLzopError("no lzop magic bytes")
-        header = self._read(struct.calcsize(_HEADER))
-        self._flags, name_length = struct.unpack(_HEADER, header)
-        header += self._read(name_length)
-        checksum = zlib.crc32 if self._flags & _HEADER_CRC_FLAG else zlib.adler32
-        if checksum(header).to_bytes(4) != (written := self._read(4)):
-            raise BrokenFrameError("wrong header checksum")
-        self.header = MAGIC + header + written
-        self._size = file.seek(0, io.SEEK_END)
-
-    def blocks(self, start: int | None = None) -> Iterator[Block]:
-        """The blocks from ``start``, or else all, up to the end mark. Only lengths are read."""
-        start = self._file.seek(start or len(self.header))
-        while plain_bytes := int.from_bytes(self._read(4)):
-            stored_bytes = int.from_bytes(self._read(4))
-            if max(plain_bytes, stored_bytes) > _MAX_BLOCK_BYTES:
-                raise BrokenFrameError(f"impossible block length at byte {start}")
-            checksum_flags = self._flags & sum(_PLAIN_CHECKSUMS)
-            if stored_bytes < plain_bytes:
-                checksum_flags |= self._flags & _STORED_CHECKSUM_FLAGS
-            end = start + 8 + 4 * checksum_flags.bit_count() + stored_bytes
-            if end > self._size:
-                raise BrokenFrameError("the file is cut short")
-            yield Block(start, end, plain_bytes, stored_bytes)
-            start = self._file.seek(end)
-
-    def find_block(self, start: int, stop: int) -> Block | None:
-        """Some block that starts between two positions, found without reading what is before.
+def declared_bytes(file: BinaryIO) -> int:
+    """The length of an open file's text, from the lengths of its blocks up to the end mark."""
 
-        Blocks carry no mark, so this looks for lengths that lead to further plausible lengths.
-        A false first link can lead into the true chain, which is why the last one is returned.
-        """
-        for position in range(start, min(stop, self._size - 8), _SEARCH_BYTES):
-            self._file.seek(position)
-            window = self._file.read(_SEARCH_BYTES + 7)
-            numbers = np.ndarray(len(window) - 3, ">u4", window, strides=1)
-            plain, stored = numbers[:-4], numbers[4:]
-            is_plausible = (stored > 0) & (stored <= plain) & (plain <= _MAX_BLOCK_BYTES)
-            for offset in np.flatnonzero(is_plausible).tolist():
-                block = self._end_of_chain(position + offset)
-                if block is not None and block.start < stop:
-                    return block
-        return None
-
-    def read(self, block: Block) -> bytes:
-        """A block as it is stored, with its lengths and checksums."""
-        self._file.seek(block.start)
-        return self._read(block.end - block.start)
-
-    def plain_block(self, text: bytes | None) -> bytes:
-        """``text`` as an uncompressed block that fits this file's header; nothing for no text."""
-        if not text:
-            return b""
-        checksums = [take(text) for flag, take in _PLAIN_CHECKSUMS.items() if self._flags & flag]
-        return b"".join(number.to_bytes(4) for number in [len(text), len(text), *checksums]) + text
-
-    def _end_of_chain(self, start: int) -> Block | None:
-        plausible = takewhile(self._is_plausible, self.blocks(start))
-        try:
-            return next(islice(plausible, _CONVINCING_BLOCKS - 1, None), None)
-        except BrokenFrameError:
-            return None
-
-    def _is_plausible(self, block: Block) -> bool:
-        if block.stored_bytes >= block.plain_bytes:
-            return block.stored_bytes == block.plain_bytes
-        self._file.seek(block.end - len(_END_OF_DATA))
-        return self._read(len(_END_OF_DATA)) == _END_OF_DATA
-
-    def _read(self, length: int) -> bytes:
-        data = self._file.read(length)
-        if len(data) < length:
+    def read(length: int) -> bytes:
+        if len(data := file.read(length)) < length:
             raise BrokenFrameError("the file is cut short")
         return data
+
+    size = file.seek(0, io.SEEK_END)
+    file.seek(0)
+    if file.read(len(_MAGIC)) != _MAGIC:
+        raise NotLzopError("no lzop magic bytes")
+    header = read(struct.calcsize(_HEADER))
+    flags, name_length = struct.unpack(_HEADER, header)
+    checksum = zlib.crc32 if flags & _HEADER_CRC_FLAG else zlib.adler32
+    if checksum(header + read(name_length)).to_bytes(4) != read(4):
+        raise BrokenFrameError("wrong header checksum")
+
+    total = 0
+    while plain_bytes := int.from_bytes(read(4)):
+        stored_bytes = int.from_bytes(read(4))
+        checksum_flags = flags & _PLAIN_CHECKSUM_FLAGS
+        if stored_bytes < plain_bytes:
+            checksum_flags |= flags & _STORED_CHECKSUM_FLAGS
+        end = file.tell() + 4 * checksum_flags.bit_count() + stored_bytes
+        if end > size or max(plain_bytes, stored_bytes) > _MAX_BLOCK_BYTES:
+            raise BrokenFrameError(f"a block does not fit at byte {file.tell()}")
+        file.seek(end)
+        total += plain_bytes
+    return total

@@ -6,6 +6,7 @@ table is the single partition ``()``. Lists of partitions are catalog metadata,
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry import storage
 from tableferry.frames import collect_metadata
 from tableferry.functions.paths import NULL_PARTITION
-from tableferry.functions.sql import literal, quote
+from tableferry.functions.sql import literal, quote, type_name
 from tableferry.sources.catalog import TableDefinition
 
 Partition = tuple[str | None, ...]
@@ -29,13 +30,18 @@ def partition_locations(spark: SparkSession, table: TableDefinition) -> dict[Par
     # SQL tells the place of only one partition at a time, and cannot name an int spelled '01'.
     state = spark._jsparkSession.sessionState()
     name = state.sqlParser().parseTableIdentifier(table.sql_name)
-    entries = state.catalog().listPartitions(name, spark._jvm.scala.Option.empty()).iterator()
-    locations = {}
-    while entries.hasNext():
-        entry = entries.next()
-        values = map(entry.spec().apply, keys)
+    entries = state.catalog().listPartitions(name, spark._jvm.scala.Option.empty())
+    # As JSON they all leave the JVM in one call.
+    jackson = spark._jvm.com.fasterxml.jackson
+    mapper = jackson.databind.ObjectMapper()
+    mapper.registerModule(jackson.module.scala.DefaultScalaModule())
+    root, locations = storage.qualify(spark, table.location), {}
+    for entry in json.loads(mapper.writeValueAsString(entries)):
+        values = (entry["spec"][key] for key in keys)
         partition = tuple(None if value in ("", NULL_PARTITION) else value for value in values)
-        locations[partition] = storage.qualify(spark, unquote(entry.location().toString()))
+        path = unquote(entry["storage"]["locationUri"]).rstrip("/")
+        is_qualified = storage.is_within(path, root)
+        locations[partition] = path if is_qualified else storage.qualify(spark, path)
     return locations
 
 
@@ -46,9 +52,14 @@ def is_default_place(path: str, folder: str, keys: Sequence[str], partition: Par
     return bool(is_laid_out) and (not keys or _from_path(path, len(keys)) == partition)
 
 
+def partition_of(keys: Sequence[str]) -> str:
+    """SQL for the partition into which a row would be written, as an array."""
+    return f"array({', '.join(map(_as_text, keys))})"
+
+
 def partitions_in(rows: DataFrame, keys: Sequence[str]) -> list[Partition]:
     """The partitions into which ``rows`` would be written."""
-    values = rows.selectExpr(f"array({', '.join(map(_as_text, keys))})").distinct()
+    values = rows.selectExpr(partition_of(keys)).distinct()
     return [tuple(row[0]) for row in collect_metadata(values, "partitions")]
 
 
@@ -74,6 +85,17 @@ def in_partitions(keys: Sequence[str], partitions: Sequence[Partition]) -> str:
     return f"concat_ws('/'{parts}) IN ({', '.join(labels)})"
 
 
+def rows_in(rows: DataFrame, keys: Sequence[str], partitions: Sequence[Partition]) -> DataFrame:
+    """The rows of ``partitions``. Typed filters let Parquet skip others where keys are stored."""
+    rows = rows.where(in_partitions(keys, partitions))
+    for key, values in zip(keys, zip(*partitions, strict=True)):
+        kind = type_name(rows.schema[key].dataType)
+        typed = ", ".join(f"try_cast({literal(v or '')} AS {kind})" for v in dict.fromkeys(values))
+        or_null = f" OR {quote(key)} IS NULL" if None in values else ""
+        rows = rows.where(f"{quote(key)} IN ({typed}){or_null}")
+    return rows
+
+
 def partition_clause(keys: Sequence[str], partition: Partition) -> str:
     """The clause that names a partition in DDL; empty for an unpartitioned table."""
     pairs = (f"{quote(k)} = {literal(v)}" for k, v in zip(keys, partition, strict=True))

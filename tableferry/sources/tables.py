@@ -2,80 +2,86 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import storage
+from tableferry.errors import NoInputError
 from tableferry.frames import collect_metadata, local_frame, union_all
 from tableferry.functions.sql import literal, quote, quote_all
 from tableferry.operators.records import partition_values, read_leniently
-from tableferry.sources.catalog import TableDefinition, describe_table
+from tableferry.sources.catalog import TableDefinition, describe, describe_table
 from tableferry.sources.codec import lzo_reader, register_codec
 from tableferry.sources.lzo import LzoFolder
 from tableferry.sources.partitions import (
     Partition,
     in_partitions,
     is_default_place,
+    partition_folders,
     partition_locations,
+    partition_of,
     partitions_in,
 )
 
 PREVIEW_ROWS = 10
 
 
-def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """All rows and columns of a catalog table, in catalog order."""
-    return read_table(spark, describe_table(spark, database, table))
+def scan_table(
+    spark: SparkSession, database: str, table: str, own_reader: bool = False
+) -> DataFrame:
+    """All rows and columns of a catalog table, in catalog order.
 
+    ``own_reader`` leaves even plainly delimited text to the reader that the table declares.
+    """
+    return read_table(spark, describe_table(spark, database, table, own_reader))
 
-def read_table(
-    spark: SparkSession,
-    table: TableDefinition,
-    where: str | None = None,
-    cleanup: ExitStack | None = None,
-) -> DataFrame:
+
+def read_table(spark: SparkSession, table: TableDefinition, where: str | None = None) -> DataFrame:
     """The rows of a table that has been looked up already, or of its partitions ``where``.
 
     LZO text is cut and typed by Spark expressions, following the definition. That needs neither
-    Hive's reader nor a native LZO library. Any other format is decoded by its own reader.
-    ``cleanup`` is as for ``LzoFolder.lines``.
+    Hive's reader nor a native LZO library. Any other format is decoded by its own reader. A missing
+    folder is an error, and not a table without rows.
     """
-    if table.text_format is not None:
-        return read_leniently(table_lines(spark, table, where, cleanup), table)
-    register_codec(spark)
-    rows = lzo_reader(spark).table(table.sql_name)
-    return rows.where(where) if where else rows
+    if table.text_format is None:
+        if table.location:
+            _require_folders(spark, table, _tracked_locations(spark, table))
+        register_codec(spark)
+        rows = lzo_reader(spark).table(table.sql_name)
+        return rows.where(where) if where else rows
+    places = None
+    if where and table.partition_keys:
+        chosen = text_partitions(spark, table, where).values()
+        places = {partition: path for spellings in chosen for partition, path in spellings.items()}
+    return read_leniently(table_lines(spark, table, places), table)
 
 
 def table_lines(
-    spark: SparkSession,
-    table: TableDefinition,
-    where: str | None = None,
-    cleanup: ExitStack | None = None,
+    spark: SparkSession, table: TableDefinition, places: Mapping[Partition, str] | None = None
 ) -> DataFrame:
-    """The ``line_text`` and partition values of an LZO text table.
+    """The ``line_text`` and partition values of an LZO text table, or of only some ``places``.
 
     The catalog decides which partitions there are and where they lie. Those in their usual
     folders take one scan together, and each one that lies elsewhere takes its own.
     """
     keys, root = table.partition_keys, storage.qualify(spark, table.location)
     columns = ["line_text", *quote_all(keys)]
-    if where and keys:
-        chosen = _typed_partitions(spark, table).where(where).select("_partition", "_path")
-        places = [(tuple(row[0]), row[1]) for row in collect_metadata(chosen, "partitions")]
-    else:
-        places = partition_locations(spark, table).items()
-
-    scans, in_place = [], []
-    for partition, path in places:
+    is_whole = places is None
+    places = partition_locations(spark, table) if is_whole else places
+    _require_folders(spark, table, places, is_whole)
+
+    scans, in_place = [], {}
+    for partition, path in places.items():
         if is_default_place(path, root, keys, partition):
-            in_place.append(partition)
+            in_place[partition] = path
         elif (moved := LzoFolder(spark, path)).volume.files:
             values = (f"string({literal(value)})" for value in partition)
-            scans.append(moved.lines(cleanup=cleanup).selectExpr("line_text", *values))
-    if in_place and (folder := LzoFolder(spark, root, keys)).volume.files:
-        scans.append(folder.lines(in_partitions(keys, in_place), cleanup).selectExpr(*columns))
+            scans.append(moved.lines().selectExpr("line_text", *values))
+    folder = LzoFolder(spark, root, keys, None if is_whole else list(in_place.values()))
+    if in_place and folder.volume.files:
+        scans.append(folder.lines(in_partitions(keys, list(in_place))).selectExpr(*columns))
     if not scans:
         return local_frame(spark, [], ", ".join(f"{column} string" for column in columns))
     return union_all(scans).toDF("line_text", *keys)
@@ -85,9 +91,27 @@ def table_partitions(
     spark: SparkSession, table: TableDefinition, where: str = "true"
 ) -> list[Partition]:
     """The partitions ``where`` of a table, found without reading any of its stored columns."""
-    is_text = table.text_format is not None
-    rows = _typed_partitions(spark, table) if is_text else read_table(spark, table)
-    return partitions_in(rows.where(where), table.partition_keys)
+    if table.text_format is not None:
+        return list(text_partitions(spark, table, where))
+    return partitions_in(read_table(spark, table, where), table.partition_keys)
+
+
+def text_partitions(
+    spark: SparkSession, table: TableDefinition, where: str = "true"
+) -> dict[Partition, dict[Partition, str]]:
+    """Each partition ``where``, with the path of each of its spellings, such as '1' and '01'."""
+    places, keys = partition_locations(spark, table), table.partition_keys
+    chosen = (
+        local_frame(spark, zip(places), "_spelling array<string>")
+        .selectExpr("*", *(f"_spelling[{n}] AS {quote(key)}" for n, key in enumerate(keys)))
+        .selectExpr("_spelling", *partition_values(table))
+        .where(where)
+        .selectExpr(partition_of(keys), "_spelling")
+    )
+    found = defaultdict(dict)
+    for partition, spelling in (map(tuple, row) for row in collect_metadata(chosen, "partitions")):
+        found[partition][spelling] = places[spelling]
+    return dict(found)
 
 
 def preview_table(
@@ -97,12 +121,23 @@ def preview_table(
     return read_table(spark, table).limit(row_count)
 
 
-def _typed_partitions(spark: SparkSession, table: TableDefinition) -> DataFrame:
-    """Each ``_partition`` as the catalog spells it, its ``_path``, and its keys in their types."""
-    places = partition_locations(spark, table).items()
-    texts = (f"_partition[{n}] AS {quote(key)}" for n, key in enumerate(table.partition_keys))
-    return (
-        local_frame(spark, places, "_partition array<string>, _path string")
-        .selectExpr("*", *texts)
-        .selectExpr("_partition", "_path", *partition_values(table))
-    )
+def _tracked_locations(spark: SparkSession, table: TableDefinition) -> dict[Partition, str]:
+    """The catalog's partitions; none for a table whose partitions Spark finds by their folders."""
+    if table.partition_keys and describe(spark, table.sql_name).get("partition_provider"):
+        return partition_locations(spark, table)
+    return {}
+
+
+def _require_folders(
+    spark: SparkSession,
+    table: TableDefinition,
+    places: Mapping[Partition, str],
+    is_whole: bool = True,
+) -> None:
+    """Raise if a folder is absent. For a whole table, one listing accounts for most of them."""
+    paths = set(places.values())
+    if is_whole and paths:
+        paths -= set(partition_folders(spark, table.location, table.partition_keys).values())
+    for path in (table.location, *sorted(paths)):
+        if not storage.exists(spark, path):
+            raise NoInputError(f"folder {path} of table {table.full_name} does not exist")

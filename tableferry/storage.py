@@ -6,6 +6,7 @@ was not there before. A path that merely arrives as an argument can therefore ne
 
 from __future__ import annotations
 
+import copy
 import re
 import tempfile
 import uuid
@@ -112,7 +113,7 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Rename a folder to a place that is still free."""
+    """Rename a file or folder to a place that is still free."""
     file_system, location = _locate(spark, path)
     _, new_location = _locate(spark, new_path)
     require_free(spark, new_path)
@@ -169,6 +170,15 @@ class OwnFolder:
         move(self.spark, self.path, new_path)
         self.path = qualify(self.spark, new_path)
 
+    def move_part(self, path: str, new_path: str) -> OwnFolder:
+        """Rename a file or subfolder of this folder, and return the claim to it where it goes."""
+        if not self.holds(qualify(self.spark, path)):
+            raise RefusedError(f"{path} was not made by this run")
+        part = copy.copy(self)
+        part.path = path
+        part.move_to(new_path)
+        return part
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of ``spark.checkpoint.dir``, which every executor can reach."""

@@ -7,17 +7,100 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tableferry.functions.sql import quote
-from tableferry.operators.changes import latest_changes
+from tableferry import storage
+from tableferry.functions.sql import quote, quote_all
+from tableferry.operators.changes import added_rows, latest_changes
 from tableferry.operators.joins import join_lookup
 from tableferry.plans.merge import merge_latest
-from tableferry.sinks.batches import Batches
+from tableferry.sinks.batches import Batches, Snapshots
 from tableferry.sinks.parquet import read_parquet, write_parquet
 from tableferry.sources.catalog import TableDefinition
 from tableferry.storage import OwnFolder
 from tableferry.streaming.runs import start_batches
 
+BATCHES_PER_FOLD = 100
+
+
+class ChangeLog:
+    """The changes that wait for a table, and the record of those that it has taken.
+
+    A batch is only appended, as a delta, so its cost does not depend on the size of the table.
+    Folding merges all deltas at once and leaves one record of the last change of each key. Deletes
+    are recorded too, so an old update cannot revive a row.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        schema: StructType,
+        target: TableDefinition,
+        key: str,
+        folder: str,
+        own_folders: Sequence[OwnFolder] = (),
+    ):
+        self.spark = spark
+        self._schema, self._target, self._key = schema, target, key
+        self._deltas = Batches(spark, storage.join(folder, "deltas"))
+        record = StructType().add(schema[key]).add("last_change_id", schema["change_id"].dataType)
+        self._record = Snapshots(spark, storage.join(folder, "applied"), record)
+        self._own_folders, self._own_deltas = list(own_folders), []
+
+    def append(self, batch: DataFrame, number: int) -> None:
+        """Store the latest changes of a batch, unless it has been stored or folded in before."""
+        if number > self._last_folded() and not self._deltas.has(number):
+            with self._deltas.commit(number) as draft:
+                write_parquet(latest_changes(batch, self._key), draft)
+            self._own_deltas.append(draft)
+
+    def waiting(self) -> list[int]:
+        """The numbers of the batches that have not been folded in."""
+        folded = self._last_folded()
+        return [number for number in self._deltas.numbers() if number > folded]
+
+    def fold(self) -> None:
+        """Merge all waiting changes into the table. If this is stopped, it is simply done again."""
+        if not (waiting := self.waiting()):
+            return
+        with OwnFolder(self.spark, storage.scratch_path(self.spark, "changes")) as scratch:
+            write_parquet(self._newer_than_record(waiting), scratch)
+            fresh = read_parquet(self.spark, scratch.path, self._schema)
+            revision = merge_latest(fresh, self._target, self._key, own_folders=self._own_folders)
+            # The files that one fold wrote may be deleted by a later one that replaces them.
+            self._own_folders += revision.installed
+            ids = self.last_applied().union(fresh.select(quote(self._key), "change_id"))
+            last = F.max("last_change_id").alias("last_change_id")
+            self._record.replace(ids.groupBy(quote(self._key)).agg(last), waiting[-1])
+        scratch.remove()
+        while self._own_deltas:
+            self._own_deltas.pop().remove()
+
+    def rows(self) -> DataFrame:
+        """The table as it will be after the next fold, merged while it is read."""
+        rows, columns = self.spark.table(self._target.sql_name), self._target.column_names
+        if not (waiting := self.waiting()):
+            return rows
+        fresh = self._newer_than_record(waiting)
+        kept = join_lookup(rows, fresh.select(quote(self._key)), self._key, fresh.count(), "anti")
+        return kept.selectExpr(*quote_all(columns)).union(added_rows(fresh, columns))
+
+    def last_applied(self) -> DataFrame:
+        """The ``last_change_id`` of each key whose changes have been folded in."""
+        return self._record.latest()
+
+    def _last_folded(self) -> int:
+        return max(self._record.numbers(), default=-1)
+
+    def _newer_than_record(self, numbers: Sequence[int]) -> DataFrame:
+        paths = [storage.escape_glob(self._deltas.path(number)) for number in numbers]
+        return (
+            latest_changes(self.spark.read.load(paths, "parquet", self._schema), self._key)
+            .join(self.last_applied(), self._key, "left")
+            .where("last_change_id IS NULL OR change_id > last_change_id")
+            .drop("last_change_id")
+        )
+
 
 def stream_apply_changes(
     changes: DataFrame,
@@ -27,50 +110,23 @@ def stream_apply_changes(
     *,
     own_folders: Sequence[OwnFolder] = (),
     interval: str | None = None,
-) -> StreamingQuery:
-    """Merge each batch of ``changes`` into ``target``, recording the applied ones in ``folder``.
+    batches_per_fold: int = BATCHES_PER_FOLD,
+) -> tuple[StreamingQuery, ChangeLog]:
+    """Log each batch of ``changes`` in ``folder``, and fold so many at a time into ``target``.
 
-    A change is applied only if it is later than all that are on record for its key. Deletes are
-    recorded too, so an old update cannot revive a row. A batch is recorded after its merge; if the
-    job stops in between, the same merge runs again and changes nothing.
+    Without an ``interval`` this works off all that is there, folds the rest in, and then returns.
+    With one it returns at once: the log's ``rows`` are always current, and its ``fold`` brings the
+    table itself up to date once the query has been stopped.
     """
-    spark = changes.sparkSession
-    applied, own_folders = Batches(spark, folder), list(own_folders)
+    log = ChangeLog(changes.sparkSession, changes.schema, target, key, folder, own_folders)
 
-    def apply(batch: DataFrame, number: int) -> None:
-        if applied.has(number):
-            return
-        fresh = _later_than_recorded(batch, applied.read(schema=batch.schema), key)
-        with applied.commit(number) as draft:
-            write_parquet(fresh, draft)
-            stored = read_parquet(spark, draft.path, fresh.schema)
-            revision = merge_latest(stored, target, key, own_folders=own_folders)
-        # The files that one batch wrote may be deleted by a later one that replaces them.
-        if revision.folder is not None:
-            own_folders.append(revision.folder)
-
-    return start_batches(changes, apply, folder, interval)
-
-
-def last_applied(spark: SparkSession, folder: str, key: str) -> DataFrame | None:
-    """The ``last_change_id`` of each key that has changed, or ``None`` before the first batch."""
-    record = Batches(spark, folder).read()
-    return None if record is None else _last_change_ids(record, key)
-
-
-def _later_than_recorded(batch: DataFrame, record: DataFrame | None, key: str) -> DataFrame:
-    latest = latest_changes(batch, key)
-    if record is None:
-        return latest
-    # The record grows with every batch, so it is cut down to this one's keys before any shuffle.
-    batch_keys = batch.select(quote(key)).distinct()
-    known = _last_change_ids(join_lookup(record, batch_keys, key, batch.count(), "semi"), key)
-    return (
-        latest.join(known, key, "left")
-        .where("last_change_id IS NULL OR change_id > last_change_id")
-        .drop("last_change_id")
-    )
-
-
-def _last_change_ids(record: DataFrame, key: str) -> DataFrame:
-    return record.groupBy(quote(key)).agg(F.expr("max(change_id) AS last_change_id"))
+    def take(batch: DataFrame, number: int) -> None:
+        log.append(batch, number)
+        if len(log.waiting()) >= batches_per_fold:
+            log.fold()
+
+    query = start_batches(changes, take, folder, interval)
+    if interval is None:
+        query.awaitTermination()
+        log.fold()
+    return query, log

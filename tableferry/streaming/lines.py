@@ -1,26 +1,59 @@
 """Streams of text lines: migrating them, and keeping their checksums.
 
 There is no watermark, because no line may be dropped for being late, and none is needed, because
-neither job keeps state for each line. A file must be listed before its lines arrive.
+neither job keeps state for each line. Lines that arrive before their file is listed are held back
+beside the job's output, and join the first batch after it is.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tableferry import storage
 from tableferry.functions.equality import wrapping_sum
 from tableferry.operators.checksums import raw_checksum
+from tableferry.operators.joins import join_lookup
 from tableferry.plans.incremental import GrowingTarget
 from tableferry.sinks.batches import Snapshots
 from tableferry.sources.catalog import TableDefinition
 from tableferry.sources.warehouse import Warehouse
 from tableferry.streaming.runs import start_batches
 
+log = logging.getLogger(__name__)
+
 LATE_AFTER_HOURS = 24
+WAITING_LINES = "_waiting"
+
+
+class _WaitingRoom:
+    """The lines whose files are not listed yet, as they stand after each batch."""
+
+    def __init__(self, lines: DataFrame, warehouse: Warehouse, folder: str):
+        folder = storage.join(folder, WAITING_LINES)
+        self._held = Snapshots(lines.sparkSession, folder, lines.schema)
+        self._warehouse = warehouse
+
+    def admit(self, batch: DataFrame, number: int) -> Warehouse:
+        """The warehouse with those new and held lines whose files are listed.
+
+        The others are stored first, so a replayed batch is parted just as it was before.
+        """
+        lines = batch.unionByName(self._held.latest(before=number))
+        warehouse = self._warehouse.with_lines(lines)
+        if not self._held.has(number):
+            listed = warehouse.files.select("file_id")
+            unlisted = join_lookup(lines, listed, "file_id", warehouse.file_count, "anti")
+            self._held.replace(unlisted, number)
+        waiting = self._held.latest().select("file_id").distinct()
+        if not (files := waiting.count()):
+            return warehouse
+        log.warning("The lines of %d unlisted file(s) wait in %s", files, self._held.folder)
+        return warehouse.with_lines(join_lookup(lines, waiting, "file_id", files, "anti"))
 
 
 def stream_migrate_files(
@@ -41,10 +74,11 @@ def stream_migrate_files(
     origin = lines.drop("line_text").schema
     placed = replace(source, database=database or source.database)
     target = GrowingTarget(lines.sparkSession, placed, destination, origin)
+    waiting = _WaitingRoom(lines, warehouse, target.table.location)
 
     def append(batch: DataFrame, number: int) -> None:
         if not target.batches.has(number):
-            target.append(number, warehouse.with_lines(batch).table_lines(source))
+            target.append(number, waiting.admit(batch, number).table_lines(source))
 
     return start_batches(lines, append, target.table.location, interval), target
 
@@ -62,11 +96,12 @@ def stream_raw_checksums(
         folder,
         "table_name string, written_on date, line_count bigint, late_lines bigint, hash_sum bigint",
     )
+    waiting = _WaitingRoom(lines, warehouse, folder)
 
     def add(batch: DataFrame, number: int) -> None:
         if totals.has(number):
             return
-        placed = warehouse.with_lines(batch).data_lines(
+        placed = waiting.admit(batch, number).data_lines(
             "table_name",
             "pattern",
             "date(written_at) AS written_on",

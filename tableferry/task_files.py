@@ -5,16 +5,20 @@ from __future__ import annotations
 import re
 import sys
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_COPY_BYTES = 2**22
+
 
 class TaskFiles:
     """Opens qualified Hadoop paths, connecting only once to each file system."""
@@ -26,6 +30,14 @@ class TaskFiles:
         file_system, location = self._locate(path)
         return file_system.open_input_file(location)
 
+    def below(self, path: str) -> list[str]:
+        """What follows ``path`` in the path of every file at or below it, hidden ones too."""
+        file_system, location = self._locate(path)
+        if file_system.get_file_info(location).is_file:
+            return [""]
+        found = file_system.get_file_info(fs.FileSelector(location, recursive=True))
+        return [each.path.removeprefix(location) for each in found if each.is_file]
+
     def write(self, path: str, parts: Iterable[bytes]) -> None:
         """Write a file that appears whole, so that a task and its retry may both write it."""
         file_system, location = self._locate(path)
@@ -44,3 +56,17 @@ class TaskFiles:
             self._roots[root] = fs.FileSystem.from_uri(f"{url}/")
         file_system, prefix = self._roots[root]
         return file_system, prefix.rstrip("/") + rest
+
+
+def copy_files(names: DataFrame, folder: str, new_folder: str) -> None:
+    """Have tasks copy each ``file_name`` from one qualified folder to another."""
+
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = TaskFiles()
+        for batch in batches:
+            for name in batch["file_name"].to_pylist():
+                with files.open(f"{folder}/{name}") as file:
+                    files.write(f"{new_folder}/{name}", iter(partial(file.read, _COPY_BYTES), b""))
+            yield batch
+
+    names.mapInArrow(copy, names.schema).write.save(format="noop", mode="append")

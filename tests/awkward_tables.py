@@ -195,4 +195,11 @@ def _packed() -> dict[str, list[dict]]:
         for folder, held in (("inbox", inbox), ("restored", restored))
         for name, content in held.items()
     ]
-    return {"packed_files": [row | {"packed_id": number} for number, row in enumerate(rows)]}
+    tool_written = lzop(text, 5, flags=0x1, name=b"other")
+    archive = [("vault", "a.lzo", tool_written), ("vault", "none.lzo", lzop(""))]
+    archive += [("vault", "notes.txt", b"x"), ("tape", "a.lzo", tool_written[:-7])]
+    names = ("archive_id", "folder", "file_name", "file_bytes")
+    return {
+        "packed_files": [row | {"packed_id": number} for number, row in enumerate(rows)],
+        "archive_files": [dict(zip(names, (n, *row))) for n, row in enumerate(archive, start=-1)],
+    }

@@ -14,6 +14,7 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    base = tmp_path_factory.getbasetemp()
     session = (
         # A task may fail twice, as on a cluster, so that tests can make Spark repeat work.
         SparkSession.builder.master("local[*,3]")
@@ -23,6 +24,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        # A file system that only Hadoop can open, over the temporary folders.
+        .config("spark.hadoop.fs.viewfs.mounttable.mount.link./tmp", base.as_uri())
         # A zone with daylight saving time, so that any accidental use of the zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
@@ -33,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry import storage
 from tableferry.frames import local_frame
 from tableferry.queries.workspace import Workspace
-from tableferry.sinks.publish import define_text_table
+from tableferry.sinks.parquet import read_parquet
+from tableferry.sinks.publish import define_text_table, publish, recover_partitions, unpublish
 from tableferry.sinks.target import NewTarget, write_table
 from tableferry.sources.catalog import TableDefinition, TextFormat, columns_of, parse_type
+from tableferry.sources.partitions import partition_locations
 
 JOB_FAILURE = (Py4JJavaError, PySparkException)
 
@@ -76,6 +78,18 @@ def stopping(module: ModuleType, name: str, after: int = 0) -> Iterator[None]:
     assert failing.call_count > after
 
 
+@contextmanager
+def dying(after: int) -> Iterator[None]:
+    """Expect the block to end as if its process died after so many renames: none is undone."""
+    effects = chain([mock.DEFAULT] * after, repeat(Stop))
+    with (
+        mock.patch.object(storage, "move", wraps=storage.move, side_effect=effects),
+        mock.patch.object(storage.OwnFolder, "remove_part", side_effect=Stop),
+        pytest.raises(Stop),
+    ):
+        yield
+
+
 def frame(spark: SparkSession, columns: str, *rows: Sequence) -> DataFrame:
     return local_frame(spark, rows, columns)
 
@@ -145,6 +159,19 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert not surplus and not lacking, f"unexpected {surplus[:3]}, lacking {lacking[:3]}"
 
 
+def assert_table(spark: SparkSession, table: TableDefinition, expected: Iterable) -> None:
+    """The table has these rows through the catalog, by its folder, and when registered anew."""
+    expected = list(expected)
+    assert_rows(spark.table(table.sql_name), expected)
+    assert_rows(read_parquet(spark, table.location, table.schema), expected)
+    registered = partition_locations(spark, table)
+    recover_partitions(spark, table)
+    assert partition_locations(spark, table) == registered
+    unpublish(spark, table)
+    assert_rows(spark.table(publish(spark, table).sql_name), expected)
+    assert partition_locations(spark, table) == registered
+
+
 def duckdb_result(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

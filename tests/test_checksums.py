@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tableferry.errors import UnsupportedTableError
 from tableferry.functions.equality import wrapping_sum
 from tableferry.functions.murmur import checksum_batch
+from tableferry.functions.text import row_text
 from tableferry.operators.checksums import (
     canonical_rows,
     checksum_levels,
@@ -145,3 +147,13 @@ def test_a_fingerprint_sees_each_change_to_a_nested_value(spark, one, other):
 def test_a_fingerprint_ignores_the_order_of_map_entries(spark):
     maps = ("array(map('a', 1, 'b', 2))", "array(map('b', 2, 'a', 1))")
     assert len({digest(spark.sql(f"SELECT {value} AS v")) for value in maps}) == 1
+
+
+@pytest.mark.parametrize(("number", "bits"), [(np.float64, np.uint64), (np.float32, np.uint32)])
+def test_row_texts_have_the_digits_that_checksums_are_taken_from(spark, number, bits):
+    patterns = np.random.default_rng(0).integers(0, np.iinfo(bits).max, 20_000, bits)
+    edges = [*(2.0**power for power in range(-149, 128)), 2e23, 1e7, 1e-3, -0.0, np.inf, -np.inf]
+    values = np.r_[patterns.view(number), np.arange(300, dtype=bits).view(number), number(edges)]
+    rows = spark.createDataFrame(pa.table({"x": values}))
+    texts = canonical_rows(rows)
+    assert texts.where(f"NOT row_text <=> {row_text(rows.schema)}").collect() == []

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tableferry import cli
+from tableferry import cli, scan_table
 from tests.support import assert_rows, local, lzop, text_table, write_files
 
 
@@ -65,3 +67,33 @@ def test_a_missing_argument_shows_the_usage(capsys):
     with pytest.raises(SystemExit):
         cli.main(["table", "/destination", "database"])
     assert "usage:" in capsys.readouterr().err
+
+
+def test_the_whole_report_is_stored_and_damage_is_printed_first(spark, command, tmp_path, capsys):
+    files = {f"{number}.lzo": "1" for number in range(cli.PRINTED_ROWS + 20)}
+    assert command("audit", write_files(tmp_path, files | {"bad.lzo": lzop("1")[:-4]})) == 1
+    printed = capsys.readouterr().out
+    assert "damaged" in printed.splitlines()[3]
+    assert spark.read.parquet(re.search("are in (.*);", printed)[1]).count() == len(files) + 1
+
+
+def test_an_export_names_the_tables_that_it_leaves_out(spark, space, command, tmp_path, capsys):
+    table = text_table(space, "id int", {"a.lzo": "1"})
+    spark.sql(f"ALTER TABLE {table.sql_name} SET TBLPROPERTIES ('escape.delim' = '#')")
+    assert command("export", tmp_path / "export", space.database) == 1
+    assert "escape.delim" in capsys.readouterr().out
+
+
+def test_a_migration_is_seen_through_to_its_end(spark, space, command, tmp_path, capsys):
+    table, name = text_table(space, "id int", {"a.lzo": "1"}), (space.database, "t")
+    assert command("table", space.destination, *name) == 0
+    write_files(local(table.location), {"late.lzo": "2"})
+    assert command("split", table.location, tmp_path / "in" / "pieces") == 0
+    assert command("deliveries", tmp_path / "in", tmp_path / "export") == 0
+    steps = ("cutover", "replace", "cutover", "revert")
+    assert [command(step, *name) for step in steps] == [1, 0, 0, 0]
+    assert "_t_snappy_retired" in capsys.readouterr().out
+    assert command("retire", tmp_path / "holding", *name) == 0
+    assert command("restore", tmp_path, space.database, "t_snappy") == 0
+    assert_rows(scan_table(spark, *name), [])
+    assert_rows(scan_table(spark, space.database, "t_snappy_lzo"), [[1], [2]])

@@ -9,11 +9,10 @@ import pytest
 
 from tableferry.operators.outliers import flag_unusual_files
 from tableferry.plans.export import export_warehouse
-from tableferry.sources.lzo_pieces import PIECE_BYTES_SETTING
 from tests.support import JOB_FAILURE, assert_rows, definition, local, lzop, text_table
 
 
-def test_every_line_keeps_its_file_and_number(spark, space, setting, either_join):
+def test_every_line_keeps_its_file_and_number(spark, space, setting):
     counts = {"a.lzo": 3, "b %41+.lzo": 40, "7-large.lzo": 2500, "none.lzo": 0}
     texts = {name: [f"{n},x" for n in range(count)] for name, count in counts.items()}
     files = {name: "\n".join(lines) for name, lines in texts.items()}
@@ -22,7 +21,6 @@ def test_every_line_keeps_its_file_and_number(spark, space, setting, either_join
     split = text_table(space, "id int, a varchar(3), y string", by_year, keys=["y"], name="split")
     tables = [definition(space, "id int", name="absent"), flat, replace(split, comment="by year")]
 
-    setting(PIECE_BYTES_SETTING, 4000)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
     setting("spark.sql.files.minPartitionNum", 1)
     export = export_warehouse(spark, tables, space.destination)

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import ExitStack
+from pathlib import Path
 from random import Random
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
+from tableferry import storage
 from tableferry.errors import DamagedInputError, NoInputError
 from tableferry.plans.audit import audit_lzo_files, list_lzo_files
-from tableferry.sources import lzo, lzo_pieces
+from tableferry.plans.split import split_large_files
+from tableferry.sources import lzo
 from tableferry.sources.codec import LZOP_CODEC
 from tableferry.sources.lzo import LzoFolder, scan_lzo_text
-from tableferry.sources.lzo_pieces import PIECE_BYTES_SETTING
-from tableferry.sources.lzop_frames import LzopFile
 from tests.support import JOB_FAILURE, assert_rows, files_in, local, lzop, write_files
 
 DECOYS = {
@@ -93,29 +90,46 @@ def test_a_damaged_file_fails_even_a_forgiving_session(spark, tmp_path, setting,
         scan_lzo_text(spark, write_files(tmp_path, {"a.lzo": "1", "b.lzo": content})).collect()
 
 
-def test_large_files_are_read_in_pieces_with_every_line_whole(spark, tmp_path, setting):
+def test_a_large_file_is_read_in_place_on_any_file_system(spark, tmp_path, monkeypatch, caplog):
+    write_files(tmp_path, {"a.lzo": lzop(("x" * 63 + "\n") * 330_000, 2**18), "b.lzo": "small"})
+    monkeypatch.setattr(lzo, "OVERSIZED_BYTES", 2**24)
+    scratch = set(local(storage.shared_folder(spark)).iterdir())
+    lines = scan_lzo_text(spark, f"viewfs://mount/tmp/{tmp_path.name}")
+    assert (lines.count(), len(lines.inputFiles())) == (330_001, 2)
+    assert set(local(storage.shared_folder(spark)).iterdir()) == scratch
+    assert "split_large_files" in caplog.text
+
+
+def test_pieces_hold_every_line_whole_and_in_order(spark, tmp_path, setting):
     texts = {
         "plain.lzo": awkward_text(1, 6000),
         "7-adler %41+.lzo": awkward_text(2, 3000) + "\r",
         "crc.lzo": awkward_text(3, 3000) + "\n",
-        "one_line.lzo": "y" * 5000,
+        "one_line.lzo": Random(4).randbytes(2500).hex(),
         "only_cr.lzo": "line\r" * 800,
         "only_crlf.lzo": "\r\n" * 2000,
         "small.lzo": "small",
     }
     flags = {"7-adler %41+.lzo": 0x3, "crc.lzo": 0x100}
     files = {n: lzop(text, 7, flags.get(n, 0), n.encode()) for n, text in texts.items()}
-    setting(PIECE_BYTES_SETTING, 500)
-    lines = scan_lzo_text(spark, write_files(tmp_path / "in box", files))
-    assert_rows(lines, [(name, line) for name, text in texts.items() for line in lines_of(text)])
-    assert len(lines.inputFiles()) > 100
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    folder, pieces = write_files(tmp_path / "in box", files), str(tmp_path / "pieces")
+    before = files_in(folder, "*")
+    report = split_large_files(spark, folder, pieces, 1500).collect()
+    counts = ((name, len(lines_of(text)), name == "one_line.lzo") for name, text in texts.items())
+    assert_rows(((r.file_name, r.line_count, r.largest_piece_bytes > 1500) for r in report), counts)
+    assert sum(row.piece_count for row in report) == len(files_in(pieces, "*.lzo")) > 30
 
+    read = sorted(scan_lzo_text(spark, pieces).collect(), key=lambda row: row.file_name)
+    assert [row.line_text for row in read] == [x for n in sorted(texts) for x in lines_of(texts[n])]
+    assert files_in(folder, "*") == before
 
-def test_no_task_reads_much_of_a_compressed_large_file(spark, tmp_path, setting):
+
+def test_no_task_reads_much_of_a_file_that_was_split(spark, tmp_path):
     written = spark.range(0, 600_000, 1, 1).selectExpr("concat(id, ',', sha1(string(id))) AS text")
     written.write.text(folder := str(tmp_path / "big"), compression=LZOP_CODEC)
-    setting(PIECE_BYTES_SETTING, 2**21)
-    lines = scan_lzo_text(spark, folder)
+    split_large_files(spark, folder, pieces := str(tmp_path / "pieces"), 2**21)
+    lines = scan_lzo_text(spark, pieces)
     totals = "count(*)", "sum(hash(text))"
     read = lines.selectExpr("line_text AS text")
     assert read.selectExpr(*totals).first() == written.selectExpr(*totals).first()
@@ -123,28 +137,17 @@ def test_no_task_reads_much_of_a_compressed_large_file(spark, tmp_path, setting)
     assert max(task["count"] for task in tasks) < 600_000 / 4
 
 
-def test_pieces_are_removed_on_cleanup_and_the_source_is_not(spark, tmp_path, setting):
-    folder = write_files(tmp_path, {"a.lzo": "line\n" * 2000})
-    before = files_in(folder, "*")
-    setting(PIECE_BYTES_SETTING, 2000)
-    with ExitStack() as cleanup:
-        lines = LzoFolder(spark, folder).lines(cleanup=cleanup)
-        assert lines.count() == 2000
-        pieces = set(map(local, (p.replace("file://", "") for p in lines.inputFiles()))) - {*before}
-    assert pieces and not any(piece.exists() for piece in pieces)
-    assert files_in(folder, "*") == before
-
-
 @pytest.mark.parametrize("damage", ["cut short", "bytes lost"])
-def test_a_damaged_large_file_is_not_cut_into_sound_pieces(spark, tmp_path, setting, damage):
+def test_a_damaged_large_file_is_not_cut_into_sound_pieces(spark, tmp_path, damage):
     sound = lzop("line\n" * 4000)
     content = sound[:-4] if damage == "cut short" else sound[:9000] + sound[9010:]
-    setting(PIECE_BYTES_SETTING, 2000)
+    folder, pieces = write_files(tmp_path / "in", {"a.lzo": content}), str(tmp_path / "pieces")
     with pytest.raises(JOB_FAILURE):
-        scan_lzo_text(spark, write_files(tmp_path, {"a.lzo": content})).collect()
+        split_large_files(spark, folder, pieces, 2000)
+    assert not Path(pieces).exists()
 
 
-def test_an_audit_of_pieces_finds_what_one_of_whole_files_does(spark, tmp_path, setting):
+def test_an_audit_names_each_kind_of_damage(spark, tmp_path):
     sound = lzop(awkward_text(5, 2000))
     blocks, no_lzo_data = sound[38:-4], bytes.fromhex("00000032 00000003 ffffff")
     files = {
@@ -158,20 +161,3 @@ def test_an_audit_of_pieces_finds_what_one_of_whole_files_does(spark, tmp_path,
     whole = audit_lzo_files(list_lzo_files(spark, folder), folder).collect()
     statuses = [row.status for row in sorted(whole)]
     assert statuses == ["sound", "damaged", "damaged", "not_lzo", "sound"]
-    setting(PIECE_BYTES_SETTING, 1500)
-    assert_rows(audit_lzo_files(list_lzo_files(spark, folder), folder), whole)
-
-
-def test_cutting_can_be_turned_off(spark, tmp_path, setting, monkeypatch):
-    monkeypatch.setattr(lzo_pieces, "MIN_PIECE_BYTES", 100)
-    setting(PIECE_BYTES_SETTING, 0)
-    lines = scan_lzo_text(spark, write_files(tmp_path, {"a.lzo": "line\n" * 2000}))
-    assert len(lines.inputFiles()) == 1
-
-
-@given(st.integers(1, 5000), st.integers(1, 90), st.sampled_from([0, 0x1, 0x101]))
-def test_a_block_found_from_anywhere_is_a_true_block(start, block_bytes, flags):
-    file = LzopFile(io.BytesIO(lzop(awkward_text(4, 4000), block_bytes, flags)))
-    block = file.find_block(start, start + 1000)
-    assert block in list(file.blocks())
-    assert start <= block.start < start + 1000

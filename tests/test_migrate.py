@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -14,12 +13,12 @@ from pyspark import TaskContext
 from tableferry import Gate, errors, migrate_files, migrate_table, storage
 from tableferry.plans import migrate
 from tableferry.plans.quarantine import migrate_with_quarantine
+from tableferry.plans.split import split_large_files
 from tableferry.plans.warehouse import migrate_warehouse, text_tables
 from tableferry.sinks.publish import define_text_table, target_of
 from tableferry.sinks.target import NewTarget, target_state
 from tableferry.sources.catalog import describe, describe_table
 from tableferry.sources.lzo import scan_lzo_text
-from tableferry.sources.lzo_pieces import PIECE_BYTES_SETTING
 from tests.support import (
     JOB_FAILURE,
     assert_rows,
@@ -107,8 +106,9 @@ def test_every_scalar_type_arrives_as_declared(spark, space, job):
 
 
 @pytest.mark.parametrize("job", [from_files, from_catalog])
-def test_placeholder_times_with_a_zone_survive(space, job):
+def test_placeholder_times_and_those_that_the_zone_skips_survive(space, job):
     times = ["0001-01-01 00:00:00", "1899-12-30 00:00:00", "2024-01-31 12:00:00.123456"]
+    times += ["2024-03-10 02:30:00", "2024-11-03 01:30:00"]
     migration = job(space, text_table(space, "at timestamp", {"a.lzo": "\n".join(times)}))
     assert_rows(migration.target.rows().selectExpr("string(at)"), zip(times))
 
@@ -153,11 +153,23 @@ def test_a_pattern_is_one_only_if_the_caller_says_so(space):
     assert_rows(pattern.target.rows(), [("1", "2"), ("3", "4")])
 
 
-def test_ten_rows_of_the_target_are_shown(space, caplog):
+def test_ten_rows_of_the_target_are_shown(space, capsys):
     table = text_table(space, "id int", {"a.lzo": "7\n" * 25})
-    with caplog.at_level(logging.INFO, "tableferry"):
-        assert_rows(from_files(space, table).preview, [["7"]] * 10)
-    assert caplog.text.count("Row(id='7')") == 10
+    assert_rows(from_files(space, table).preview, [["7"]] * 10)
+    assert capsys.readouterr().out.count("|  7|") == 10
+
+
+def test_values_that_the_catalog_loses_are_counted(space, caplog):
+    columns = "id int, at timestamp, d decimal(5,2), n map<int,array<int>>, p struct<x:int>"
+    lines = [
+        "1.0,2024-01-01 00:00:00,1,\\N,,\\N,",
+        "1.5,2024-01-01 00:00:00.123456789,.5",
+        "x,,1E3,,,extra,more",
+        "2,,,1\x031\x04x\x021\x032\x02y\x033,x\x027",
+    ]
+    migration = from_catalog(space, text_table(space, columns, {"a.lzo": "\n".join(lines)}))
+    assert migration.matches and migration.losses == migrate.Losses(nulled=9, cut=1, surplus=2)
+    assert "nulled=9" in caplog.text
 
 
 def test_files_without_lines_give_an_empty_table(space):
@@ -165,14 +177,12 @@ def test_files_without_lines_give_an_empty_table(space):
     assert_rows(migration.report(), [(0, 0, 0, 0, 0, True)])
 
 
-def test_a_large_file_is_written_by_many_tasks_and_leaves_no_pieces(spark, space, setting):
+def test_a_file_that_was_split_is_written_by_many_tasks(spark, space, tmp_path):
     table = text_table(space, COLUMNS, {"a.lzo": TEXT * 500})
-    setting(PIECE_BYTES_SETTING, 4000)
-    before = set(local(storage.shared_folder(spark)).glob("pieces_*"))
-    migration = from_files(space, table)
+    split_large_files(spark, table.location, pieces := str(tmp_path / "pieces"), 4000)
+    migration = from_files(space, replace(table, location=pieces))
     assert migration.target_digest.checksum == 500 * CHECKSUM
     assert len(files_in(migration.target.folder.path)) > 1
-    assert set(local(storage.shared_folder(spark)).glob("pieces_*")) == before
 
 
 def test_tasks_that_fail_and_run_again_are_counted_once(spark, space, monkeypatch, setting):
@@ -321,3 +331,13 @@ def test_one_tables_failure_does_not_stop_the_others(spark, space):
         "done": "refused",
     }
     assert [path.name for path in local(space.destination).glob("*/*")] == ["good_snappy"]
+
+
+def test_tables_that_cannot_be_read_plainly_are_reported_with_a_reason(spark, space):
+    headed = text_table(space, "id int", {"a.lzo": "id\n1"}, name="headed")
+    spark.sql(f"ALTER TABLE {headed.sql_name} SET TBLPROPERTIES ('skip.header.line.count' = '1')")
+    define_text_table(spark, definition(space, "id int", name="lost"))
+    report = migrate_warehouse(spark, text_tables(spark, [space.database]), space.destination)
+    headed, lost = sorted(report.collect())
+    assert headed.status == "rejected" and "skip.header.line.count" in headed.detail
+    assert lost.status == "failed"

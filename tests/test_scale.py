@@ -6,27 +6,34 @@ import re
 from collections import Counter
 from itertools import groupby
 from random import Random
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tableferry import frames, migrate_files, migrate_table
-from tableferry.errors import UnsupportedTableError
+from tableferry.errors import BadLinesError, UnsupportedTableError
 from tableferry.operators import joins, keys
+from tableferry.operators.checksums import canonical_rows
 from tableferry.operators.joins import join_lookup
 from tableferry.operators.ordering import number_runs
 from tableferry.operators.records import FAULT, read_strictly
 from tableferry.operators.rejoin import rejoin_broken_lines
+from tableferry.operators.verify import verify_partitions
+from tableferry.plans.resume import ResumableMigration
 from tableferry.queries import ledger, migrations, warehouse, warehouse_sql
 from tableferry.sinks.parquet import gather_partitions
+from tableferry.sinks.target import NewTarget
 from tableferry.sources.lzo import LzoFolder
-from tableferry.sources.partitions import in_partitions
+from tableferry.sources.partitions import in_partitions, rows_in
 from tableferry.sources.warehouse import read_warehouse
+from tableferry.storage import Listing
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     definition,
     frame,
+    local,
     parquet_table,
     text_table,
 )
@@ -125,9 +132,9 @@ def test_a_clash_between_distant_rows_rules_a_key_out(spark, setting):
     assert_rows(found, [("a,b", 2, 3), ("a,c", 2, 3), ("b,c", 2, 3)])
 
 
-@pytest.mark.parametrize("from_files", [True, False])
-def test_a_migration_reads_its_source_once(spark, space, monkeypatch, from_files):
-    table = text_table(space, "id int", {"a.lzo": "1\n2\n3"})
+@pytest.fixture
+def lines_read(spark, monkeypatch):
+    """Counts the lines that come out of LZO files, in tasks that succeed."""
     read, lines = spark.sparkContext.accumulator(0), LzoFolder.lines
 
     def count(batches):
@@ -140,11 +147,62 @@ def test_a_migration_reads_its_source_once(spark, space, monkeypatch, from_files
         return rows.mapInArrow(count, rows.schema)
 
     monkeypatch.setattr(LzoFolder, "lines", counted_lines)
+    return read
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_a_migration_reads_its_source_once(spark, space, lines_read, from_files):
+    table = text_table(space, "id int", {"a.lzo": "1\n2\n3"})
     if from_files:
         migrate_files(spark, table.location, space.destination, space.database, table.name)
     else:
         migrate_table(spark, space.destination, space.database, table.name)
-    assert read.value == 3
+    assert lines_read.value == 3
+
+
+def test_evidence_for_each_partition_takes_no_second_scan(spark, space, lines_read):
+    text_table(space, "id int, y int", {"y=1/a.lzo": "1\n2", "y=2/a.lzo": "3"}, keys=["y"])
+    migration = migrate_table(spark, space.destination, space.database, "t", per_partition=True)
+    assert_rows(migration.partition_report().select("y", "source_rows"), [(1, 2), (2, 1)])
+    assert lines_read.value == 3
+
+
+def test_a_bad_line_stops_the_write_and_is_still_counted(spark, space, monkeypatch):
+    table = text_table(space, "id int", {"a.lzo": "made-up header\n" + "1\n" * 99, "b.lzo": "x"})
+    monkeypatch.setattr(NewTarget, "roll_back", lambda target: None)
+    with pytest.raises(BadLinesError, match="2 of 101"):
+        migrate_files(spark, table.location, space.destination, space.database, table.name)
+    assert not list(local(space.destination).glob("*/*.parquet"))
+
+
+def test_a_step_lists_only_its_own_partitions(spark, space):
+    text_table(space, "id int, y int", {f"y={y}/a.lzo": "1" for y in range(3)}, keys=["y"])
+    migration = ResumableMigration(spark, space.destination, space.database, "t")
+    first = migration.pending()[:1]
+    with mock.patch.object(Listing, "__init__", autospec=True, side_effect=Listing.__init__) as spy:
+        migration.commit(migration.write(first))
+    listed = {call.args[2] for call in spy.call_args_list if "/_steps" not in call.args[2]}
+    assert listed == {f"{space.folder}/t/y=0"}
+
+
+def test_a_filter_on_row_texts_reaches_the_scan(spark, given_dir, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    rows = canonical_rows(ledger.entries(spark, given_dir)).where("book_year = 2024")
+    assert "EqualTo(book_year,2024)" in plan_of(rows) and plan_of(rows).startswith("*(2) Project")
+
+
+def test_chosen_partitions_are_pushed_into_unpartitioned_files(spark, given_dir):
+    rows, chosen = ledger.entries(spark, given_dir), [("2024", "03"), ("2023", None)]
+    found = rows_in(rows, ledger.MONTH_KEYS, chosen)
+    assert "PushedFilters: [In(book_year" in plan_of(found)
+    assert_rows(found, rows.where(in_partitions(ledger.MONTH_KEYS, chosen)))
+
+
+def test_partitions_are_verified_however_many_there_are(spark, monkeypatch, nothing_is_small):
+    monkeypatch.setattr(frames, "MAX_METADATA_ROWS", 3)
+    source = spark.range(10).selectExpr("nullif(id, 0) AS y", "id")
+    verdicts = verify_partitions(source, source.where("id != 5"), ["y"])
+    assert_rows(verdicts.select("y", "rows_match"), ((y or None, y != 5) for y in range(10)))
 
 
 @pytest.mark.parametrize(

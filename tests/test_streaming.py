@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,6 +22,7 @@ from tableferry.streaming.runs import stream_parquet
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    assert_table,
     files_in,
     frame,
     local,
@@ -68,7 +70,7 @@ def test_each_line_is_migrated_or_set_aside_exactly_once(spark, space, awkward_d
         )
 
     for delivery, inbox in enumerate(deliveries(awkward_dir, "raw_lines", tmp_path)):
-        target = run_roughly(start, f"{space.destination}/page_hits_snappy", delivery)
+        target = run_roughly(start, f"{space.destination}/page_hits_snappy", delivery, renames=1)
         assert target.rows().count() > 0
     assert_matches_sql(target.rows(), awkward_dir, streams_sql.GOOD_PAGE_HITS)
     lines = warehouse.table_lines(table)
@@ -94,7 +96,7 @@ def test_streamed_changes_give_the_table_that_one_merge_gives(spark, space, awkw
     def start():
         changes = stream_parquet(spark, inbox, CHANGE_SCHEMA)
         options = {"own_folders": [target.folder]}
-        return stream_apply_changes(changes, target.table, ENTRY_KEY, folder, **options), None
+        return stream_apply_changes(changes, target.table, ENTRY_KEY, folder, **options)
 
     for delivery, inbox in enumerate(deliveries(awkward_dir, "ledger_changes", tmp_path)):
         run_roughly(start, folder, delivery)
@@ -108,8 +110,8 @@ def test_a_late_update_does_not_revive_a_deleted_row(spark, space, tmp_path, key
     target = parquet_table(space, frame(spark, "id int, y int", (1, 1), (2, 1)), keys)
     (inbox := tmp_path / "inbox").mkdir()
     changes = stream_parquet(spark, str(inbox), columns)
-    options = {"own_folders": [target.folder], "interval": "100 milliseconds"}
-    query = stream_apply_changes(changes, target.table, "id", f"{tmp_path}/applied", **options)
+    options = {"own_folders": [target.folder], "interval": "0.1 seconds", "batches_per_fold": 1}
+    query, _ = stream_apply_changes(changes, target.table, "id", f"{tmp_path}/applied", **options)
     try:
         for change in [(9, "delete", 1, None), (8, "update", 1, 2)]:
             frame(spark, columns, change).write.parquet(str(inbox), "append")
@@ -126,10 +128,50 @@ def test_a_stream_clears_away_the_files_that_it_wrote_and_replaced(spark, space,
     for number in (1, 2, 3):
         frame(spark, columns, (number, "update", 1, number)).write.parquet(inbox, "append")
     changes = stream_parquet(spark, inbox, columns, bytes_per_batch=1)
-    stream_apply_changes(changes, target.table, "id", f"{tmp_path}/applied").awaitTermination()
-    assert_rows(target.rows().select("id", "v"), [(1, 3)])
-    after = files_in(target.folder.path)
-    assert before.items() < after.items() and len(after) == len(before) + 1
+    stream_apply_changes(changes, target.table, "id", f"{tmp_path}/applied", batches_per_fold=1)
+    assert_table(spark, target.table, [(3, 1)])
+    after = files_in(space.folder)
+    assert {*before.values()} < {*after.values()} and len(after) == len(before) + 1
+    assert not files_in(f"{tmp_path}/applied/deltas")
+
+
+def test_small_batches_rewrite_nothing_until_they_are_folded_in(spark, space, tmp_path):
+    columns = "change_id bigint, change_kind string, id int, y int"
+    target = parquet_table(space, frame(spark, "id int, y int", (1, 1), (2, 1)), ["y"])
+    before = files_in(target.folder.path)
+    (inbox := tmp_path / "inbox").mkdir()
+    changes = stream_parquet(spark, str(inbox), columns)
+    folder = str(tmp_path / "log")
+    query, log = stream_apply_changes(changes, target.table, "id", folder, interval="0.1 seconds")
+    try:
+        for change in [(9, "update", 1, 3), (8, "delete", 1, None)]:
+            frame(spark, columns, change).write.parquet(str(inbox), "append")
+            query.processAllAvailable()
+            assert_rows(log.rows(), [(1, 3), (2, 1)])
+    finally:
+        query.stop()
+    assert files_in(target.folder.path) == before
+    log.fold()
+    assert_table(spark, target.table, [(1, 3), (2, 1)])
+    assert_rows(log.last_applied(), [(1, 9)])
+
+
+@pytest.mark.parametrize("migrates", [True, False], ids=["migration", "checksums"])
+def test_lines_wait_until_their_file_is_listed(spark, space, awkward_dir, tmp_path, migrates):
+    whole = read_warehouse(spark, awkward_dir)
+    listings = [replace(whole, list_files=lambda: whole.files.where("file_id % 2 = 0"))] * 2
+    place = (whole.table("web.page_hits"), space.destination)
+    for warehouse, inbox in zip([*listings, whole], deliveries(awkward_dir, "raw_lines", tmp_path)):
+        lines = stream_parquet(spark, inbox, SCHEMAS["raw_lines"])
+        if migrates:
+            query, result = stream_migrate_files(lines, warehouse, *place, database=space.database)
+        else:
+            query, result = stream_raw_checksums(lines, warehouse, space.destination)
+        query.awaitTermination()
+    if migrates:
+        assert_matches_sql(result.rows(), awkward_dir, streams_sql.GOOD_PAGE_HITS)
+    else:
+        assert_matches_sql(result.latest(), awkward_dir, streams_sql.DAILY_RAW_CHECKSUMS)
 
 
 @pytest.mark.parametrize("renames", [0, 1], ids=["before the log", "before the open list"])

@@ -9,12 +9,20 @@ from decimal import Decimal
 import pytest
 
 from tableferry.errors import NoInputError
+from tableferry.functions import fields
 from tableferry.functions.sql import literal
 from tableferry.sinks.publish import define_text_table
-from tableferry.sources.catalog import TextFormat, describe_table
-from tableferry.sources.lzo_pieces import PIECE_BYTES_SETTING
+from tableferry.sources.catalog import TextFormat, describe_table, parse_type
 from tableferry.sources.tables import preview_table, read_table, scan_table, table_partitions
-from tests.support import assert_rows, definition, local, text_table, write_files
+from tests.support import (
+    assert_rows,
+    definition,
+    frame,
+    local,
+    parquet_table,
+    text_table,
+    write_files,
+)
 
 MONTHS = {
     "y=2024/m=01/a.lzo": "1\n2",
@@ -77,7 +85,7 @@ def test_nested_values_follow_the_declared_separators(spark, space):
 
 @pytest.mark.parametrize("keys", [[], ["y"]])
 def test_a_table_without_files_has_no_rows(spark, space, keys):
-    rows = read_table(spark, define_text_table(spark, definition(space, "id int, y int", keys)))
+    rows = read_table(spark, text_table(space, "id int, y int", {}, keys=keys))
     assert (rows.dtypes, rows.count()) == ([("id", "int"), ("y", "int")], 0)
 
 
@@ -104,13 +112,26 @@ def test_a_partition_is_read_where_the_catalog_says_it_lies(spark, months, tmp_p
     assert_rows(read_table(spark, months), expected)
 
 
-def test_pieces_of_a_large_file_stay_in_its_partition(spark, months, setting):
-    numbers = range(100, 3000)
-    large = {"y=02023/m=a%2Fb%3Dc/large.lzo": "\n".join(map(str, numbers))}
-    write_files(local(months.location), large)
-    setting(PIECE_BYTES_SETTING, 2000)
-    assert_rows(read_table(spark, months), MONTH_ROWS + [(n, 2023, "a/b=c") for n in numbers])
-    assert_rows(read_table(spark, months, "y = 2024"), MONTH_ROWS[:3])
+@pytest.mark.parametrize("is_text", [True, False])
+@pytest.mark.parametrize(("keys", "lost"), [([], ""), (["y"], ""), (["y"], "y=1")])
+def test_a_missing_folder_is_an_error(spark, space, tmp_path, is_text, keys, lost):
+    if is_text:
+        table = text_table(space, "id int, y int", {"y=1/a.lzo": "1", "y=2/a.lzo": "2"}, keys=keys)
+    else:
+        table = parquet_table(space, frame(spark, "id int, y int", (1, 1), (2, 2)), keys).table
+    (local(table.location) / lost).rename(tmp_path / "elsewhere")
+    with pytest.raises(NoInputError, match="does not exist"):
+        scan_table(spark, table.database, table.name)
+
+
+def test_a_time_that_the_zone_skips_is_never_shifted(spark):
+    texts = frame(spark, "field string", ["2024-03-10 02:30:00"], ["2024-03-10 03:30:00"])
+    parsed = texts.selectExpr(f"string({fields.parse('field', parse_type('timestamp'))})")
+    assert_rows(parsed, [[None], ["2024-03-10 03:30:00"]])
+
+
+def test_the_caller_may_leave_text_to_its_own_reader(spark, months):
+    assert describe_table(spark, months.database, months.name, own_reader=True).text_format is None
 
 
 def test_a_preview_has_at_most_the_rows_asked_for(spark, months):

@@ -9,6 +9,7 @@ from tableferry import storage
 from tableferry.errors import MismatchError, RefusedError
 from tableferry.plans import incremental
 from tableferry.plans.compact import compact_table
+from tableferry.plans.footprint import audit_parquet_files
 from tableferry.plans.incremental import GrowingTarget, Load
 from tableferry.plans.manifest import store_manifest, verify_manifest
 from tableferry.plans.merge import merge_changes
@@ -16,10 +17,13 @@ from tableferry.plans.repair import repair_partitions
 from tableferry.plans.resume import ResumableMigration, migrate_resumably
 from tableferry.sinks import revisions
 from tableferry.sinks.parquet import write_parquet
-from tableferry.sources.lzo_pieces import PIECE_BYTES_SETTING
+from tableferry.sinks.publish import publish, unpublish
 from tests.support import (
     assert_rows,
+    assert_table,
     definition,
+    duckdb_result,
+    dying,
     files_in,
     frame,
     local,
@@ -51,16 +55,21 @@ def place(spark, space, months):
     return spark, space.destination, space.database, months.table.name
 
 
-def test_a_restart_keeps_verified_partitions_and_redoes_the_rest(spark, place):
+@pytest.mark.parametrize("damage", [None, b"", b"made-up damage"])
+def test_a_restart_keeps_verified_partitions_and_leaves_no_draft(spark, place, damage):
     first = ResumableMigration(*place)
     first.copy("m = '01'")
     verified = files_in(storage.join(first.table.location, "m=01"))
-    first.write(first.pending("m IS NULL"))
+    (drafted,) = files_in(first.write(first.pending("m IS NULL")).folder.path)
+    if damage is not None:
+        drafted.write_bytes(damage)
 
     report = migrate_resumably(*place, partitions_per_step=1).drop("checksum")
     assert_rows(report, [("01", 1, 3), ("a/b=c", 2, 1), (None, 2, 1)])
     assert_rows(spark.table(first.table.sql_name), ROWS)
     assert verified and files_in(storage.join(first.table.location, "m=01")) == verified
+    assert not files_in(storage.join(first.table.location, "_steps/_drafts"))
+    assert bool(files_in(first.table.location, drafted.name)) == (damage is None)
 
 
 @pytest.mark.parametrize("moves", [0, 1, 2])
@@ -130,8 +139,7 @@ def test_each_file_is_loaded_once_whenever_a_run_stops(spark, space, either_join
     assert_rows(reopen().quarantine().select("file", "line_text"), [("b", "bad")])
 
 
-def test_a_folder_is_loaded_without_opening_its_old_files(spark, space, setting):
-    setting(PIECE_BYTES_SETTING, 1000)
+def test_a_folder_is_loaded_without_opening_its_old_files(spark, space):
     files = {"it's 5%+.lzo": "1", "large.lzo": "2\n" * 2000, "none.lzo": "", "old/a.lzo": "9"}
     table = text_table(space, "id int", files)
     target = GrowingTarget(spark, table, space.destination)
@@ -150,8 +158,8 @@ def test_merging_twice_is_merging_once(spark, space, either_join, keys):
     changes = frame(spark, CHANGE_COLUMNS, *CHANGES * 2)
     for _ in range(2):
         revision = merge_changes(changes, target.table, "id", own_folders=[target.folder])
-        assert not revision.left_behind
-        assert_rows(target.rows(), MERGED_ROWS)
+        assert not revision.retired
+        assert_table(spark, target.table, MERGED_ROWS)
 
 
 def test_a_merge_into_many_partitions_leaves_few_files_in_each(spark, months, either_join):
@@ -159,7 +167,7 @@ def test_a_merge_into_many_partitions_leaves_few_files_in_each(spark, months, ei
         "id AS change_id", "'insert' AS change_kind", "int(id)", "'' AS text", "string(id % 12) m"
     )
     revision = merge_changes(inserts, months.table, "id")
-    assert len(files_in(revision.folder.path)) == 12
+    assert sum(len(files_in(folder.path)) for folder in revision.installed) == 12
     assert_rows(months.rows(), ROWS + [(n, "", str(n % 12)) for n in range(10, 250)])
 
 
@@ -167,20 +175,51 @@ def test_a_merge_deletes_no_file_of_an_earlier_run(spark, months):
     before = files_in(months.folder.path)
     revision = merge_changes(frame(spark, CHANGE_COLUMNS, *CHANGES), months.table, "id")
     assert set(revision.partitions) == {("01",), ("02",), (None,)}
-    assert len(revision.left_behind) == 2
-    assert before.items() <= files_in(months.folder.path).items()
-    assert_rows(months.rows(), MERGED_ROWS)
+    assert len(revision.retired) == 2
+    places = (months.folder.path, *revision.retired)
+    assert {*before.values()} <= {file for place in places for file in files_in(place).values()}
+    assert_table(spark, months.table, MERGED_ROWS)
 
 
-@pytest.mark.parametrize("step", ["write_verified", "_repoint"])
-def test_a_failed_merge_leaves_the_table_as_it_was(spark, months, step):
-    changes = frame(spark, CHANGE_COLUMNS, *CHANGES)
-    with stopping(revisions, step, after=2 if step == "_repoint" else 0):
+@pytest.mark.parametrize(
+    "stop", [(revisions, "write_verified"), (storage, "move", 3), (revisions, "add_partitions")]
+)
+def test_a_failed_merge_leaves_the_table_as_it_was(spark, months, stop):
+    changes, before = frame(spark, CHANGE_COLUMNS, *CHANGES), files_in(months.folder.path)
+    with stopping(*stop):
         merge_changes(changes, months.table, "id", own_folders=[months.folder])
-    assert_rows(months.rows(), ROWS)
+    assert_table(spark, months.table, ROWS)
+    assert files_in(months.folder.path) == before
+
+
+@pytest.mark.parametrize(("keys", "renames"), [([], 1), *((["m"], n) for n in range(4))])
+def test_a_merge_that_dies_among_its_renames_is_simply_run_again(spark, space, keys, renames):
+    table = parquet_table(space, frame(spark, COLUMNS, *ROWS), keys).table
+    changes = frame(spark, CHANGE_COLUMNS, *CHANGES)
+    with dying(after=renames):
+        merge_changes(changes, table, "id")
+    merge_changes(changes, table, "id")
+    assert_table(spark, table, MERGED_ROWS)
+
 
+def test_a_new_catalog_finds_the_table_of_a_merge_that_died_whole(spark, months):
+    with dying(after=2):
+        merge_changes(frame(spark, CHANGE_COLUMNS, *CHANGES), months.table, "id")
+    unpublish(spark, months.table)
+    assert_table(spark, publish(spark, months.table), MERGED_ROWS)
 
-def test_a_repair_rewrites_only_what_differs(spark, space):
+
+def test_an_overwrite_leaves_no_earlier_partition(spark, space):
+    columns, rows = "id int, y int, m string", [(3, 1, "50%"), (4, None, "a/b=c")]
+    target = parquet_table(space, frame(spark, columns, (1, 1, "01"), (2, 2, "02")), ["y", "m"])
+    target.overwrite(frame(spark, columns, *rows))
+    assert_table(spark, target.table, rows)
+    assert not (local(target.folder.path) / "y=2").exists()
+    assert len(files_in(space.folder)) == 2
+
+
+@pytest.mark.parametrize("is_own", [True, False])
+def test_a_repair_rewrites_only_what_differs(spark, space, is_own):
     columns = "a string, b string, m string"
     source = [("x", None, "moved"), ("x", "y", "same"), ("x", "y", None)]
     damaged = [(None, "x", "moved"), ("x", "y", "same"), ("x", "y", "foreign")]
@@ -188,10 +227,10 @@ def test_a_repair_rewrites_only_what_differs(spark, space):
     kept = files_in(f"{target.folder.path}/m=same")
 
     rows = frame(spark, columns, *source)
-    report, _ = repair_partitions(rows, target.table, own_folders=[target.folder])
+    report, _ = repair_partitions(rows, target.table, own_folders=[target.folder] * is_own)
     actions = {"moved": "rewritten", "same": "kept", None: "added", "foreign": "dropped"}
     assert_rows(report.select("m", "action"), actions.items())
-    assert_rows(target.rows(), source)
+    assert_table(spark, target.table, source)
     assert kept and files_in(f"{target.folder.path}/m=same") == kept
     assert not (local(target.folder.path) / "m=foreign").exists()
     assert not repair_partitions(rows, target.table)[1].partitions
@@ -204,10 +243,10 @@ def test_compaction_gives_the_fewest_files(spark, space, either_join, keys, size
     write_parquet(rows, target.folder, keys, max_rows_per_file=7)
     spark.catalog.refreshTable(target.table.sql_name)
 
-    compact_table(spark, target.table, 40, own_folders=[target.folder])
+    compact_table(spark, target.table, 40)
     held = (pq.read_metadata(file).num_rows for file in files_in(target.folder.path))
     assert sorted(held) == sizes
-    assert_rows(target.rows(), rows)
+    assert_table(spark, target.table, rows.collect())
     assert not compact_table(spark, target.table, 40)[1].partitions
 
 
@@ -235,3 +274,22 @@ def test_a_manifest_is_replaced_whole_or_not_at_all(spark, tmp_path):
         store_manifest(old, ["m"], str(tmp_path))
     differing = verify_manifest(old, str(tmp_path)).where("NOT matches").select("depth", "m")
     assert_rows(differing, [(0, None), (1, None)])
+    stored = spark.read.parquet(str(tmp_path)).select("m", "row_count")
+    assert_rows(stored, [(None, 4), ("01", 3), ("a/b=c", 1)])
+
+
+def test_a_folder_with_other_files_takes_no_manifest(spark, months):
+    with pytest.raises(RefusedError):
+        store_manifest(months.rows(), ["m"], months.folder.path)
+
+
+def test_an_empty_part_file_among_others_is_audited(spark, space, setting):
+    target = parquet_table(space, spark.range(0, 9, 1, 3).where("id > 4"))
+    assert 0 in (pq.read_metadata(file).num_rows for file in files_in(target.folder.path))
+    setting("spark.sql.files.minPartitionNum", 1)
+    audit = audit_parquet_files(spark, target.table)
+    assert_rows(audit.select("codec", "file_count", "value_count"), [("SNAPPY", 2, 4)])
+    sizes = "sum(total_uncompressed_size), sum(total_compressed_size)"
+    footers = f"parquet_metadata('{local(target.folder.path)}/*.parquet')"
+    _, expected = duckdb_result(space.folder, f"SELECT {sizes} FROM {footers}")
+    assert_rows(audit.select("plain_bytes", "stored_bytes"), expected)
