@@ -4,25 +4,30 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
-from itertools import islice, product
+from itertools import chain, compress, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tableferry.llm.arrays import pack, small_batches, unpack
+from tableferry.llm.arrays import offsets_of, pack, small_batches, unpack
 
-_BATCH_BYTES = 1 << 21
-_CACHED_WORDS = 400_000
-_WORDS_PER_CALL = 4096
+_BATCH_BYTES = 1 << 22
+_CACHED_WORDS = 1_000_000
+_WORDS_PER_CALL = 128
+_LONGEST_CACHED = 64
+# A space, then ASCII letters and the UTF-8 of the Latin-1, Greek and Cyrillic ones.
+_PLAIN_WORD = r"^ (?:[A-Za-z]|\xC3[^\x97\xB7]|\xCE[\xA3-\xBF]|\xCF[\x80-\x8E]|[\xD0\xD1].)+$"
+# The characters with which vocabularies spell the space before a word.
+_SPACE_MARKS = ("\u0120", "\u2581")
 # Punctuation before which a run of ASCII letters is cut off.
 _MARKS = "!#$%&*,.:;?"
 # Fragments whose combinations show whether a tokenizer reads across the places of those cuts.
-_PROBES = ("the", "It", "e.g", "'s", "7", "é", "́", " ", " ", "  ", "\n", *_MARKS)
+_PROBES = ("the", "It", "e.g", "'s", "7", "é", "\u0301", "\u00a0", " ", "  ", "\n", *_MARKS)
 
 
 def _flags(*classes: str) -> bytes:
@@ -83,7 +88,15 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id, self._id_type = vocabulary.end_id, vocabulary.id_type
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch(dict.fromkeys(["word", "ids"], pa.array([], pa.binary())))
+
+        # A vocabulary marks either the last token of a word or the first.
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        ids = self._tokenizer.get_vocab()
+        marked = (t.endswith(suffix) if suffix else t.startswith(_SPACE_MARKS) for t in ids)
+        self._marked = np.zeros(max(ids.values()) + 1, bool)
+        self._marked[list(compress(ids.values(), marked))] = True
+        self._marks_ends = bool(suffix)
 
     def encode(self, texts: pa.Array, by_words: bool) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = unpack(texts)
@@ -91,28 +104,53 @@ class _Encoder:
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         words = pack(data, bounds).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        id_bytes, word_offsets = unpack(self._look_up(distinct).take(words.indices))
+        id_bytes, word_offsets = unpack(self._look_up(words.dictionary).take(words.indices))
         offsets = word_offsets[np.searchsorted(bounds, offsets)] // self._id_type.itemsize
         ids = np.insert(id_bytes.view(self._id_type), offsets[1:], self._end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        known, code = self._known, self._id_type.char
-        new = [word for word in words if word not in known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            texts = [word.decode(errors="replace") for word in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            known.update(zip(some, [array(code, each.ids).tobytes() for each in encodings]))
-        ids = pa.array([known[word] for word in words], pa.large_binary())
-
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. Only those that are new reach the tokenizer."""
+        places = pc.index_in(self._known["word"], words)
+        known = self._known.filter(places.is_valid())
+        new = words.take(np.delete(np.arange(len(words)), places.drop_null().to_numpy()))
+        is_plain = pc.match_substring_regex(new, _PLAIN_WORD)
+        learnt = pa.concat_batches(
+            [
+                known[:0],
+                *map(self._encode_joined, _calls(new.filter(is_plain))),
+                *map(self._encode_each, _calls(new.filter(pc.invert(is_plain)))),
+            ]
+        )
         # Long strings seldom come again, and common words are among the first to be seen.
-        for word in [word for word in new if len(word) > 64]:
-            del known[word]
-        if len(known) > _CACHED_WORDS:
-            self._known = dict(islice(known.items(), _CACHED_WORDS // 2))
-        return ids
+        short = learnt.filter(pc.less_equal(pc.binary_length(learnt["word"]), _LONGEST_CACHED))
+        room = _CACHED_WORDS if len(self._known) < _CACHED_WORDS else _CACHED_WORDS // 2
+        self._known = pa.concat_batches([self._known[:room], short])
+        found = pa.concat_batches([known, learnt])
+        return found["ids"].take(pc.index_in(words, found["word"]))
+
+    def _encode_each(self, words: pa.Array) -> pa.RecordBatch:
+        ids = self._ids_of(words.to_pylist())
+        flat, offsets = np.fromiter(chain(*ids), self._id_type), offsets_of(list(map(len, ids)))
+        return pa.record_batch({"word": words, "ids": pack(flat, offsets)})
+
+    def _encode_joined(self, words: pa.Array) -> pa.RecordBatch:
+        """Encode plain words as one text, which is twice as fast, and part the ids at the marks."""
+        ids = np.array(*self._ids_of([unpack(words)[0].tobytes()]), self._id_type)
+        marks = np.flatnonzero(self._marked[ids])
+        if len(marks) != len(words):
+            return self._encode_each(words)
+        offsets = np.append(0, marks + 1) if self._marks_ends else np.append(marks, len(ids))
+        return pa.record_batch({"word": words, "ids": pack(ids, offsets)})
+
+    def _ids_of(self, texts: list[bytes]) -> list[list[int]]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+
+def _calls(words: pa.Array) -> list[pa.Array]:
+    return [words.slice(first, _WORDS_PER_CALL) for first in range(0, len(words), _WORDS_PER_CALL)]
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
