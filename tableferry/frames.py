@@ -24,6 +24,14 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``url`` of each file that Spark has listed for a scan, also of those without bytes."""
+    spark = scan.sparkSession
+    urls = storage.jvm_sequence(spark, scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(urls, strings).toDF(), spark).toDF("url")
+
+
 def collect_metadata(metadata: DataFrame, what: str) -> list[Row]:
     """Fetch a list of columns or partitions, failing if it is longer than any catalog's."""
     rows = metadata.take(MAX_METADATA_ROWS + 1)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry import storage
-from tableferry.frames import local_frame
+from tableferry.frames import input_files
 from tableferry.functions.equality import wrapping_sum
 from tableferry.functions.fields import delimiter_pattern
 from tableferry.functions.paths import path_below
@@ -28,9 +28,9 @@ def list_lzo_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The names come from Spark's file index, because a scan gives no row for a file of zero bytes.
     """
-    urls = _all_lzo_files(spark).text(storage.escape_glob(folder)).inputFiles()
+    urls = input_files(_all_lzo_files(spark).text(storage.escape_glob(folder)))
     file_name = path_below("url", storage.qualify(spark, folder))
-    return local_frame(spark, zip(urls), "url string").selectExpr(f"{file_name} AS file_name")
+    return urls.selectExpr(f"{file_name} AS file_name")
 
 
 def audit_lzo_files(listing: DataFrame, folder: str, delimiter: str = ",") -> DataFrame:

@@ -10,14 +10,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry import storage
 from tableferry.errors import DamagedInputError, NoInputError
+from tableferry.frames import input_files
 from tableferry.functions import paths
 from tableferry.functions.sql import literal, quote_all
 from tableferry.sources.codec import lzo_reader
-from tableferry.storage import Listing
 
 log = logging.getLogger(__name__)
 
@@ -25,11 +26,8 @@ DATA_FILE_PATTERN = "[!_.]*.lzo"
 # A longer file is read like any other, by one task, but draws a warning.
 OVERSIZED_BYTES = 2**30
 
-# Asking for this many lengths one by one is quicker than starting a job.
-_FEW_FILES = 500
-
 _FILE_NAME = paths.unescape("_metadata.file_name")
-_SEEN_BY_SPARK = "{[!_.]*,_*=*}"
+_HAS_DATA_NAME = r"url RLIKE r'/(?![_.])[^/]*\.lzo\z'"
 _COLUMNS = {
     "text": "line_text string",
     "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
@@ -59,16 +57,9 @@ class LzoFolder:
     partition_keys: Sequence[str] = ()
     only: Sequence[str] | None = None
 
-    @cached_property
+    @property
     def volume(self) -> Volume:
-        listed = sum(map(len, listings := self._list(DATA_FILE_PATTERN)))
-        if listed > _FEW_FILES:
-            sizes = self._sizes.selectExpr("count(*)", "sum(length)", "max(length)")
-            with_bytes, total_bytes, largest_bytes = sizes.first()
-            if with_bytes == listed:
-                return Volume(listed, 0, total_bytes, largest_bytes)
-        lengths = [length for listing in listings for length in listing.file_lengths.values()]
-        return Volume(len(lengths), lengths.count(0), sum(lengths), max(lengths, default=0))
+        return self._survey[0]
 
     def require_data(self) -> None:
         """Raise if there is no data file, or one of zero bytes, which Spark would pass over."""
@@ -81,8 +72,8 @@ class LzoFolder:
     def files(self) -> DataFrame:
         """The ``file_name``, ``length`` and ``modified_at`` of each data file. None is opened."""
         self.require_data()
-        name = f"{_FILE_NAME} AS file_name"
-        return self._sizes.selectExpr(name, "length", "modificationTime AS modified_at")
+        columns = (f"{_FILE_NAME} AS file_name", "length", "modificationTime AS modified_at")
+        return self._load("binaryFile").selectExpr(*columns)
 
     def lines(self, where: str = "true") -> DataFrame:
         """One row per line: ``file_name``, ``line_text`` and the partition values as text.
@@ -114,28 +105,44 @@ class LzoFolder:
     def _path_below(self) -> str:
         return paths.path_below("_metadata.file_path", self._root)
 
-    def _list(self, *pattern: str) -> list[Listing]:
+    @property
+    def _folders(self) -> list[str]:
         if self.only is None:
-            return [Listing(self.spark, self.path, *self._levels, *pattern)]
-        return [Listing(self.spark, folder, *pattern) for folder in self.only]
+            return [storage.join(storage.escape_glob(self.path), *self._levels)]
+        return [storage.escape_glob(folder) for folder in self.only]
 
     @cached_property
-    def _sizes(self) -> DataFrame:
-        """The ``path`` and ``length`` of the data files that have bytes. No file is opened."""
-        return self._load("binaryFile")
-
-    @cached_property
-    def _has_subfolders(self) -> bool:
-        return any(self._list(_SEEN_BY_SPARK, "*"))
+    def _survey(self) -> tuple[Volume, bool]:
+        """The volume, and whether there are stray subfolders, from Spark's parallel listing."""
+        try:
+            scan = self.spark.read.load(self._folders, "binaryFile", recursiveFileLookup=True)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return Volume(0, 0, 0, 0), False
+        # Every file is listed once without a length, and those that have bytes once more with it.
+        sized = scan.selectExpr("_metadata.file_path AS url", "length")
+        in_place = paths.lies_at_depth("url", self._root, len(self.partition_keys))
+        files, with_bytes, total, largest, strays = (
+            sized.unionByName(input_files(scan), allowMissingColumns=True)
+            .selectExpr("*", f"{in_place} AS in_place", f"in_place AND {_HAS_DATA_NAME} AS data")
+            .selectExpr(
+                "count_if(data AND length IS NULL)",
+                "count_if(data AND length > 0)",
+                "sum(length) FILTER (WHERE data)",
+                "max(length) FILTER (WHERE data)",
+                "count_if(NOT in_place)",
+            )
+            .first()
+        )
+        return Volume(files, files - with_bytes, total or 0, largest or 0), strays > 0
 
     def _load(self, file_format: str) -> DataFrame:
         """The data files in one of Spark's formats, with the partition values as text."""
         reader = lzo_reader(self.spark).option("pathGlobFilter", DATA_FILE_PATTERN)
-        folders = [storage.join(storage.escape_glob(self.path), *self._levels)]
-        if self.only is not None:
-            folders = [storage.escape_glob(folder) for folder in self.only]
+        folders, (_, has_subfolders) = self._folders, self._survey
         columns, keys = _COLUMNS[file_format], quote_all(self.partition_keys)
-        if not self._has_subfolders:
+        if not has_subfolders:
             schema = ", ".join([columns, *(f"{key} string" for key in keys)])
             return reader.load(folders, file_format, schema, basePath=self.path)
 

@@ -25,6 +25,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def jvm_sequence(spark: SparkSession, array):
+    """A Java array as a Scala sequence, which the JVM can work on without a call for each item."""
+    return getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
+
+
 def hadoop_setting(spark: SparkSession, name: str) -> str | None:
     """A value from the cluster's Hadoop configuration."""
     return spark._jsc.hadoopConfiguration().get(name)
@@ -73,6 +78,7 @@ class Listing:
 
     def __init__(self, spark: SparkSession, folder: str, *pattern: str):
         file_system, location = _locate(spark, join(escape_glob(folder), *pattern))
+        self._spark = spark
         self._matches = file_system.globStatus(location) or []
 
     def __len__(self) -> int:
@@ -81,13 +87,11 @@ class Listing:
     @cached_property
     def paths(self) -> list[str]:
         """The qualified paths of the files and folders."""
-        return [match.getPath().toString() for match in self._matches]
-
-    @cached_property
-    def file_lengths(self) -> dict[str, int]:
-        """The number of bytes in each file, by its qualified path."""
-        files = (match for match in self._matches if match.isFile())
-        return {file.getPath().toString(): file.getLen() for file in files}
+        if not self._matches:
+            return []
+        paths = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._matches)
+        # Joined, they all leave the JVM in one call.
+        return jvm_sequence(self._spark, paths).mkString("\0").split("\0")
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -39,14 +39,8 @@ def awkward_text(seed: int, parts: int) -> str:
     return "first" + "".join(Random(seed).choices(alphabet, [90] * 8 + [1], k=parts))
 
 
-@pytest.fixture(params=["few files", "many files"])
-def either_listing(request, monkeypatch):
-    if request.param == "many files":
-        monkeypatch.setattr(lzo, "_FEW_FILES", 0)
-
-
 @pytest.mark.parametrize("others", [DECOYS, DECOYS | SUBFOLDERS], ids=["files", "subfolders"])
-def test_only_visible_lzo_files_of_the_folder_are_read(spark, tmp_path, either_listing, others):
+def test_only_visible_lzo_files_of_the_folder_are_read(spark, tmp_path, others):
     data = {"a.lzo": "1\n2\n", "b [+%41].lzo": "2"}
     folder = LzoFolder(spark, write_files(tmp_path / "in [*] {box}", data | others))
     assert_rows(folder.lines(), [("a.lzo", "1"), ("a.lzo", "2"), ("b [+%41].lzo", "2")])
@@ -74,7 +68,7 @@ def test_a_folder_without_data_files_is_an_error(spark, tmp_path, files):
         scan_lzo_text(spark, folder)
 
 
-def test_a_file_of_zero_bytes_is_an_error(spark, tmp_path, either_listing):
+def test_a_file_of_zero_bytes_is_an_error(spark, tmp_path):
     with pytest.raises(DamagedInputError):
         scan_lzo_text(spark, write_files(tmp_path, {"a.lzo": "1", "b.lzo": b""}))
 

@@ -9,7 +9,7 @@ from random import Random
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Catalog, DataFrame, DataFrameReader
 
 from tableferry import frames, migrate_files, migrate_table
 from tableferry.errors import BadLinesError, UnsupportedTableError
@@ -24,10 +24,10 @@ from tableferry.plans.resume import ResumableMigration
 from tableferry.queries import ledger, migrations, warehouse, warehouse_sql
 from tableferry.sinks.parquet import gather_partitions
 from tableferry.sinks.target import NewTarget
+from tableferry.sources import tables
 from tableferry.sources.lzo import LzoFolder
 from tableferry.sources.partitions import in_partitions, rows_in
 from tableferry.sources.warehouse import read_warehouse
-from tableferry.storage import Listing
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -178,10 +178,16 @@ def test_a_bad_line_stops_the_write_and_is_still_counted(spark, space, monkeypat
 def test_a_step_lists_only_its_own_partitions(spark, space):
     text_table(space, "id int, y int", {f"y={y}/a.lzo": "1" for y in range(3)}, keys=["y"])
     migration = ResumableMigration(spark, space.destination, space.database, "t")
-    first = migration.pending()[:1]
-    with mock.patch.object(Listing, "__init__", autospec=True, side_effect=Listing.__init__) as spy:
-        migration.commit(migration.write(first))
-    listed = {call.args[2] for call in spy.call_args_list if "/_steps" not in call.args[2]}
+    # The first step reads the catalog's list of partitions, once for the whole run.
+    migration.copy("y = 2")
+    step, real = migration.pending()[:1], DataFrameReader.load
+    with (
+        mock.patch.object(DataFrameReader, "load", autospec=True, side_effect=real) as load,
+        mock.patch.object(Catalog, "recoverPartitions", side_effect=AssertionError),
+        mock.patch.object(tables, "partition_locations", side_effect=AssertionError),
+    ):
+        migration.commit(migration.write(step))
+    listed = {path for call in load.call_args_list for path in call.args[1]}
     assert listed == {f"{space.folder}/t/y=0"}
 
 
