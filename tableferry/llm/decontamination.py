@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -129,8 +130,9 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) ->
         seeds = scratch.store(_rare_grams(items, texts, criteria, scratch))
         # No alignment with a positive score spans more words than this.
         reach = (1 - MATCH // GAP) * (items.agg(F.max(F.size("item_words"))).first()[0] or 1)
-        emit = partial(_emit_passages, _screen(seeds, "gram"), seed_words, reach)
-        passages = scratch.store(texts.mapInArrow(emit, _PASSAGES))
+        with _screen(seeds, "gram") as screen:
+            emit = partial(_emit_passages, screen, seed_words, reach)
+            passages = scratch.store(texts.mapInArrow(emit, _PASSAGES))
 
         place = [*KEY, "first"]
         pairs = passages.select(*place, F.explode("grams").alias("gram")).join(seeds, "gram")
@@ -153,10 +155,9 @@ def _rare_grams(
 ) -> DataFrame:
     """Each ``item`` with the hash of every ``gram`` of it that is a seed."""
     words = items.select("item", F.posexplode("item_words").alias("position", "word"))
-    count = partial(_count_words, _screen(words, "word"))
-    counts = scratch.store(
-        texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    )
+    with _screen(words, "word") as screen:
+        seen = texts.mapInArrow(partial(_count_words, screen), "word long, n long")
+        counts = scratch.store(seen.groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 1
 
     grams = items.select("item", F.posexplode("grams").alias("position", "gram"))
@@ -173,7 +174,8 @@ def _rare_grams(
     )
 
 
-def _screen(rows: DataFrame, column: str) -> Broadcast:
+@contextmanager
+def _screen(rows: DataFrame, column: str) -> Iterator[Broadcast]:
     """A bitmap that lets through all hashes in ``column``, and few others."""
     slot = F.shiftrightunsigned(column, 64 - _SCREEN_BITS).alias("slot")
     cells = (
@@ -184,7 +186,11 @@ def _screen(rows: DataFrame, column: str) -> Broadcast:
     )
     bitmap = np.zeros(2**_SCREEN_BITS // 64, np.int64)
     bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return rows.sparkSession.sparkContext.broadcast(bitmap)
+    screen = rows.sparkSession.sparkContext.broadcast(bitmap)
+    try:
+        yield screen
+    finally:
+        screen.destroy()
 
 
 def _passes(screen: Broadcast, hashes: np.ndarray) -> np.ndarray:

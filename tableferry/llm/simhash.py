@@ -68,9 +68,8 @@ def drop_near_duplicates(
     """
     _, firsts = _groups(docs, shingle_words, max_distance, tree_size)
     key = unique_name("key")
-    rows = docs.withColumn(key, F.struct(*corpus.key_columns()))
-    kept = rows.join(firsts.select(F.struct(*KEY).alias(key)), key, "semi")
-    return kept.dropDuplicates([key]).drop(key)
+    rows = docs.withColumn(key, F.struct(*corpus.key_columns())).dropDuplicates([key])
+    return rows.join(firsts.select(F.struct(*KEY).alias(key)), key, "semi").drop(key)
 
 
 def link_fingerprints(
@@ -96,7 +95,10 @@ def link_fingerprints(
     shard = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tree_size))
     trees = scratch.store(
         entries.join(sizes, bucket)
-        .groupBy(*bucket, shard.alias("shard"))
+        .withColumn("shard", shard)
+        # Otherwise Spark would keep the join's partitions, with all shards of a bucket in one.
+        .repartition(*bucket, "shard")
+        .groupBy(*bucket, "shard")
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
         .mapInArrow(_grow_trees, _TREES)
     )
