@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry import storage
-from tableferry.errors import NoInputError
 from tableferry.frames import local_frame
 from tableferry.sinks.parquet import write_parquet
 from tableferry.storage import Listing, OwnFolder
@@ -71,7 +70,7 @@ class Batches:
 class Snapshots(Batches):
     """Batches of which each one replaces the one before."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         super().__init__(spark, folder)
         self._schema = schema
         self._written: list[OwnFolder] = []
@@ -80,8 +79,6 @@ class Snapshots(Batches):
         """The last snapshot, or the last ``before`` a number. If there is none, no rows."""
         numbers = [number for number in self.numbers() if number < before]
         paths = [storage.escape_glob(self.path(number)) for number in numbers[-1:]]
-        if not paths and self._schema is None:
-            raise NoInputError(f"nothing has been stored in {self.folder}")
         if not paths:
             return local_frame(self.spark, [], self._schema)
         return self.spark.read.load(paths, "parquet", self._schema)

@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tableferry import storage
+from tableferry.errors import RefusedError
 from tableferry.storage import Listing, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,10 @@ class Swap:
     def __init__(self, spark: SparkSession, folder: str, own_folders: Sequence[OwnFolder] = ()):
         self.spark = spark
         self.folder = storage.qualify(spark, folder)
+        if Listing(spark, folder, f"{_WORK}_*", _JOURNAL):
+            raise RefusedError(f"an exchange of files in {folder} has to be finished first")
+        for abandoned_draft in Listing(spark, folder, f"{_WORK}_*").paths:
+            set_aside(spark, abandoned_draft, folder)
         self._own_folders = own_folders
         self._work = OwnFolder(spark, storage.join(self.folder, storage.unique_name(_WORK)))
         self._renames: list[tuple[str, str]] = []

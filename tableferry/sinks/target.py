@@ -6,10 +6,11 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableferry import storage
 from tableferry.errors import RefusedError
-from tableferry.functions.sql import quote_all
+from tableferry.functions.sql import quote, quote_all
 from tableferry.sinks.parquet import gather_partitions, write_parquet
 from tableferry.sinks.publish import create_table, define_text_table, recover_partitions, unpublish
 from tableferry.sinks.revisions import Revision, overwrite_table, settle
@@ -57,7 +58,12 @@ class NewTarget:
         return self.rows()
 
     def overwrite(self, rows: DataFrame) -> Revision:
-        """Replace all that the published table holds, in its folder and in the catalog."""
+        """Replace all that the published table holds, in its folder and in the catalog.
+
+        As with ``write_table``, an empty string in a key reads back as null.
+        """
+        texts = (key for key in self.table.partition_keys if (key, "string") in rows.dtypes)
+        rows = rows.withColumns({key: F.expr(f"nullif({quote(key)}, '')") for key in texts})
         return overwrite_table(rows, self.table, own_folders=[self.folder])
 
     def rows(self) -> DataFrame:

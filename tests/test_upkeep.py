@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,6 +21,7 @@ from tableferry.sinks import revisions
 from tableferry.sinks.parquet import write_parquet
 from tableferry.sinks.publish import publish, unpublish
 from tests.support import (
+    Stop,
     assert_rows,
     assert_table,
     definition,
@@ -202,6 +205,15 @@ def test_a_merge_that_dies_among_its_renames_is_simply_run_again(spark, space, k
     assert_table(spark, table, MERGED_ROWS)
 
 
+def test_the_draft_of_a_merge_that_died_early_leaves_the_table(spark, months):
+    changes = frame(spark, CHANGE_COLUMNS, *CHANGES)
+    with dying(after=0), mock.patch.object(revisions, "_plan_exchange", side_effect=Stop):
+        merge_changes(changes, months.table, "id")
+    assert list(local(months.folder.path).glob("_swap*"))
+    merge_changes(changes, months.table, "id")
+    assert not list(local(months.folder.path).glob("_swap*"))
+
+
 def test_a_new_catalog_finds_the_table_of_a_merge_that_died_whole(spark, months):
     with dying(after=2):
         merge_changes(frame(spark, CHANGE_COLUMNS, *CHANGES), months.table, "id")
