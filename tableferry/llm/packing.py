@@ -26,7 +26,7 @@ from tableferry.llm.hashing import mix
 from tableferry.llm.hilbert import hilbert_keys
 from tableferry.llm.scratch import keep
 from tableferry.llm.slices import with_start
-from tableferry.llm.tokens import Vocabulary
+from tableferry.llm.tokens import Encode, Vocabulary
 
 _FEATURE_BITS = 14
 # A sort key is a Hilbert key followed by hashed bits that spread copies of a text over tasks.
@@ -58,7 +58,8 @@ def pack_documents(
     """
     if sequence_length < 1 or not 1 <= dimensions <= _CURVE_BITS:
         raise ValueError(f"need a positive length and 1 to {_CURVE_BITS} dimensions")
-    encoded = keep(keyed(docs).mapInArrow(partial(_encode, vocabulary, dimensions), _ENCODED))
+    locate = partial(_locate, vocabulary.encoder(docs.sparkSession), dimensions)
+    encoded = keep(keyed(docs).mapInArrow(locate, _ENCODED))
     place = F.shiftleft("curve_key", _TIE_BITS) + F.pmod(F.xxhash64(*KEY), F.lit(2**_TIE_BITS))
     placed = with_start(encoded.withColumn("place", place), ["place", *KEY], "doc_tokens")
     return placed.mapInArrow(partial(_cut, vocabulary.id_type, sequence_length), _PIECES)
@@ -82,12 +83,13 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 40
     )
 
 
-def _encode(
-    vocabulary: Vocabulary, dimensions: int, batches: Iterable[pa.RecordBatch]
+def _locate(
+    encode: Encode, dimensions: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Each document's ids, and its key on the curve."""
     directions = np.random.RandomState(0).standard_normal((dimensions, 2**_FEATURE_BITS))
     bits = _CURVE_BITS // dimensions
-    for batch, ids, offsets in vocabulary.encode(batches):
+    for batch, ids, offsets in encode(batches):
         # Coordinates are standard normal, which this logistic curve spreads about evenly.
         shares = 1 / (1 + np.exp(-1.7 * _project(ids, offsets, directions)))
         cells = np.minimum(shares * 2**bits, 2**bits - 1)

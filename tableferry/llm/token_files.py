@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
 from urllib.parse import quote
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tableferry import storage
 from tableferry.llm.arrays import list_lengths, lists, owners, pack
 from tableferry.llm.corpus import KEY, keyed
-from tableferry.llm.tokens import Vocabulary
+from tableferry.llm.tokens import Encode, Vocabulary
 
 _MANIFEST = "_manifest"
 _SHARDS = "shard long, file string, sequences long, tokens long"
@@ -54,9 +54,12 @@ def write_token_files(
     if min(sequence_length, batch_sequences) < 1:
         raise ValueError("sequence_length and batch_sequences must be positive")
     spark = docs.sparkSession
+    # The input partition parts the repeats of one row, whose order makes no difference.
+    rows = keyed(docs).withColumn("source", F.spark_partition_id())
+    ordered = rows.repartitionByRange(*KEY, "source").sortWithinPartitions(*KEY)
+    open_shard = partial(_ShardWriter, vocabulary.id_type, sequence_length, batch_sequences)
     with storage.OwnFolder(spark, folder) as own:
-        write = partial(_write_shard, own.path, vocabulary, sequence_length, batch_sequences)
-        ordered = keyed(docs).repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+        write = partial(_write_shard, own.path, vocabulary.encoder(spark), open_shard)
         so_far = Window.orderBy("shard")
         ordered.mapInArrow(write, _SHARDS).withColumns(
             {
@@ -119,7 +122,7 @@ class TokenFile:
 class _ShardWriter:
     """Gathers the ids of documents and writes them out in batches of equal size."""
 
-    def __init__(self, sink: pa.NativeFile, id_type: np.dtype, length: int, batch_sequences: int):
+    def __init__(self, id_type: np.dtype, length: int, batch_sequences: int, sink: pa.NativeFile):
         fields = {
             "input_ids": pa.list_(pa.from_numpy_dtype(id_type), length),
             "attention_mask": pa.list_(pa.bool_(), length),
@@ -164,12 +167,11 @@ class _ShardWriter:
 
 def _write_shard(
     folder: str,
-    vocabulary: Vocabulary,
-    length: int,
-    batch_sequences: int,
+    encode: Encode,
+    open_shard: Callable[[pa.NativeFile], _ShardWriter],
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    encoded = vocabulary.encode(batches)
+    encoded = encode(batches)
     if (first := next(encoded, None)) is None:
         return
     shard = TaskContext.get().partitionId()
@@ -177,7 +179,7 @@ def _write_shard(
     system, location = _locate(folder)
     unfinished = f"{location}/_{uuid.uuid4().hex}"
     with system.open_output_stream(unfinished, compression=None) as sink:
-        writer = _ShardWriter(sink, vocabulary.id_type, length, batch_sequences)
+        writer = open_shard(sink)
         for batch, ids, offsets in chain([first], encoded):
             writer.add(batch["doc_id"], ids, offsets)
         writer.close()

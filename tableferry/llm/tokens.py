@@ -1,10 +1,10 @@
-"""Token ids from a ``tokenizers`` vocabulary, encoding each distinct word only once in a task."""
+"""Token ids from a ``tokenizers`` vocabulary, which a worker asks about each word only once."""
 
 from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from itertools import chain, compress, product
 from pathlib import Path
@@ -12,11 +12,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tableferry.llm.arrays import offsets_of, pack, small_batches, unpack
 
-_BATCH_BYTES = 1 << 22
+# A batch, the ids of all its texts, and the offsets of its rows among them.
+Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+Encode = Callable[[Iterable[pa.RecordBatch]], Iterator[Encoded]]
+
+_BATCH_BYTES = 1 << 21
 _CACHED_WORDS = 1_000_000
 _WORDS_PER_CALL = 128
 _LONGEST_CACHED = 64
@@ -70,14 +75,18 @@ class Vocabulary:
         alike = np.array_equal(encoder.encode(texts, True)[0], encoder.encode(texts, False)[0])
         return replace(vocabulary, by_words=alike)
 
-    def encode(
-        self, batches: Iterable[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Batches of bounded size, each with the ids of its ``text`` and the rows' offsets."""
-        encoder = None
-        for batch in small_batches(batches, limit=_BATCH_BYTES):
-            encoder = encoder or _Encoder(self)
-            yield batch, *encoder.encode(batch["text"], self.by_words)
+    def encoder(self, spark: SparkSession) -> Encode:
+        """A function for tasks, which gives bounded batches with the ids of their ``text``."""
+        # A Python worker keeps a broadcast's value from task to task, and so the words it knows.
+        per_worker = spark.sparkContext.broadcast([])
+
+        def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+            for batch in small_batches(batches, limit=_BATCH_BYTES):
+                if not (encoders := per_worker.value):
+                    encoders.append(_Encoder(self))
+                yield batch, *encoders[0].encode(batch["text"], self.by_words)
+
+        return encode
 
 
 class _Encoder:

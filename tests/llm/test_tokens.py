@@ -13,10 +13,11 @@ import pytest
 from hypothesis import given as for_all
 from hypothesis import settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer, models
 
 from tableferry.errors import RefusedError
-from tableferry.llm import queries, tokens
+from tableferry.llm import queries, token_files, tokens
 from tableferry.llm.hilbert import hilbert_keys
 from tableferry.llm.packing import assemble_sequences, pack_documents
 from tableferry.llm.token_files import TokenFile, read_documents, write_token_files
@@ -64,11 +65,11 @@ def test_a_full_word_cache_changes_no_id(monkeypatch):
         assert ids.tolist() == model_ids(BYTES, text, 2)
 
 
-def test_tokens_that_reach_across_words_are_encoded_whole(tmp_path):
+def test_tokens_that_reach_across_words_are_encoded_whole(spark, tmp_path):
     model = models.BPE({"e": 0, " ": 1, "e ": 70_000}, [("e", " ")])
     Tokenizer(model).save(str(tmp_path / "wide.json"))
     vocabulary = Vocabulary.load("wide.json", 5, str(tmp_path))
-    ((_, ids, _),) = vocabulary.encode([pa.record_batch({"text": [b"e e"]})])
+    ((_, ids, _),) = vocabulary.encoder(spark)([pa.record_batch({"text": [b"e e"]})])
     assert not vocabulary.by_words and ids.tolist() == [70_000, 0, 5]
 
 
@@ -151,6 +152,28 @@ def test_token_files_hold_odd_rows_in_order(spark, tmp_path, setting):
         write_token_files(documents(spark, rows), folder, Vocabulary.load(BYTES, 0))
 
 
+def test_a_shard_whose_task_is_lost_is_written_once(spark, tmp_path, monkeypatch):
+    write_shard = token_files._write_shard
+
+    def lost_on_first_attempt(*arguments):
+        yield from write_shard(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    monkeypatch.setattr(token_files, "_write_shard", lost_on_first_attempt)
+    docs, folder = documents(spark, [(1, "a"), (2, "")]), str(tmp_path / "tokens")
+    manifest = write_token_files(docs, folder, Vocabulary.load(BYTES, 0))
+    assert_rows(read_documents(spark, folder).drop("ids"), [(1, 0, 2), (2, 2, 1)])
+    assert_rows(manifest.select("file"), ([path.name] for path in Path(folder).glob("*.arrow")))
+
+
+def test_copies_of_one_text_are_packed_by_many_tasks(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'one text' AS text")
+    pieces = pack_documents(docs, Vocabulary.load(WORDS, 2))
+    sizes = pieces.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in sizes) < 4000 / 4
+
+
 def test_exported_tokens_survive_the_round_trip(spark, given_dir):
     ids = {doc_id: model_ids(BYTES, text, 0) for doc_id, text in sorted(given(given_dir))}
     starts = accumulate(map(len, ids.values()), initial=0)
