@@ -4,6 +4,7 @@ Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text`
 treat odd rows alike:
 
 - A null text is an empty text. Texts are processed whole, however long.
+- Bytes that are not UTF-8 count as U+FFFD wherever characters matter.
 - A null ``doc_id`` comes after every other. Rows that share an id are ordered by a hash of their
   text, so no result depends on how the input is partitioned.
 - An empty table gives an empty result.
