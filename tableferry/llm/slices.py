@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.expressions import long_array
 
-_SAMPLES_PER_SLICE = 60
+_SAMPLES_PER_SLICE = 100
 
 
-def slice_bounds(rows: DataFrame, key: str) -> list[int]:
-    """Values of ``key`` that cut the rows into as many even slices as a shuffle has partitions.
+def slice_bounds(rows: DataFrame, key: str, weight: str = "1") -> list[int]:
+    """Values of ``key`` that cut the rows into slices of even ``weight``, one to a partition.
 
     They come from a sample, which decides how work is spread but never a result.
     """
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = rows.select(key)
-    fraction = min(1.0, _SAMPLES_PER_SLICE * slices / max(keys.count(), 1))
-    sample = sorted(row[0] for row in keys.sample(fraction, seed=0).collect())
+    total = rows.selectExpr(f"sum({weight})").first()[0] or 1
+    draws = F.floor(F.expr(weight) * (_SAMPLES_PER_SLICE * slices / total) + F.rand(0)).cast("int")
+    sample = sorted(row[0] for row in rows.select(F.explode(F.array_repeat(key, draws))).collect())
     return sorted(set(sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]))
 
 
@@ -42,7 +42,7 @@ def with_start(rows: DataFrame, order: Sequence[str], length: str) -> DataFrame:
     The first column of ``order`` is a long with few ties. ``rows`` should be a stored table: two
     of its columns are read to find each slice's start, and then all are shuffled once.
     """
-    bounds = slice_bounds(rows, order[0])
+    bounds = slice_bounds(rows, order[0], length)
     sliced = rows.withColumn("slice", slice_number(order[0], bounds))
     totals = dict(sliced.groupBy("slice").agg(F.sum(length)).collect())
     starts = accumulate((totals.get(number, 0) for number in range(len(bounds))), initial=0)
