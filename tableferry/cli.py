@@ -164,12 +164,12 @@ class Commands:
         """Migrate every LZO text table of some databases, each to <destination>/<database>."""
         report = warehouse.migrate_warehouse(
             self.spark,
-            warehouse.text_tables(self.spark, self.arguments.databases),
+            warehouse.list_tables(self.spark, self.arguments.databases),
             self.arguments.destination,
             through_catalog=self.arguments.through_catalog,
             gate=self.arguments.gate,
         )
-        return Result(report, is_wrong="status NOT IN ('migrated', 'no_input')")
+        return Result(report, is_wrong="status NOT IN ('migrated', 'no_input', 'skipped')")
 
     def verify(self) -> Result:
         """Compare a table with its migrated copy, partition by partition."""
@@ -230,14 +230,14 @@ class Commands:
 
     def export(self) -> Result:
         """Export the LZO text tables of some databases for profiling, and checksum them."""
-        tables = warehouse.text_tables(self.spark, self.arguments.databases)
+        tables = warehouse.list_tables(self.spark, self.arguments.databases)
         reasons = {t.full_name: why for t in tables if (why := export.obstacle(self.spark, t))}
         readable = [table for table in tables if table.full_name not in reasons]
         exported = export.export_warehouse(self.spark, readable, self.arguments.folder)
         left_out = local_frame(self.spark, reasons.items(), "table_name string, left_out string")
         checksums = line_profiles.raw_checksums(exported)
         report = checksums.unionByName(left_out, allowMissingColumns=True)
-        return Result(report, is_wrong="left_out IS NOT NULL")
+        return Result(report, is_wrong=f"left_out != '{export.NOT_TEXT}'")
 
     def profile(self) -> Result:
         """Find out from an export what a migration would run into."""

@@ -18,6 +18,8 @@ from tableferry.sources.lzo import LzoFolder, number_lines
 from tableferry.sources.warehouse import SCHEMAS, Warehouse, read_warehouse
 from tableferry.storage import OwnFolder
 
+NOT_TEXT = "it is not a text table"
+
 _MODIFIED_AT = (
     "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 )
@@ -52,7 +54,9 @@ def export_warehouse(
 
 
 def obstacle(spark: SparkSession, table: TableDefinition) -> str | None:
-    """Why the lines of a text table cannot be exported, if they cannot."""
+    """Why the lines of a table cannot be exported, if they cannot."""
+    if not table.is_text:
+        return NOT_TEXT
     if table.own_format:
         return f"it declares {table.own_format}"
     return None if storage.exists(spark, table.location) else "its folder does not exist"

@@ -99,15 +99,18 @@ class ResumableMigration:
     def verify(self) -> DataFrame:
         """Check the table, read through the catalog, against the source as it is now.
 
-        The source is read again, because it may have changed since an earlier run copied from it.
+        Only what earlier runs copied is read from the source again, as it may have changed since.
         Returns each partition's ``row_count`` and ``checksum``, and the run it was ``finished_in``.
         """
         if not self._steps.numbers():
             self.commit(self.write([]))
         keys = quote_all(self._keys)
-        source = read_table(self.spark, self.source)
-        expected = partition_digests(source, self._keys, with_checksum=False).selectExpr(
-            *keys, "`rows` AS source_rows", "fingerprint AS source_fingerprint"
+        fresh = self._steps.read(_VERIFIED).where(f"finished_in = {self.run_no}")
+        older = set(table_partitions(self.spark, self.source)) - {*partitions_in(fresh, self._keys)}
+        expected = (
+            partition_digests(self._source_rows(list(older)), self._keys, with_checksum=False)
+            .selectExpr(*keys, "`rows` AS source_rows", "fingerprint AS source_fingerprint")
+            .union(fresh.selectExpr(*keys, "verified_rows", "verified_fingerprint"))
         )
         served = partition_digests(self._rows(), self._keys)
         compared = materialize(align_partitions(expected, served, self._keys))

@@ -32,15 +32,14 @@ class _Outcome:
     detail: str | None = None
 
 
-def text_tables(spark: SparkSession, databases: Sequence[str]) -> list[TableDefinition]:
-    """The text tables of some databases, also those that only their own reader can decode."""
-    tables = (
+def list_tables(spark: SparkSession, databases: Sequence[str]) -> list[TableDefinition]:
+    """All tables of some databases, so that each can be accounted for."""
+    return [
         describe_table(spark, database, listed.tableName)
         for database in databases
         for listed in spark.sql(f"SHOW TABLES IN {quote(database)}").collect()
         if not listed.isTemporary
-    )
-    return [table for table in tables if table.text_format or table.own_format]
+    ]
 
 
 def migrate_warehouse(
@@ -55,10 +54,11 @@ def migrate_warehouse(
     """Run ``migrate_files``, or else ``migrate_table``, on each text table, and report on it.
 
     Targets go to ``<destination>/<database>/<table>_snappy``, which keeps tables of the same name
-    apart. The ``status`` is ``migrated``; ``rejected`` for a table that is partitioned, nested or
-    in a format of its own; ``no_input``; ``refused`` if the target exists; ``rolled_back`` after
-    bad lines or a mismatch; or ``failed``, as for a missing folder. ``detail`` gives the reason,
-    or the values that a migrated table lost. No table's failure stops the others.
+    apart. The ``status`` is ``migrated``; ``skipped`` for a table that is not text; ``rejected``
+    for one that is partitioned, nested or in a format of its own; ``no_input``; ``refused`` if the
+    target exists; ``rolled_back`` after bad lines or a mismatch; or ``failed``, as for a missing
+    folder. ``detail`` gives the reason, or the values that a migrated table lost. No table's
+    failure stops the others.
     """
 
     def migrate(table: TableDefinition) -> _Outcome:
@@ -81,6 +81,8 @@ def migrate_warehouse(
 def _migrate(
     spark: SparkSession, table: TableDefinition, destination: str, through_catalog: bool, gate: Gate
 ) -> _Outcome:
+    if not table.is_text:
+        return _Outcome("skipped", detail=f"{table.full_name} is not a text table")
     place = (destination, table.database, table.name)
     options = {"gate": gate, "preview_rows": 0}
     try:

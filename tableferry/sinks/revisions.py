@@ -96,7 +96,7 @@ def replace_partitions(
             _follow_folders(spark, table, partitions)
             if rereads and (found := digest(served(), with_checksum=False)) != written:
                 raise MismatchError(f"{table.full_name} is served wrongly", written, found)
-            if (row_count := served().count()) != written.row_count:
+            if not rereads and (row_count := served().count()) != written.row_count:
                 raise MismatchError(f"the catalog serves {row_count} of {written.row_count} rows")
         except BaseException:
             swap.undo()

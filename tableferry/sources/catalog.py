@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache
@@ -104,6 +105,10 @@ class TableDefinition:
     def partition_keys(self) -> list[str]:
         return [column.name for column in self.partition_columns]
 
+    @property
+    def is_text(self) -> bool:
+        return bool(self.text_format or self.own_format)
+
     @property
     def is_flat(self) -> bool:
         """Whether the table is unpartitioned and scalar, so that one line is one whole row."""
@@ -171,9 +176,9 @@ def describe_table(
 
 
 def _own_format(entry: dict, options: dict[str, str]) -> str | None:
-    if entry.get("provider", "").lower() == "csv":
-        return "the CSV format"
-    if "lzo" not in entry.get("input_format", "").lower():
+    if (provider := entry.get("provider", "").lower()) in ("csv", "text"):
+        return f"the {provider} format"
+    if not re.search("Lzo|TextInputFormat", entry.get("input_format", "")):
         return None
     classes = {entry["input_format"], entry.get("serde_library", TEXT_SERDE)}
     declared = (classes - {LZO_INPUT_FORMAT, TEXT_SERDE}) | (options.keys() & _HIVE_ONLY_OPTIONS)

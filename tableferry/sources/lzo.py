@@ -59,7 +59,7 @@ class LzoFolder:
 
     @property
     def volume(self) -> Volume:
-        return self._survey[0]
+        return self._listing[0]
 
     def require_data(self) -> None:
         """Raise if there is no data file, or one of zero bytes, which Spark would pass over."""
@@ -112,7 +112,7 @@ class LzoFolder:
         return [storage.escape_glob(folder) for folder in self.only]
 
     @cached_property
-    def _survey(self) -> tuple[Volume, bool]:
+    def _listing(self) -> tuple[Volume, bool]:
         """The volume, and whether there are stray subfolders, from Spark's parallel listing."""
         try:
             scan = self.spark.read.load(self._folders, "binaryFile", recursiveFileLookup=True)
@@ -140,7 +140,7 @@ class LzoFolder:
     def _load(self, file_format: str) -> DataFrame:
         """The data files in one of Spark's formats, with the partition values as text."""
         reader = lzo_reader(self.spark).option("pathGlobFilter", DATA_FILE_PATTERN)
-        folders, (_, has_subfolders) = self._folders, self._survey
+        folders, (_, has_subfolders) = self._folders, self._listing
         columns, keys = _COLUMNS[file_format], quote_all(self.partition_keys)
         if not has_subfolders:
             schema = ", ".join([columns, *(f"{key} string" for key in keys)])

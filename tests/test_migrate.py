@@ -14,7 +14,7 @@ from tableferry import Gate, errors, migrate_files, migrate_table, storage
 from tableferry.plans import migrate
 from tableferry.plans.quarantine import migrate_with_quarantine
 from tableferry.plans.split import split_large_files
-from tableferry.plans.warehouse import migrate_warehouse, text_tables
+from tableferry.plans.warehouse import migrate_warehouse, list_tables
 from tableferry.sinks.publish import define_text_table, target_of
 from tableferry.sinks.target import NewTarget, target_state
 from tableferry.sources.catalog import describe, describe_table
@@ -323,12 +323,13 @@ def test_one_tables_failure_does_not_stop_the_others(spark, space):
     for name, content in contents.items():
         text_table(space, "id int", {"a.lzo": content}, name=name)
     parquet_table(space, spark.range(1), name="done_snappy")
-    report = migrate_warehouse(spark, text_tables(spark, [space.database]), space.destination)
+    report = migrate_warehouse(spark, list_tables(spark, [space.database]), space.destination)
     assert {row.table_name.split(".")[1]: row.status for row in report.collect()} == {
         "good": "migrated",
         "bad": "rolled_back",
         "damaged": "failed",
         "done": "refused",
+        "done_snappy": "skipped",
     }
     assert [path.name for path in local(space.destination).glob("*/*")] == ["good_snappy"]
 
@@ -337,7 +338,7 @@ def test_tables_that_cannot_be_read_plainly_are_reported_with_a_reason(spark, sp
     headed = text_table(space, "id int", {"a.lzo": "id\n1"}, name="headed")
     spark.sql(f"ALTER TABLE {headed.sql_name} SET TBLPROPERTIES ('skip.header.line.count' = '1')")
     define_text_table(spark, definition(space, "id int", name="lost"))
-    report = migrate_warehouse(spark, text_tables(spark, [space.database]), space.destination)
+    report = migrate_warehouse(spark, list_tables(spark, [space.database]), space.destination)
     headed, lost = sorted(report.collect())
     assert headed.status == "rejected" and "skip.header.line.count" in headed.detail
     assert lost.status == "failed"

@@ -20,7 +20,7 @@ from tableferry.operators.ordering import number_runs
 from tableferry.operators.records import FAULT, read_strictly
 from tableferry.operators.rejoin import rejoin_broken_lines
 from tableferry.operators.verify import verify_partitions
-from tableferry.plans.resume import ResumableMigration
+from tableferry.plans.resume import ResumableMigration, migrate_resumably
 from tableferry.queries import ledger, migrations, warehouse, warehouse_sql
 from tableferry.sinks.parquet import gather_partitions
 from tableferry.sinks.target import NewTarget
@@ -167,6 +167,12 @@ def test_evidence_for_each_partition_takes_no_second_scan(spark, space, lines_re
     assert lines_read.value == 3
 
 
+def test_a_migration_in_steps_reads_its_source_once(spark, space, lines_read):
+    text_table(space, "id int, y int", {"y=1/a.lzo": "1\n2", "y=2/a.lzo": "3"}, keys=["y"])
+    migrate_resumably(spark, space.destination, space.database, "t", partitions_per_step=1)
+    assert lines_read.value == 3
+
+
 def test_a_bad_line_stops_the_write_and_is_still_counted(spark, space, monkeypatch):
     table = text_table(space, "id int", {"a.lzo": "made-up header\n" + "1\n" * 99, "b.lzo": "x"})
     monkeypatch.setattr(NewTarget, "roll_back", lambda target: None)
