@@ -129,20 +129,29 @@ def _plan_exchange(
             raise RefusedError(f"{known[partition]} is not in the layout of {table.full_name}")
     leaving = [path for partition, path in old.items() if partition in replaced]
     staying = [path for partition, path in old.items() if partition not in replaced]
-    return sorted(replaced, key=str), _widest_folders(root, leaving, staying), list(new.values())
+    places = _widest_folders(root, [root + p.removeprefix(draft) for p in new.values()], staying)
+    taken = {place for place in places if storage.exists(spark, place)}
+    return (
+        sorted(replaced, key=str),
+        sorted(_widest_folders(root, leaving, staying) | taken),
+        sorted(draft + place.removeprefix(root) for place in places),
+    )
 
 
-def _widest_folders(root: str, leaving: Collection[str], staying: Collection[str]) -> list[str]:
-    """The folders that hold only ``leaving`` partitions, so that no emptied parent is left."""
+def _widest_folders(root: str, moving: Collection[str], staying: Collection[str]) -> set[str]:
+    """The widest folders around ``moving`` partitions that hold no ``staying`` one.
+
+    Renaming these neither empties a parent folder nor makes one, so each rename can be undone.
+    """
     needed, widest = {root}, set()
     for path in staying:
         while (path := posixpath.dirname(path)) not in needed:
             needed.add(path)
-    for path in leaving:
+    for path in moving:
         while posixpath.dirname(path) not in needed:
             path = posixpath.dirname(path)
         widest.add(path)
-    return sorted(widest)
+    return widest
 
 
 def _follow_folders(spark: SparkSession, table: TableDefinition, partitions: Sequence) -> None:

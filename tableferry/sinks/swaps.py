@@ -40,6 +40,7 @@ class Swap:
         self._own_folders = own_folders
         self._work = OwnFolder(spark, storage.join(self.folder, storage.unique_name(_WORK)))
         self._renames: list[tuple[str, str]] = []
+        self._taken_out: list[str] = []
         self.draft = OwnFolder(spark, storage.join(self._work.path, "new"))
         self.installed: list[OwnFolder] = []
         self.retired: list[str] = []
@@ -69,7 +70,7 @@ class Swap:
         journal = json.dumps({"out": out, "in": into, "subject": subject})
         storage.write_note(self.spark, storage.join(self._work.path, _JOURNAL), journal + "\n")
 
-        self._renames = out + into
+        self._renames, self._taken_out = out + into, [place for _, place in out]
         for path, place in out:
             storage.move(self.spark, path, place)
         self.installed = [self.draft.move_part(path, place) for path, place in into]
@@ -78,6 +79,8 @@ class Swap:
     def undo(self) -> None:
         """Put every file back where it was. A second call does nothing."""
         _rename_pending(self.spark, [rename[::-1] for rename in reversed(self._renames)])
+        if any(storage.exists(self.spark, place) for place in self._taken_out):
+            raise OSError(f"could not put all files of {self.folder} back; see {self._work.path}")
         self._renames, self.installed, self.retired = [], [], []
 
 

@@ -46,6 +46,8 @@ CHANGES = [
     (4, "delete", 99, None, None),
 ]
 MERGED_ROWS = [(1, "new", "02"), *ROWS[2:4]]
+# Partition keys, and the number of renames after which a merge dies.
+DEATHS = [([], 1), (["text", "m"], 2), *((["m"], renames) for renames in range(4))]
 
 
 @pytest.fixture
@@ -195,7 +197,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, months, stop):
     assert files_in(months.folder.path) == before
 
 
-@pytest.mark.parametrize(("keys", "renames"), [([], 1), *((["m"], n) for n in range(4))])
+@pytest.mark.parametrize(("keys", "renames"), DEATHS)
 def test_a_merge_that_dies_among_its_renames_is_simply_run_again(spark, space, keys, renames):
     table = parquet_table(space, frame(spark, COLUMNS, *ROWS), keys).table
     changes = frame(spark, CHANGE_COLUMNS, *CHANGES)
@@ -221,9 +223,15 @@ def test_a_new_catalog_finds_the_table_of_a_merge_that_died_whole(spark, months)
     assert_table(spark, publish(spark, months.table), MERGED_ROWS)
 
 
-def test_an_overwrite_leaves_no_earlier_partition(spark, space):
+def test_an_overwrite_replaces_all_partitions_or_none(spark, space):
     columns, rows = "id int, y int, m string", [(3, 1, "50%"), (4, None, "a/b=c")]
     target = parquet_table(space, frame(spark, columns, (1, 1, "01"), (2, 2, "02")), ["y", "m"])
+    before = set(local(target.folder.path).rglob("*"))
+    with stopping(revisions, "add_partitions"):
+        target.overwrite(frame(spark, columns, *rows))
+    assert set(local(target.folder.path).rglob("*")) == before
+    assert_table(spark, target.table, [(1, 1, "01"), (2, 2, "02")])
+
     target.overwrite(frame(spark, columns, *rows))
     assert_table(spark, target.table, rows)
     assert not (local(target.folder.path) / "y=2").exists()
