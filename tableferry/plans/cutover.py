@@ -13,7 +13,7 @@ from tableferry.operators.verify import verify_tables_strict
 from tableferry.sinks.publish import TARGET_SUFFIX, require_external
 from tableferry.sinks.revisions import Revision, overwrite_table, settle
 from tableferry.sinks.target import require_apart
-from tableferry.sources.catalog import describe_table
+from tableferry.sources.catalog import TableDefinition, describe_table
 from tableferry.sources.tables import read_table
 from tableferry.storage import OwnFolder
 
@@ -46,7 +46,7 @@ def cut_over(spark: SparkSession, database: str, table: str) -> bool:
     target_name, legacy_name = table + TARGET_SUFFIX, table + LEGACY_SUFFIX
     if _is_switched(spark, database, table):
         return False
-    source, target = (describe_table(spark, database, name) for name in (table, target_name))
+    source, target = source_and_target(spark, database, table)
     if spark.catalog.tableExists(quote(database, legacy_name)):
         raise RefusedError(f"table {database}.{legacy_name} already exists")
     settle(spark, target)
@@ -65,6 +65,15 @@ def revert_cut_over(spark: SparkSession, database: str, table: str) -> bool:
     return True
 
 
+def source_and_target(
+    spark: SparkSession, database: str, table: str
+) -> tuple[TableDefinition, TableDefinition]:
+    """The two tables of a migration, under whichever names they have now."""
+    suffixes = (LEGACY_SUFFIX, "") if _is_switched(spark, database, table) else ("", TARGET_SUFFIX)
+    source, target = (describe_table(spark, database, table + suffix) for suffix in suffixes)
+    return source, target
+
+
 def _is_switched(spark: SparkSession, database: str, table: str) -> bool:
     """If a process died between the two renames, the source first gets its name back."""
     has_name, has_target, has_legacy = (

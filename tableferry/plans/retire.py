@@ -10,13 +10,13 @@ from tableferry.frames import local_frame
 from tableferry.functions.sql import quote_all, zero_if_null
 from tableferry.operators.joins import join_lookup
 from tableferry.operators.records import FAULT, read_strictly, require_flat_text
+from tableferry.plans.cutover import source_and_target
 from tableferry.sinks.batches import Batches
 from tableferry.sinks.parquet import read_parquet, write_parquet
-from tableferry.sinks.publish import TARGET_SUFFIX
 from tableferry.sinks.target import require_apart
-from tableferry.sources.catalog import TableDefinition, describe_table
+from tableferry.sources.catalog import TableDefinition
 from tableferry.sources.lzo import LzoFolder
-from tableferry.sources.tables import scan_table
+from tableferry.sources.tables import read_table
 
 _VERDICTS = "file_name string, line_count bigint, matched_lines bigint, action string"
 
@@ -37,10 +37,10 @@ def retire_source_files(
 
     Returns each file's ``line_count``, ``matched_lines`` and ``action``, ``retired`` or ``kept``.
     These verdicts are stored in the holding folder before any file is moved. Nothing is deleted.
+    A cutover needs the whole source, so retire files after it, still under the table's name.
     """
-    source = describe_table(spark, database, table)
+    source, target = source_and_target(spark, database, table)
     require_flat_text(source)
-    target = describe_table(spark, database, table + TARGET_SUFFIX)
     require_apart(spark, holding_folder, [source.location, target.location])
     live, held = LzoFolder(spark, source.location), LzoFolder(spark, holding_folder)
     if not live.volume.files:
@@ -51,7 +51,7 @@ def retire_source_files(
     files = live.files().select("file_name").join(arrivals, "file_name", "left")
     files = files.groupBy("file_name").agg(F.min(turn).alias("turn"))
     lines = join_lookup(_typed_lines(live, source), files, "file_name", live.volume.files)
-    supply = scan_table(spark, database, target.name).selectExpr(f"{_row(source)} AS row", "1 AS n")
+    supply = read_table(spark, target).selectExpr(f"{_row(source)} AS row", "1 AS n")
     if held.volume.files:
         supply = supply.union(_typed_lines(held, source).selectExpr("row", "-1"))
 

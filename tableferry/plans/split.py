@@ -18,6 +18,7 @@ from tableferry.functions.murmur import text_checksum
 from tableferry.functions.sql import zero_if_null
 from tableferry.operators.joins import join_lookup
 from tableferry.sinks.lzo_text import write_lzo_text
+from tableferry.sinks.target import require_apart
 from tableferry.sources.lzo import LzoFolder, number_lines
 from tableferry.storage import OwnFolder
 from tableferry.task_files import copy_files
@@ -40,6 +41,7 @@ def split_large_files(
     """
     if max_bytes <= 2 * _FRAME_BYTES:
         raise ValueError(f"a piece needs more than {2 * _FRAME_BYTES} bytes")
+    require_apart(spark, destination, [source_folder])
     source = LzoFolder(spark, source_folder)
     files = source.files().selectExpr("file_name", "length AS stored_bytes")
     small = files.where(f"stored_bytes <= {max_bytes}").select("file_name")

@@ -127,15 +127,21 @@ def _plan_exchange(
     for partition in replaced & known.keys():
         if not is_default_place(known[partition], root, keys, partition):
             raise RefusedError(f"{known[partition]} is not in the layout of {table.full_name}")
-    leaving = [path for partition, path in old.items() if partition in replaced]
-    staying = [path for partition, path in old.items() if partition not in replaced]
-    places = _widest_folders(root, [root + p.removeprefix(draft) for p in new.values()], staying)
-    taken = {place for place in places if storage.exists(spark, place)}
-    return (
-        sorted(replaced, key=str),
-        sorted(_widest_folders(root, leaving, staying) | taken),
-        sorted(draft + place.removeprefix(root) for place in places),
-    )
+
+    # A partition with hidden subfolders, such as a load's record, stays and trades only its files.
+    hidden = storage.Listing(spark, root, *("*=*" for _ in keys), "_*", "*").paths
+    fixed = {path.rsplit("/", 2)[0] for path in hidden}
+    leaving = {path for partition, path in old.items() if partition in replaced}
+    coming = {root + path.removeprefix(draft) for path in new.values()}
+    staying = {*old.values()} - leaving | fixed
+    places = _widest_folders(root, coming - fixed, staying)
+    out = _widest_folders(root, leaving - fixed, staying)
+    out |= {place for place in places if storage.exists(spark, place)}
+    into = {draft + place.removeprefix(root) for place in places}
+    for folder in fixed & leaving:
+        out.update(visible_entries(spark, folder))
+        into.update(visible_entries(spark, draft + folder.removeprefix(root)))
+    return sorted(replaced, key=str), sorted(out), sorted(into)
 
 
 def _widest_folders(root: str, moving: Collection[str], staying: Collection[str]) -> set[str]:

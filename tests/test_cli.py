@@ -90,10 +90,10 @@ def test_a_migration_is_seen_through_to_its_end(spark, space, command, tmp_path,
     write_files(local(table.location), {"late.lzo": "2"})
     assert command("split", table.location, tmp_path / "in" / "pieces") == 0
     assert command("deliveries", tmp_path / "in", tmp_path / "export") == 0
-    steps = ("cutover", "replace", "cutover", "revert")
-    assert [command(step, *name) for step in steps] == [1, 0, 0, 0]
+    steps = ("cutover", "replace", "cutover", "revert", "cutover")
+    assert [command(step, *name) for step in steps] == [1, 0, 0, 0, 0]
     assert "_t_snappy_retired" in capsys.readouterr().out
     assert command("retire", tmp_path / "holding", *name) == 0
-    assert command("restore", tmp_path, space.database, "t_snappy") == 0
-    assert_rows(scan_table(spark, *name), [])
-    assert_rows(scan_table(spark, space.database, "t_snappy_lzo"), [[1], [2]])
+    assert command("restore", tmp_path, *name) == 0
+    assert_rows(scan_table(spark, space.database, "t_legacy"), [])
+    assert_rows(scan_table(spark, space.database, "t_lzo"), [[1], [2]])

@@ -157,6 +157,15 @@ def test_a_folder_is_loaded_without_opening_its_old_files(spark, space):
     assert_rows(target.rows(), [[1], *[[2]] * 2000, [3]])
 
 
+def test_compaction_keeps_the_record_of_loaded_files(spark, space):
+    table = text_table(space, "id int", {"a.lzo": "1\nbad", "b.lzo": "2"})
+    target = GrowingTarget(spark, table, space.destination)
+    target.load_folder(table.location)
+    assert compact_table(spark, target.table, 10)[1].partitions
+    assert target.load_folder(table.location) == [] and target.quarantine().count() == 1
+    assert_table(spark, target.table, [(1, 1), (2, 1)])
+
+
 @pytest.mark.parametrize("keys", [[], ["m"]])
 def test_merging_twice_is_merging_once(spark, space, either_join, keys):
     target = parquet_table(space, frame(spark, COLUMNS, *ROWS), keys)
