@@ -34,7 +34,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     ``n_chars`` follows the text, and a null text becomes empty. Null ids come last, and rows that
     are equal in id and text keep the same lines.
     """
-    cleaned = deduplicate_lines(corpus.set_aside(docs))
+    rows = corpus.set_aside(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = deduplicate_lines(rows)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast("long"))
