@@ -39,7 +39,7 @@ def partition_locations(spark: SparkSession, table: TableDefinition) -> dict[Par
     for entry in json.loads(mapper.writeValueAsString(entries)):
         values = (entry["spec"][key] for key in keys)
         partition = tuple(None if value in ("", NULL_PARTITION) else value for value in values)
-        path = unquote(entry["storage"]["locationUri"]).rstrip("/")
+        path = unquote(entry["storage"]["locationUri"].replace(":///", ":/", 1)).rstrip("/")
         is_qualified = storage.is_within(path, root)
         locations[partition] = path if is_qualified else storage.qualify(spark, path)
     return locations
