@@ -76,8 +76,8 @@ def test_a_batch_appears_whole_and_only_once(spark, tmp_path):
 
 
 def test_a_run_clears_away_only_its_own_snapshots(spark, tmp_path):
-    Snapshots(spark, str(tmp_path)).replace(spark.range(1), 1)
-    snapshots = Snapshots(spark, str(tmp_path))
+    Snapshots(spark, str(tmp_path), "id bigint").replace(spark.range(1), 1)
+    snapshots = Snapshots(spark, str(tmp_path), "id bigint")
     for number in (2, 9, 10):
         snapshots.replace(spark.range(number), number)
     assert (snapshots.numbers(), snapshots.latest().count()) == ([1, 9, 10], 10)
