@@ -38,6 +38,11 @@ def set_aside(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """The columns of ``KEY`` in the struct ``key``, and all of ``docs`` in the struct ``row``."""
+    return docs.select(F.struct(*key_columns()).alias("key"), F.struct("*").alias("row"))
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """``rows`` with each field of a struct as a column, in place of any of the same name."""
     name = unique_name("fields")

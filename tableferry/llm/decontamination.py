@@ -20,15 +20,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.llm import corpus
-from tableferry.llm.arrays import changes, columns_at, lists, offsets_of, ranges, small_batches
+from tableferry.llm.arrays import (
+    changes,
+    columns_at,
+    lists,
+    offsets_of,
+    ranges,
+    small_batches,
+    struct,
+)
 from tableferry.llm.corpus import KEY, KEY_SCHEMA
 from tableferry.llm.hashing import RollingHash
 from tableferry.llm.scratch import Scratch, keep
 from tableferry.llm.words import WITHOUT_PUNCTUATION, Words
-from tableferry.operators.joins import fits_broadcast
-from tableferry.storage import unique_name
+from tableferry.operators.joins import join_lookup
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+# No alignment with a positive score spans more words than this for each word of the item.
+_REACH = 1 - MATCH // GAP
 
 # Tasks screen hashes with a bitmap of 2**27 bits, which is 16 MiB whatever the benchmark's size.
 _SCREEN_BITS = 27
@@ -36,7 +45,10 @@ _SCREEN_BITS = 27
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
 _ITEMS = "item_id long, item long, item_words array<long>, grams array<long>"
-_PASSAGES = f"doc_id long, {KEY_SCHEMA}, first long, words array<long>, grams array<long>"
+_PASSAGES = (
+    f"doc_id long, {KEY_SCHEMA}, first long, words array<long>,"
+    " hits array<struct<gram long, position long>>"
+)
 _ALIGNMENTS = f"doc_id long, {KEY_SCHEMA}, item_id long, score double, start long, end long"
 
 
@@ -84,12 +96,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
     """The whole rows of ``docs`` in whose text ``find_contamination`` finds nothing."""
-    key = unique_name("key")
-    found = _contamination(docs, benchmark, criteria)
-    found = found.select(F.struct(*KEY).alias(key))
-    if fits_broadcast(found.count()):
-        found = F.broadcast(found)
-    return docs.withColumn(key, F.struct(*corpus.key_columns())).join(found, key, "anti").drop(key)
+    found = _contamination(docs, benchmark, criteria).select(F.struct(*KEY).alias("key"))
+    return join_lookup(corpus.whole_rows(docs), found, "key", found.count(), "anti").select("row.*")
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -128,21 +136,16 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) ->
             )
         )
         seeds = scratch.store(_rare_grams(items, texts, criteria, scratch))
-        # No alignment with a positive score spans more words than this.
-        reach = (1 - MATCH // GAP) * (items.agg(F.max(F.size("item_words"))).first()[0] or 1)
+        sizes = items.select(F.greatest(F.size("item_words"), F.lit(1)).alias("words"))
+        longest, all_words = (n or 1 for n in sizes.agg(F.max("words"), F.sum("words")).first())
         with _screen(seeds, "gram") as screen:
-            emit = partial(_emit_passages, screen, seed_words, reach)
+            emit = partial(_emit_passages, screen, seed_words, _REACH * longest)
             passages = scratch.store(texts.mapInArrow(emit, _PASSAGES))
 
-        place = [*KEY, "first"]
-        pairs = passages.select(*place, F.explode("grams").alias("gram")).join(seeds, "gram")
-        wanted = pairs.groupBy(*place).agg(F.collect_set("item").alias("items"))
+        pairs = join_lookup(_candidates(passages, seeds), items.drop("grams"), "item", all_words)
         best = F.min(F.struct((-F.col("score")).alias("loss"), "start", "end")).alias("best")
         return keep(
-            passages.join(wanted, place)
-            .select("doc_id", *place, "words", F.explode("items").alias("item"))
-            .join(items.drop("grams"), "item")
-            .repartition(*place, "item")
+            pairs.repartition(*KEY, "first", "item")
             .mapInArrow(partial(_align_pairs, criteria), _ALIGNMENTS)
             .groupBy("doc_id", *KEY, "item_id")
             .agg(best)
@@ -150,17 +153,42 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) ->
         )
 
 
+def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``item`` that has seeds in a passage, with the ``words`` that it can reach from them.
+
+    So a short item is aligned with a short excerpt, however long other items are.
+    """
+    place = [*KEY, "first"]
+    hits = join_lookup(passages.select(*place, F.inline("hits")), seeds, "gram", seeds.count())
+    wanted = (
+        hits.groupBy(*place, "item")
+        .agg(
+            F.greatest(F.expr("min(position - reach)"), "first").alias("start"),
+            F.expr("max(position + reach)").alias("end"),
+        )
+        .groupBy(*place)
+        .agg(F.collect_list(F.struct("item", "start", "end")).alias("wanted"))
+    )
+    excerpt = F.expr("slice(words, int(start - first + 1), int(end - start))").alias("words")
+    return (
+        passages.join(wanted, place)
+        .select("doc_id", *place, "words", F.inline("wanted"))
+        .select("doc_id", *KEY, "item", F.col("start").alias("first"), excerpt)
+    )
+
+
 def _rare_grams(
     items: DataFrame, texts: DataFrame, criteria: Criteria, scratch: Scratch
 ) -> DataFrame:
-    """Each ``item`` with the hash of every ``gram`` of it that is a seed."""
+    """Each ``item`` with its ``reach``, and the hash of every ``gram`` of it that is a seed."""
     words = items.select("item", F.posexplode("item_words").alias("position", "word"))
     with _screen(words, "word") as screen:
         seen = texts.mapInArrow(partial(_count_words, screen), "word long, n long")
         counts = scratch.store(seen.groupBy("word").agg(F.sum("n").alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 1
 
-    grams = items.select("item", F.posexplode("grams").alias("position", "gram"))
+    reach = (_REACH * F.size("item_words")).alias("reach")
+    grams = items.select("item", reach, F.posexplode("grams").alias("position", "gram"))
     in_item = Window.partitionBy("item")
     in_gram = in_item.orderBy("position").rowsBetween(0, criteria.seed_words - 1)
     return (
@@ -169,7 +197,7 @@ def _rare_grams(
         .join(grams, ["item", "position"])
         .withColumn("rarest", F.min("log_rate").over(in_item))
         .where(F.col("log_rate") <= F.greatest("rarest", F.lit(math.log(criteria.max_seed_rate))))
-        .select("item", "gram")
+        .select("item", "reach", "gram")
         .distinct()
     )
 
@@ -244,7 +272,9 @@ def _emit_passages(
         hits = _passes(screen, grams)
         grams, starts = grams[hits], starts[hits]
         rows = np.searchsorted(offsets, starts, "right") - 1
-        opens = changes(rows) | changes((starts - offsets[rows]) // reach)
+        positions = starts - offsets[rows]
+        opens = changes(rows) | changes(positions // reach)
+        bounds = np.append(np.flatnonzero(opens), len(grams))
         rows = rows[opens]
         firsts = np.maximum(starts[opens] - reach, offsets[rows])
         sizes = np.minimum(starts[np.roll(opens, -1)] + reach, offsets[rows + 1]) - firsts
@@ -253,7 +283,7 @@ def _emit_passages(
                 **columns_at(batch, ("doc_id", *KEY), rows),
                 "first": firsts - offsets[rows],
                 "words": lists(words[ranges(firsts, sizes)], offsets_of(sizes)),
-                "grams": lists(grams, np.append(np.flatnonzero(opens), len(grams))),
+                "hits": lists(struct(gram=grams, position=positions), bounds),
             }
         )
 

@@ -12,20 +12,22 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.frames import union_all
 from tableferry.llm import corpus
 from tableferry.llm.arrays import list_lengths, lists, offsets_of, portions, text_udf
 from tableferry.llm.bk_trees import grow, search
 from tableferry.llm.components import LINKS, connected_components, contract
 from tableferry.llm.corpus import KEY
+from tableferry.llm.expressions import long_array
 from tableferry.llm.scratch import Scratch, keep
 from tableferry.llm.words import LOWER_CASE, Words
-from tableferry.operators.joins import fits_broadcast
-from tableferry.storage import unique_name
+from tableferry.operators.joins import fits_broadcast, join_lookup, join_salted
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_535
 _QUERIES_AT_ONCE = 2048
-_TREES = "mask int, bits long, shard long, nodes array<long>, parents array<int>"
+_SHARDS_PER_BUCKET = 8
+_TREES = "bucket long, shard long, nodes array<long>, parents array<int>"
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -55,7 +57,8 @@ def group_near_duplicates(
     """
     members, firsts = _groups(docs, shingle_words, max_distance, tree_size)
     components = firsts.select("root", F.col("doc_id").alias("component_id"))
-    return members.join(components, "root").select("doc_id", "fingerprint", "component_id")
+    grouped = join_lookup(members, components, "root", components.count())
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -64,12 +67,22 @@ def drop_near_duplicates(
     """Keep one whole row of each group of ``group_near_duplicates``: that with the smallest id.
 
     Null ids come last, and equal ids are ordered by a hash of the text. Of rows that are equal in
-    both, any one stays.
+    both, any one stays. Texts are shuffled at most once, and stay where they are while the keys of
+    the rows that go are few enough to broadcast.
     """
-    _, firsts = _groups(docs, shingle_words, max_distance, tree_size)
-    key = unique_name("key")
-    rows = docs.withColumn(key, F.struct(*corpus.key_columns())).dropDuplicates([key])
-    return rows.join(firsts.select(F.struct(*KEY).alias(key)), key, "semi").drop(key)
+    members, firsts = _groups(docs, shingle_words, max_distance, tree_size)
+    key = F.struct(*KEY).alias("key")
+    surplus = keep(
+        members.groupBy(key)
+        .count()
+        .join(firsts.select(key, F.lit(True).alias("first")), "key", "left")
+        .where("first IS NULL OR count > 1")
+    )
+    repeated = surplus.where("first")
+    rows = corpus.whole_rows(docs)
+    single = join_lookup(rows, surplus, "key", surplus.count(), "anti")
+    one_each = join_lookup(rows, repeated, "key", repeated.count(), "semi").dropDuplicates(["key"])
+    return single.unionByName(one_each).select("row.*")
 
 
 def link_fingerprints(
@@ -77,39 +90,53 @@ def link_fingerprints(
 ) -> DataFrame:
     """Links that connect all values of ``fingerprint`` within ``max_distance`` bits of each other.
 
-    Such values agree in two of ``max_distance + 2`` blocks of bits, so each need only search the
-    trees of the buckets that those pairs of blocks name. A crowded bucket is split into shards of
-    one tree each, and every tree is sent to the shards that have to search it: by broadcast while
-    the counted nodes are few enough, and by a shuffle beyond that.
+    Such values share one of their ``buckets``, so each need only search the trees of those. A
+    bucket has a few shards of one tree each, and every tree is sent to the shards that have to
+    search it: by broadcast while the counted nodes are few enough, and by a shuffle beyond that.
     """
     if not 0 <= max_distance <= 30 or tree_size < 1:
         raise ValueError("max_distance must be from 0 to 30, and tree_size positive")
-    bucket = ["mask", "bits"]
-    keys = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in _masks(max_distance)))
-    entries = (
-        fingerprints.select("fingerprint")
-        .distinct()
-        .select("fingerprint", F.posexplode(keys).alias(*bucket))
-    )
-    sizes = scratch.store(entries.groupBy(*bucket).count().where("count > 1"))
+    entries = buckets(fingerprints, max_distance, _SHARDS_PER_BUCKET * tree_size, scratch)
     shard = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tree_size))
     trees = scratch.store(
-        entries.join(sizes, bucket)
-        .withColumn("shard", shard)
-        # Otherwise Spark would keep the join's partitions, with all shards of a bucket in one.
-        .repartition(*bucket, "shard")
-        .groupBy(*bucket, "shard")
-        .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
+        entries.groupBy("bucket", shard.alias("shard"))
+        .agg(F.sort_array(F.collect_set("fingerprint")).alias("nodes"))
         .mapInArrow(_grow_trees, _TREES)
     )
-    queries = trees.selectExpr(*bucket, "shard AS asker", "nodes AS queries")
-    if fits_broadcast(sizes.agg(F.sum("count")).first()[0] or 0):
+    queries = trees.selectExpr("bucket", "shard AS asker", "nodes AS queries")
+    if fits_broadcast(entries.count()):
         trees = F.broadcast(trees)
-    visits = queries.join(trees, bucket).where("shard <= asker")
-    spread = visits.repartition(*bucket, "shard", "asker")
+    visits = queries.join(trees, "bucket").where("shard <= asker")
+    spread = visits.repartition("bucket", "shard", "asker")
     return spread.mapInArrow(partial(_search_trees, max_distance), LINKS)
 
 
+def buckets(
+    fingerprints: DataFrame, max_distance: int, max_size: int, scratch: Scratch
+) -> DataFrame:
+    """Each distinct ``fingerprint`` with every ``bucket`` that it shares, and that one's ``count``.
+
+    Values within ``max_distance`` bits agree in two of ``max_distance + 2`` blocks of bits, which
+    name a bucket. Of the other bits, they agree in one of ``max_distance + 1`` blocks, so a bucket
+    over ``max_size`` is split by those, again and again, without parting any two close values.
+    That ends once too few bits are left to gain by it: at 32 values or fewer for a distance of 2.
+    """
+    blocks = max_distance + 1
+    divisible = 64 - F.bit_count("mask") >= blocks * blocks.bit_length()
+    crowded = (F.col("count") > max_size) & divisible
+    masks = F.explode(long_array(_masks(max_distance)))
+    entries, done = fingerprints.select("fingerprint").distinct().withColumn("mask", masks), []
+    while True:
+        entries = entries.withColumn("bucket", F.expr("xxhash64(mask, fingerprint & mask)"))
+        sizes = scratch.store(entries.groupBy("bucket").count().where("count > 1"))
+        shared = scratch.store(join_salted(entries, sizes, "bucket", sizes))
+        done.append(shared.where(~crowded).select("fingerprint", "bucket", "count"))
+        if shared.where(crowded).isEmpty():
+            return union_all(done)
+        masks = F.explode(_finer_masks(blocks)).alias("mask")
+        entries = shared.where(crowded).select("fingerprint", masks).distinct()
+
+
 def _groups(
     docs: DataFrame, shingle_words: int, max_distance: int, tree_size: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -119,7 +146,7 @@ def _groups(
         hashed = scratch.store(corpus.keyed(docs).select("doc_id", *KEY, fingerprint))
         links = link_fingerprints(hashed, max_distance, tree_size, scratch)
         roots = connected_components(links, scratch).withColumnRenamed("node", "fingerprint")
-        rooted = hashed.join(roots, "fingerprint", "left")
+        rooted = join_lookup(hashed, roots, "fingerprint", roots.count(), "left")
         members = keep(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = members.groupBy("root").agg(F.min(F.struct(*KEY, "doc_id")).alias("first"))
     return members, keep(firsts.select("root", "first.*"))
@@ -132,6 +159,14 @@ def _masks(max_distance: int) -> list[int]:
     return [((one | other) + 2**63) % 2**64 - 2**63 for one, other in combinations(blocks, 2)]
 
 
+def _finer_masks(blocks: int) -> Column:
+    """``mask`` with each block of the bits that it leaves out."""
+    free = "filter(sequence(0, 63), bit -> getbit(mask, bit) = 0)"
+    block = f"filter({free}, (bit, place) -> place % {blocks} = block)"
+    finer = f"aggregate({block}, mask, (bits, bit) -> bits | shiftleft(1L, bit))"
+    return F.expr(f"transform(sequence(0, {blocks - 1}), block -> {finer})")
+
+
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     words = Words(texts, LOWER_CASE)
     data, digest = words.data.tobytes(), xxhash.xxh64_digest

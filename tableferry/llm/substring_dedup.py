@@ -37,6 +37,7 @@ from tableferry.llm.corpus import KEY, KEY_SCHEMA
 from tableferry.llm.hashing import Stretches, winnow
 from tableferry.llm.scratch import Scratch, keep
 from tableferry.llm.words import Words
+from tableferry.operators.joins import join_salted
 
 _ANCHORS = f"{KEY_SCHEMA}, anchors array<long>"
 # A seed is the ``text`` from word ``start`` on, whose anchor begins after ``lead`` words.
@@ -98,11 +99,11 @@ def _matches(seeds: DataFrame, window: int, scratch: Scratch) -> Iterator[DataFr
         first = F.min(F.struct("doc", "lead", "text")).alias("source")
         sources = scratch.store(
             seeds.groupBy("anchor")
-            .agg(first, F.max("doc").alias("last"))
+            .agg(first, F.max("doc").alias("last"), F.count("*").alias("count"))
             .where("source.doc < last")
             .drop("last")
         )
-        pairs = seeds.join(sources, "anchor")
+        pairs = join_salted(seeds, sources.drop("count"), "anchor", sources.drop("source"))
         extended = scratch.store(pairs.mapInArrow(partial(_extend, window), _EXTENSIONS))
         yield extended.where("text IS NULL").drop("text")
 

@@ -42,6 +42,7 @@ from tableferry.llm.corpus import KEY, KEY_SCHEMA
 from tableferry.llm.hashing import winnow
 from tableferry.llm.prefix_free import share_prefix, suffix_order
 from tableferry.llm.scratch import Scratch, keep
+from tableferry.operators.joins import join_salted
 
 # Each split of a crowded bucket leaves this many times fewer places for a window's anchor.
 _SPLIT_FACTOR = 16
@@ -105,10 +106,10 @@ def _unique_windows(
         emit = partial(_emit_stretches, window, window - choices + 1)
         stretches = scratch.store(_distinct(texts.mapInArrow(emit, _STRETCHES)))
         shared = scratch.store(stretches.groupBy("anchor").count().where("count > 1"))
-        alone = stretches.where("copies = 1").join(shared, "anchor", "anti")
+        alone = join_salted(stretches.where("copies = 1"), shared, "anchor", shared, "anti")
         yield alone.select(*KEY, "start", (F.col("end") - window + 1).alias("end"))
 
-        texts = scratch.store(_with_text(stretches.join(shared, "anchor"), texts))
+        texts = scratch.store(_with_text(join_salted(stretches, shared, "anchor", shared), texts))
         buckets = texts.where(F.col("count") <= max_stretches).repartition("anchor")
         yield buckets.sortWithinPartitions("anchor").mapInArrow(partial(_sort, window), _RUNS)
 

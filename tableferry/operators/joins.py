@@ -29,18 +29,27 @@ def join_lookup(
     """An inner, left, semi or anti join in which no task receives all rows of a hot key.
 
     ``lookup_rows`` is a counted upper bound on the size of ``lookup``. A small lookup is
-    broadcast. Otherwise a pass over the key column finds the heavy keys; their rows are dealt
-    out over salts, and only their lookup rows are repeated, once for each salt.
+    broadcast. Otherwise a pass over the key column counts the keys for ``join_salted``.
     """
     if fits_broadcast(lookup_rows):
         return rows.join(F.broadcast(lookup), key, how)
     hash_alike = rows.schema[key].dataType == lookup.schema[key].dataType
     if how in ("inner", "semi") and hash_alike and lookup_rows < 64 * BITMAP_WORDS:
         rows = _possible_matches(rows, lookup, key)
+    return join_salted(rows, lookup, key, rows.groupBy(quote(key)).count(), how)
 
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that deals the rows of each heavy key out over salts.
+
+    ``counts`` has two columns: a key, and how many of ``rows`` have it. It may leave out light
+    keys, and decides only how work is spread. A heavy key's lookup rows are repeated for each salt.
+    """
     heavy_keys = F.broadcast(
-        rows.groupBy(quote(key))
-        .agg(F.expr(f"cast(ceil(count(*) / {ROWS_PER_SALT}) AS int) AS _salts"))
+        counts.toDF(key, "_rows")
+        .selectExpr(quote(key), f"cast(ceil(_rows / {ROWS_PER_SALT}) AS int) AS _salts")
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), quote(key))
         .limit(MAX_SALTED_KEYS)

@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given as for_all
 from hypothesis import strategies as st
 
-from tableferry.llm import queries
+from tableferry.llm import decontamination, queries
 from tableferry.llm.decontamination import align, drop_contaminated, find_contamination
 from tests.llm.corpora import documents, edited, given, odd_rows, prose
 from tests.support import assert_rows
@@ -57,6 +57,17 @@ def test_a_passage_of_a_long_item_counts_but_a_few_words_of_a_short_one_do_not(s
     assert_rows(find_contamination(documents(spark, rows), items), [(1, 1, 13 / 200, 0, 13)])
 
 
+def test_a_long_item_does_not_lengthen_the_alignments_of_a_short_one(spark, monkeypatch):
+    def measure(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+        return 2 * len(item), 0, len(passage)
+
+    monkeypatch.setattr(decontamination, "align", measure)
+    docs = documents(spark, [(1, f"{'la ' * 9000}{ITEM}{' la' * 9000}")])
+    items = benchmark(spark, (1, ITEM), (2, " ".join(f"w{n}" for n in range(3000))))
+    (excerpt,) = find_contamination(docs, items).collect()
+    assert 9000 - 120 <= excerpt.start <= 9000 and 9040 <= excerpt.end <= 9040 + 120
+
+
 def test_odd_rows_on_both_sides(spark, either_join):
     shouted = "“" + ITEM.upper().replace(" ", "!! \n") + "”"
     leaks = [(20, shouted), (20, shouted), (None, f"so {ITEM}"), (10, f"{'la ' * 300_000}{ITEM}")]

@@ -11,7 +11,12 @@ import xxhash
 from tableferry.llm import bk_trees, queries
 from tableferry.llm.components import LINKS, connected_components
 from tableferry.llm.scratch import Scratch
-from tableferry.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
+from tableferry.llm.simhash import (
+    buckets,
+    drop_near_duplicates,
+    group_near_duplicates,
+    link_fingerprints,
+)
 from tests.llm.corpora import Document, documents, edited, given, odd_rows, prose, rank
 from tests.support import assert_rows, frame
 
@@ -74,6 +79,20 @@ def test_crowded_buckets_in_many_shards_lose_no_link(spark, either_join):
         assert_rows(connected_components(links, scratch), expected.items())
 
 
+@pytest.mark.parametrize("radius", [1, 2, 3])
+def test_a_crowd_is_split_into_small_buckets_that_part_no_close_values(spark, radius):
+    chance = random.Random(radius)
+    centre = chance.getrandbits(64)
+    flips = (sum(1 << bit for bit in chance.sample(range(64), 1 + n % 4)) for n in range(600))
+    values = {signed(centre ^ bits) for bits in flips}
+    with Scratch(spark) as scratch:
+        found = buckets(frame(spark, "fingerprint long", *zip(values)), radius, 32, scratch)
+        assert found.groupBy("bucket").count().where("count > 32").isEmpty()
+        homes = dict(found.groupBy("fingerprint").agg({"bucket": "collect_set"}).collect())
+    pairs = close_pairs(values, radius)
+    assert pairs and all(set(homes[one]) & set(homes[other]) for one, other in pairs)
+
+
 def test_a_path_and_a_star_that_fit_no_task_are_connected(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
     path = random.Random(0).sample(range(-100, 100), 120)
@@ -84,7 +103,7 @@ def test_a_path_and_a_star_that_fit_no_task_are_connected(spark, setting):
         assert_rows(found, model_roots(links).items())
 
 
-def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
+def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, either_join):
     rows = [*odd_rows(), *((100 + n, edited(prose(0, 900), n, n % 4)) for n in range(40))]
     docs, expected = documents(spark, rows), model_groups(rows)
     assert_rows(

@@ -39,7 +39,7 @@ def test_chance_repeats_equal_looking_up_every_window(spark, window, anchor):
     check(spark, rows, window, anchor)
 
 
-def test_later_copies_share_what_the_earliest_lacks(spark):
+def test_later_copies_share_what_the_earliest_lacks(spark, either_join):
     passage = prose(0, 120)
     rows = [(n, edited(edited(passage, n % 5, 4), n, n % 2)) for n in range(60)]
     check(spark, [*rows, (60, "again " * 200), (61, "again\t\n" * 13), (62, "again " * 12)])
