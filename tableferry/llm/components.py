@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.llm.scratch import Scratch
+from tableferry.operators.joins import join_lookup
 
 LINKS = "node long, root long"
 
@@ -37,7 +38,9 @@ def connected_components(
                 F.min("root").alias("parent"), (F.min("root") < F.max("root")).alias("torn")
             )
         )
-        lifted = stars.join(parents, F.col("root") == F.col("child"), "left")
+        # All links of a component end up at one root, so that key can be very hot.
+        above = parents.select(F.col("child").alias("root"), "parent")
+        lifted = join_lookup(stars, above, "root", above.count(), "left")
         if parents.where("torn").isEmpty() and lifted.where("parent IS NOT NULL").isEmpty():
             return parents.select(F.col("child").alias("node"), F.col("parent").alias("root"))
         links = (
