@@ -156,7 +156,8 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) ->
 def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``item`` that has seeds in a passage, with the ``words`` that it can reach from them.
 
-    So a short item is aligned with a short excerpt, however long other items are.
+    So a short item is aligned with a short excerpt, however long other items are, and only once,
+    however often a row repeats.
     """
     place = [*KEY, "first"]
     hits = join_lookup(passages.select(*place, F.inline("hits")), seeds, "gram", seeds.count())
@@ -172,6 +173,7 @@ def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
     excerpt = F.expr("slice(words, int(start - first + 1), int(end - start))").alias("words")
     return (
         passages.join(wanted, place)
+        .dropDuplicates(["doc_id", *place])
         .select("doc_id", *place, "words", F.inline("wanted"))
         .select("doc_id", *KEY, "item", F.col("start").alias("first"), excerpt)
     )

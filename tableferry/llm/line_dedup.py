@@ -53,7 +53,9 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -
         kept = distinct.select("place")
         if max_edits:
             wanted = scratch.store(_possible_neighbours(distinct, scratch))
-            suspects = scratch.store(join_lookup(lines, wanted, "place", wanted.count()))
+            suspects = join_lookup(lines, wanted, "place", wanted.count())
+            # Repeated rows share their places, and would otherwise be compared in all pairs.
+            suspects = scratch.store(suspects.dropDuplicates(["place"]))
             kept = kept.join(_near_repeats(suspects, max_edits), "place", "anti")
         numbers = kept.select("place.*").groupBy(*KEY).agg(F.collect_list("line_no").alias("kept"))
         return corpus.annotate(docs, keep(numbers), partial(_rebuild, min_chars))

@@ -66,7 +66,8 @@ def remove_repeated_passages(
     with Scratch(docs.sparkSession) as scratch:
         seeds = _shared_seeds(corpus.keyed(docs), min_words, anchor_words, scratch)
         matches = union_all(list(_matches(seeds, min_words, scratch)))
-        spans = F.collect_list(F.struct("start", "end")).alias("matches")
+        # Repeated rows have the same matches, so a set is bounded by the length of their text.
+        spans = F.collect_set(F.struct("start", "end")).alias("matches")
         repeats = keep(matches.groupBy(*KEY).agg(spans))
     cut = text_udf(_cut_repeats, _RESULT)
     return corpus.annotate(

@@ -153,12 +153,13 @@ def _distinct(stretches: DataFrame) -> DataFrame:
 
 
 def _with_text(stretches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Stretches with their bytes, as new ``texts``."""
+    """Stretches with their bytes, as new ``texts``: once each, however often a row repeats."""
     wanted = F.collect_list(F.struct("start", "end", "anchor", "count", "copies")).alias("wanted")
     text = F.substring("text", F.expr("start - origin + 1"), F.expr("end - start")).alias("text")
     return (
         texts.select(*KEY, "origin", "text")
         .join(stretches.groupBy(*KEY, "origin").agg(wanted), [*KEY, "origin"])
+        .dropDuplicates([*KEY, "origin"])
         .select(*KEY, "origin", "text", F.inline("wanted"))
         .select(*KEY, F.col("start").alias("origin"), "copies", "anchor", "count", text)
     )

@@ -68,7 +68,7 @@ def test_splitting_crowded_buckets_changes_nothing(spark, max_bucket_stretches):
     check(spark, rows, 400, max_bucket_stretches=max_bucket_stretches)
 
 
-def test_odd_rows_and_empty_tables(spark):
+def test_odd_rows_and_empty_tables(spark, either_join):
     check(spark, odd_rows(), 60)
     check(spark, [], 60)
 
