@@ -15,7 +15,7 @@ from tableferry import frames, migrate_files, migrate_table
 from tableferry.errors import BadLinesError, UnsupportedTableError
 from tableferry.operators import joins, keys
 from tableferry.operators.checksums import canonical_rows
-from tableferry.operators.joins import join_lookup
+from tableferry.operators.joins import join_lookup, join_salted
 from tableferry.operators.ordering import number_runs
 from tableferry.operators.records import FAULT, read_strictly
 from tableferry.operators.rejoin import rejoin_broken_lines
@@ -65,6 +65,14 @@ def test_a_salted_join_gives_what_a_plain_one_does(spark, nothing_is_small, how)
     assert_rows(join_lookup(rows, lookup, "key", 4, how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "anti"])
+def test_wrong_or_missing_counts_do_not_change_a_salted_join(spark, nothing_is_small, how):
+    rows = spark.range(0, 600, 1, 6).selectExpr("id % 4 AS key", "id")
+    lookup = frame(spark, "key bigint, label string", (0, "x"), (0, "y"), (1, "z"))
+    counts = frame(spark, "key bigint, n bigint", (0, 35), (2, 900), (None, 50), (8, 20))
+    assert_rows(join_salted(rows, lookup, "key", counts, how), rows.join(lookup, "key", how))
+
+
 @pytest.mark.parametrize("key_type", ["bigint", "int"])
 @pytest.mark.parametrize("words", [3, 1000], ids=["crowded", "sparse"])
 def test_a_lookups_bitmap_drops_no_match(spark, nothing_is_small, monkeypatch, key_type, words):
