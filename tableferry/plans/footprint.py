@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,9 +14,10 @@ from tableferry import storage
 from tableferry.frames import local_frame, union_all
 from tableferry.functions.sql import literal
 from tableferry.sources.catalog import TableDefinition
-from tableferry.sources.lzo import LzoFolder
+from tableferry.sources.lzo import LzoFolder, Volume
 from tableferry.sources.partitions import partition_locations
 from tableferry.task_files import TaskFiles
+from tableferry.threads import side_by_side
 
 
 def audit_parquet_files(spark: SparkSession, table: TableDefinition) -> DataFrame:
@@ -68,10 +70,11 @@ def storage_savings(
 
     Only listings are read. Small tables can grow, as each Parquet file carries its own footer.
     """
-    volumes = {
-        source.full_name: LzoFolder(spark, source.location, source.partition_keys).volume
-        for source, _ in migrated
-    }
+
+    def measure(source: TableDefinition) -> tuple[str, Volume]:
+        return source.full_name, LzoFolder(spark, source.location, source.partition_keys).volume
+
+    volumes = dict(side_by_side(spark, (partial(measure, source) for source, _ in migrated)))
     sizes = [
         local_frame(
             spark,

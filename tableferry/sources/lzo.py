@@ -122,6 +122,8 @@ class LzoFolder:
             return Volume(0, 0, 0, 0), False
         # Every file is listed once without a length, and those that have bytes once more with it.
         sized = scan.selectExpr("_metadata.file_path AS url", "length")
+        # Spark plans a task for every few files, as if it had to open them.
+        sized = sized.coalesce(self.spark.sparkContext.defaultParallelism)
         in_place = paths.lies_at_depth("url", self._root, len(self.partition_keys))
         files, with_bytes, total, largest, strays = (
             sized.unionByName(input_files(scan), allowMissingColumns=True)

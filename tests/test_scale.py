@@ -256,3 +256,21 @@ def test_a_list_too_long_for_a_catalog_is_an_error_and_is_not_cut(spark, monkeyp
     assert len(frames.collect_metadata(spark.range(3), "partitions")) == 3
     with pytest.raises(UnsupportedTableError):
         frames.collect_metadata(spark.range(4), "partitions")
+
+
+def test_measuring_a_folder_takes_no_more_tasks_for_more_files(spark, setting, tmp_path):
+    setting("spark.sql.files.maxPartitionBytes", "4m")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    count = 20 * context.defaultParallelism
+    for number in range(count):
+        # Made up for the test: these are no lzop files, as none is opened.
+        (tmp_path / f"{number}.lzo").write_bytes(b"abc")
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        assert LzoFolder(spark, str(tmp_path)).volume == (count, 0, 3 * count, 3)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= 2 * context.defaultParallelism
