@@ -2,14 +2,16 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import compress
 
 import pytest
 
-from tableferry.llm import queries, queries_sql
+from tableferry.llm import queries, queries_sql, scratch, substring_dedup
 from tableferry.llm.substring_dedup import remove_repeated_passages
+from tableferry.operators import joins
 from tests.llm.corpora import Document, documents, edited, odd_rows, prose, rank
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, shuffles
 
 
 def model(rows: list[Document], window: int) -> list[tuple]:
@@ -32,6 +34,19 @@ def check(spark, rows: list[Document], window: int = 13, anchor: int = 6) -> Non
     assert_rows(found.select(columns), model(rows, window))
 
 
+@pytest.fixture
+def stored_shuffles(monkeypatch) -> list:
+    """Gathers the shuffles behind every intermediate table."""
+    found, write = [], scratch._write
+
+    def metered(rows, path):
+        found.extend(shuffles(rows))
+        return write(rows, path)
+
+    monkeypatch.setattr(scratch, "_write", metered)
+    return found
+
+
 @pytest.mark.parametrize(("window", "anchor"), [(1, 1), (7, 1), (7, 3), (7, 7)])
 def test_chance_repeats_equal_looking_up_every_window(spark, window, anchor):
     chance = random.Random(anchor)
@@ -50,6 +65,41 @@ def test_odd_rows_and_empty_tables(spark):
     check(spark, [])
 
 
+@pytest.mark.parametrize("most_crowded", [5, 10_000], ids=["some", "all"])
+def test_odd_rows_do_not_depend_on_which_anchors_are_crowded(spark, monkeypatch, most_crowded):
+    monkeypatch.setattr(substring_dedup, "CROWDED_SEEDS", 0)
+    monkeypatch.setattr(substring_dedup, "MAX_SALTED_KEYS", most_crowded)
+    monkeypatch.setattr(substring_dedup, "MAX_BROADCAST_SOURCE_BYTES", 90)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    copies = [(20 + n // 2, edited(prose(1, 120), n % 5, 4)) for n in range(20)]
+    check(spark, [*odd_rows(), *copies])
+
+
+def test_the_words_of_a_seed_are_shuffled_once(spark, setting, stored_shuffles):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Each text is a single seed, and is in two documents.
+    rows = [(n, prose(n // 2, 13)) for n in range(100)]
+    check(spark, rows)
+    assert sum(s.rows for s in stored_shuffles if {"lead", "min", "source"} & s.columns) == 100
+
+
+@pytest.mark.parametrize("text_bytes", [10, 2000], ids=["broadcast", "salted"])
+def test_a_hot_anchor_is_extended_by_many_tasks(spark, monkeypatch, setting, text_bytes):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    text = f"binary(rpad(id, {text_bytes}, 'a')) AS text"
+    columns = ["id AS doc", "0 AS lead", text, "id div 3100 AS anchor"]
+    with scratch.Scratch(spark) as tables:
+        seeds = spark.range(0, 3200, 1, 32).selectExpr(*columns)
+        pairs = substring_dedup._with_sources(seeds, tables)
+        found = pairs.selectExpr("spark_partition_id() AS task", "source.doc").collect()
+        moved = sum(shuffle.rows for shuffle in shuffles(pairs) if "text" in shuffle.columns)
+    assert Counter(row.doc for row in found) == {0: 3100, 3100: 100}
+    assert max(Counter(row.task for row in found).values()) < 3200 / 3
+    assert moved == (100 if text_bytes == 10 else 3200)
+
+
 def test_the_query_digests_what_is_left(spark, given_dir):
     found = queries.repeated_passages(spark, given_dir)
     assert_matches_sql(found, given_dir, queries_sql.WORDS_WITHOUT_REPEATS)

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from itertools import chain, repeat
 from pathlib import Path
 from types import ModuleType
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
@@ -172,6 +173,31 @@ def assert_table(spark: SparkSession, table: TableDefinition, expected: Iterable
     assert partition_locations(spark, table) == registered
 
 
+class Shuffle(NamedTuple):
+    columns: set[str]
+    rows: int
+    bytes: int
+
+
+def shuffles(rows: DataFrame) -> list[Shuffle]:
+    """Compute ``rows``, and return what each shuffle in their plan wrote."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(number) for number in range(sequence.size())]
+
+    def below(node) -> Iterator[Shuffle]:
+        if node.nodeName() == "Exchange":
+            written = (node.metrics().apply(f"shuffle{x}Written") for x in ("Records", "Bytes"))
+            columns = {column.name() for column in items(node.output())}
+            yield Shuffle(columns, *(metric.value() for metric in written))
+        is_stage = node.nodeName().endswith("QueryStage")
+        for child in [node.plan()] if is_stage else items(node.children()):
+            yield from below(child)
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def duckdb_result(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
