Shuffle whole rows only for suspect ids in checksum_blind_spots

Symptom: checksum_blind_spots wrote and read 112 MB of shuffle for 0.03 GB of tables, to return 1,384 rows.
Evidence: Every row of both tables was shuffled whole (779,285 rows, 75 MB), and every distinct row again as text (37 MB).
Fix: Rows of one text can differ only in where their nulls and commas stand, so a first pass shuffles just the id and that layout. A bitmap of bounded size then lets the ids with several layouts through to the same exact tally.
Effect: at 1 GB of input CPU 199 -> 217 s, shuffle 1.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.60 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 193 -> 101 MB; at 6 GB of input CPU 563 -> 513 s, shuffle 7.10 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 3.58 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 470 MB; with hot keys, at 1 GB of input CPU 204 -> 215 s, shuffle 1.36 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -11,12 +11,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableferry.frames import materialize
 from tableferry.functions.equality import disagrees, row_fingerprint
 from tableferry.functions.sql import literal, names_where, quote, quote_all
-from tableferry.functions.text import FLOAT_TYPES, row_text, standard_text
-from tableferry.operators.joins import join_lookup
+from tableferry.functions.text import FLOAT_TYPES, NESTED_TYPES, row_text, standard_text
+from tableferry.operators.joins import join_lookup, screen_rows
 from tableferry.operators.sides import (
     both_sides,
     comparable_rows,
@@ -25,6 +26,8 @@ from tableferry.operators.sides import (
     tally_rows,
 )
 
+_COMMA_FREE_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType)
+
 
 def diff_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Each row that the two sides hold a different number of times, with both numbers."""
@@ -98,7 +101,7 @@ def checksum_blind_spots(source: DataFrame, copy: DataFrame, key: str) -> DataFr
     ]
     source = source.selectExpr(*columns)
     return (
-        tally_rows(source, copy.selectExpr(*columns))
+        tally_rows(*_possible_blind_spots(source, copy.selectExpr(*columns), key))
         .groupBy(quote(key), F.expr(f"{row_text(source.schema)} AS row_text"))
         .agg(*sum_sides(), F.expr("sum(greatest(source_rows - copy_rows, 0)) AS moved_rows"))
         .where("source_rows = copy_rows AND moved_rows > 0")
@@ -196,6 +199,39 @@ def approx_missing_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
     return comparable_rows(lost_rows.drop("_fingerprint")).distinct()
 
 
+def _possible_blind_spots(source: DataFrame, copy: DataFrame, key: str) -> list[DataFrame]:
+    """Both sides, with all rows of each id that may have a blind spot and with few other ids.
+
+    Rows of one text are equal if they have the same layout: the same nulls, and as many commas in
+    each value. So an id is suspect only if it has several layouts, and only those are shuffled.
+    """
+    # Counting an array's commas does not tell where its elements and nulls stand.
+    if any(isinstance(field.dataType, NESTED_TYPES) for field in source.schema):
+        return [source, copy]
+    layout = f"concat_ws(',', {', '.join(map(_value_layout, source.schema))}) AS _layout"
+    suspects = materialize(
+        both_sides(source, copy)
+        .selectExpr(quote(key), layout)
+        .groupBy(quote(key))
+        .agg(F.expr("min(_layout) != max(_layout) AS _is_suspect"))
+        .where("_is_suspect")
+        .drop("_is_suspect")
+    )
+    return [screen_rows(side, quote(key), suspects) for side in (source, copy)]
+
+
+def _value_layout(field: T.StructField) -> str:
+    """What it takes to read a value back from its row's text. It is empty only for null."""
+    value = quote(field.name)
+    if isinstance(field.dataType, _COMMA_FREE_TYPES):
+        return f"if({value} IS NULL, '', '0')"
+    if isinstance(field.dataType, T.TimestampType):
+        # When clocks are set back, two moments have the same text.
+        return f"coalesce(string(unix_seconds({value})), '')"
+    text = standard_text(value, field.dataType)
+    return f"coalesce(string(octet_length({text}) - octet_length(replace({text}, ','))), '')"
+
+
 def _compare_by_key(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     status = """CASE
         WHEN sum(copy_rows) = 0 THEN 'missing'

@@ -65,6 +65,16 @@ def join_salted(
     return salted_rows.join(salted_lookup, [key, "_salt"], how).drop("_salt")
 
 
+def screen_rows(rows: DataFrame, value: str, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``value`` is in the one column of ``wanted``, and some others by chance.
+
+    Both must have the same type. Rows of equal value, or of null, pass together or not at all.
+    None is shuffled, and only a bitmap of bounded size is broadcast, however much is wanted.
+    """
+    keyed = rows.selectExpr("*", f"{value} AS _wanted")
+    return _possible_matches(keyed, wanted.toDF("_wanted"), "_wanted").drop("_wanted")
+
+
 def align_partitions(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A full outer join of two summaries with one row per partition, where null matches null."""
     left, right = (side.selectExpr("*", _partition(keys)).drop(*keys) for side in (left, right))
